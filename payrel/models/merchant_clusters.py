@@ -20,13 +20,12 @@ def cluster_merchants(
     are used unless there are fewer distinct profiles.
     """
     merchants = checkpointed(merchant_profiles(star).where(F.col("total_txns") > min_txns))
-    if merchants.isEmpty():
-        assigned = merchants.withColumn("centre", F.lit(0))
-    else:
-        k_means = KMeans(
-            featuresCol="profile", predictionCol="centre", k=clusters, seed=seed, maxIter=100
-        )
-        assigned = k_means.fit(merchants).transform(merchants)
+    assigned = merchants.withColumn("centre", F.lit(0))
+    # Spark's k-means fails unless its seeding finds k distinct points, so it gets k steps to look.
+    if merchants.select("profile").distinct().count() > clusters:
+        k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed)
+        model = k_means.setFeaturesCol("profile").setPredictionCol("centre").fit(merchants)
+        assigned = model.transform(merchants)
     numbered = _use_all_clusters(assigned, clusters)
     return numbered.select("merchant_id", "total_txns", "failed_txns", "cluster")
 

@@ -75,7 +75,7 @@ class OrderedGroups:
         slices = [*self.keys, _SLICE]
         summaries = self.sliced.where(F.col(_SLICE).isNotNull()).groupBy(*slices).agg(*per_slice)
         handed_on = summaries.select(*slices, carried.alias(_CARRIED))
-        return rows.join(F.broadcast(handed_on), slices, "left")
+        return rows.join(F.broadcast(handed_on), slices, "left").select(*rows.columns, _CARRIED)
 
     def _earlier_rows(self, backwards: bool) -> WindowSpec:
         return _preceding([*self.keys, _SLICE], self.order, backwards)
@@ -106,7 +106,7 @@ def ordered_groups(
         return OrderedGroups(rows.withColumn(_SLICE, F.lit(0)), keys, order, has_cuts=False)
 
     if keys:
-        rows = rows.join(F.broadcast(cuts), list(keys), "left")
+        rows = rows.join(F.broadcast(cuts), list(keys), "left").select(*rows.columns, _CUTS)
     else:
         rows = rows.withColumn(_CUTS, cuts.scalar())
     # A binary search, unrolled so that it stays in generated code: a row's slice is the number

@@ -38,10 +38,14 @@ class Version:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def is_parquet(self, name: str) -> bool:
+        """Whether the table is there and ``read`` can read it."""
+        return "schema" in self.tables.get(name, ())
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files."""
         if name not in self:
-            raise LookupError(f"no table {name} is published in {self.root}")
+            raise FileNotFoundError(f"no table {name} is published in {self.root}")
         return [f"{self.root}/{folder}" for folder in self.tables[name]["folders"]]
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
