@@ -37,12 +37,17 @@ class Dice:
         """A uniformly chosen element of an array; null if it is empty."""
         return F.get(values, self.below(tag, F.size(values)).cast("int"))
 
-    def weighted(self, tag: str, weights: Sequence[Column | float]) -> Column:
-        """A position in ``weights``, from 0, chosen in proportion to the weight there."""
-        *bounds, total = accumulate(weights)
-        mark = self.uniform(tag) * total
-        hits = [F.when(mark < bound, position) for position, bound in enumerate(bounds)]
-        return F.coalesce(*hits, F.lit(len(bounds)))
+    def weighted(self, tag: str, pools: Sequence[tuple[Sequence[int], Column | float]]) -> Column:
+        """A whole number chosen in proportion to its weight.
+
+        Each pool is some numbers and a weight for each of them; a number in several pools has
+        the sum of their weights. The expression grows with the pools, not with the numbers.
+        """
+        *bounds, total = accumulate(weight * len(numbers) for numbers, weight in pools)
+        mark = self.uniform(f"{tag} pool") * total
+        place = sum(((mark >= bound).cast("int") for bound in bounds), F.lit(0))
+        arrays = ", ".join(f"array({', '.join(map(str, numbers))})" for numbers, _ in pools)
+        return self.one_of(tag, F.expr(f"CAST(array({arrays}) AS ARRAY<ARRAY<BIGINT>>)")[place])
 
     def triangular(self, tag: str, peak: float) -> Column:
         """Triangular on [0, 1) with its mode at ``peak``, by inverting the distribution."""

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from payrel.functions.clock import bucket
 from payrel.functions.measures import is_failed
-from payrel.models.terms import TERMS, fit_factors, terms
+from payrel.models.terms import fit_factors, terms, vocabulary_of
 from payrel.operators.tallies import tally
 from payrel.sources.store import Version, open_store
-from payrel.workspace import checkpointed, collect_small, side_by_side
+from payrel.workspace import checkpointed, side_by_side
 
 MAX_RISK = 0.95
 # A month's payments count half as much for every so many months of age.
@@ -68,13 +68,12 @@ def _fit_route_factors(view: DataFrame) -> dict[str, object]:
         return {"base": 0.0, "factors": {}}
 
     weight = F.pow(0.5, F.months_between(F.lit(latest), "month") / HALF_LIFE_MONTHS)
-    cells = months.groupBy(terms({name: F.col(name) for name in _LEVELS})).agg(
-        F.sum(weight * F.col("total")).alias("total"),
-        F.sum(weight * F.col("failed")).alias("failed"),
+    cells = (
+        months.groupBy(*_LEVELS)
+        .agg(*(F.sum(weight * F.col(count)).alias(count) for count in ("total", "failed")))
+        .select(terms({name: F.col(name) for name in _LEVELS}), "total", "failed")
     )
-    seen = collect_small(cells.select(F.explode(TERMS)).distinct(), "route levels")
-    vocabulary = sorted(term for (term,) in seen)
-    base, fitted = fit_factors(cells, vocabulary, _ROUTE_PRIOR / failed, tolerance=1e-2)
+    base, fitted = fit_factors(cells, vocabulary_of(cells), _ROUTE_PRIOR / failed, tolerance=1e-2)
     factors = defaultdict(dict)
     for term, factor in fitted.items():
         name, level = term.split("=")

@@ -1,122 +1,111 @@
 """Learn from past retries what to offer a user whose payment has just failed.
 
-A retry pulls three levers: its mode, its bank and how long it waited. Each option of a lever is
-judged by its retries after failures with the same reason. The evidence is observational, since
-users chose their own retries, so the advice is where to start an experiment.
+A retry pulls three levers: its mode, its bank and how long it waits. Its risk of failing again is
+a product of factors: one for the mode and the bank as such and, depending on why the first
+attempt failed, one for keeping or leaving each of them and one for the wait. Users chose their
+own retries, so the advice is where to start an experiment, not the result of one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrel.functions.clock import seconds_between
-from payrel.operators.retries import is_retry, with_previous_attempt
-from payrel.operators.tallies import with_labels
+from payrel.models.terms import TERMS, fit_factors, term, vocabulary_of
+from payrel.operators.retries import link_retries
+from payrel.operators.tallies import tally, with_labels
 from payrel.schema import BANKS, MODES, REASONS
 from payrel.star import Star
 from payrel.workspace import checkpointed
 
+FAILURE_KIND = ("reason_text", "bank_name", "mode_name")
+LEVERS = ("mode", "bank", "wait")
 # The shortest wait of each band, in seconds.
 WAIT_BANDS = (0, 60, 300, 900)
-FAILURE_KIND = ("reason_text", "bank_name", "mode_name")
 NO_REASON = "(not stated)"
-# The retries' worth of evidence that it takes to move an option halfway from its reason's rate.
-_PRIOR = 30
+# The failures' worth of evidence that it takes to move a factor halfway from 1.
+_PRIOR = 20
 
 
 def retry_outcomes(star: Star) -> DataFrame:
-    """Retries and their successes per kind of failure and choice of levers.
-
-    ``mode`` and ``bank`` name what the user switched to, and are null where they stayed.
-    """
-    attempts = with_previous_attempt(star.txns, keep=["bank_id", "mode_id", "reason_id"]).rows
+    """A tally of the retries by the kind of failure before them and their three levers."""
+    attempts = link_retries(star.txns, keep=["bank_id", "mode_id", "reason_id"]).rows
     waited = seconds_between("previous.txn_time", "txn_time")
     band = F.coalesce(*(F.when(waited >= least, least) for least in reversed(WAIT_BANDS)))
     counts = (
-        attempts.where(is_retry())
+        attempts.where("retry")
         .groupBy(
             "previous.reason_id",
             "previous.bank_id",
             "previous.mode_id",
-            F.col("bank_id").alias("next_bank_id"),
-            F.col("mode_id").alias("next_mode_id"),
+            F.col("bank_id").alias("retry_bank_id"),
+            F.col("mode_id").alias("retry_mode_id"),
             band.cast("string").alias("wait"),
         )
-        .agg(F.count("*").alias("retries"), F.count_if(~F.col("failed")).alias("successes"))
+        .agg(F.count("*").alias("total"), F.count_if("failed").alias("failed"))
     )
     return (
         with_labels(with_labels(counts, star, [BANKS, MODES]), star, [REASONS], "left")
-        .join(star.banks.toDF("next_bank_id", "next_bank"), "next_bank_id")
-        .join(star.modes.toDF("next_mode_id", "next_mode"), "next_mode_id")
+        .join(star.banks.toDF("retry_bank_id", "bank"), "retry_bank_id")
+        .join(star.modes.toDF("retry_mode_id", "mode"), "retry_mode_id")
         .fillna({"reason_text": NO_REASON})
-        .selectExpr(
-            *FAILURE_KIND,
-            "nullif(next_mode, mode_name) AS mode",
-            "nullif(next_bank, bank_name) AS bank",
-            "wait",
-            "retries",
-            "successes",
-        )
+        .select(*FAILURE_KIND, *LEVERS, "total", "failed")
     )
 
 
 def learn_fallback_routes(star: Star) -> DataFrame:
     """Per reason, bank and mode of a retried failure, the mode, bank and wait to offer next.
 
-    ``observed_success`` is how such retries went so far and ``expected_success`` how they should
-    go on the offer, taking the three levers to act independently on the odds.
+    ``observed_success`` is how such retries went so far, and ``expected_success`` how they
+    should go if users take the offer.
     """
     outcomes = checkpointed(retry_outcomes(star))
-    kinds = outcomes.groupBy(*FAILURE_KIND).agg(
-        F.sum("retries").alias("retries"),
-        F.expr("sum(successes) / sum(retries) AS observed_success"),
-    )
-    is_no_switch = F.expr(
-        "(lever = 'mode' AND option <=> mode_name) OR (lever = 'bank' AND option <=> bank_name)"
-    )
-    merit = F.struct("cautious_success", "option", "gain")
-    best = [
-        F.max(F.when(F.col("lever") == lever, merit)).alias(lever)
-        for lever in ("mode", "bank", "wait")
-    ]
-    log_odds = _logit(F.col("usual")) + F.expr("mode.gain + bank.gain + wait.gain")
+    base, risk_of = _fit(outcomes)
+    tried = outcomes.agg(*(F.collect_set(lever).alias(lever) for lever in LEVERS)).first()
+
+    def safest(lever: str) -> Column:
+        def rated(option: Column) -> Column:
+            return F.struct(risk_of(_terms(lever, option)).alias("risk"), option.alias("option"))
+
+        return F.array_min(F.transform(F.lit(tried[lever]).cast("array<string>"), rated))
+
+    risk = F.least(base * F.expr("mode.risk * bank.risk * wait.risk"), F.lit(1.0))
     return (
-        kinds.join(_option_merits(outcomes), "reason_text")
-        .where(~is_no_switch)
-        .groupBy(*kinds.columns, "usual")
-        .agg(*best)
+        tally(outcomes, *FAILURE_KIND)
+        .withColumns({lever: safest(lever) for lever in LEVERS})
         .select(
             *FAILURE_KIND,
-            F.coalesce("mode.option", "mode_name").alias("offer_mode"),
-            F.coalesce("bank.option", "bank_name").alias("offer_bank"),
+            F.col("mode.option").alias("offer_mode"),
+            F.col("bank.option").alias("offer_bank"),
             F.col("wait.option").cast("int").alias("wait_seconds"),
-            "retries",
-            "observed_success",
-            (1 / (1 + F.exp(-log_odds))).alias("expected_success"),
+            F.col("total").alias("retries"),
+            F.expr("1 - failed / total AS observed_success"),
+            (1 - risk).alias("expected_success"),
         )
     )
 
 
-def _option_merits(outcomes: DataFrame) -> DataFrame:
-    """Per reason, each option's ``gain`` in log odds and its rate less one standard error."""
-    lever = Window.partitionBy("reason_text", "lever")
-    usual = (F.sum("successes").over(lever) + 1) / (F.sum("tries").over(lever) + 2)
-    evidence = F.col("tries") + _PRIOR
-    success = (F.col("successes") + _PRIOR * F.col("usual")) / evidence
-    return (
-        outcomes.unpivot(
-            ["reason_text", "retries", "successes"], ["mode", "bank", "wait"], "lever", "option"
-        )
-        .groupBy("reason_text", "lever", "option")
-        .agg(F.sum("retries").alias("tries"), F.sum("successes").alias("successes"))
-        .withColumn("usual", usual)
-        .withColumns(
-            {
-                "gain": _logit(success) - _logit(F.col("usual")),
-                "cautious_success": success - F.sqrt(success * (1 - success) / evidence),
-            }
-        )
-    )
+def _terms(lever: str, option: Column) -> Column:
+    """The model's terms for one lever's option, after the row's kind of failure."""
+    reason = F.col("reason_text")
+    if lever == "wait":
+        return F.array(term(lever, option), term("wait after", reason, option))
+    kept = option == F.col(f"{lever}_name")
+    return F.array(term(lever, option), term(f"same {lever} after", reason, kept))
+
+
+def _fit(outcomes: DataFrame) -> tuple[float, Callable[[Column], Column]]:
+    """The base risk, and a function from an array of terms to the product of their factors."""
+    cells = outcomes.withColumn(TERMS, F.concat(*(_terms(each, F.col(each)) for each in LEVERS)))
+    base, factors = 0.0, {}
+    if failed := tally(outcomes).first().failed:
+        base, factors = fit_factors(cells, vocabulary_of(cells), _PRIOR / failed, tolerance=1e-3)
+    table = F.from_json(F.lit(json.dumps(factors)), "map<string, double>")
 
+    def risk_of(terms: Column) -> Column:
+        known = F.array_compact(F.transform(terms, lambda each: F.try_element_at(table, each)))
+        return F.aggregate(known, F.lit(1.0), lambda product, factor: product * factor)
 
-def _logit(chance: Column) -> Column:
-    return F.log(chance / (1 - chance))
+    return base, risk_of

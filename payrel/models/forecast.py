@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payrel.functions.measures import ratio
 from payrel.operators.tallies import tally_star
 from payrel.star import Star
+from payrel.workspace import checkpointed
 
 # A day's failures count half as much for every so many days of age.
 HALF_LIFE_DAYS = 28
@@ -19,34 +20,26 @@ def forecast_daily_failures(star: Star, first_day: dt.date, days: int = 30) -> D
     """Forecasts for ``days`` days from ``first_day``, next to what is known to have happened.
 
     Only earlier payments shape them. Volume is the bank's linear trend times the platform's
-    weekday pattern, and failures are that volume times the bank's recent failure rate.
+    weekday pattern. Failures are that volume times the bank's recent rate outside outages.
     """
     start = F.lit(first_day)
-    daily = tally_star(star, "bank_name", "day").select("bank_name", "day", "total", "failed")
-    bank, weekday = Window.partitionBy("bank_name"), Window.partitionBy(F.weekday("day"))
+    daily = checkpointed(tally_star(star, "bank_name", "day").drop("revenue_lost", "total_amount"))
     calendar = (
         daily.where(F.col("day") < start)
         .groupBy("bank_name")
         .agg(F.sequence(F.min("day"), F.date_add(start, days - 1)).alias("days"))
         .select("bank_name", F.explode("days").alias("day"))
+        .withColumn("ahead", F.datediff("day", start))
     )
-
-    def past(value: Column) -> Column:
-        return F.when(F.col("day") < start, value)
-
-    ahead, total, failed = F.datediff("day", start), F.col("total"), F.col("failed")
-    has_trend = F.count(past(total)).over(bank) >= MIN_TREND_DAYS
-    slope = F.when(has_trend, F.regr_slope(past(total), ahead).over(bank)).otherwise(0.0)
-    trend = F.avg(past(total)).over(bank) + slope * (ahead - F.avg(past(ahead)).over(bank))
-    recency = past(F.pow(2.0, ahead / HALF_LIFE_DAYS))
-    rate = ratio(F.sum(recency * failed).over(bank), F.sum(recency * total).over(bank))
-    pattern = ratio(F.sum(past(total)).over(weekday), F.sum(past(F.col("trend"))).over(weekday))
+    weekday = Window.partitionBy(F.weekday("day"))
+    pattern = ratio(F.sum(_past("total")).over(weekday), F.sum(_past("trend")).over(weekday))
     return (
         calendar.join(daily, ["bank_name", "day"], "left")
         .fillna(0)
-        .withColumns({"trend": F.greatest(trend, F.lit(0.0)), "rate": F.zeroifnull(rate)})
+        .transform(_with_trend)
+        .transform(_with_rate)
         .withColumn("forecast_txns", F.col("trend") * F.coalesce(pattern, F.lit(1.0)))
-        .where(F.col("day") >= start)
+        .where("ahead >= 0")
         .selectExpr(
             "bank_name",
             "day",
@@ -56,3 +49,33 @@ def forecast_daily_failures(star: Star, first_day: dt.date, days: int = 30) -> D
             "forecast_txns * rate AS forecast_failed",
         )
     )
+
+
+def _past(value: str) -> Column:
+    return F.expr(f"IF(ahead < 0, {value}, NULL)")
+
+
+def _per_bank(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("bank_name"))
+
+
+def _with_trend(days: DataFrame) -> DataFrame:
+    total, ahead = _past("total"), _past("ahead")
+    has_trend = _per_bank(F.count(total)) >= MIN_TREND_DAYS
+    slope = F.when(has_trend, _per_bank(F.regr_slope(total, ahead))).otherwise(0.0)
+    trend = _per_bank(F.avg(total)) + slope * (F.col("ahead") - _per_bank(F.avg(ahead)))
+    return days.withColumn("trend", F.greatest(trend, F.lit(0.0)))
+
+
+def _with_rate(days: DataFrame) -> DataFrame:
+    """An outage is what a day has beyond twice its usual failures and three deviations."""
+
+    def rate(failed: str, total: str) -> Column:
+        return F.zeroifnull(ratio(*(_per_bank(F.sum(_past(each))) for each in (failed, total))))
+
+    recency = f"pow(2, ahead / {HALF_LIFE_DAYS})"
+    return (
+        days.withColumn("usual", F.col("trend") * rate("failed", "total"))
+        .withColumn("outage", F.expr("greatest(failed - (2 * usual + 3 * sqrt(usual) + 1), 0)"))
+        .withColumn("rate", rate(f"{recency} * (failed - outage)", f"{recency} * (total - outage)"))
+    )

@@ -106,7 +106,8 @@ def _solve(pairs: DataFrame, state: DataFrame, shrinkage: float, tolerance: floa
 
 def _with_hint_image(pairs: DataFrame, state: DataFrame, shrinkage: float) -> DataFrame:
     """Multiply the ``hint`` vector by the system's matrix, by way of the users and back."""
-    users = (
+    # Stored, since Spark splits a busy user's side of a join only if the other is a plain table.
+    users = staged(
         pairs.join(state.select("merchant_id", "hint"), "merchant_id")
         .groupBy("user_id")
         .agg((F.expr("sum(total * hint)") / (F.sum("total") + shrinkage)).alias("response"))

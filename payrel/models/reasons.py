@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrel.functions.clock import bucket
-from payrel.models.terms import TERMS, terms, with_features
+from payrel.models.terms import TERMS, terms, vocabulary_of, with_features
 from payrel.workspace import checkpointed, collect_small
 
 # Added to every count, so that a rare bank or device does not decide by chance.
@@ -27,8 +27,8 @@ def predict_reasons(explained: DataFrame, failures: DataFrame) -> DataFrame:
         }
     )
     cells = checkpointed(explained.groupBy(features, "reason_text").count())
-    seen = collect_small(cells.select("reason_text", F.explode(TERMS)).distinct(), "reason terms")
-    texts, vocabulary = sorted({text for text, _ in seen}), sorted({term for _, term in seen})
+    seen = collect_small(cells.select("reason_text").distinct(), "reasons")
+    texts, vocabulary = sorted(text for (text,) in seen), vocabulary_of(cells)
     if len(texts) < 2:
         only = F.lit(texts[0] if texts else None).cast("string")
         return failures.withColumn("predicted_reason", only)

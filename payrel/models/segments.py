@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrel.operators.tallies import tally_star
@@ -47,22 +47,30 @@ def learn_failure_segments(star: Star, depth: int = 4) -> DataFrame:
 
 
 def segment_rules(cells: DataFrame) -> DataFrame:
-    """Each learned segment's size, rate and ``rule``, like 'mode_name in (Portal) and hour in (0)'.
+    """Each learned segment's size, rate and ``rule``, like 'mode_name in (Portal) and hour 0-2'.
 
     A rule leaves out the columns in which the segment has every value.
     """
-    conditions = []
-    for key in KEYS:
-        all_values = F.array_distinct(F.flatten(F.collect_list(key).over(Window.partitionBy())))
-        listed = F.array_join(F.col(key).cast("array<string>"), "; ")
-        narrowed = F.size(key) < F.size(all_values)
-        conditions.append(F.when(narrowed, F.format_string(f"{key} in (%s)", listed)))
+    conditions = F.concat_ws(" and ", *map(_condition, KEYS))
     return (
         cells.groupBy("segment", "segment_rate")
         .agg(
             F.sum("total").alias("total"),
             *(F.sort_array(F.collect_set(key)).alias(key) for key in KEYS),
         )
-        .select("segment", "total", "segment_rate", F.concat_ws(" and ", *conditions).alias("rule"))
+        .select("segment", "total", "segment_rate", conditions.alias("rule"))
         .orderBy("segment")
     )
+
+
+def _condition(key: str) -> Column:
+    """The shorter way to say which values of a column a segment has; null if it has all."""
+    in_any_segment = F.flatten(F.collect_list(key).over(Window.partitionBy()))
+    others = F.sort_array(F.array_except(in_any_segment, key))
+    if key == "hour":
+        text = F.format_string("hour %s-%s", F.array_min(key), F.array_max(key))
+    else:
+        among = F.format_string(f"{key} in (%s)", F.array_join(key, "; "))
+        not_among = F.format_string(f"{key} not in (%s)", F.array_join(others, "; "))
+        text = F.when(F.size(key) <= F.size(others), among).otherwise(not_among)
+    return F.when(F.size(others) > 0, text)

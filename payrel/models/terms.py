@@ -12,15 +12,25 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrel.workspace import checkpointed
+from payrel.workspace import checkpointed, collect_small
 
 TERMS = "terms"
 
 
+def term(name: str, *levels: Column) -> Column:
+    """One feature as text, like 'bank=7'. Several levels make an interaction."""
+    return F.concat_ws("=", F.lit(name), *(level.cast("string") for level in levels))
+
+
 def terms(levels: Mapping[str, Column]) -> Column:
-    """A row's features as an array of 'dimension=level' texts."""
-    texts = (F.concat(F.lit(f"{name}="), level.cast("string")) for name, level in levels.items())
-    return F.array(*texts).alias(TERMS)
+    """A row's ``terms``: one for each named level."""
+    return F.array(*(term(name, level) for name, level in levels.items())).alias(TERMS)
+
+
+def vocabulary_of(cells: DataFrame) -> list[str]:
+    """The terms that occur, which are as few as the entries of the code lists behind them."""
+    seen = collect_small(cells.select(F.explode(TERMS)).distinct(), "model terms")
+    return sorted(text for (text,) in seen)
 
 
 def with_features(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:

@@ -16,18 +16,19 @@ from payrel.operators.ordering import ordered_groups
 from payrel.operators.tallies import failure_rate, measures, tally
 from payrel.profile import DEFAULT, Build
 from payrel.star import Star
-from payrel.workspace import checkpointed
+from payrel.workspace import staged
 
 
 def failure_reach(failures: DataFrame, reasons: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of failed payments, ``users_hit`` and the commonest reason text, ``top_reason``."""
+    per_user_and_per_reason = [[*keys, "user_id"], [*keys, "reason_text"]]
+    votes = F.when(F.isnotnull("reason_text"), F.struct(-F.col("count"), "reason_text"))
     return (
         failures.join(reasons, "reason_id", "left")
+        .groupingSets(per_user_and_per_reason, *keys, "user_id", "reason_text")
+        .count()
         .groupBy(*keys)
-        .agg(
-            F.count_distinct("user_id").alias("users_hit"),
-            F.mode("reason_text", deterministic=True).alias("top_reason"),
-        )
+        .agg(F.count("user_id").alias("users_hit"), F.min(votes)["reason_text"].alias("top_reason"))
     )
 
 
@@ -56,7 +57,7 @@ def worst_merchants_by_category(star: Star, min_txns: int = MIN_TXNS, top: int =
 
     Spark keeps only each task's own ``top`` rows per category ahead of the ranking shuffle.
     """
-    merchants = checkpointed(
+    merchants = staged(
         tally(star.txns, "merchant_id")
         .select("merchant_id", "total", "failed")
         .join(star.merchants, "merchant_id")
@@ -150,7 +151,7 @@ def return_after_first_payment(txns: DataFrame, within_days: int = 30) -> DataFr
 
 def loss_concentration(txns: DataFrame) -> DataFrame:
     """All users with a failure, ranked by failed value, with the running total and its share."""
-    users = checkpointed(
+    users = staged(
         txns.where(is_failed())
         .groupBy("user_id")
         .agg(F.count("*").alias("failed_txns"), sum_amounts().alias("revenue_lost"))

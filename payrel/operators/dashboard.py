@@ -52,11 +52,7 @@ def enrich_transactions(star: Star) -> DataFrame:
 
 def filter_view(view: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """The rows whose bank and mode are both selected."""
-    if selection.banks is not None:
-        view = view.where(F.col("bank_name").isin(list(selection.banks)))
-    if selection.modes is not None:
-        view = view.where(F.col("mode_name").isin(list(selection.modes)))
-    return view
+    return view.where(selection.contains())
 
 
 def filter_options(view: DataFrame) -> DataFrame:
@@ -160,10 +156,8 @@ def reason_counts(view: DataFrame) -> DataFrame:
 
 def pocket_summary(view: DataFrame, pocket: Pocket = DEFAULT.pocket) -> DataFrame:
     """Size, whole-number failure rate and lost revenue of a pocket; no row if it is empty."""
-    for column, values in pocket.where.items():
-        view = view.where(F.col(column).isin(list(values)))
     return (
-        tally(view)
+        tally(view.where(matches(pocket.where)))
         .where("total > 0")
         .select(
             F.col("total").alias("txns"),

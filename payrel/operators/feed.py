@@ -9,6 +9,7 @@ from payrel.functions.measures import MONEY
 from payrel.operators.integrity import flag_orphans
 from payrel.schema import FAILED, STATUSES, TXNS
 from payrel.star import Star
+from payrel.workspace import staged
 
 ACCEPTED = "accepted"
 # The columns that put the messages about one payment in order.
@@ -47,13 +48,26 @@ def supersedes(earlier: str) -> Column:
     return F.expr(f"{earlier}.sent_at IS NULL OR struct({own}) > struct({other})")
 
 
+def mentioned(payments: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of ``payments`` whose ``txn_id`` occurs in ``messages``.
+
+    The ids are packed 64 to a row, as bit masks. If that is small enough, Spark broadcasts it, and
+    the payment table is filtered where it lies instead of being shuffled for a join.
+    """
+    block, bit = "shiftright(txn_id, 6)", "shiftleft(1L, CAST(txn_id & 63 AS INT))"
+    masks = staged(
+        messages.groupBy(F.expr(f"{block} AS id_block")).agg(F.expr(f"bit_or({bit}) AS id_mask"))
+    )
+    return payments.join(masks, F.expr(f"{block} = id_block AND {bit} & id_mask <> 0"), "left_semi")
+
+
 def reconcile_feed(feed: DataFrame, txns: DataFrame) -> DataFrame:
     """Compare the last message about each payment, valid or not, with the stored payment."""
     last_words = feed.groupBy("txn_id").agg(
         F.count_distinct("message_id").alias("messages"),
         F.max(F.struct(*REVISION, *VALUES)).alias("sent"),
     )
-    stored = txns.select("txn_id", F.struct(*VALUES).alias("stored"))
+    stored = mentioned(txns, feed).select("txn_id", F.struct(*VALUES).alias("stored"))
     differing = ", ".join(f"IF(sent.{name} <=> stored.{name}, NULL, '{name}')" for name in VALUES)
     sent_loss, stored_loss = (
         f"coalesce(IF({side}.status = '{FAILED}', {side}.amount, NULL), 0)"

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payrel.workspace import checkpointed
+from payrel.workspace import checkpointed, shuffle_width
 
 # The bound on everything that this module broadcasts.
 MAX_CUTS = 100_000
@@ -37,6 +37,10 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
+    def with_column(self, name: str, value: Column) -> "OrderedGroups":
+        """Add a column that depends on the row alone."""
+        return replace(self, sliced=self.sliced.withColumn(name, value))
+
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":
         """Add the nearest non-null ``value`` among the earlier rows of the group."""
         return self._with_nearest(name, value, backwards=False)
@@ -91,7 +95,7 @@ def ordered_groups(
 
     ``keys`` and ``order`` must be non-null and together identify a row. By default slices are
     sized so that every shuffle partition gets a few. This counts and samples ``rows`` right
-    away, so checkpoint them first if they are costly to compute.
+    away, so stage them first if they are costly to compute.
     """
     fraction = 1 / (slice_rows or _balanced_slice_rows(rows))
     position = f"struct({', '.join(order)})"
@@ -128,11 +132,7 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def _balanced_slice_rows(rows: DataFrame) -> float:
-    spark = rows.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    slices = min(partitions * SLICES_PER_PARTITION, MAX_CUTS // 2)
+    slices = min(shuffle_width(rows.sparkSession) * SLICES_PER_PARTITION, MAX_CUTS // 2)
     return max(rows.count() / slices, MIN_SLICE_ROWS)
 
 

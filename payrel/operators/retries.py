@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrel.functions.clock import bucket, seconds, seconds_between
-from payrel.functions.measures import MONEY, is_failed, is_success, sum_amounts
+from payrel.functions.measures import MONEY, is_failed, is_success, sum_amounts, sum_subtotals
 from payrel.operators.ordering import OrderedGroups, ordered_groups
 from payrel.star import Star
 
@@ -49,30 +49,33 @@ def net_revenue_lost(star: Star, within_seconds: int = RETRY_SECONDS) -> DataFra
     abandoned purchase, are all failures less all retries. No chain of attempts has to be
     gathered, however long it is.
     """
-    retry = is_retry(within_seconds)
-    own = F.struct("bank_id", bucket("month"))
-    attempts = (
-        with_previous_attempt(star.txns, keep=["bank_id"])
-        .with_previous("opening", F.when(~retry, own))
-        .rows.select(
-            F.when(retry, F.col("opening")).otherwise(own).alias("opening"),
-            retry.alias("retry"),
-            "failed",
-            "amount",
-        )
+    retry, failed = F.col("retry"), F.col("failed")
+    own = F.struct("bank_id", "txn_time")
+    kinds = (
+        link_retries(star.txns, ["bank_id"], within_seconds)
+        .with_previous("opening", F.when(failed & ~retry, own))
+        .rows.withColumn("opening", F.when(retry, F.col("opening")).otherwise(own))
+        .select("opening.*", retry, failed, "amount")
+        .groupBy("bank_id", bucket("month"), retry, failed)
+        .agg(F.count("*").alias("count"), sum_amounts().alias("amount"))
     )
-    gross_lost = sum_amounts("IF(failed, amount, NULL)")
+
+    def count(kind: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(kind, F.col("count"))))
+
+    def value(kind: Column) -> Column:
+        return sum_subtotals(F.when(kind, F.col("amount")))
+
     return (
-        attempts.select("*", "opening.*")
-        .join(star.banks, "bank_id")
+        kinds.join(star.banks, "bank_id")
         .groupBy("bank_name", "month")
         .agg(
-            F.expr("count_if(NOT retry) AS purchases"),
-            F.expr("count(*) AS attempts"),
-            F.expr("count_if(retry AND NOT failed) AS recovered"),
-            F.expr("count_if(failed) - count_if(retry) AS abandoned"),
-            gross_lost.alias("gross_lost"),
-            (gross_lost - sum_amounts("IF(retry, amount, NULL)")).cast(MONEY).alias("net_lost"),
+            count(~retry).alias("purchases"),
+            F.sum("count").alias("attempts"),
+            count(retry & ~failed).alias("recovered"),
+            (count(failed) - count(retry)).alias("abandoned"),
+            value(failed).alias("gross_lost"),
+            (value(failed) - value(retry)).cast(MONEY).alias("net_lost"),
         )
     )
 
@@ -94,15 +97,18 @@ def double_charges(txns: DataFrame, within_seconds: int = DOUBLE_CHARGE_SECONDS)
     )
 
 
-def with_previous_attempt(txns: DataFrame, keep: Sequence[str]) -> OrderedGroups:
-    """Attempts with ``failed``, the ``keep`` columns, and the same for the ``previous`` one."""
+def link_retries(
+    txns: DataFrame, keep: Sequence[str], within_seconds: int = RETRY_SECONDS
+) -> OrderedGroups:
+    """Attempts with ``failed`` and the ``keep`` columns, and the same for the ``previous`` one.
+
+    ``retry`` says whether that one failed at most ``within_seconds`` earlier.
+    """
     order = ["txn_time", "txn_id"]
     attempts = txns.select(*PURCHASE, *order, *keep, is_failed().alias("failed"))
-    attempt = F.struct("txn_time", "failed", *keep)
-    return ordered_groups(attempts, PURCHASE, order).with_previous("previous", attempt)
-
-
-def is_retry(within_seconds: int = RETRY_SECONDS) -> Column:
-    """Whether a row of ``with_previous_attempt`` closely follows a failure; never null."""
     soon = F.col("txn_time") <= F.col("previous.txn_time") + seconds(within_seconds)
-    return (F.col("previous.failed") & soon).eqNullSafe(True)
+    return (
+        ordered_groups(attempts, PURCHASE, order)
+        .with_previous("previous", F.struct("txn_time", "failed", *keep))
+        .with_column("retry", (F.col("previous.failed") & soon).eqNullSafe(True))
+    )

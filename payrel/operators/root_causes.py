@@ -1,7 +1,7 @@
 """Where failures concentrate, and what fixing that would be worth.
 
-Most of these jobs scan the payments once, into a tally whose size is set by the code lists and
-the clock, and do all their ranking on that.
+Each job scans the payments once, into a tally whose size is set by the code lists and the clock,
+and does all its ranking on that.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,6 @@ from payrel.functions.clock import bucket
 from payrel.functions.labels import hour_label
 from payrel.functions.measures import is_failed, percent, ratio, wide
 from payrel.operators.analysis import MIN_TXNS, RATE, TOP
-from payrel.operators.ordering import ordered_groups
 from payrel.operators.tallies import (
     failure_rate,
     measures,
@@ -23,9 +22,9 @@ from payrel.operators.tallies import (
     with_labels,
 )
 from payrel.profile import DEFAULT, Pocket, matches
-from payrel.schema import MODES, ROUTE
+from payrel.schema import ROUTE
 from payrel.star import Star
-from payrel.workspace import checkpointed, literal_rows, staged
+from payrel.workspace import checkpointed, literal_rows
 
 POCKET_KEYS = ("bank_name", "mode_name", "device_type", "hour_block")
 CUBE_KEYS = ("bank_name", "mode_name", "device_type", "hour", "month")
@@ -178,33 +177,6 @@ def fallback_savings(star: Star, hours: Sequence[int] = OVERNIGHT) -> DataFrame:
     )
 
 
-def failure_by_amount_decile(star: Star) -> DataFrame:
-    """Failure rate and loss by exact amount decile within each mode; equal amounts share one."""
-    by_amount = tally(with_labels(star.txns, star, [MODES]), "mode_name", "amount")
-    amounts = checkpointed(by_amount.drop("total_amount"))
-    modes = staged(amounts.groupBy("mode_name").agg(F.sum("total").alias("mode_total")))
-    return (
-        ordered_groups(amounts, ["mode_name"], ["amount"])
-        .with_sums_before(smaller=F.col("total"))
-        .rows.join(modes, "mode_name")
-        .groupBy("mode_name", F.expr("CAST(1 + 10 * smaller DIV mode_total AS INT) AS decile"))
-        .agg(
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-            *measures(amounts),
-        )
-        .select(
-            "mode_name",
-            "decile",
-            "min_amount",
-            "max_amount",
-            F.col("total").alias("total_txns"),
-            failure_rate(RATE),
-            "revenue_lost",
-        )
-    )
-
-
 def _pockets(cells: DataFrame, min_txns: int) -> DataFrame:
     """Every large enough pocket, with its ``depth`` and the counts over all the cells."""
     pockets = cells.cube(*POCKET_KEYS).agg(F.grouping_id().alias("open_keys"), *measures(cells))

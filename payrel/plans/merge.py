@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrel.functions.clock import bucket
-from payrel.operators.feed import REVISION, is_accepted, latest_revisions, supersedes, with_verdict
+from payrel.operators.feed import (
+    REVISION,
+    is_accepted,
+    latest_revisions,
+    mentioned,
+    supersedes,
+    with_verdict,
+)
 from payrel.schema import TXNS
 from payrel.sources.store import Version
 from payrel.sources.warehouse import MONTH, clustered
@@ -29,7 +36,8 @@ def merge_feed(warehouse: Version, feed: DataFrame, dimensions: Star) -> Version
     with scratch_scope(warehouse.spark):
         judged = with_verdict(feed, dimensions)
         stored = warehouse.read(TXNS.name, _STORED)
-        changes = staged(_changes(latest_revisions(judged.where(is_accepted())), stored))
+        revisions = latest_revisions(judged.where(is_accepted()))
+        changes = staged(_changes(revisions, mentioned(stored, feed)))
 
         touched = changes.select(F.explode(F.array(bucket(MONTH), "left_month"))).dropna()
         months = [month for (month,) in collect_small(touched.distinct(), "months")]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrel.functions.clock import bucket
-from payrel.operators.feed import is_accepted, latest_revisions, with_verdict
+from payrel.operators.feed import is_accepted, latest_revisions, mentioned, with_verdict
 from payrel.operators.tallies import failure_rate, tally
 from payrel.plans.ledger import TOTALS, book_revisions, entry
 from payrel.sources.store import Version, open_store
@@ -52,7 +52,7 @@ def _daily_revisions(star: Star, feed: DataFrame) -> DataFrame:
         .where(is_accepted())
         .withColumns({"day": F.to_date("sent_at"), "entry": _entry()})
     )
-    openings = star.txns.select("txn_id", _entry().alias("opening"))
+    openings = mentioned(star.txns, feed).select("txn_id", _entry().alias("opening"))
     return latest_revisions(messages, ["entry"], ["txn_id", "day"]).join(openings, "txn_id", "left")
 
 

@@ -17,8 +17,8 @@ Condition = Mapping[str, Sequence]
 
 def matches(condition: Condition) -> Column:
     """Whether each named column holds one of its listed values; never null."""
-    tests = [F.col(column).isin(list(values)) for column, values in condition.items()]
-    return reduce(and_, tests, F.lit(True)).eqNullSafe(True)
+    tests = (F.isnotnull(name) & F.col(name).isin(list(condition[name])) for name in condition)
+    return reduce(and_, tests, F.lit(True))
 
 
 @dataclass(frozen=True)

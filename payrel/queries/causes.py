@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrel.operators import risk, root_causes
+from payrel.operators import amounts, risk, root_causes
 from payrel.operators.dashboard import routed_payments
 from payrel.queries.sql_parts import DEVICE, FAILURES, IN_POCKET, LOST, RATE, ROUTED, pct
 from payrel.sources.parquet import read_star
@@ -129,7 +129,7 @@ SELECT *, revenue_lost * peer_success AS recoverable FROM routes WHERE failed_tx
 
 def failure_by_amount_decile(spark: SparkSession, folder: str) -> DataFrame:
     """Whether larger payments fail more often, mode by mode."""
-    return root_causes.failure_by_amount_decile(read_star(spark, folder))
+    return amounts.failure_by_amount_decile(read_star(spark, folder))
 
 
 FAILURE_BY_AMOUNT_DECILE_SQL = f"""

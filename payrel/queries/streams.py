@@ -1,5 +1,7 @@
 """The streaming jobs, each run until it has caught up with the stored feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payrel.queries.sql_parts import (
@@ -13,8 +15,10 @@ from payrel.queries.sql_parts import (
 )
 from payrel.schema import FEED
 from payrel.sources.parquet import read_star, table_path
+from payrel.star import Star
 from payrel.streaming import ingest, journeys, rates
-from payrel.streaming.jobs import StreamJob, read_feed_stream
+from payrel.streaming.feed import replay_feed
+from payrel.streaming.jobs import StreamJob
 from payrel.workspace import scratch_folder
 
 _LIVE = """(
@@ -24,17 +28,16 @@ _LIVE = """(
 _JOURNEY = "journey AS (PARTITION BY user_id ORDER BY txn_time, message_id)"
 
 
-def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_feed_stream(spark, table_path(folder, FEED.name))
-
-
-def _caught_up(job: StreamJob) -> DataFrame:
-    return job.catch_up(scratch_folder(job.stream.sparkSession, "stream"))
+def _replay(
+    spark: SparkSession, folder: str, job: Callable[..., StreamJob], *arguments: Star
+) -> DataFrame:
+    path, target = table_path(folder, FEED.name), scratch_folder(spark, "stream")
+    return replay_feed(spark, path, lambda feed: job(feed, *arguments), target)
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every message once, with its verdict, labels and delay, from the log and the quarantine."""
-    return _caught_up(ingest.ingest(_feed(spark, folder), read_star(spark, folder)))
+    return _replay(spark, folder, ingest.ingest, read_star(spark, folder))
 
 
 STREAM_INGEST_SQL = f"""
@@ -45,7 +48,7 @@ FROM {JUDGED_MESSAGES} LEFT JOIN banks USING (bank_id) LEFT JOIN payment_modes U
 
 def stream_bank_league(spark: SparkSession, folder: str) -> DataFrame:
     """The live bank league table, in which corrections replace what they correct."""
-    return _caught_up(ingest.live_bank_league(_feed(spark, folder), read_star(spark, folder)))
+    return _replay(spark, folder, ingest.live_bank_league, read_star(spark, folder))
 
 
 STREAM_BANK_LEAGUE_SQL = f"""
@@ -58,7 +61,7 @@ GROUP BY ALL"""
 
 def stream_hourly_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The live failure rate and loss per clock hour and mode."""
-    return _caught_up(rates.hourly_failures(_feed(spark, folder), read_star(spark, folder)))
+    return _replay(spark, folder, rates.hourly_failures, read_star(spark, folder))
 
 
 STREAM_HOURLY_FAILURES_SQL = f"""
@@ -69,7 +72,7 @@ FROM {_LIVE} LEFT JOIN payment_modes USING (mode_id) GROUP BY ALL"""
 
 def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts for sliding hours in which half or more of a bank's payments failed."""
-    return _caught_up(rates.failure_alerts(_feed(spark, folder), read_star(spark, folder)))
+    return _replay(spark, folder, rates.failure_alerts, read_star(spark, folder))
 
 
 STREAM_FAILURE_ALERTS_SQL = f"""
@@ -81,7 +84,7 @@ GROUP BY ALL HAVING failed >= 3 AND 2 * failed >= total"""
 
 def stream_pocket_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The suspect pocket against the rest of the platform, day by day."""
-    return _caught_up(rates.pocket_monitor(_feed(spark, folder), read_star(spark, folder)))
+    return _replay(spark, folder, rates.pocket_monitor, read_star(spark, folder))
 
 
 STREAM_POCKET_MONITOR_SQL = f"""
@@ -92,7 +95,7 @@ FROM {_LIVE} NATURAL JOIN banks NATURAL JOIN devices GROUP BY ALL"""
 
 def stream_checkout_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's sessions of payment attempts, and whether they ended in failure."""
-    return _caught_up(journeys.checkout_sessions(_feed(spark, folder)))
+    return _replay(spark, folder, journeys.checkout_sessions)
 
 
 STREAM_CHECKOUT_SESSIONS_SQL = f"""
@@ -107,7 +110,7 @@ GROUP BY user_id, pauses"""
 
 def stream_unrecovered_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The failures that no successful retry followed within half an hour, for follow-up."""
-    return _caught_up(journeys.unrecovered_failures(_feed(spark, folder)))
+    return _replay(spark, folder, journeys.unrecovered_failures)
 
 
 STREAM_UNRECOVERED_FAILURES_SQL = f"""
@@ -122,7 +125,7 @@ WHERE status = 'FAILED' AND user_id IS NOT NULL AND merchant_id IS NOT NULL AND
 
 def stream_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """The users who failed three or more times in a row and need another way to pay."""
-    return _caught_up(journeys.failure_streaks(_feed(spark, folder)))
+    return _replay(spark, folder, journeys.failure_streaks)
 
 
 STREAM_FAILURE_STREAKS_SQL = f"""

@@ -40,11 +40,14 @@ class Folders:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file a name that is not taken yet."""
+        """Give a file or folder a name that is not taken yet."""
         self._system.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 
+    def set_modified(self, path: str, epoch_millis: int) -> None:
+        self._system.setTimes(self._path(path), epoch_millis, -1)
+
     def make_temporary(self, folder: str) -> None:
         """Make a new folder that goes away when the application ends."""
         if self.exists(folder):

@@ -13,8 +13,9 @@ leaves nothing to repair. A new version replaces its predecessor without deletin
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -64,14 +65,23 @@ class Version:
         return self.read(name) if name in self else like.limit(0)
 
     def superseded(self) -> list[str]:
-        """The draft folders that this version does not use, for a retention job to remove.
+        """The folders of drafts that this version does not use, for a retention job to remove.
 
-        They include the folder of any draft that is being written right now.
+        They include those of any draft that is being written right now.
         """
-        used = {path.split("/")[0] for table in self.tables.values() for path in table["folders"]}
-        names = Folders(self.spark, self.root).names(self.root)
-        unused = [name for name in names if name.startswith("draft=") and name not in used]
-        return [f"{self.root}/{name}" for name in unused]
+        used = {PurePosixPath(path) for table in self.tables.values() for path in table["folders"]}
+        partly_used = {parent for path in used for parent in path.parents}
+        folders = Folders(self.spark, self.root)
+
+        def unused(path: PurePosixPath) -> Iterator[str]:
+            if path in partly_used:
+                for name in folders.names(f"{self.root}/{path}"):
+                    yield from unused(path / name)
+            elif path not in used:
+                yield f"{self.root}/{path}"
+
+        drafts = (name for name in folders.names(self.root) if name.startswith("draft="))
+        return [folder for name in drafts for folder in unused(PurePosixPath(name))]
 
     def draft(self) -> "Draft":
         """Begin the next version, starting from this one's tables and notes."""
@@ -136,7 +146,11 @@ class Draft(Version):
         written = [folder]
         if partition_by:
             written = [f"{folder}/{part}" for part in Folders(self.spark, path).names(path)]
-        self.tables[name] = {"folders": kept + written, "schema": rows.schema.jsonValue()}
+        self.tables[name] = {
+            "folders": kept + written,
+            "schema": rows.schema.jsonValue(),
+            "partition_by": partition_by,
+        }
         return self._scan([f"{self.root}/{each}" for each in written], rows.schema)
 
 
@@ -165,3 +179,15 @@ def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     draft = open_store(rows.sparkSession, root).draft()
     draft.replace(name, rows)
     return draft.publish().read(name)
+
+
+def compact(version: Version) -> Version:
+    """Rewrite the tables that appends have scattered, so that each partition is one folder."""
+    draft = version.draft()
+    for name, table in version.tables.items():
+        partitions = {PurePosixPath(folder).name for folder in table["folders"]}
+        if len(partitions) < len(table["folders"]):
+            column = table["partition_by"]
+            rows = version.read(name).hint("rebalance", *([column] if column else []))
+            draft.replace(name, rows, column)
+    return draft.publish()

@@ -1,32 +1,15 @@
-"""Reading the gateway feed as a stream, and publishing each micro-batch exactly once."""
+"""Publishing each micro-batch of a stream exactly once."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from payrel.schema import FEED
-from payrel.sources.folders import Folders
 from payrel.sources.store import Draft, Version, open_store
 from payrel.workspace import scratch_folder, scratch_scope
 
 
-def read_feed_stream(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The messages in a folder of Parquet files, oldest file first, or in a single file."""
-    reader = spark.readStream.schema(FEED.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folders = Folders(spark, path)
-    if folders.exists(path) and not folders.is_folder(path):
-        # The file source takes only folders and patterns.
-        path = re.sub(r"([^/]+)$", r"{\1}", path)
-    return reader.parquet(path)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, how each of its batches changes a store, and how to read the outcome."""
@@ -43,20 +26,21 @@ class StreamJob:
         has logged the batch as done, the repeat is recognised by that number and skipped.
         """
         spark = self.stream.sparkSession
+        version = open_store(spark, target)
 
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
+            nonlocal version
             with scratch_scope(spark):
                 # Stateful operators must run once per batch, even a repeated one. Reading the rows
                 # back in the main session also restores adaptive execution, which streams disable.
                 inbox = f"{scratch_folder(spark, 'batch')}/rows"
                 batch.write.parquet(inbox)
                 rows = spark.read.schema(batch.schema).parquet(inbox)
-                version = open_store(spark, target)
                 if version.number and (batch_id <= version.notes["batch_id"] or rows.isEmpty()):
                     return
                 draft = version.draft()
                 self.apply_batch(rows, draft)
-                draft.publish(batch_id=batch_id)
+                version = draft.publish(batch_id=batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

@@ -1,11 +1,12 @@
 """Stand-in payments. Each step adds one drawn column to any rows that have its inputs."""
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrel.functions.clock import BUCKETS, seconds
+from payrel.functions.clock import BUCKETS, HOURS, seconds
 from payrel.functions.draws import DEFAULT_SEED, Dice
 from payrel.functions.measures import is_failed
 from payrel.operators.risk import failure_risk
@@ -26,7 +27,8 @@ def with_txn_time(
 ) -> DataFrame:
     """Add a time with a triangular day, a traffic-weighted hour, and any minute and second."""
     day = F.floor(dice.triangular("day", traffic.peak) * traffic.days)
-    hour = dice.weighted("hour", traffic.hour_weights)
+    bands = groupby(HOURS, key=traffic.hour_weights.__getitem__)
+    hour = dice.weighted("hour", [(list(hours), weight) for weight, hours in bands])
     offset = (day * 24 + hour) * 3600 + dice.below("second of hour", 3600)
     return rows.withColumn(name, F.lit(traffic.first_day).cast(TIME) + seconds(1) * offset)
 
@@ -39,11 +41,9 @@ def with_amount(
 ) -> DataFrame:
     """Add a long-tailed amount within the range of ``mode_name``; null if it has no range."""
     reach = F.least(F.exp(dice.normal("amount")) / _TAIL_CUTOFF, F.lit(1.0))
-    by_mode = (
-        F.when(F.col("mode_name") == mode, low + (high - low) * reach)
-        for mode, (low, high) in ranges.items()
-    )
-    return rows.withColumn(name, F.coalesce(*by_mode).cast(AMOUNT))
+    by_mode = F.map_from_arrays(F.lit(list(ranges)), F.lit(list(map(list, ranges.values()))))
+    low, high = (F.try_element_at(by_mode, F.col("mode_name"))[end] for end in (0, 1))
+    return rows.withColumn(name, (low + (high - low) * reach).cast(AMOUNT))
 
 
 def with_failure_reason(
@@ -53,22 +53,14 @@ def with_failure_reason(
     boosts: Sequence[ReasonBoost] = DEFAULT.reason_boosts,
     name: str = "reason_id",
 ) -> DataFrame:
-    """Add a reason id drawn by weight: 1 for every id, plus the boosts that match the row.
-
-    A row first draws a pool, either all the ids or those of one boosted text, and then an id in
-    it. So the expression grows with the boosts, not with the number of reasons.
-    """
-    listed = sorted(collect_small(reasons.select("reason_id", "reason_text"), "failure reasons"))
-    pools, weights = [[reason_id for reason_id, _ in listed]], [F.lit(float(len(listed)))]
-    applies = [matches(boost.where).cast("double") for boost in boosts]
-    for text in sorted({text for boost in boosts for text in boost.add}):
-        pool = [reason_id for reason_id, own_text in listed if own_text == text]
-        extras = (on * b.add[text] for b, on in zip(boosts, applies, strict=True) if text in b.add)
-        pools.append(pool)
-        weights.append(sum(extras) * len(pool))
-    ids = F.array(*(F.lit(pool).cast("array<bigint>") for pool in pools))
-    drawn = rows.withColumn("_pool", ids[dice.weighted("reason pool", weights)])
-    return drawn.withColumn(name, dice.one_of("reason", F.col("_pool"))).drop("_pool")
+    """Add a reason id drawn by weight: 1 for every id, plus the boosts that match the row."""
+    texts = dict(sorted(collect_small(reasons.select("reason_id", "reason_text"), "reasons")))
+    pools = [(list(texts), 1.0)]
+    for boost in boosts:
+        applies = matches(boost.where).cast("double")
+        for text, extra in boost.add.items():
+            pools.append(([each for each in texts if texts[each] == text], applies * extra))
+    return rows.withColumn(name, dice.weighted("reason", pools))
 
 
 def generate_transactions(

@@ -4,7 +4,7 @@ import pytest
 
 from payrel.cli import REFUSED, main
 from payrel.plans.report import SECTIONS
-from payrel.sources.database import embedded_database
+from payrel.sources.embedded import embedded_database
 from payrel.sources.store import open_store
 from tests.support import message, write_rows
 

@@ -15,7 +15,7 @@ from payrel.models.segments import KEYS, learn_failure_segments, segment_rules
 from payrel.operators.bank_history import rate_change_points
 from payrel.operators.dashboard import enrich_transactions, routed_payments
 from payrel.queries import banks, learning
-from payrel.queries.sql_parts import FAILURES, ROUTED
+from payrel.queries.sql_parts import FAILURES
 from payrel.sources.parquet import read_star
 from tests.support import assert_same_rows, make_star, payment, rows, run_sql, shown
 
@@ -143,7 +143,7 @@ def test_segment_rules_name_only_what_matters(spark):
     star = make_star(spark, payments(*((8, 4 * (each["bank"] == 3), each) for each in routes)))
     assert shown(segment_rules(learn_failure_segments(star))) == [
         "1 | 16 | 0.5 | bank_name in (Zorvani Bank)",
-        "2 | 32 | 0.0 | bank_name in (Kelmira Bank; Velmora Bank)",
+        "2 | 32 | 0.0 | bank_name not in (Zorvani Bank)",
     ]
 
 

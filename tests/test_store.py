@@ -9,9 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from payrel.sources.folders import Folders
-from payrel.sources.store import open_store, publish_table
+from payrel.sources.store import compact, open_store, publish_table
 from payrel.sources.warehouse import write_payments
-from payrel.workspace import collect_small, scratch_folder, scratch_scope, shared_folder, side_by_side
+from payrel.workspace import (
+    collect_small,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+    side_by_side,
+)
 from tests.support import make_star, payment, rows
 
 
@@ -40,22 +46,35 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert open_store(spark, str(tmp_path)).notes == {"winner": "fast"}
 
 
-def test_partitions_can_be_replaced_emptied_or_added_to(spark, tmp_path):
+@pytest.fixture
+def appended(spark, tmp_path):
+    """Partitions 0 to 3, after which 0 was added to, 1 replaced and 2 emptied."""
     draft = open_store(spark, str(tmp_path)).draft()
     draft.append("numbers", spark.range(4).selectExpr("id", "id AS part"), "part")
     draft = draft.publish().draft()
     draft.append("numbers", spark.range(10, 12).selectExpr("id", "id % 10 AS part"), "part", [1, 2])
-    version = draft.publish()
-    assert sorted(rows(version.read("numbers"))) == [(0, 0), (3, 3), (10, 0), (11, 1)]
-    assert sorted(rows(version.read_partitions("numbers", [0, 2]))) == [(0, 0), (10, 0)]
+    return draft.publish()
 
 
-def test_only_unused_drafts_are_listed_as_superseded(spark, tmp_path):
-    for name in ("replaced", "kept", "replaced"):
-        publish_table(spark.range(1), str(tmp_path), name)
+def test_partitions_can_be_replaced_emptied_or_added_to(appended):
+    assert sorted(rows(appended.read("numbers"))) == [(0, 0), (3, 3), (10, 0), (11, 1)]
+    assert sorted(rows(appended.read_partitions("numbers", [0, 2]))) == [(0, 0), (10, 0)]
+
+
+def test_only_unused_folders_of_drafts_are_listed_as_superseded(appended, tmp_path):
     (tmp_path / "notes").mkdir()
-    (folder,) = open_store(spark, str(tmp_path)).superseded()
-    assert Path(folder).name.startswith("draft=v1-")
+    unused = [Path(folder).relative_to(tmp_path).parts for folder in appended.superseded()]
+    assert [(draft[:8], part) for draft, _, part in unused] == [
+        ("draft=v1", "part=1"),
+        ("draft=v1", "part=2"),
+    ]
+
+
+def test_compaction_keeps_the_rows_and_leaves_one_folder_per_partition(appended):
+    compacted = compact(appended)
+    assert sorted(rows(compacted.read("numbers"))) == sorted(rows(appended.read("numbers")))
+    assert len(compacted.folders("numbers")) == 3
+    assert [Path(folder).name[:8] for folder in compacted.superseded()] == ["draft=v1", "draft=v2"]
 
 
 def test_payments_are_stored_by_month_with_like_rows_together(spark, tmp_path):

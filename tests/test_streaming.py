@@ -10,8 +10,9 @@ from payrel.queries.catalog import definition
 from payrel.sources.parquet import read_star
 from payrel.sources.store import open_store
 from payrel.streaming import ingest, journeys, rates
-from payrel.streaming.jobs import read_feed_stream
+from payrel.streaming.feed import read_feed_stream, replay_feed
 from payrel.streaming.live import CARRY, RESULTS
+from payrel.workspace import shuffle_width
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same_rows,
@@ -82,6 +83,13 @@ def test_batch_cuts_and_stops_change_nothing(spark, odd_folder, gateway, target,
     assert_same_rows(rows(job.catch_up(target)), rows(run_sql(odd_folder, definition(name))))
 
 
+def test_a_large_stored_feed_is_replayed_in_order(spark, odd_folder, target, monkeypatch):
+    monkeypatch.setattr("payrel.streaming.feed.MESSAGES_PER_TASK", 300 / shuffle_width(spark))
+    streaks = replay_feed(spark, f"{odd_folder}/txn_feed.parquet", journeys.failure_streaks, target)
+    assert open_store(spark, target).number == 4
+    assert_same_rows(rows(streaks), rows(run_sql(odd_folder, definition("stream_failure_streaks"))))
+
+
 def test_a_delayed_message_joins_two_sessions(gateway, target):
     job = journeys.checkout_sessions(gateway.feed)
     gateway.deliver(attempt(1, "SUCCESS", "10:00"), attempt(2, "FAILED", "11:00"))
