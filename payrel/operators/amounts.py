@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payrel.operators.analysis import RATE
-from payrel.operators.tallies import failure_rate, measures
+from payrel.operators.joins import broadcast_if_small
+from payrel.operators.tallies import failure_rate, measures, with_labels
+from payrel.schema import MODES
 from payrel.star import Star
 from payrel.workspace import staged
 
@@ -20,7 +22,7 @@ def failure_by_amount_decile(star: Star) -> DataFrame:
     that straddle a boundary, at most nine per mode.
     """
     band = ["mode_name", "band"]
-    payments = star.txns.join(star.modes, "mode_id").withColumn("band", F.expr(_BAND))
+    payments = with_labels(star.txns, star, [MODES]).withColumn("band", F.expr(_BAND))
     mode = Window.partitionBy("mode_name")
     bands = staged(
         _spans(payments, *band).withColumns(
@@ -28,7 +30,7 @@ def failure_by_amount_decile(star: Star) -> DataFrame:
         )
     )
     straddles = _decile(F.col("smaller")) < _decile(F.expr("smaller + total - 1"))
-    boundaries = bands.where(straddles).select(*band, "smaller", "mode_total")
+    boundaries = broadcast_if_small(bands.where(straddles).select(*band, "smaller", "mode_total"))
     amounts = _spans(payments.join(boundaries, band), *boundaries.columns, "amount").withColumn(
         "smaller", F.col("smaller") + _before(Window.partitionBy(*band).orderBy("amount"))
     )

@@ -15,7 +15,9 @@ from payrel.functions.clock import bucket
 from payrel.functions.measures import is_failed, ratio, wide
 from payrel.operators.analysis import RATE
 from payrel.operators.customers import failure_reach
-from payrel.operators.tallies import failure_rate, measures, tally_star
+from payrel.operators.joins import broadcast_if_small
+from payrel.operators.tallies import failure_rate, measures, tally_star, with_labels
+from payrel.schema import BANKS
 from payrel.star import Star
 from payrel.workspace import staged
 
@@ -111,10 +113,9 @@ def bank_incidents(star: Star, min_failures: int = MIN_FAILURES) -> DataFrame:
     )
     incident = ["bank_name", "run"]
     failures = (
-        star.txns.where(is_failed())
-        .join(star.banks, "bank_id")
+        with_labels(star.txns.where(is_failed()), star, [BANKS])
         .select("bank_name", bucket("hour_start"), "user_id", "reason_id")
-        .join(bad_hours.select(*incident, "hour_start"), ["bank_name", "hour_start"])
+        .join(broadcast_if_small(bad_hours), ["bank_name", "hour_start"])
     )
     return (
         bad_hours.groupBy(*incident)

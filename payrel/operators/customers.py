@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from payrel.functions.clock import bucket
 from payrel.functions.measures import MONEY, is_failed, percent, ratio, sum_amounts
 from payrel.operators.analysis import MIN_TXNS, RATE, TOP
+from payrel.operators.joins import broadcast_if_small
 from payrel.operators.ordering import ordered_groups
 from payrel.operators.tallies import failure_rate, measures, tally
 from payrel.profile import DEFAULT, Build
@@ -24,7 +25,7 @@ def failure_reach(failures: DataFrame, reasons: DataFrame, keys: Sequence[str])
     per_user_and_per_reason = [[*keys, "user_id"], [*keys, "reason_text"]]
     votes = F.when(F.isnotnull("reason_text"), F.struct(-F.col("count"), "reason_text"))
     return (
-        failures.join(reasons, "reason_id", "left")
+        failures.join(broadcast_if_small(reasons), "reason_id", "left")
         .groupingSets(per_user_and_per_reason, *keys, "user_id", "reason_text")
         .count()
         .groupBy(*keys)
@@ -113,7 +114,7 @@ def upgrade_prompt_users(star: Star, old_build: Build = DEFAULT.old_build) -> Da
     )
     return (
         star.txns.withColumn("failed", is_failed())
-        .join(builds, "device_id")
+        .join(broadcast_if_small(builds), "device_id")
         .groupBy("user_id")
         .agg(
             F.expr("max(struct(txn_time, txn_id, is_old)) AS latest"),

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrel.functions.measures import MONEY
+from payrel.functions.clock import seconds, seconds_between
+from payrel.functions.measures import MONEY, is_failed, percent
 from payrel.operators.integrity import flag_orphans
+from payrel.operators.joins import broadcast_if_small
 from payrel.schema import FAILED, STATUSES, TXNS
 from payrel.star import Star
 from payrel.workspace import staged
@@ -15,6 +17,8 @@ ACCEPTED = "accepted"
 # The columns that put the messages about one payment in order.
 REVISION = ("sent_at", "message_id")
 VALUES = tuple(TXNS.columns[1:])
+# A message sent later than this after its payment is a correction, not live news.
+LIVE_SECONDS = 2 * 3600
 
 
 def with_verdict(messages: DataFrame, dimensions: Star) -> DataFrame:
@@ -34,6 +38,13 @@ def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
+def is_live() -> Column:
+    """Whether a message has a final status and was sent soon after its payment."""
+    paid_at = F.col("txn_time")
+    prompt = F.col("sent_at").between(paid_at, paid_at + seconds(LIVE_SECONDS))
+    return F.col("status").isin(*STATUSES) & prompt
+
+
 def latest_revisions(
     messages: DataFrame, values: Sequence[str] = VALUES, keys: Sequence[str] = ("txn_id",)
 ) -> DataFrame:
@@ -51,14 +62,15 @@ def supersedes(earlier: str) -> Column:
 def mentioned(payments: DataFrame, messages: DataFrame) -> DataFrame:
     """The rows of ``payments`` whose ``txn_id`` occurs in ``messages``.
 
-    The ids are packed 64 to a row, as bit masks. If that is small enough, Spark broadcasts it, and
+    The ids are packed 64 to a row, as bit masks. If that is small enough, it is broadcast, and
     the payment table is filtered where it lies instead of being shuffled for a join.
     """
     block, bit = "shiftright(txn_id, 6)", "shiftleft(1L, CAST(txn_id & 63 AS INT))"
     masks = staged(
         messages.groupBy(F.expr(f"{block} AS id_block")).agg(F.expr(f"bit_or({bit}) AS id_mask"))
     )
-    return payments.join(masks, F.expr(f"{block} = id_block AND {bit} & id_mask <> 0"), "left_semi")
+    in_mask = F.expr(f"{block} = id_block AND {bit} & id_mask <> 0")
+    return payments.join(broadcast_if_small(masks), in_mask, "left_semi")
 
 
 def reconcile_feed(feed: DataFrame, txns: DataFrame) -> DataFrame:
@@ -88,3 +100,21 @@ def reconcile_feed(feed: DataFrame, txns: DataFrame) -> DataFrame:
             f"CAST({sent_loss} - {stored_loss} AS {MONEY}) AS lost_delta",
         )
     )
+
+
+def feed_health(feed: DataFrame) -> DataFrame:
+    """Per day of sending, how much of the feed the live monitors saw, and what they missed."""
+    live = is_live().eqNullSafe(True)
+    return (
+        feed.groupBy("message_id", "sent_at", "txn_time", "status")
+        .count()
+        .groupBy(F.to_date("sent_at").alias("day"))
+        .agg(
+            F.count("*").alias("messages"),
+            (F.sum("count") - F.count("*")).alias("copies"),
+            percent(F.count_if(live), F.count("*")).alias("live_pct"),
+            F.count_if(~live & is_failed()).alias("missed_failures"),
+            F.max(seconds_between("txn_time", "sent_at")).alias("longest_delay_seconds"),
+        )
+        .orderBy("day")
+    )

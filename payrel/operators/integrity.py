@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrel.operators.joins import broadcast_if_small
 from payrel.schema import ID, TABLES, TXNS, Table
 from payrel.sources.csv_dialect import MALFORMED, misfit_flag, typed_fields
 from payrel.star import Star
@@ -95,9 +96,9 @@ def flag_orphans(payments: DataFrame, dimensions: Star, by: Sequence[str] = ())
     """Add ``is_orphan``: whether any non-null id of a payment is missing from its dimension.
 
     The payments are joined to the list of missing ids, not to the dimensions. That list is
-    normally short enough for Spark to broadcast, however many users and merchants there are.
+    normally short enough to broadcast, however many users and merchants there are.
     """
-    unknown = staged(_unknown_ids(dimensions.replacing(txns=payments), by))
+    unknown = broadcast_if_small(staged(_unknown_ids(dimensions.replacing(txns=payments), by)))
     flagged = payments
     for number, field in enumerate(FOREIGN_KEYS):
         missing = unknown.where(f"column_no = {number}").selectExpr(

@@ -3,7 +3,8 @@
 A plain window sends a whole group to one task. ``ordered_groups`` samples the rows, and cuts
 each group that the sample meets more than once into slices at the sampled positions. Windows
 then run per slice, and one summary row per slice carries their state across the cuts. The
-sample only balances the work: the results are exact wherever the cuts fall.
+sample only balances the work: the results are exact wherever the cuts fall. Its fixed size
+bounds the cuts and the summaries, which are all that is broadcast.
 """
 
 from collections.abc import Sequence
@@ -12,12 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payrel.workspace import checkpointed, shuffle_width
-
-# The bound on everything that this module broadcasts.
-MAX_CUTS = 100_000
-SLICES_PER_PARTITION = 8
-MIN_SLICE_ROWS = 256
+from payrel.operators.joins import balancing_sample
+from payrel.workspace import checkpointed
 
 _SLICE = "_slice"
 _CUTS = "_cuts"
@@ -97,9 +94,8 @@ def ordered_groups(
     sized so that every shuffle partition gets a few. This counts and samples ``rows`` right
     away, so stage them first if they are costly to compute.
     """
-    fraction = 1 / (slice_rows or _balanced_slice_rows(rows))
     position = f"struct({', '.join(order)})"
-    sample = rows.select(*keys, *order).sample(fraction, seed=0).limit(MAX_CUTS)
+    sample = balancing_sample(rows, [*keys, *order], slice_rows)
     cuts = checkpointed(
         sample.groupBy(*keys)
         .agg(F.expr(f"sort_array(collect_list({position})) AS {_CUTS}"))
@@ -131,11 +127,6 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return ordered_groups(rows, [], order).with_sums_before(**{name: F.lit(1)}).rows
 
 
-def _balanced_slice_rows(rows: DataFrame) -> float:
-    slices = min(shuffle_width(rows.sparkSession) * SLICES_PER_PARTITION, MAX_CUTS // 2)
-    return max(rows.count() / slices, MIN_SLICE_ROWS)
-
-
 def _preceding(keys: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
     direction = F.desc if backwards else F.asc
     ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))

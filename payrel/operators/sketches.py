@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payrel.functions.clock import bucket
 from payrel.functions.draws import DEFAULT_SEED, Dice
 from payrel.functions.measures import is_failed
+from payrel.operators.joins import broadcast_if_small
 from payrel.operators.tallies import tally_star, with_labels
 from payrel.schema import BANKS, MODES
 from payrel.star import Star
@@ -95,7 +96,7 @@ def dashboard_sample(star: Star, per_group: int = 200, seed: int = DEFAULT_SEED)
     smallest_first = Window.partitionBy(*group).orderBy("draw", "txn_id")
     return (
         with_labels(star.txns, star, [BANKS, MODES])
-        .join(sizes, group)
+        .join(broadcast_if_small(sizes), group)
         .withColumn("draw", Dice("txn_id", seed).uniform("sample"))
         .where(F.col("draw") * F.col("total") < expected_passes)
         .withColumn("place", F.row_number().over(smallest_first))

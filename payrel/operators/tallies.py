@@ -4,9 +4,6 @@ A *tally* has some keys and four additive measures: ``total``, ``failed``, ``rev
 ``total_amount``. Each task combines its own rows before the shuffle, so a bank or merchant that
 holds most of the payments costs no more than any other. Catalyst drops the measures, and the
 columns behind them, that a caller does not select.
-
-No join here carries a broadcast hint. Spark broadcasts a lookup after checking its size, and
-falls back on a shuffle join if one ever outgrows the threshold.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -24,6 +21,7 @@ from payrel.functions.measures import (
     sum_lost,
     sum_subtotals,
 )
+from payrel.operators.joins import broadcast_if_small
 from payrel.schema import BANKS, DEVICES, MODES, REASONS, Table
 from payrel.star import Star
 from payrel.workspace import checkpointed
@@ -79,7 +77,7 @@ def tally_star(star: Star, *keys: str, matching: Sequence[Table] = ()) -> DataFr
     if rows is None:
         rows = star.txns
     for table in filtering:
-        rows = rows.join(star[table], table.key, "left_semi")
+        rows = rows.join(broadcast_if_small(star[table]), table.key, "left_semi")
     subtotals = tally(rows, *grain)
     return tally(with_labels(subtotals, star, labelling), *keys) if labelling else subtotals
 
@@ -121,7 +119,7 @@ def with_labels(
 ) -> DataFrame:
     """Add the text columns of the given lookups to rows that hold their ids."""
     for table in lookups:
-        lookup = star[table]
+        lookup = broadcast_if_small(star[table])
         if table is DEVICES:
             lookup = lookup.withColumn("device", device_label())
         rows = rows.join(lookup, table.key, how)

@@ -54,6 +54,11 @@ SECTIONS = {
 }
 
 
+def summarised(star: Star) -> Star:
+    """Scan the payments once, after which none of the analyses has to."""
+    return star.with_summaries(summarise(star.txns, _GRAINS))
+
+
 def run_analyses(
     star: Star, names: Collection[str] = tuple(SECTIONS), pocket: Pocket = DEFAULT.pocket
 ) -> dict[str, DataFrame]:
@@ -64,7 +69,7 @@ def run_analyses(
     sections = {name: SECTIONS[name] for name in names}
     star = register_star(star)
     if len(sections) > 1:
-        star = star.with_summaries(summarise(star.txns, _GRAINS))
+        star = summarised(star)
     return {
         name: section.run(star, pocket) if section.takes_pocket else section.run(star)
         for name, section in sections.items()

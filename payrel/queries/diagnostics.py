@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrel.operators import analysis
 from payrel.plans import report
+from payrel.plans.write_up import write_up
 from payrel.queries.sql_parts import FAILURES, IN_POCKET, LOST_OR_NULL, MONTH, RATE, pct
 from payrel.sources.parquet import read_star
 
@@ -166,3 +167,8 @@ FROM ({MONTHLY_CHANGE_SQL})
 UNION ALL
 SELECT 'reason_share', reason_text, NULL, NULL, occurrences, pct_of_failures, NULL
 FROM ({REASON_SHARE_SQL})"""
+
+
+def findings_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main findings in sentences, ready to paste into a write-up."""
+    return write_up(read_star(spark, folder))

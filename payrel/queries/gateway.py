@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrel.operators import feed
 from payrel.plans import merge, rollup
-from payrel.queries.sql_parts import FAILURES, JUDGED_MESSAGES, LOST, MONTH, PAYMENT_COLUMNS, RATE
+from payrel.queries.sql_parts import (
+    FAILURES,
+    IS_LIVE,
+    JUDGED_MESSAGES,
+    LOST,
+    MONTH,
+    PAYMENT_COLUMNS,
+    RATE,
+    pct,
+)
 from payrel.sources.parquet import read_feed, read_star
 from payrel.sources.warehouse import write_payments
 from payrel.workspace import scratch_folder
@@ -55,3 +64,17 @@ SELECT sent.txn_id, messages,
 FROM (SELECT *, count(DISTINCT message_id) OVER (PARTITION BY txn_id) AS messages
       FROM txn_feed QUALIFY {_LAST_WORD}) sent
 LEFT JOIN txns kept ON kept.txn_id = sent.txn_id"""
+
+
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the feed is prompt enough, day by day, for the live monitors to be trusted."""
+    return feed.feed_health(read_feed(spark, folder))
+
+
+FEED_HEALTH_SQL = f"""
+SELECT sent_at::DATE AS day, count(DISTINCT message_id) AS messages, count(*) - messages AS copies,
+       {pct(f"count(DISTINCT message_id) FILTER {IS_LIVE}", "messages")} AS live_pct,
+       count(DISTINCT message_id) FILTER (status = 'FAILED' AND {IS_LIVE} IS NOT true)
+           AS missed_failures,
+       max(floor((epoch_us(sent_at) - epoch_us(txn_time)) / 1e6))::BIGINT AS longest_delay_seconds
+FROM txn_feed GROUP BY day"""

@@ -17,6 +17,9 @@ USERS_HIT = "count(DISTINCT user_id) FILTER (status = 'FAILED')"
 MONTH = "date_trunc('month', txn_time)::DATE"
 DEVICE = "concat_ws(' ', device_type, os_version)"
 IN_POCKET = "(bank_name = 'Zorvani Bank' AND device_type = 'Android' AND hour(txn_time) < 3)"
+IS_LIVE = (
+    "(status IN ('SUCCESS', 'FAILED') AND sent_at BETWEEN txn_time AND txn_time + INTERVAL 2 HOUR)"
+)
 PAYMENT_COLUMNS = (
     "txn_id, user_id, bank_id, mode_id, device_id, merchant_id, amount, txn_time, status, reason_id"
 )

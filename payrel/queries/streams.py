@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payrel.queries.sql_parts import (
     FAILURES,
     IN_POCKET,
+    IS_LIVE,
     JUDGED_MESSAGES,
     LOST,
     LOST_OR_NULL,
@@ -21,10 +22,7 @@ from payrel.streaming.feed import replay_feed
 from payrel.streaming.jobs import StreamJob
 from payrel.workspace import scratch_folder
 
-_LIVE = """(
-    SELECT DISTINCT * FROM txn_feed
-    WHERE status IN ('SUCCESS', 'FAILED')
-      AND sent_at BETWEEN txn_time AND txn_time + INTERVAL 2 HOUR)"""
+_LIVE = f"(SELECT DISTINCT * FROM txn_feed WHERE {IS_LIVE})"
 _JOURNEY = "journey AS (PARTITION BY user_id ORDER BY txn_time, message_id)"
 
 

@@ -3,9 +3,13 @@
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+from payrel.workspace import is_local
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Each of these gives way to spark-defaults.conf and to spark-submit's --conf.
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.log.level": "ERROR",
     # Long-running streams would otherwise keep every checkpoint until they end.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keeps streaming state off the heap.
@@ -29,4 +33,7 @@ def build_session(name: str = "payrel") -> SparkSession:
     conf = SparkConf().setAppName(name)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if is_local(spark) and not conf.contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

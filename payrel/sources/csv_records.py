@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payrel.operators.joins import broadcast_if_small
 from payrel.operators.ordering import ordered_groups
 from payrel.schema import TEXT, Table
 from payrel.sources.csv_dialect import CELL, CELLS, QUOTED_TEXT
@@ -22,7 +23,7 @@ _STAYS_IN_QUOTES = rf"\A{QUOTED_TEXT}\z"
 _OPENS_QUOTES = rf'\A(?:{CELL},)*+"{QUOTED_TEXT}\z'
 _REOPENS_QUOTES = rf'\A{QUOTED_TEXT}",(?:{CELL},)*+"{QUOTED_TEXT}\z'
 _CLOSES_QUOTES = rf'\A{QUOTED_TEXT}"(?:,{CELL})*+\r?\z'
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = r"\A\uFEFF"
 
 
 def header(table: Table) -> str:
@@ -50,7 +51,7 @@ def read_records(
         return _without_headers(lines.selectExpr("value AS record_text"), table)
 
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    content = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    content = F.regexp_replace("value", _BYTE_ORDER_MARK, "")
     records = (
         _read_text(spark, paths, whole=True)
         .where(is_small)
@@ -100,7 +101,7 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .withColumn("offset", lines_so_far - 1 - F.col("last_serial"))
     )
-    return lines.join(offsets, ["file_name", "split"]).selectExpr(
+    return lines.join(broadcast_if_small(offsets), ["file_name", "split"]).selectExpr(
         "file_name", "serial + offset AS record_no", "record_text"
     )
 

@@ -7,7 +7,7 @@ class Folders:
     """The few Hadoop file system calls that the library needs; data goes through Spark."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -16,6 +16,9 @@ class Folders:
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if it does not exist."""
         if not self.exists(folder):
@@ -45,9 +48,6 @@ class Folders:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        self._system.setTimes(self._path(path), epoch_millis, -1)
-
     def make_temporary(self, folder: str) -> None:
         """Make a new folder that goes away when the application ends."""
         if self.exists(folder):

@@ -55,8 +55,8 @@ def ingest(feed: DataFrame, dimensions: Star) -> StreamJob:
 def live_bank_league(feed: DataFrame, dimensions: Star) -> StreamJob:
     """Keep the bank ``league`` table current, counting each payment by its latest message."""
     usable = (
-        feed.where(F.col("status").isin(*STATUSES) & F.col("amount").isNotNull())
-        .join(dimensions.banks, "bank_id")
+        with_labels(feed, dimensions, [BANKS])
+        .where(F.col("status").isin(*STATUSES) & F.col("amount").isNotNull())
         .select("txn_id", "sent_at", "message_id", entry("bank_name").alias("entry"))
     )
 

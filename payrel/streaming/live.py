@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrel.functions.clock import epoch_seconds, from_epoch_seconds, seconds
-from payrel.schema import STATUSES
+from payrel.functions.clock import epoch_seconds, from_epoch_seconds
+from payrel.operators.feed import LIVE_SECONDS, is_live
 from payrel.sources.store import Draft
 from payrel.streaming.jobs import StreamJob
 
-LIVE_SECONDS = 2 * 3600
 # How far out of ``sent_at`` order messages may arrive.
 DISORDER_SECONDS = 15 * 60
 
@@ -51,16 +50,12 @@ def live_messages(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
             _, first_rows = np.unique(batch["message_id"].to_numpy(), return_index=True)
             yield batch.take(first_rows)
 
-    paid_at = F.col("txn_time")
-    prompt = F.col("sent_at").between(paid_at, paid_at + seconds(LIVE_SECONDS))
-    live = feed.where(F.col("status").isin(*STATUSES) & prompt).select(
-        "message_id", "txn_time", "status", *columns
-    )
+    live = feed.where(is_live()).select("message_id", "txn_time", "status", *columns)
     # Streaming de-duplication has no map-side step, so a storm of copies would all go to one task.
     # Watermarks need an instant; reading the wall clock as UTC keeps windows free of time zones.
     return (
         live.mapInArrow(thin_out_copies, live.schema)
-        .withColumn("event_time", F.timestamp_seconds(epoch_seconds(paid_at)))
+        .withColumn("event_time", F.timestamp_seconds(epoch_seconds("txn_time")))
         .withWatermark("event_time", f"{_LAG_SECONDS} seconds")
         .dropDuplicates(["message_id", "event_time"])
     )

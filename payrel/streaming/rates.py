@@ -10,6 +10,7 @@ from payrel.functions.measures import is_failed
 from payrel.operators.bank_history import MIN_FAILURES
 from payrel.operators.tallies import failure_rate, lookups_for, measures, with_buckets, with_labels
 from payrel.profile import DEFAULT, Pocket, matches
+from payrel.schema import BANKS, MODES
 from payrel.sources.store import Draft
 from payrel.star import Star
 from payrel.streaming.jobs import StreamJob
@@ -18,7 +19,7 @@ from payrel.streaming.live import CARRY, SETTLED, Horizon, live_messages, monito
 
 def hourly_failures(feed: DataFrame, dimensions: Star) -> StreamJob:
     """Failure rate and loss per clock hour and mode; unknown modes share a null name."""
-    messages = live_messages(feed, ["mode_id", "amount"]).join(dimensions.modes, "mode_id", "left")
+    messages = with_labels(live_messages(feed, ["mode_id", "amount"]), dimensions, [MODES], "left")
 
     def present(hours: DataFrame) -> DataFrame:
         return hours.select(
@@ -41,7 +42,7 @@ def failure_alerts(
 
     An alert on an open window is withdrawn if later successes outweigh the failures.
     """
-    messages = live_messages(feed, ["bank_id", "amount"]).join(dimensions.banks, "bank_id")
+    messages = with_labels(live_messages(feed, ["bank_id", "amount"]), dimensions, [BANKS])
 
     def present(windows: DataFrame) -> DataFrame:
         alerts = windows.where((F.col("failed") >= min_failures) & F.expr("2 * failed >= total"))

@@ -5,6 +5,7 @@ import pytest
 from payrel.operators import analysis, dashboard, risk
 from payrel.operators.dashboard import Selection
 from payrel.plans import report
+from payrel.plans.write_up import write_up
 from payrel.profile import Pocket
 from tests.support import make_star, payment, rows, shown
 
@@ -114,6 +115,20 @@ def test_any_pocket_can_be_compared(star):
     ]
 
 
+def test_the_write_up_states_the_figures(star):
+    findings = shown(write_up(star))
+    assert findings[:2] == [
+        "headline | 5 of 12 payments failed (41.67%), worth ₹2,111.",
+        "extremes | The worst bank is Zorvani Bank at 60.00%, with 82.9% of the failed value;"
+        " the best is Velmora Bank at 0.00%.",
+    ]
+    assert findings[-2:] == [
+        "pocket | Zorvani + Android + 12-3am: 66.67% of 3 payments failed, worth ₹1,250.",
+        "reason | The commonest reason is 'Issuer timeout', with 50.00% of the failures that"
+        " state one.",
+    ]
+
+
 def test_worst_pairs_need_more_than_fifty_payments_and_break_ties_by_name(spark):
     pairs = [(bank, mode) for bank in (1, 2, 3) for mode in (1, 2, 3, 4)]
     routes = [pair for pair in pairs for _ in range(50 if pair == (2, 2) else 51)]

@@ -1,24 +1,23 @@
 """The physical plans have the shapes that scale."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from payrel.models.failure_model import predict_failure, train_failure_model
-from payrel.operators.audit import audit_payments
-from payrel.operators.dashboard import routed_payments
+from payrel.operators import joins
 from payrel.operators.feed import mentioned
 from payrel.queries.catalog import QUERIES
 from payrel.sources.parquet import read_feed, read_star
-from tests.support import settings
+from tests.support import rows, settings
 
-# Makes small tables look large: only code lists are broadcast, and a few rows count as skew.
-LARGE_TABLES = {
-    "spark.sql.autoBroadcastJoinThreshold": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.shuffle.partitions": "32",
-}
+
+@pytest.fixture(autouse=True)
+def no_automatic_broadcasts(spark):
+    """Keeps Spark from broadcasting tables that are only small in the tests."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 def plan_of(result) -> str:
@@ -68,12 +67,23 @@ def test_payments_are_matched_with_the_feed_where_they_lie(spark, sample_folder)
     assert not re.search(r"\bExchange", plan_of(found))
 
 
-def test_joins_on_a_user_with_a_third_of_the_payments_are_split(spark, sample_folder, tmp_path):
-    star = read_star(spark, sample_folder)
-    hot = star.txns.selectExpr("* EXCEPT (user_id)", "IF(txn_id % 3 = 0, 1, user_id) AS user_id")
-    star = star.replacing(txns=hot.repartition(8))
-    model = train_failure_model(routed_payments(star), str(tmp_path))
-    with settings(spark, LARGE_TABLES):
-        for result in (audit_payments(star), predict_failure(routed_payments(star), model)):
-            result.collect()
-            assert re.search(r"Join\(skew=true\) \[user_id", plan_of(result))
+def test_only_small_stored_tables_are_broadcast(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "100% odd + name")
+    spark.range(1000).write.parquet(path)
+    assert joins.is_small(spark.read.parquet(path))
+    assert not joins.is_small(spark.range(10**12))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    assert not joins.is_small(spark.read.parquet(path))
+
+
+def test_a_user_with_a_third_of_the_payments_is_spread_over_the_join(spark):
+    payments = spark.range(90_000).selectExpr(
+        "id AS txn_id", "IF(id % 3 = 0, 7, nullif(id % 5000, 1)) AS user_id"
+    )
+    users = spark.range(4000).selectExpr("id AS user_id", "-id AS mark")
+    joined = joins.left_join_dimensions(payments, user_id=users)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = rows(joined.select("txn_id", "user_id", "mark", F.spark_partition_id()))
+    assert sorted(row[:2] for row in found) == rows(payments)
+    assert all(mark == (-user if user in range(4000) else None) for _, user, mark, _ in found)
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 4

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 from collections import Counter
+from pathlib import Path
 from statistics import NormalDist
 
 import pytest
@@ -12,6 +13,7 @@ from payrel.functions.draws import Dice
 from payrel.operators import analysis, risk
 from payrel.operators.dashboard import routed_payments
 from payrel.operators.integrity import count_violations
+from payrel.profile import load_profile
 from payrel.queries import stand_ins
 from payrel.sources.parquet import read_star
 from payrel.synthesis import choices
@@ -144,6 +146,17 @@ def test_the_analyses_recover_the_planted_patterns(stand_in):
     assert {row.hour_of_day for row in worst_hours} == {0, 1, 2}
 
 
+def test_another_profile_plants_its_own_names(spark):
+    profile = load_profile(str(Path(__file__).parents[1] / "examples" / "india_retail.toml"))
+    dimensions = generate_dimensions(packaged_code_lists(spark, profile))
+    star = dimensions.replacing(txns=generate_transactions(dimensions, profile=profile))
+    shares = {text: float(share) for text, _, share in rows(analysis.reason_share(star))}
+    assert rows(analysis.segment_vs_rest(star, profile.pocket))[0][0] == profile.pocket.label
+    assert [shares[text] for text in profile.code_lists["failure_reasons"]] == pytest.approx(
+        [16.51, 17.23, 19.04, 13.12, 10.18, 11.82, 12.11], abs=1.6
+    )
+
+
 def test_only_the_seed_decides_the_rows(stand_in, monkeypatch):
     first = sorted(rows(generate_transactions(stand_in, 500)))
     monkeypatch.setattr(choices, "ROWS_PER_TASK", 70)
