@@ -34,10 +34,8 @@ def user_merchant_effects(
     users = (
         pairs.join(merchants.select("merchant_id", "effect"), "merchant_id")
         .groupBy("user_id")
-        .agg(
-            F.sum("total").alias("payments"),
-            (F.expr("sum(surplus - total * effect)") / (F.sum("total") + shrinkage)).alias("effect"),
-        )
+        .agg(F.sum("total").alias("payments"), F.expr("sum(surplus - total * effect) AS own"))
+        .withColumn("effect", F.col("own") / (F.col("payments") + shrinkage))
     )
 
     def report(kind: str, parties: DataFrame) -> DataFrame:

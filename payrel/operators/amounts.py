@@ -1,4 +1,12 @@
-"""Whether the size of a payment bears on its failing."""
+"""Whether the size of a payment bears on its failing.
+
+Ranks of amounts are found without sorting the payments. A first pass tallies them in narrow bands
+of amounts. A second pass tallies single amounts in just the few bands that hold a wanted rank.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -6,42 +14,29 @@ from pyspark.sql import functions as F
 from payrel.operators.analysis import RATE
 from payrel.operators.joins import broadcast_if_small
 from payrel.operators.tallies import failure_rate, measures, with_labels
-from payrel.schema import MODES
+from payrel.schema import BANKS, MODES
 from payrel.star import Star
 from payrel.workspace import staged
 
-# Bands about 0.1% wide: fewer than 50,000 of them cover every amount that can be stored.
-_BAND = "CAST(signum(amount) * floor(1000 * log1p(abs(amount))) AS INT)"
+PERCENTILES = (50, 90, 99)
 
+# Bands about 1% wide: fewer than 5,000 of them cover every amount that can be stored.
+_BAND = "CAST(signum(amount) * floor(100 * log1p(abs(amount))) AS INT)"
 
-def failure_by_amount_decile(star: Star) -> DataFrame:
-    """Failure rate and loss by exact amount decile within each mode; equal amounts share one.
 
-    The payments are never sorted. A first pass tallies them in narrow bands of amounts, nearly
-    all of which fall within one decile. A second pass tallies single amounts in just the bands
-    that straddle a boundary, at most nine per mode.
-    """
-    band = ["mode_name", "band"]
-    payments = with_labels(star.txns, star, [MODES]).withColumn("band", F.expr(_BAND))
-    mode = Window.partitionBy("mode_name")
-    bands = staged(
-        _spans(payments, *band).withColumns(
-            {"smaller": _before(mode.orderBy("band")), "mode_total": F.sum("total").over(mode)}
-        )
-    )
-    straddles = _decile(F.col("smaller")) < _decile(F.expr("smaller + total - 1"))
-    boundaries = broadcast_if_small(bands.where(straddles).select(*band, "smaller", "mode_total"))
-    amounts = _spans(payments.join(boundaries, band), *boundaries.columns, "amount").withColumn(
-        "smaller", F.col("smaller") + _before(Window.partitionBy(*band).orderBy("amount"))
+def failure_by_amount_decile(star: Star) -> DataFrame:
+    """Failure rate and loss by amount decile within each mode; equal amounts share one."""
+    first, last = (
+        F.expr(f"CAST(1 + 10 * ({smaller}) DIV group_total AS INT)")
+        for smaller in ("smaller", "smaller + total - 1")
     )
+    spans = _ranked_spans(with_labels(star.txns, star, [MODES]), ["mode_name"], first < last)
     return (
-        bands.where(~straddles)
-        .unionByName(amounts.drop("amount"))
-        .groupBy("mode_name", _decile(F.col("smaller")).alias("decile"))
+        spans.groupBy("mode_name", first.alias("decile"))
         .agg(
             F.min("min_amount").alias("min_amount"),
             F.max("max_amount").alias("max_amount"),
-            *measures(bands),
+            *measures(spans),
         )
         .select(
             "mode_name",
@@ -55,6 +50,47 @@ def failure_by_amount_decile(star: Star) -> DataFrame:
     )
 
 
+def amount_quantiles(star: Star, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """The median and tail amounts per bank, mode and status, by nearest rank.
+
+    ``percentile_approx`` would leave one task to merge a large summary from every input split.
+    The bands spread over all tasks, and come out exact as well.
+    """
+    keys = ["bank_name", "mode_name", "status"]
+    holds = {
+        f"p{p}": F.expr(f"{p} * group_total BETWEEN 100 * smaller + 1 AND 100 * (smaller + total)")
+        for p in percentiles
+    }
+    payments = with_labels(star.txns, star, [BANKS, MODES])
+    return (
+        _ranked_spans(payments, keys, reduce(or_, holds.values()))
+        .groupBy(*keys)
+        .agg(
+            F.sum("total").alias("txns"),
+            *(F.max(F.when(held, F.col("max_amount"))).alias(name) for name, held in holds.items()),
+        )
+    )
+
+
+def _ranked_spans(payments: DataFrame, keys: Sequence[str], needs_detail: Column) -> DataFrame:
+    """Tallies of bands of amounts, or of their single amounts where a band ``needs_detail``.
+
+    Each has its ``group_total`` and the number of the group's payments that are ``smaller``.
+    """
+    band, group = [*keys, "band"], Window.partitionBy(*keys)
+    payments = payments.withColumn("band", F.expr(_BAND))
+    bands = staged(
+        _spans(payments, *band).withColumns(
+            {"smaller": _before(group.orderBy("band")), "group_total": F.sum("total").over(group)}
+        )
+    )
+    wanted = broadcast_if_small(bands.where(needs_detail).select(*band, "smaller", "group_total"))
+    amounts = _spans(payments.join(wanted, band), *wanted.columns, "amount").withColumn(
+        "smaller", F.col("smaller") + _before(Window.partitionBy(*band).orderBy("amount"))
+    )
+    return bands.where(~needs_detail).unionByName(amounts.drop("amount"))
+
+
 def _spans(payments: DataFrame, *keys: str) -> DataFrame:
     extremes = F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount")
     return payments.groupBy(*keys).agg(*extremes, *measures(payments)).drop("total_amount")
@@ -62,7 +98,3 @@ def _spans(payments: DataFrame, *keys: str) -> DataFrame:
 
 def _before(ordered: WindowSpec) -> Column:
     return F.sum("total").over(ordered) - F.col("total")
-
-
-def _decile(smaller: Column) -> Column:
-    return (1 + F.call_function("div", 10 * smaller, F.col("mode_total"))).cast("int")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from payrel.functions.clock import seconds, seconds_between
 from payrel.functions.measures import MONEY, is_failed, percent
 from payrel.operators.integrity import flag_orphans
-from payrel.operators.joins import broadcast_if_small
+from payrel.operators.joins import mentioned
 from payrel.schema import FAILED, STATUSES, TXNS
 from payrel.star import Star
-from payrel.workspace import staged
 
 ACCEPTED = "accepted"
 # The columns that put the messages about one payment in order.
@@ -59,20 +58,6 @@ def supersedes(earlier: str) -> Column:
     return F.expr(f"{earlier}.sent_at IS NULL OR struct({own}) > struct({other})")
 
 
-def mentioned(payments: DataFrame, messages: DataFrame) -> DataFrame:
-    """The rows of ``payments`` whose ``txn_id`` occurs in ``messages``.
-
-    The ids are packed 64 to a row, as bit masks. If that is small enough, it is broadcast, and
-    the payment table is filtered where it lies instead of being shuffled for a join.
-    """
-    block, bit = "shiftright(txn_id, 6)", "shiftleft(1L, CAST(txn_id & 63 AS INT))"
-    masks = staged(
-        messages.groupBy(F.expr(f"{block} AS id_block")).agg(F.expr(f"bit_or({bit}) AS id_mask"))
-    )
-    in_mask = F.expr(f"{block} = id_block AND {bit} & id_mask <> 0")
-    return payments.join(broadcast_if_small(masks), in_mask, "left_semi")
-
-
 def reconcile_feed(feed: DataFrame, txns: DataFrame) -> DataFrame:
     """Compare the last message about each payment, valid or not, with the stored payment."""
     last_words = feed.groupBy("txn_id").agg(

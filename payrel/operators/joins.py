@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of a large table."""
+"""Joins that spare a large table its shuffle where they can, and keep it balanced where not."""
 
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrel.sources.folders import Folders
-from payrel.workspace import checkpointed, shuffle_width
+from payrel.workspace import checkpointed, shuffle_width, staged
 
 MAX_BROADCAST_BYTES = 10 * 2**20
 MAX_SAMPLE_ROWS = 100_000
@@ -66,3 +66,23 @@ def left_join_dimensions(payments: DataFrame, **dimensions: DataFrame) -> DataFr
         )
         joined = dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
     return joined
+
+
+def mentioned(payments: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of ``payments`` whose ``txn_id`` occurs in ``messages``."""
+    return _match_ids(payments, messages, "left_semi")
+
+
+def unmentioned(payments: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of ``payments`` whose ``txn_id`` does not occur in ``messages``."""
+    return _match_ids(payments, messages, "left_anti")
+
+
+def _match_ids(payments: DataFrame, messages: DataFrame, how: str) -> DataFrame:
+    """Packs the ids 64 to a row, as bit masks, so that far more of them fit into a broadcast."""
+    block, bit = "shiftright(txn_id, 6)", "shiftleft(1L, CAST(txn_id & 63 AS INT))"
+    masks = staged(
+        messages.groupBy(F.expr(f"{block} AS id_block")).agg(F.expr(f"bit_or({bit}) AS id_mask"))
+    )
+    in_mask = F.expr(f"{block} = id_block AND {bit} & id_mask <> 0")
+    return payments.join(broadcast_if_small(masks), in_mask, how)

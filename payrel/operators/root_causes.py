@@ -13,14 +13,7 @@ from payrel.functions.clock import bucket
 from payrel.functions.labels import hour_label
 from payrel.functions.measures import is_failed, percent, ratio, wide
 from payrel.operators.analysis import MIN_TXNS, RATE, TOP
-from payrel.operators.tallies import (
-    failure_rate,
-    measures,
-    tally,
-    tally_each,
-    tally_star,
-    with_labels,
-)
+from payrel.operators.tallies import failure_rate, measures, tally_each, tally_star, with_labels
 from payrel.profile import DEFAULT, Pocket, matches
 from payrel.schema import ROUTE
 from payrel.star import Star

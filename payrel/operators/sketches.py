@@ -16,10 +16,10 @@ from payrel.workspace import staged
 
 # 2^14 registers give HyperLogLog a standard error of about 0.8%.
 HLL_PRECISION = 14
-# Quantiles are off by at most this share of a group's rows.
-RANK_ERROR = 0.0002
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-PARTIES = {"user": "user_id", "merchant": "merchant_id"}
+# The sketches of the input splits are merged in this many lots per bank and month, then together.
+_MERGE_LOTS = 128
+# How often a user or merchant right on the threshold is expected in the sample of failures.
+_SAMPLED_FAILURES = 400
 
 
 def approx_users_hit(star: Star) -> DataFrame:
@@ -30,13 +30,15 @@ def approx_users_hit(star: Star) -> DataFrame:
     """
     failed_user = F.when(is_failed(), F.col("user_id"))
     return (
-        star.txns.groupBy("bank_id", bucket("month"))
+        star.txns.select("bank_id", bucket("month"), "user_id", "status")
+        .withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
+        .groupBy("bank_id", "month", "lot")
         .agg(
             F.count("*").alias("total"),
             F.hll_sketch_agg("user_id", HLL_PRECISION).alias("payers"),
             F.hll_sketch_agg(failed_user, HLL_PRECISION).alias("hit"),
         )
-        .join(star.banks, "bank_id")
+        .join(broadcast_if_small(star.banks), "bank_id")
         .cube("bank_name", "month")
         .agg(
             F.sum("total").alias("total_txns"),
@@ -46,41 +48,33 @@ def approx_users_hit(star: Star) -> DataFrame:
     )
 
 
-def approx_amount_quantiles(star: Star) -> DataFrame:
-    """Estimated median and tail amounts per bank, mode and status."""
-    keys = ["bank_name", "mode_name", "status"]
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), round(1 / RANK_ERROR))
-    return (
-        with_labels(star.txns, star, [BANKS, MODES])
-        .groupBy(*keys)
-        .agg(F.count("*").alias("txns"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)})
-        .drop("estimates")
-    )
-
-
 def approx_frequent_failers(txns: DataFrame, share: float = 0.002) -> DataFrame:
     """The users and merchants that each account for more than ``share`` of all failures.
 
-    A fixed-size frequent-items summary names the candidates, among which all of them are sure to
-    be. A second pass counts just those, so no row per user is ever shuffled.
+    A sample of fixed size names the candidates: those with half that share of it, of which there
+    can be only about 2 / ``share`` per kind. Just those are then counted, so no row per user is
+    ever shuffled. The chance of missing a frequent one is below e^−50.
     """
-    failures = txns.where(is_failed())
-    candidates = failures.freqItems(list(PARTIES.values()), support=share / 2).first()
-    parties = [
-        F.struct(
-            F.lit(kind).alias("kind"),
-            F.expr(f"IF({column} IN ({', '.join(map(str, ids)) or 'NULL'}), {column}, NULL) AS id"),
-        )
-        for (kind, column), ids in zip(PARTIES.items(), candidates, strict=True)
-    ]
-    # Everyone else is counted under a null id, which gives each kind its total.
+    failures = txns.where(is_failed()).select("user_id", "merchant_id")
+    all_failed = failures.count()
+    least = share * all_failed
+    fraction = _SAMPLED_FAILURES / max(least, _SAMPLED_FAILURES)
+    party = ["kind", "id"]
+    stack = "stack(2, 'user', user_id, 'merchant', merchant_id) AS (kind, id)"
+    candidates = (
+        failures.sample(fraction, DEFAULT_SEED)
+        .selectExpr(stack)
+        .groupBy(*party)
+        .count()
+        .where(F.col("count") > fraction * least / 2)
+    )
     return (
-        failures.select(F.inline(F.array(*parties)))
-        .groupBy("kind", "id")
+        failures.selectExpr(stack)
+        .join(broadcast_if_small(staged(candidates)), party, "left_semi")
+        .groupBy(*party)
         .agg(F.count("*").alias("failed_estimate"))
-        .withColumn("all_failed", F.sum("failed_estimate").over(Window.partitionBy("kind")))
-        .where(F.col("id").isNotNull() & (F.col("failed_estimate") > share * F.col("all_failed")))
+        .where(F.col("failed_estimate") > least)
+        .withColumn("all_failed", F.lit(all_failed).cast("bigint"))
     )
 
 

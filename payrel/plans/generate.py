@@ -1,24 +1,37 @@
 """Write a complete stand-in delivery that the loader accepts."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from payrel.functions.draws import DEFAULT_SEED
-from payrel.operators.dashboard import failure_rate_by
+from payrel.functions.measures import is_failed, percent
 from payrel.profile import DEFAULT, Profile
 from payrel.sources.csv_files import read_csv_star, write_csv_star
 from payrel.star import Star
 from payrel.synthesis.payments import generate_transactions
 
 
+@dataclass(frozen=True)
+class GeneratedDelivery:
+    """The tables as read back from their files, with the payments' count and failure rate."""
+
+    star: Star
+    payments: int
+    failure_rate: Decimal | None
+
+
 def generate_delivery(
     dimensions: Star, rows: int, target: str, seed: int = DEFAULT_SEED, profile: Profile = DEFAULT
-) -> Star:
-    """Draw ``rows`` payments over the dimensions, publish all as CSV and return what was written."""
-    payments = generate_transactions(dimensions, rows, seed, profile)
+) -> GeneratedDelivery:
+    """Draw ``rows`` payments over the dimensions and publish all seven tables as CSV."""
+    written = Observation()
+    payments = generate_transactions(dimensions, rows, seed, profile).observe(
+        written,
+        F.count("*").alias("payments"),
+        percent(F.sum(is_failed().cast("bigint")), F.count("*")).alias("failure_rate"),
+    )
     write_csv_star(dimensions.replacing(txns=payments), target)
-    return read_csv_star(payments.sparkSession, target)
-
-
-def delivery_summary(star: Star) -> DataFrame:
-    """One row with the number of payments and their overall failure rate."""
-    return failure_rate_by(star.txns, [])
+    return GeneratedDelivery(read_csv_star(payments.sparkSession, target), **written.get)

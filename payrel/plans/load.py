@@ -29,7 +29,9 @@ class LoadResult:
         return not self.violations
 
 
-def load_deliveries(spark: SparkSession, sources: Sequence[str], warehouse: str) -> list[LoadResult]:
+def load_deliveries(
+    spark: SparkSession, sources: Sequence[str], warehouse: str
+) -> list[LoadResult]:
     """Let each delivery in turn replace the seven tables, if it keeps every declared rule.
 
     Deliveries are checked side by side and published in the given order. A refused one never

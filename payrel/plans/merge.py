@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrel.functions.clock import bucket
-from payrel.operators.feed import (
-    REVISION,
-    is_accepted,
-    latest_revisions,
-    mentioned,
-    supersedes,
-    with_verdict,
-)
+from payrel.operators.feed import REVISION, is_accepted, latest_revisions, supersedes, with_verdict
+from payrel.operators.joins import mentioned, unmentioned
 from payrel.schema import TXNS
 from payrel.sources.store import Version
 from payrel.sources.warehouse import MONTH, clustered
@@ -42,7 +36,7 @@ def merge_feed(warehouse: Version, feed: DataFrame, dimensions: Star) -> Version
         touched = changes.select(F.explode(F.array(bucket(MONTH), "left_month"))).dropna()
         months = [month for (month,) in collect_small(touched.distinct(), "months")]
         if months:
-            unchanged = stored.where(F.col(MONTH).isin(months)).join(changes, "txn_id", "left_anti")
+            unchanged = unmentioned(stored.where(F.col(MONTH).isin(months)), changes)
             rewritten = unchanged.select(*_COLUMNS).union(changes.select(*_COLUMNS))
             draft.append(TXNS.name, clustered(rewritten), MONTH, replacing=months)
 

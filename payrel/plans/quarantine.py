@@ -17,6 +17,7 @@ from payrel.star import Star
 from payrel.workspace import side_by_side, staged
 
 QUARANTINE = "quarantine"
+COUNTS = "counts"
 _ORIGIN = ("record_id", "delivery", "file_name", "record_no", "record_text")
 
 
@@ -32,7 +33,7 @@ def delivery_records(spark: SparkSession, source: str, delivery: int) -> Star:
 
 
 def load_with_quarantine(records: Star, target: str) -> Version:
-    """Publish the seven typed tables and a ``quarantine`` table, each split by delivery.
+    """Publish seven typed tables and a ``quarantine``, split by delivery, with their ``counts``.
 
     ``records`` gives each table's rows of ``record_id``, ``delivery``, ``file_name``,
     ``record_no`` and ``record_text``. Of records that share a unique value, the first sound one
@@ -59,10 +60,11 @@ def load_with_quarantine(records: Star, target: str) -> Version:
         for table, rows in judged.items()
     )
     draft.replace(QUARANTINE, reduce(DataFrame.union, refused), "delivery")
+    draft.replace(COUNTS, _counts(draft))
     return draft.publish()
 
 
-def quarantine_counts(version: Version) -> DataFrame:
+def _counts(version: Version) -> DataFrame:
     """The ``loaded`` and ``quarantined`` records per delivery and table; together, all of them."""
     loaded = (
         version.read(table.name).selectExpr("delivery", f"'{table.name}'", "true")

@@ -7,6 +7,7 @@ from payrel.plans import report
 from payrel.plans.write_up import write_up
 from payrel.queries.sql_parts import FAILURES, IN_POCKET, LOST_OR_NULL, MONTH, RATE, pct
 from payrel.sources.parquet import read_star
+from payrel.workspace import scratch_folder
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,8 +130,9 @@ FROM txns JOIN failure_reasons USING (reason_id) WHERE status = 'FAILED' GROUP B
 
 
 def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All eleven analyses from one scan of the payments, stacked into one table."""
-    return report.stacked(report.run_analyses(read_star(spark, folder)))
+    """Publish all eleven analyses from one scan of the payments, and stack them into one table."""
+    published = report.publish_analyses(read_star(spark, folder), scratch_folder(spark, "report"))
+    return report.stacked({name: published.read(name) for name in report.SECTIONS})
 
 
 ANALYSIS_REPORT_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrel.operators import sketches
+from payrel.operators import amounts, sketches
 from payrel.sources.parquet import read_star
 
 
@@ -12,8 +12,15 @@ def approx_users_hit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """About how large the failed and the successful payments are, per bank and mode."""
-    return sketches.approx_amount_quantiles(read_star(spark, folder))
+    """How large the failed and the successful payments are, per bank and mode."""
+    return amounts.amount_quantiles(read_star(spark, folder))
+
+
+APPROX_AMOUNT_QUANTILES_SQL = """
+SELECT * EXCLUDE (sorted), sorted[(50 * txns + 99) // 100] AS p50,
+       sorted[(90 * txns + 99) // 100] AS p90, sorted[(99 * txns + 99) // 100] AS p99
+FROM (SELECT bank_name, mode_name, status, count(*) AS txns, list_sort(list(amount)) AS sorted
+      FROM txns NATURAL JOIN banks NATURAL JOIN payment_modes GROUP BY ALL)"""
 
 
 def approx_frequent_failers(spark: SparkSession, folder: str) -> DataFrame:

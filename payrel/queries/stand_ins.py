@@ -64,4 +64,4 @@ def with_failure_reason(spark: SparkSession, folder: str) -> DataFrame:
 def generate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Write a delivery of drawn payments over the star's dimensions, and return its payments."""
     star = read_star(spark, folder)
-    return generate_delivery(star, star.txns.count(), scratch_folder(spark, "delivery")).txns
+    return generate_delivery(star, star.txns.count(), scratch_folder(spark, "delivery")).star.txns

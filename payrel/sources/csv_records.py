@@ -64,7 +64,7 @@ def read_records(
 
 
 def read_located_records(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
-    """``read_records`` with each record's ``file_name`` and first line, from 0, in ``record_no``."""
+    """``read_records`` with ``file_name`` and ``record_no``, the record's first line from 0."""
     lines = _number_lines(_read_text(spark, paths))
     return _without_headers(_join_quoted_lines(lines) if _has_free_text(table) else lines, table)
 

@@ -56,6 +56,6 @@ class Folders:
         self._system.deleteOnExit(self._path(folder))
 
     def remove_temporary(self, folder: str) -> None:
-        """Remove early a folder that this application made with ``make_temporary``, and no other."""
+        """Remove a folder that this application made with ``make_temporary``, and no other."""
         if self._system.cancelDeleteOnExit(self._path(folder)):
             self._system.delete(self._path(folder), True)

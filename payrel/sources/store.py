@@ -12,6 +12,7 @@ leaves nothing to repair. A new version replaces its predecessor without deletin
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -25,6 +26,8 @@ from payrel.workspace import side_by_side
 
 _VERSIONS = "_versions"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Version:
@@ -132,6 +135,7 @@ class Draft(Version):
         pending = f"{self.root}/{_VERSIONS}/_{self.draft_id}.json"
         folders.create_text(pending, json.dumps({"tables": version.tables, "notes": version.notes}))
         folders.rename(pending, f"{self.root}/{_VERSIONS}/{self.number:010}.json")
+        logger.info("Published version %d of %s", self.number, self.root)
         return version
 
     def _folder(self, name: str) -> str:

@@ -40,8 +40,8 @@ def ingest(feed: DataFrame, dimensions: Star) -> StreamJob:
             seen = draft.read_partitions(LOG, days).union(draft.read_partitions(QUARANTINE, days))
             messages = messages.join(seen, "message_id", "left_anti").select(*messages.columns)
         messages = staged(messages)
-        outputs = {LOG: messages.where(is_accepted()), QUARANTINE: messages.where(~is_accepted())}
-        side_by_side(draft.spark, lambda name: draft.append(name, outputs[name], "sent_on"), outputs)
+        parts = {LOG: messages.where(is_accepted()), QUARANTINE: messages.where(~is_accepted())}
+        side_by_side(draft.spark, lambda name: draft.append(name, parts[name], "sent_on"), parts)
 
     def read(version: Version) -> DataFrame:
         both = version.read(LOG).union(version.read(QUARANTINE))

@@ -27,12 +27,13 @@ def checkout_sessions(feed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     def advance(batch: DataFrame, draft: Draft, horizon: Horizon) -> DataFrame:
         # Messages in one gap-long slot share a session, so the busiest user has a row per slot.
         slot = F.floor(epoch_seconds("txn_time") / gap_seconds).alias("slot")
+        attempt = F.struct("txn_time", "message_id", is_failed().alias("failed"))
         slots = (
             _on_time(batch, horizon)
             .groupBy("user_id", slot)
             .agg(
                 F.min("txn_time").alias("session_start"),
-                F.max(F.struct("txn_time", "message_id", is_failed().alias("failed"))).alias("last"),
+                F.max(attempt).alias("last"),
                 F.count("*").alias("attempts"),
                 F.count_if(is_failed()).alias("failed"),
             )

@@ -129,4 +129,5 @@ def test_long_archived_files_unpack_into_headed_pieces(spark, odd_folder, monkey
     files = [file.read_text().split("\n")[:-1] for file in Path(sources[2]).rglob("part-*")]
     assert list(sources) == [2, 5, 10]
     assert all(lines[0] == header(TXNS) and len(lines) <= 11 for lines in files)
-    assert sum(len(lines) - 1 for lines in files) == stored.records(TXNS).where("delivery = 2").count()
+    archived = stored.records(TXNS).where("delivery = 2").count()
+    assert sum(len(lines) - 1 for lines in files) == archived

@@ -1,7 +1,6 @@
 """Sketches and samples stay within their error bounds."""
 
 import math
-from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
@@ -27,29 +26,15 @@ def test_distinct_users_are_within_five_percent(spark, any_folder):
         assert found[key][1:] == pytest.approx((paying, hit), rel=0.05, abs=2)
 
 
-def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, any_folder):
-    exact = f"SELECT bank_name, mode_name, status, list(amount) FROM {LABELLED} GROUP BY ALL"
-    truth = {row[:3]: sorted(row[3]) for row in rows(run_sql(any_folder, exact))}
-    found = {row[:3]: row[3:] for row in rows(estimates.approx_amount_quantiles(spark, any_folder))}
-    assert found.keys() == truth.keys()
-    for key, amounts in truth.items():
-        count, *quantiles = found[key]
-        assert count == len(amounts)
-        for share, amount in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert amount in amounts
-            assert bisect_left(amounts, amount) <= (share + 0.001) * count + 1
-            assert bisect_right(amounts, amount) >= (share - 0.001) * count - 1
-
-
-def test_a_frequent_failer_is_found_among_far_more_users_than_the_summary_holds(spark):
-    failures = spark.range(100_000).selectExpr(
+def test_a_sample_finds_the_failers_just_above_the_threshold(spark):
+    failures = spark.range(1_000_000).selectExpr(
         "CASE WHEN id % 490 = 0 THEN -1 WHEN id % 510 = 1 THEN -2 ELSE id END AS user_id",
         "IF(id % 3 = 0, -3, id) AS merchant_id",
         "'FAILED' AS status",
     )
     assert sorted(rows(sketches.approx_frequent_failers(failures))) == [
-        ("merchant", -3, 33_334, 100_000),
-        ("user", -1, 205, 100_000),
+        ("merchant", -3, 333_334, 1_000_000),
+        ("user", -1, 2041, 1_000_000),
     ]
 
 

@@ -104,7 +104,7 @@ def test_what_passes_quarantine_keeps_every_rule_and_nothing_is_lost(spark, odd_
         version = quarantine.load_with_quarantine(Star(archive.records), str(tmp_path))
     loaded = Star(lambda table: version.read(table.name))
     assert count_violations(loaded, batches=archive.deliveries()).where("violations > 0").isEmpty()
-    counts = rows(quarantine.quarantine_counts(version))
+    counts = rows(version.read(quarantine.COUNTS))
     assert {(delivery, name): kept + refused for delivery, name, kept, refused in counts} == {
         (delivery, table.name): records
         for table in TABLES

@@ -58,7 +58,8 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, sample_folder, nam
 
 
 def test_ranking_all_users_never_puts_them_in_one_window(spark, sample_folder):
-    windows = re.findall(r"Window \[.*", plan_of(QUERIES["loss_concentration"](spark, sample_folder)))
+    plan = plan_of(QUERIES["loss_concentration"](spark, sample_folder))
+    windows = re.findall(r"Window \[.*", plan)
     assert windows and all("_slice" in window for window in windows)
 
 

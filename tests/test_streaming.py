@@ -63,8 +63,8 @@ def target(tmp_path):
 
 def attempt(message_id, status, paid, sent=None, **values):
     """A message about a payment at a time of 1 October, sent at once unless said otherwise."""
-    day = "2025-10-01"
-    return message(message_id, f"{day} {sent or paid}", message_id, status, f"{day} {paid}", **values)
+    sent_at, paid_at = f"2025-10-01 {sent or paid}", f"2025-10-01 {paid}"
+    return message(message_id, sent_at, message_id, status, paid_at, **values)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -103,9 +103,8 @@ def test_reasons_are_drawn_by_their_stacked_weights(spark, sample_folder):
 def test_dimensions_have_the_models_sizes_lookups_and_categories(spark, sample_folder):
     made = stand_ins.generate_dimensions(spark, sample_folder).orderBy("id").collect()
     star = read_star(spark, sample_folder)
-    users, merchants, devices = (
-        [row for row in made if row.table_name == name] for name in ("users", "merchants", "devices")
-    )
+    names = ("users", "merchants", "devices")
+    users, merchants, devices = ([row for row in made if row.table_name == name] for name in names)
     assert [user.id for user in users] == list(range(1, star.users.count() + 1))
     assert [each.id for each in merchants] == list(range(1, star.merchants.count() + 1))
     assert [row[2:4] for row in devices] == [row[1:] for row in sorted(rows(star.devices))]
