@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from payrel.functions.clock import bucket
 from payrel.functions.measures import is_failed
 from payrel.models.terms import fit_factors, terms, vocabulary_of
-from payrel.operators.joins import left_join_dimensions
+from payrel.operators.joins import BalancedJoin
 from payrel.operators.tallies import tally
 from payrel.sources.store import Version, open_store
 from payrel.workspace import checkpointed, side_by_side
@@ -52,9 +52,9 @@ def train_failure_model(view: DataFrame, target: str) -> Version:
 
 def predict_failure(view: DataFrame, model: Version) -> DataFrame:
     """Add ``p_fail`` to the payments in a view, from a published model."""
-    factors = {key: model.read(f"{key}_factors") for key in _PARTY_PRIORS}
-    risk, scored = _route_risk(model), left_join_dimensions(view, **factors)
-    for key in factors:
+    risk, scored = _route_risk(model), view
+    for key in _PARTY_PRIORS:
+        scored = BalancedJoin(view, [key]).attach(model.read(f"{key}_factors"), onto=scored)
         risk = risk * F.coalesce(f"{key}_factor", F.lit(1.0))
     return scored.select(*view.columns, F.least(risk, F.lit(MAX_RISK)).alias("p_fail"))
 

@@ -6,9 +6,10 @@ effects alone. Conjugate gradients solve it in about ten passes over the user-me
 where alternating between the two sides takes several times as many. All vectors are DataFrames.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrel.operators.joins import BalancedJoin
 from payrel.operators.tallies import tally
 from payrel.workspace import staged
 
@@ -30,56 +31,83 @@ def user_merchant_effects(
     # The successes beyond those that the overall mean would give.
     pairs = pairs.withColumn("surplus", F.col("total") * (1 - mean) - F.col("failed"))
 
-    merchants = _solve(pairs, _merchant_system(pairs, shrinkage), shrinkage, tolerance)
-    users = (
-        pairs.join(merchants.select("merchant_id", "effect"), "merchant_id")
-        .groupBy("user_id")
-        .agg(F.sum("total").alias("payments"), F.expr("sum(surplus - total * effect) AS own"))
-        .withColumn("effect", F.col("own") / (F.col("payments") + shrinkage))
-    )
+    system = _MerchantSystem(pairs, shrinkage)
+    merchants = _solve(system, tolerance)
+    users = system.user_effects(merchants, F.expr("surplus - total * effect"))
 
-    def report(kind: str, parties: DataFrame) -> DataFrame:
+    def report(kind: str, parties: DataFrame, payments: str, effect: str) -> DataFrame:
         return parties.select(
             F.lit(kind).alias("kind"),
             F.col(f"{kind}_id").alias("id"),
-            F.col("payments").alias("total_txns"),
-            (mean + F.col("effect")).alias("adjusted_success"),
+            F.col(payments).alias("total_txns"),
+            (mean + F.col(effect)).alias("adjusted_success"),
         )
 
-    return report("user", users).union(report("merchant", merchants))
+    return report("user", users, "user_payments", "user_effect").union(
+        report("merchant", merchants, "payments", "effect")
+    )
+
+
+class _MerchantSystem:
+    """The equations in the merchants' effects. Their matrix is never formed, only applied."""
 
+    def __init__(self, pairs: DataFrame, shrinkage: float):
+        self._pairs, self._shrinkage = pairs, shrinkage
+        self._by_user = BalancedJoin(pairs, ["user_id"])
+        self._by_merchant = BalancedJoin(pairs, ["merchant_id"])
 
-def _merchant_system(pairs: DataFrame, shrinkage: float) -> DataFrame:
-    """Per merchant, the system's diagonal, row sum and right-hand side, the first ``residual``."""
-    users = staged(
-        pairs.groupBy("user_id").agg(
-            (F.sum("total") + shrinkage).alias("user_weight"),
+    def equations(self) -> DataFrame:
+        """Per merchant, the ``diagonal``, ``row_sum`` and right-hand side, as ``residual``."""
+        users = self._pairs.groupBy("user_id").agg(
+            (F.sum("total") + self._shrinkage).alias("user_weight"),
             F.sum("surplus").alias("user_surplus"),
         )
-    )
-    return staged(
-        pairs.join(users, "user_id")
-        .groupBy("merchant_id")
-        .agg(
-            F.sum("total").alias("payments"),
-            (F.expr("sum(total * (1 - total / user_weight))") + shrinkage).alias("diagonal"),
-            (F.expr("1 + sum(total / user_weight)") * shrinkage).alias("row_sum"),
-            F.expr("sum(surplus - total * user_surplus / user_weight) AS residual"),
+        return (
+            self._by_user.attach(staged(users))
+            .groupBy("merchant_id")
+            .agg(
+                F.sum("total").alias("payments"),
+                (F.expr("sum(total - total * total / user_weight)") + self._shrinkage).alias(
+                    "diagonal"
+                ),
+                (F.expr("1 + sum(total / user_weight)") * self._shrinkage).alias("row_sum"),
+                F.expr("sum(surplus - total * user_surplus / user_weight) AS residual"),
+            )
         )
-        .selectExpr("*", "0D AS effect", "0D AS direction", "0D AS direction_image")
-    )
+
+    def user_effects(self, merchants: DataFrame, unexplained: Column) -> DataFrame:
+        """Each user's shrunken mean of a sum over pairs, which may use the merchants' columns."""
+        return (
+            self._by_merchant.attach(merchants)
+            .groupBy("user_id")
+            .agg(
+                F.sum("total").alias("user_payments"),
+                (F.sum(unexplained) / (F.sum("total") + self._shrinkage)).alias("user_effect"),
+            )
+        )
+
+    def with_image(self, merchants: DataFrame) -> DataFrame:
+        """Add ``hint_image``, the matrix times the ``hint`` vector, by way of the users."""
+        users = staged(self.user_effects(merchants, F.expr("total * hint")))
+        echoes = (
+            self._by_user.attach(users)
+            .groupBy("merchant_id")
+            .agg(F.expr("sum(total * user_effect) AS echo"))
+        )
+        image = (F.col("payments") + self._shrinkage) * F.col("hint") - F.col("echo")
+        return merchants.join(echoes, "merchant_id").withColumn("hint_image", image).drop("echo")
 
 
-def _solve(pairs: DataFrame, state: DataFrame, shrinkage: float, tolerance: float) -> DataFrame:
+def _solve(system: _MerchantSystem, tolerance: float) -> DataFrame:
     """Jacobi-preconditioned conjugate gradients, in Chronopoulos and Gear's one-reduction form.
 
     The matrix is diagonally dominant with no positive entry off the diagonal, so the largest
     residual relative to its row sum bounds the error of every effect.
     """
-    previous_size = step = None
+    start = system.equations().selectExpr("*", "0D effect", "0D direction", "0D direction_image")
+    state, previous_size, step = staged(start), None, None
     for _ in range(_MAX_PASSES):
-        state = state.withColumn("hint", F.expr("residual / diagonal"))
-        state = staged(_with_hint_image(pairs, state, shrinkage))
+        state = staged(system.with_image(state.withColumn("hint", F.expr("residual / diagonal"))))
         error, size, curvature = state.selectExpr(
             "max(abs(residual) / row_sum)", "sum(residual * hint)", "sum(hint_image * hint)"
         ).first()
@@ -100,20 +128,3 @@ def _solve(pairs: DataFrame, state: DataFrame, shrinkage: float, tolerance: floa
             }
         )
     raise ArithmeticError(f"the effects are still {error} from the solution")
-
-
-def _with_hint_image(pairs: DataFrame, state: DataFrame, shrinkage: float) -> DataFrame:
-    """Multiply the ``hint`` vector by the system's matrix, by way of the users and back."""
-    # Stored, since Spark splits a busy user's side of a join only if the other is a plain table.
-    users = staged(
-        pairs.join(state.select("merchant_id", "hint"), "merchant_id")
-        .groupBy("user_id")
-        .agg((F.expr("sum(total * hint)") / (F.sum("total") + shrinkage)).alias("response"))
-    )
-    echoes = (
-        pairs.join(users, "user_id")
-        .groupBy("merchant_id")
-        .agg(F.expr("sum(total * response) AS echo"))
-    )
-    image = (F.col("payments") + shrinkage) * F.col("hint") - F.col("echo")
-    return state.join(echoes, "merchant_id").withColumn("hint_image", image).drop("echo")

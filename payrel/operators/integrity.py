@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrel.operators.joins import broadcast_if_small
+from payrel.operators.joins import BalancedJoin
 from payrel.schema import ID, TABLES, TXNS, Table
 from payrel.sources.csv_dialect import MALFORMED, misfit_flag, typed_fields
 from payrel.star import Star
@@ -98,13 +98,13 @@ def flag_orphans(payments: DataFrame, dimensions: Star, by: Sequence[str] = ())
     The payments are joined to the list of missing ids, not to the dimensions. That list is
     normally short enough to broadcast, however many users and merchants there are.
     """
-    unknown = broadcast_if_small(staged(_unknown_ids(dimensions.replacing(txns=payments), by)))
+    unknown = staged(_unknown_ids(dimensions.replacing(txns=payments), by))
     flagged = payments
     for number, field in enumerate(FOREIGN_KEYS):
         missing = unknown.where(f"column_no = {number}").selectExpr(
             *by, f"id AS {field.name}", f"true AS missing_{number}"
         )
-        flagged = flagged.join(missing, [*by, field.name], "left")
+        flagged = BalancedJoin(payments, [*by, field.name]).attach(missing, onto=flagged)
     flags = ", ".join(f"missing_{number}" for number in range(len(FOREIGN_KEYS)))
     return flagged.selectExpr(*payments.columns, f"coalesce({flags}, false) AS is_orphan")
 

@@ -1,6 +1,8 @@
 """Joins that spare a large table its shuffle where they can, and keep it balanced where not."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -45,27 +47,35 @@ def balancing_sample(
     return rows.select(*columns).sample(1 / share_rows, seed=0).limit(MAX_SAMPLE_ROWS)
 
 
-def left_join_dimensions(payments: DataFrame, **dimensions: DataFrame) -> DataFrame:
-    """Left-join payments to tables of any size, each given under the name of its unique key.
+@dataclass
+class BalancedJoin:
+    """Left joins from many ``rows`` to tables of any size in which ``keys`` are unique.
 
-    Where a table is too large to broadcast, a busy key's payments are dealt over as many salts
+    Where such a table is too large to broadcast, a busy key's rows are dealt over as many salts
     as it has shares in a sample, and only its one row of the table is repeated for them.
     """
-    joined = payments
-    for key, dimension in dimensions.items():
-        if is_small(dimension):
-            joined = joined.join(F.broadcast(dimension), key, "left")
-            continue
-        shares = balancing_sample(payments, [key]).groupBy(key).agg(F.count("*").alias("_salts"))
-        busy = F.broadcast(checkpointed(shares.where("_salts > 1")))
-        dealt = joined.join(busy, key, "left").selectExpr(
-            *joined.columns, "pmod(xxhash64(txn_id), nvl(_salts, 1)) AS _salt"
+
+    rows: DataFrame
+    keys: list[str]
+
+    def attach(self, table: DataFrame, onto: DataFrame | None = None) -> DataFrame:
+        """Add the table's columns to the rows, or ``onto`` them with other columns attached."""
+        rows = self.rows if onto is None else onto
+        if is_small(table):
+            return rows.join(F.broadcast(table), self.keys, "left")
+        dealt = rows.join(self._busy_keys, self.keys, "left").selectExpr(
+            *rows.columns, "spark_partition_id() % nvl(_salts, 1) AS _salt"
         )
-        repeated = dimension.join(busy, key, "left").selectExpr(
-            *dimension.columns, "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt"
+        repeated = table.join(self._busy_keys, self.keys, "left").selectExpr(
+            *table.columns, "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt"
         )
-        joined = dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
-    return joined
+        return dealt.join(repeated, [*self.keys, "_salt"], "left").drop("_salt")
+
+    @cached_property
+    def _busy_keys(self) -> DataFrame:
+        sample = balancing_sample(self.rows, self.keys)
+        shares = sample.groupBy(*self.keys).agg(F.count("*").alias("_salts"))
+        return F.broadcast(checkpointed(shares.where("_salts > 1")))
 
 
 def mentioned(payments: DataFrame, messages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrel.operators.integrity import first_broken_rule, flag_orphans
-from payrel.operators.joins import broadcast_if_small
+from payrel.operators.joins import BalancedJoin
 from payrel.operators.ordering import numbered
 from payrel.schema import DIMENSIONS, TABLES, TXNS, Table
 from payrel.sources.csv_dialect import parse_records
@@ -99,7 +99,8 @@ def _judged(records: DataFrame, table: Table) -> DataFrame:
             .where("holders > 1")
         )
         judged = (
-            judged.join(broadcast_if_small(repeated), ["delivery", column], "left")
+            BalancedJoin(parsed, ["delivery", column])
+            .attach(repeated, onto=judged)
             .withColumn("rule", F.expr("nvl(rule, IF(record_id > first_holder, 'unique', NULL))"))
             .drop("first_holder", "holders")
         )

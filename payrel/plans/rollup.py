@@ -1,10 +1,13 @@
 """Monthly totals per bank and mode, kept current from each day's gateway messages."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrel.functions.clock import bucket
-from payrel.operators.feed import is_accepted, latest_revisions, mentioned, with_verdict
+from payrel.operators.feed import is_accepted, latest_revisions, with_verdict
+from payrel.operators.joins import mentioned
 from payrel.operators.tallies import failure_rate, tally
 from payrel.plans.ledger import TOTALS, book_revisions, entry
 from payrel.sources.store import Version, open_store
@@ -17,16 +20,17 @@ KEYS = ("month", "bank_id", "mode_id")
 def refresh_rollup(star: Star, feed: DataFrame, target: str) -> Version:
     """Bring the stored totals up to date, publishing them after each day of the feed.
 
-    The first run starts them from the star's payments, which later runs must be given
-    unchanged. A day is applied again only if its messages differ from last time, so a stopped
-    run resumes where it was.
+    They start from the star's payments, and start over if those have since been reloaded. A day
+    is applied again only if its messages differ from last time, so a stopped run resumes where
+    it was.
     """
     spark = feed.sparkSession
     version = open_store(spark, target)
-    if TOTALS not in version:
-        draft = version.draft()
+    base = hashlib.sha256("\n".join(sorted(star.txns.inputFiles())).encode()).hexdigest()
+    if version.notes.get("base") != base:
+        draft = version.blank_draft()
         draft.replace(TOTALS, tally(star.txns, *KEYS).drop("total_amount"))
-        version = draft.publish(days={})
+        version = draft.publish(base=base, days={})
 
     with scratch_scope(spark):
         revisions = staged(_daily_revisions(star, feed), partition_by="day")

@@ -15,8 +15,8 @@ from payrel.schema import TEXT, Table
 from payrel.sources.csv_dialect import CELL, CELLS, QUOTED_TEXT
 from payrel.workspace import checkpointed, staged
 
-# A file up to this size is cut into records by one task; a larger one is read in splits.
-WHOLE_FILE_BYTES = 16 * 2**20
+# An uncompressed file up to this size is cut into records in one piece; others, line by line.
+WHOLE_FILE_BYTES = 4 * 2**20
 
 _RECORD = rf"(?!\z)({CELLS}\r?|[^\n]*+)(?:\n|\z)"
 _STAYS_IN_QUOTES = rf"\A{QUOTED_TEXT}\z"
@@ -50,7 +50,8 @@ def read_records(
     if not _has_free_text(table):
         return _without_headers(lines.selectExpr("value AS record_text"), table)
 
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    is_plain = F.col("_metadata.file_name").rlike(r"\.(csv|txt)\z")
+    is_small = is_plain & (F.col("_metadata.file_size") <= whole_file_bytes)
     content = F.regexp_replace("value", _BYTE_ORDER_MARK, "")
     records = (
         _read_text(spark, paths, whole=True)

@@ -16,6 +16,9 @@ class Folders:
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
+    def any_match(self, pattern: str) -> bool:
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def size(self, path: str) -> int:
         return self._system.getFileStatus(self._path(path)).getLen()
 

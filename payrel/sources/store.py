@@ -90,6 +90,10 @@ class Version:
         """Begin the next version, starting from this one's tables and notes."""
         return Draft(self.spark, self.root, self.number + 1, dict(self.tables), dict(self.notes))
 
+    def blank_draft(self) -> "Draft":
+        """Begin a next version that keeps nothing of this one."""
+        return Draft(self.spark, self.root, self.number + 1)
+
     def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
         reader = self.spark.read.schema(schema)
         if folders:
@@ -173,7 +177,7 @@ def publish_reports(
     spark: SparkSession, root: str, reports: Mapping[str, DataFrame], **notes: object
 ) -> Version:
     """Make short, ordered reports the only tables of a store; one file each keeps their order."""
-    draft = Draft(spark, root.rstrip("/"), open_store(spark, root).number + 1)
+    draft = open_store(spark, root).blank_draft()
     side_by_side(spark, lambda name: draft.replace(name, reports[name].coalesce(1)), reports)
     return draft.publish(**notes)
 

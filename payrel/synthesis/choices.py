@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrel.functions.draws import Dice
+from payrel.operators.joins import broadcast_if_small
 from payrel.operators.ordering import numbered
 from payrel.workspace import staged
 
@@ -34,5 +35,5 @@ def with_choice(rows: DataFrame, choices: DataFrame, dice: Dice) -> DataFrame:
     if count <= MAX_INLINE_CHOICES:
         values = F.lit(sorted(value for (value,) in choices.collect()))
         return rows.withColumn(column, dice.one_of(column, values.cast(f"array<{data_type}>")))
-    positions = staged(numbered(choices, [column], "_position"))
+    positions = broadcast_if_small(staged(numbered(choices, [column], "_position")))
     return rows.withColumn("_position", position).join(positions, "_position").drop("_position")

@@ -79,3 +79,13 @@ def test_the_rollup_survives_late_messages_stops_and_repeats(star, feed, odd_fol
     assert refresh_rollup(star, feed, target).number == version.number
     replayed = refresh_rollup(star, feed.where("message_id % 3 = 1"), target)
     assert_same_rows(rows(read_rollup(replayed)), expected)
+
+
+def test_the_rollup_starts_over_when_its_payments_are_reloaded(spark, tmp_path):
+    correction = message(1, "2025-10-01 00:00:00", 1, "FAILED")
+    feed = literal_rows(spark, [correction], FEED.ddl)
+    for count in (1, 3):
+        star = make_star(spark, [payment(txn_id + 1) for txn_id in range(count)])
+        stored = write_payments(star.txns, str(tmp_path / "warehouse")).read("txns")
+        version = refresh_rollup(star.replacing(txns=stored), feed, str(tmp_path / "rollup"))
+        assert rows(read_rollup(version).select("total", "failed")) == [(count, 1)]

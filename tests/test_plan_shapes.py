@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrel.operators import joins
-from payrel.operators.feed import mentioned
 from payrel.queries.catalog import QUERIES
 from payrel.sources.parquet import read_feed, read_star
 from tests.support import rows, settings
@@ -64,7 +63,7 @@ def test_ranking_all_users_never_puts_them_in_one_window(spark, sample_folder):
 
 
 def test_payments_are_matched_with_the_feed_where_they_lie(spark, sample_folder):
-    found = mentioned(read_star(spark, sample_folder).txns, read_feed(spark, sample_folder))
+    found = joins.mentioned(read_star(spark, sample_folder).txns, read_feed(spark, sample_folder))
     assert not re.search(r"\bExchange", plan_of(found))
 
 
@@ -78,11 +77,11 @@ def test_only_small_stored_tables_are_broadcast(spark, tmp_path, monkeypatch):
 
 
 def test_a_user_with_a_third_of_the_payments_is_spread_over_the_join(spark):
-    payments = spark.range(90_000).selectExpr(
+    payments = spark.range(90_000, numPartitions=32).selectExpr(
         "id AS txn_id", "IF(id % 3 = 0, 7, nullif(id % 5000, 1)) AS user_id"
     )
     users = spark.range(4000).selectExpr("id AS user_id", "-id AS mark")
-    joined = joins.left_join_dimensions(payments, user_id=users)
+    joined = joins.BalancedJoin(payments, ["user_id"]).attach(users)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         found = rows(joined.select("txn_id", "user_id", "mark", F.spark_partition_id()))
     assert sorted(row[:2] for row in found) == rows(payments)

@@ -3,7 +3,7 @@
 import pytest
 
 from payrel.queries.catalog import QUERIES, definition
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, rows, run_sql, settings
 
 DEFINED = [name for name in QUERIES if definition(name)]
 
@@ -27,6 +27,14 @@ def test_on_odd_tables(spark, odd_folder, name):
     assert assert_matches_definition(spark, name, odd_folder) > 0
 
 
+@pytest.mark.parametrize("name", ["audit_payments", "load_with_quarantine", "merge_feed"])
+def test_when_nothing_is_small_enough_to_broadcast(spark, odd_folder, name, monkeypatch):
+    monkeypatch.setattr("payrel.operators.joins.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("payrel.operators.joins.MIN_SHARE_ROWS", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_definition(spark, name, odd_folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_folder, name):
     if name in DEFINED:
