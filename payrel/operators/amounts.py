@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payrel.operators.analysis import RATE
-from payrel.operators.joins import broadcast_if_small
+from payrel.operators.joins import broadcast_if_small, shortlist
 from payrel.operators.tallies import failure_rate, measures, with_labels
 from payrel.schema import BANKS, MODES
 from payrel.star import Star
-from payrel.workspace import staged
+from payrel.workspace import checkpointed
 
 PERCENTILES = (50, 90, 99)
 
@@ -79,13 +79,14 @@ def _ranked_spans(payments: DataFrame, keys: Sequence[str], needs_detail: Column
     """
     band, group = [*keys, "band"], Window.partitionBy(*keys)
     payments = payments.withColumn("band", F.expr(_BAND))
-    bands = staged(
+    bands = checkpointed(
         _spans(payments, *band).withColumns(
             {"smaller": _before(group.orderBy("band")), "group_total": F.sum("total").over(group)}
         )
     )
-    wanted = broadcast_if_small(bands.where(needs_detail).select(*band, "smaller", "group_total"))
-    amounts = _spans(payments.join(wanted, band), *wanted.columns, "amount").withColumn(
+    wanted = shortlist(bands.where(needs_detail).select(*band, "smaller", "group_total"))
+    within = payments.join(broadcast_if_small(wanted), band)
+    amounts = _spans(within, *wanted.columns, "amount").withColumn(
         "smaller", F.col("smaller") + _before(Window.partitionBy(*band).orderBy("amount"))
     )
     return bands.where(~needs_detail).unionByName(amounts.drop("amount"))

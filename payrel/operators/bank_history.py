@@ -15,11 +15,10 @@ from payrel.functions.clock import bucket
 from payrel.functions.measures import is_failed, ratio, wide
 from payrel.operators.analysis import RATE
 from payrel.operators.customers import failure_reach
-from payrel.operators.joins import broadcast_if_small
+from payrel.operators.joins import broadcast_if_small, shortlist
 from payrel.operators.tallies import failure_rate, measures, tally_star, with_labels
 from payrel.schema import BANKS
 from payrel.star import Star
-from payrel.workspace import staged
 
 # A span of time is bad for a bank if at least this many payments, and half of all, failed.
 MIN_FAILURES = 3
@@ -106,7 +105,7 @@ def bank_incidents(star: Star, min_failures: int = MIN_FAILURES) -> DataFrame:
     hour_no = F.row_number().over(Window.partitionBy("bank_name").orderBy("hour_start"))
     one_hour = F.expr("INTERVAL 1 HOUR")
     # Stepping back one hour per bad hour lands all the hours of a run on the same time.
-    bad_hours = staged(
+    bad_hours = shortlist(
         tally_star(star, "bank_name", "hour_start")
         .where((F.col("failed") >= min_failures) & F.expr("2 * failed >= total"))
         .withColumn("run", F.col("hour_start") - one_hour * hour_no)

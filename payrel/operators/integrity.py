@@ -10,11 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrel.operators.joins import BalancedJoin
+from payrel.operators.joins import BalancedJoin, shortlist
 from payrel.schema import ID, TABLES, TXNS, Table
 from payrel.sources.csv_dialect import MALFORMED, misfit_flag, typed_fields
 from payrel.star import Star
-from payrel.workspace import staged
 
 # Rules that a record keeps or breaks by itself, then those that depend on other records.
 RECORD_RULES = ("malformed", "type", "required", "length", "status")
@@ -98,7 +97,7 @@ def flag_orphans(payments: DataFrame, dimensions: Star, by: Sequence[str] = ())
     The payments are joined to the list of missing ids, not to the dimensions. That list is
     normally short enough to broadcast, however many users and merchants there are.
     """
-    unknown = staged(_unknown_ids(dimensions.replacing(txns=payments), by))
+    unknown = shortlist(_unknown_ids(dimensions.replacing(txns=payments), by))
     flagged = payments
     for number, field in enumerate(FOREIGN_KEYS):
         missing = unknown.where(f"column_no = {number}").selectExpr(

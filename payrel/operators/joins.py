@@ -33,6 +33,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def shortlist(rows: DataFrame) -> DataFrame:
+    """Store rows that are usually few, so that their real size decides how they are joined.
+
+    They are gathered first, or every task of a large shuffle would leave a file of its own.
+    """
+    return staged(rows.hint("rebalance"))
+
+
 def balancing_sample(
     rows: DataFrame, columns: Sequence[str], share_rows: float | None = None
 ) -> DataFrame:
@@ -91,7 +99,7 @@ def unmentioned(payments: DataFrame, messages: DataFrame) -> DataFrame:
 def _match_ids(payments: DataFrame, messages: DataFrame, how: str) -> DataFrame:
     """Packs the ids 64 to a row, as bit masks, so that far more of them fit into a broadcast."""
     block, bit = "shiftright(txn_id, 6)", "shiftleft(1L, CAST(txn_id & 63 AS INT))"
-    masks = staged(
+    masks = shortlist(
         messages.groupBy(F.expr(f"{block} AS id_block")).agg(F.expr(f"bit_or({bit}) AS id_mask"))
     )
     in_mask = F.expr(f"{block} = id_block AND {bit} & id_mask <> 0")

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from payrel.functions.clock import bucket
 from payrel.functions.draws import DEFAULT_SEED, Dice
 from payrel.functions.measures import is_failed
-from payrel.operators.joins import broadcast_if_small
+from payrel.operators.joins import broadcast_if_small, shortlist
 from payrel.operators.tallies import tally_star, with_labels
 from payrel.schema import BANKS, MODES
 from payrel.star import Star
-from payrel.workspace import staged
 
 # 2^14 registers give HyperLogLog a standard error of about 0.8%.
 HLL_PRECISION = 14
@@ -70,7 +69,7 @@ def approx_frequent_failers(txns: DataFrame, share: float = 0.002) -> DataFrame:
     )
     return (
         failures.selectExpr(stack)
-        .join(broadcast_if_small(staged(candidates)), party, "left_semi")
+        .join(broadcast_if_small(shortlist(candidates)), party, "left_semi")
         .groupBy(*party)
         .agg(F.count("*").alias("failed_estimate"))
         .where(F.col("failed_estimate") > least)
@@ -85,7 +84,7 @@ def dashboard_sample(star: Star, per_group: int = 200, seed: int = DEFAULT_SEED)
     a threshold are shuffled; it is set so that the chance of too few passing is below e^−50.
     """
     group = ["bank_name", "mode_name"]
-    sizes = staged(tally_star(star, *group).select(*group, "total"))
+    sizes = shortlist(tally_star(star, *group).select(*group, "total"))
     expected_passes = per_group + 50 + math.sqrt(2500 + 100 * per_group)
     smallest_first = Window.partitionBy(*group).orderBy("draw", "txn_id")
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrel.operators.integrity import first_broken_rule, flag_orphans
-from payrel.operators.joins import BalancedJoin
+from payrel.operators.joins import BalancedJoin, shortlist
 from payrel.operators.ordering import numbered
 from payrel.schema import DIMENSIONS, TABLES, TXNS, Table
 from payrel.sources.csv_dialect import parse_records
@@ -92,7 +92,7 @@ def _judged(records: DataFrame, table: Table) -> DataFrame:
     )
     judged = parsed
     for column in (field.name for field in table.fields if field.unique):
-        repeated = staged(
+        repeated = shortlist(
             parsed.where("rule IS NULL")
             .groupBy("delivery", column)
             .agg(F.min("record_id").alias("first_holder"), F.count("*").alias("holders"))

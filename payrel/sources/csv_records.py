@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrel.operators.joins import broadcast_if_small
+from payrel.operators.joins import broadcast_if_small, shortlist
 from payrel.operators.ordering import ordered_groups
 from payrel.schema import TEXT, Table
 from payrel.sources.csv_dialect import CELL, CELLS, QUOTED_TEXT
@@ -97,7 +97,7 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    offsets = staged(
+    offsets = shortlist(
         lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .withColumn("offset", lines_so_far - 1 - F.col("last_serial"))
@@ -110,11 +110,10 @@ def _number_lines(lines: DataFrame) -> DataFrame:
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Merge the numbered lines of each record that spans several."""
     place = ["file_name", "record_no"]
-    members = staged(
-        _quoted_spans(lines).selectExpr(
-            "file_name", "first_line", "explode(sequence(first_line, last_line)) AS record_no"
-        )
+    spanned = _quoted_spans(lines).selectExpr(
+        "file_name", "first_line", "explode(sequence(first_line, last_line)) AS record_no"
     )
+    members = broadcast_if_small(shortlist(spanned))
     pieces = F.sort_array(F.collect_list(F.struct("record_no", "record_text")))["record_text"]
     merged = (
         lines.join(members, place)

@@ -14,8 +14,9 @@ leaves nothing to repair. A new version replaces its predecessor without deletin
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,20 @@ _VERSIONS = "_versions"
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """A manifest's entry: folders relative to the root and, for Parquet, how to read them."""
+
+    folders: list[str]
+    schema: dict | None = None
+    partition_by: str | None = None
+
+    def folders_of(self, values: Collection[object]) -> list[str]:
+        """The folders of the partitions with the given values."""
+        endings = tuple(f"/{self.partition_by}={value}" for value in values)
+        return [folder for folder in self.folders if folder.endswith(endings)]
+
+
 @dataclass
 class Version:
     """What readers see at one time. Number 0 is the empty store."""
@@ -36,7 +51,7 @@ class Version:
     spark: SparkSession
     root: str
     number: int = 0
-    tables: dict[str, dict] = field(default_factory=dict)
+    tables: dict[str, StoredTable] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
@@ -44,24 +59,21 @@ class Version:
 
     def is_parquet(self, name: str) -> bool:
         """Whether the table is there and ``read`` can read it."""
-        return "schema" in self.tables.get(name, ())
+        return name in self and self.tables[name].schema is not None
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files."""
-        if name not in self:
-            raise FileNotFoundError(f"no table {name} is published in {self.root}")
-        return [f"{self.root}/{folder}" for folder in self.tables[name]["folders"]]
+        return [f"{self.root}/{folder}" for folder in self._table(name).folders]
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A Parquet table. Columns of a given ``schema`` that its files lack are null."""
-        folders = self.folders(name)
-        return self._scan(folders, schema or StructType.fromJson(self.tables[name]["schema"]))
+        table = self._table(name)
+        return self._scan(table.folders, schema or StructType.fromJson(table.schema))
 
     def read_partitions(self, name: str, values: Collection[object]) -> DataFrame:
         """Some partitions of a table, without even listing the folders of the others."""
-        endings = tuple(f"={value}" for value in values)
-        folders = [folder for folder in self.folders(name) if folder.endswith(endings)]
-        return self._scan(folders, StructType.fromJson(self.tables[name]["schema"]))
+        table = self._table(name)
+        return self._scan(table.folders_of(values), StructType.fromJson(table.schema))
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows with the columns of ``like`` if it has not been written yet."""
@@ -72,7 +84,7 @@ class Version:
 
         They include those of any draft that is being written right now.
         """
-        used = {PurePosixPath(path) for table in self.tables.values() for path in table["folders"]}
+        used = {PurePosixPath(path) for table in self.tables.values() for path in table.folders}
         partly_used = {parent for path in used for parent in path.parents}
         folders = Folders(self.spark, self.root)
 
@@ -94,11 +106,17 @@ class Version:
         """Begin a next version that keeps nothing of this one."""
         return Draft(self.spark, self.root, self.number + 1)
 
+    def _table(self, name: str) -> StoredTable:
+        if name not in self:
+            raise FileNotFoundError(f"no table {name} is published in {self.root}")
+        return self.tables[name]
+
     def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
         reader = self.spark.read.schema(schema)
         if folders:
             reader = reader.option("basePath", self.root)
-        return reader.parquet(*folders).drop("draft", "table")
+        paths = (f"{self.root}/{folder}" for folder in folders)
+        return reader.parquet(*paths).drop("draft", "table")
 
 
 @dataclass
@@ -122,14 +140,14 @@ class Draft(Version):
 
         Returns the added rows as stored.
         """
-        replaced = tuple(f"/{partition_by}={value}" for value in replacing)
-        earlier = self.tables[name]["folders"] if name in self else []
-        kept = [folder for folder in earlier if not folder.endswith(replaced)]
+        earlier = self.tables.get(name, StoredTable([]))
+        replaced = set(earlier.folders_of(replacing))
+        kept = [folder for folder in earlier.folders if folder not in replaced]
         return self._write(name, rows, partition_by, kept)
 
     def reserve(self, name: str) -> str:
         """A new folder for a table that the caller writes itself, in any format."""
-        self.tables[name] = {"folders": [self._folder(name)]}
+        self.tables[name] = StoredTable([self._folder(name)])
         return self.folders(name)[0]
 
     def publish(self, **notes: object) -> Version:
@@ -137,7 +155,8 @@ class Draft(Version):
         version = Version(self.spark, self.root, self.number, self.tables, self.notes | notes)
         folders = Folders(self.spark, self.root)
         pending = f"{self.root}/{_VERSIONS}/_{self.draft_id}.json"
-        folders.create_text(pending, json.dumps({"tables": version.tables, "notes": version.notes}))
+        tables = {name: asdict(table) for name, table in version.tables.items()}
+        folders.create_text(pending, json.dumps({"tables": tables, "notes": version.notes}))
         folders.rename(pending, f"{self.root}/{_VERSIONS}/{self.number:010}.json")
         logger.info("Published version %d of %s", self.number, self.root)
         return version
@@ -154,12 +173,8 @@ class Draft(Version):
         written = [folder]
         if partition_by:
             written = [f"{folder}/{part}" for part in Folders(self.spark, path).names(path)]
-        self.tables[name] = {
-            "folders": kept + written,
-            "schema": rows.schema.jsonValue(),
-            "partition_by": partition_by,
-        }
-        return self._scan([f"{self.root}/{each}" for each in written], rows.schema)
+        self.tables[name] = StoredTable(kept + written, rows.schema.jsonValue(), partition_by)
+        return self._scan(written, rows.schema)
 
 
 def open_store(spark: SparkSession, root: str) -> Version:
@@ -170,7 +185,8 @@ def open_store(spark: SparkSession, root: str) -> Version:
     if not manifests:
         return Version(spark, root)
     manifest = json.loads(folders.read_text(f"{root}/{_VERSIONS}/{manifests[-1]}"))
-    return Version(spark, root, int(manifests[-1].removesuffix(".json")), **manifest)
+    tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
+    return Version(spark, root, int(manifests[-1].removesuffix(".json")), tables, manifest["notes"])
 
 
 def publish_reports(
@@ -190,12 +206,14 @@ def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def compact(version: Version) -> Version:
-    """Rewrite the tables that appends have scattered, so that each partition is one folder."""
+    """Rewrite each partition, or unpartitioned table, that appends have spread over folders."""
     draft = version.draft()
     for name, table in version.tables.items():
-        partitions = {PurePosixPath(folder).name for folder in table["folders"]}
-        if len(partitions) < len(table["folders"]):
-            column = table["partition_by"]
-            rows = version.read(name).hint("rebalance", *([column] if column else []))
-            draft.replace(name, rows, column)
+        folder_counts = Counter(folder.rpartition("=")[2] for folder in table.folders)
+        scattered = [value for value, count in folder_counts.items() if count > 1]
+        if scattered and table.partition_by:
+            rows = version.read_partitions(name, scattered).hint("rebalance", table.partition_by)
+            draft.append(name, rows, table.partition_by, replacing=scattered)
+        elif scattered:
+            draft.replace(name, version.read(name).hint("rebalance"))
     return draft.publish()

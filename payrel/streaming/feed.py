@@ -13,7 +13,7 @@ from payrel.streaming.jobs import StreamJob
 from payrel.workspace import scratch_folder, shuffle_width
 
 # A replayed batch has about this many messages for each shuffle partition.
-MESSAGES_PER_TASK = 250_000
+MESSAGES_PER_TASK = 500_000
 
 
 def read_feed_stream(

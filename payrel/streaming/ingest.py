@@ -12,7 +12,7 @@ from payrel.schema import BANKS, MODES, STATUSES
 from payrel.sources.store import Draft, Version
 from payrel.star import Star
 from payrel.streaming.jobs import StreamJob
-from payrel.workspace import collect_small, side_by_side, staged
+from payrel.workspace import collect_small, side_by_side
 
 LOG = "log"
 QUARANTINE = "quarantine"
@@ -39,7 +39,6 @@ def ingest(feed: DataFrame, dimensions: Star) -> StreamJob:
             days = [day for (day,) in collect_small(sent_on, "days of messages")]
             seen = draft.read_partitions(LOG, days).union(draft.read_partitions(QUARANTINE, days))
             messages = messages.join(seen, "message_id", "left_anti").select(*messages.columns)
-        messages = staged(messages)
         parts = {LOG: messages.where(is_accepted()), QUARANTINE: messages.where(~is_accepted())}
         side_by_side(draft.spark, lambda name: draft.append(name, parts[name], "sent_on"), parts)
 

@@ -17,7 +17,7 @@ class StreamJob:
     stream: DataFrame
     apply_batch: Callable[[DataFrame, Draft], None]
     read: Callable[[Version], DataFrame]
-    output_mode: str = "append"
+    is_stateful: bool = False
 
     def start(self, target: str, every: str | None = None) -> StreamingQuery:
         """Process the backlog and stop, or keep going with a batch ``every`` so often.
@@ -31,12 +31,9 @@ class StreamJob:
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
             nonlocal version
             with scratch_scope(spark):
-                # Stateful operators must run once per batch, even a repeated one. Reading the rows
-                # back in the main session also restores adaptive execution, which streams disable.
-                inbox = f"{scratch_folder(spark, 'batch')}/rows"
-                batch.write.parquet(inbox)
-                rows = spark.read.schema(batch.schema).parquet(inbox)
-                if version.number and (batch_id <= version.notes["batch_id"] or rows.isEmpty()):
+                rows = self._computed_once(batch) if self.is_stateful else batch
+                done = version.notes.get("batch_id")
+                if done is not None and (batch_id <= done or rows.isEmpty()):
                     return
                 draft = version.draft()
                 self.apply_batch(rows, draft)
@@ -44,7 +41,7 @@ class StreamJob:
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.stream.writeStream.outputMode(self.output_mode)
+            self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{target}/_checkpoint")
             .foreachBatch(publish_batch)
             .trigger(**trigger)
@@ -55,3 +52,14 @@ class StreamJob:
         """Process every message that has arrived so far and return the outcome."""
         self.start(target).awaitTermination()
         return self.read(open_store(self.stream.sparkSession, target))
+
+    def _computed_once(self, batch: DataFrame) -> DataFrame:
+        """Stateful operators must run exactly once per batch, even for one that is then skipped.
+
+        Reading the rows back in the main session also restores adaptive execution, which Spark
+        turns off for stateful streams.
+        """
+        spark = self.stream.sparkSession
+        path = f"{scratch_folder(spark, 'batch')}/rows"
+        batch.write.parquet(path)
+        return spark.read.schema(batch.schema).parquet(path)

@@ -62,9 +62,7 @@ def live_messages(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def monitor(
-    stream: DataFrame,
-    advance: Callable[[DataFrame, Draft, Horizon], DataFrame],
-    output_mode: str = "append",
+    stream: DataFrame, advance: Callable[[DataFrame, Draft, Horizon], DataFrame]
 ) -> StreamJob:
     """A job that keeps a ``results`` table from a stream whose rows have a ``txn_time``.
 
@@ -81,5 +79,5 @@ def monitor(
         draft.notes["horizon"] = after
 
     return StreamJob(
-        stream, apply_batch, lambda version: version.read(RESULTS).drop(SETTLED), output_mode
+        stream, apply_batch, lambda version: version.read(RESULTS).drop(SETTLED), is_stateful=True
     )

@@ -109,4 +109,4 @@ def _windowed(
         stored = draft.replace(CARRY, current)
         return present(stored.withColumn(SETTLED, F.col("window_end") <= horizon.after))
 
-    return monitor(tallies, advance, output_mode="update")
+    return monitor(tallies, advance)

@@ -74,7 +74,7 @@ def test_compaction_keeps_the_rows_and_leaves_one_folder_per_partition(appended)
     compacted = compact(appended)
     assert sorted(rows(compacted.read("numbers"))) == sorted(rows(appended.read("numbers")))
     assert len(compacted.folders("numbers")) == 3
-    assert [Path(folder).name[:8] for folder in compacted.superseded()] == ["draft=v1", "draft=v2"]
+    assert len(set(compacted.folders("numbers")) & set(appended.folders("numbers"))) == 2
 
 
 def test_payments_are_stored_by_month_with_like_rows_together(spark, tmp_path):

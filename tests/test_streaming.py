@@ -6,9 +6,10 @@ from random import Random
 
 import pytest
 
+from payrel.plans.ledger import LEDGER
 from payrel.queries.catalog import definition
 from payrel.sources.parquet import read_star
-from payrel.sources.store import open_store
+from payrel.sources.store import compact, open_store
 from payrel.streaming import ingest, journeys, rates
 from payrel.streaming.feed import read_feed_stream, replay_feed
 from payrel.streaming.live import CARRY, RESULTS
@@ -133,9 +134,13 @@ def test_settled_alerts_are_written_once_and_leave_the_carried_state(spark, gate
     assert open_store(spark, target).read(CARRY).count() == 4
 
 
-def test_a_correction_moves_a_payment_to_another_bank(spark, gateway, target):
+def test_a_correction_moves_a_payment_to_another_bank_after_compaction(spark, gateway, target):
     job = ingest.live_bank_league(gateway.feed, make_star(spark, []))
     gateway.deliver(message(1, "2025-10-01 10:00", 7, "FAILED", bank=1))
     assert shown(job.catch_up(target)) == ["Velmora Bank | 1 | 1 | 100.00 | 10.00"]
+    gateway.deliver(message(3, "2025-09-01 10:00", 7, "SUCCESS", bank=3))
+    job.catch_up(target)
+    assert len(compact(open_store(spark, target)).folders(LEDGER)) == 1
+
     gateway.deliver(message(2, "2026-03-01 10:00", 7, "SUCCESS", bank=2))
     assert shown(job.catch_up(target)) == ["Kelmira Bank | 1 | 0 | 0.00 | None"]
