@@ -75,7 +75,7 @@ class OrderedGroups:
         """Join to each row of a cut group what the slices before its own hand on."""
         slices = [*self.keys, _SLICE]
         summaries = self.sliced.where(F.col(_SLICE).isNotNull()).groupBy(*slices).agg(*per_slice)
-        handed_on = summaries.select(*slices, carried.alias(_CARRIED))
+        handed_on = checkpointed(summaries.select(*slices, carried.alias(_CARRIED)))
         return rows.join(F.broadcast(handed_on), slices, "left").select(*rows.columns, _CARRIED)
 
     def _earlier_rows(self, backwards: bool) -> WindowSpec:
@@ -96,11 +96,8 @@ def ordered_groups(
     """
     position = f"struct({', '.join(order)})"
     sample = balancing_sample(rows, [*keys, *order], slice_rows)
-    cuts = checkpointed(
-        sample.groupBy(*keys)
-        .agg(F.expr(f"sort_array(collect_list({position})) AS {_CUTS}"))
-        .where(F.size(_CUTS) > 1)
-    )
+    cuts = sample.groupBy(*keys).agg(F.expr(f"sort_array(collect_list({position})) AS {_CUTS}"))
+    cuts = checkpointed(cuts.where(F.size(_CUTS) > 1) if keys else cuts)
     most_cuts = cuts.agg(F.max(F.size(_CUTS))).first()[0]
     if most_cuts is None:
         return OrderedGroups(rows.withColumn(_SLICE, F.lit(0)), keys, order, has_cuts=False)
