@@ -18,8 +18,9 @@ from payrel.sources.store import Version, open_store
 from payrel.workspace import checkpointed, side_by_side
 
 MAX_RISK = 0.95
-# A month's payments count half as much for every so many months of age.
-HALF_LIFE_MONTHS = 2
+# A month's payments count half as much for every so many days of age.
+HALF_LIFE_DAYS = 60
+_MOST_HALF_LIVES = 20
 # The failures' worth of evidence that it takes to move a factor halfway from 1.
 _ROUTE_PRIOR = 20
 _PARTY_PRIORS = {"merchant_id": 15, "user_id": 8}
@@ -64,11 +65,15 @@ def _fit_route_factors(view: DataFrame) -> dict[str, object]:
     months = checkpointed(
         tally(view, *levels, bucket("month")).drop("revenue_lost", "total_amount")
     )
-    latest, failed = months.selectExpr("max(month)", "sum(failed)").first()
+    # A percentile and a limit on the age keep a few mistyped years from deciding the weights.
+    latest, failed = months.selectExpr(
+        "percentile(unix_date(month), 0.99, total)", "sum(failed)"
+    ).first()
     if not failed:
         return {"base": 0.0, "factors": {}}
 
-    weight = F.pow(0.5, F.months_between(F.lit(latest), "month") / HALF_LIFE_MONTHS)
+    half_lives = (latest - F.unix_date("month")) / HALF_LIFE_DAYS
+    weight = F.pow(0.5, F.least(F.greatest(half_lives, F.lit(0)), F.lit(_MOST_HALF_LIVES)))
     cells = (
         months.groupBy(*_LEVELS)
         .agg(*(F.sum(weight * F.col(count)).alias(count) for count in ("total", "failed")))

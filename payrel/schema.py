@@ -28,10 +28,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first field is its primary key."""
+    """A table whose first field is its primary key. Files and SQL may also use its ``aliases``."""
 
     name: str
     fields: tuple[Field, ...]
+    aliases: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -97,7 +98,10 @@ TXNS = Table(
         Field("status", TEXT, max_length=10, allowed=STATUSES),
         Field("reason_id", ID, required=False, references=REASONS),
     ),
+    aliases=("transactions",),
 )
+# The payment columns that are filtered on most; storage keeps such filters cheap.
+FILTER_COLUMNS = ("status", "bank_id", "mode_id", "txn_time")
 
 DIMENSIONS = (USERS, BANKS, MODES, DEVICES, MERCHANTS, REASONS)
 # Load order: a payment can only be stored once everything it refers to is there.

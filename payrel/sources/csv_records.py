@@ -6,7 +6,7 @@ is broken the record is just that line, so one stray quote never swallows its ne
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrel.operators.joins import broadcast_if_small, shortlist
@@ -31,12 +31,22 @@ def header(table: Table) -> str:
     return ",".join(table.columns)
 
 
-def header_spellings(table: Table) -> list[str]:
-    """The lines that readers skip as headers: the column names, all bare or all quoted.
+def as_line(record: Column, own_header: Column) -> Column:
+    """A record's text in a form that reads back from a file as just that record.
 
-    Any other header, such as one with swapped columns, is read as a record and fails its checks.
+    Two kinds need respelling. Broken quoting is marked so that it cannot pair up with that of
+    another line, and a record that reads like a header has only its first cell quoted.
     """
-    return [header(table), ",".join(f'"{column}"' for column in table.columns)]
+    is_suspect = record.contains('"') | record.contains("\n")
+    marked = F.concat(F.lit('?"?'), F.translate(record, "\n", " "))
+    all_quoted, first_quoted = (
+        F.regexp_replace(own_header, cells, '"$0"') for cells in (r"\w+", r"^\w+")
+    )
+    return (
+        F.when(is_suspect & ~record.rlike(rf"\A{CELLS}\z"), marked)
+        .when((record == own_header) | (is_suspect & (record == all_quoted)), first_quoted)
+        .otherwise(record)
+    )
 
 
 def read_records(
@@ -80,9 +90,14 @@ def _read_text(spark: SparkSession, paths: Sequence[str], whole: bool = False) -
 
 
 def _without_headers(records: DataFrame, table: Table) -> DataFrame:
+    """Skip the lines that list the column names, all bare or all quoted.
+
+    Any other header, such as one with swapped columns, is read as a record and fails its checks.
+    """
+    headers = [header(table), ",".join(f'"{column}"' for column in table.columns)]
     text = F.col("record_text")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("record_text", bare).where(~text.isin(header_spellings(table)))
+    return records.withColumn("record_text", bare).where(~text.isin(headers))
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

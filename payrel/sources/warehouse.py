@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from payrel.functions.clock import bucket
-from payrel.schema import DIMENSIONS, TABLES, TXNS
+from payrel.schema import DIMENSIONS, FILTER_COLUMNS, TABLES, TXNS
 from payrel.sources.store import Version, open_store
 from payrel.star import Star
 from payrel.workspace import side_by_side
@@ -11,7 +11,7 @@ from payrel.workspace import side_by_side
 MONTH = "month"
 # Parquet has no indexes. Month folders and this order let its statistics skip most of the data
 # for filters on time, status, bank and mode. The id lets even the busiest slice be split evenly.
-_CLUSTERING = (MONTH, "status", "bank_id", "mode_id", "txn_time", "txn_id")
+_CLUSTERING = (MONTH, *FILTER_COLUMNS, "txn_id")
 
 
 def clustered(payments: DataFrame) -> DataFrame:
@@ -49,5 +49,6 @@ def register_star(star: Star) -> Star:
     spark = star.txns.sparkSession
     for table in TABLES:
         typed = [f"CAST({field.name} AS {field.data_type}) {field.name}" for field in table.fields]
-        star[table].selectExpr(*typed).createOrReplaceTempView(table.name)
+        for name in (table.name, *table.aliases):
+            star[table].selectExpr(*typed).createOrReplaceTempView(name)
     return Star.of({table.name: spark.table(table.name) for table in TABLES})

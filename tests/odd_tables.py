@@ -170,6 +170,8 @@ def _faulty_delivery() -> dict[str, list[str]]:
     ]
     records["users"][3:3] = ['20,"never closed,Dovkot,2024-01-01', "21,,Dovkot,2024-02-30"]
     records["users"] += ['22,"short\nrecord",', f'23,"{'ab""' * 3000}",,', '24,stray"quote,,', ""]
+    records["users"] += ['25,"opens,,', "26,Between,,", '27,closes",,', '28,"a\n29,Hidden,,']
+    records["merchants"] += ['"merchant_id","merchant_name","category"']
     records["banks"] += ["01,Other Bank", "5,Velmora Bank", "6,Other Bank", "7,", ",Nameless"]
     records["payment_modes"] += ["6,instant", "7," + " " * 40 + "x"]
     records["devices"] += ["1,Android,15", "5,,", "6,Web"]

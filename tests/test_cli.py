@@ -46,7 +46,7 @@ def test_an_export_can_be_queried_loaded_and_merged_into(payrel, home, tmp_path)
     assert "3000" in payrel("sql", tmp_path / "csv", "SELECT count(*) FROM txns")
     assert "txns: 3,000 rows" in payrel("load", tmp_path / "csv", tmp_path / "warehouse")
     assert "inserted" in payrel("merge", tmp_path / "warehouse", home / "feed")
-    assert "3001" in payrel("sql", tmp_path / "warehouse", "SELECT count(*) FROM txns")
+    assert "3001" in payrel("sql", tmp_path / "warehouse", "SELECT count(*) FROM transactions")
 
 
 def test_a_refused_delivery_is_explained_and_can_be_quarantined(payrel, spark, tmp_path):

@@ -123,11 +123,11 @@ def test_an_export_reads_back_exactly_and_replaces_the_one_before(spark, tmp_pat
 
 
 def test_long_archived_files_unpack_into_headed_pieces(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(archive, "RECORDS_PER_FILE", 10)
+    monkeypatch.setattr(archive, "RECORDS_PER_FILE", (10, 10))
     stored = archive.Archive(spark, odd_folder)
     sources = stored.unpack([TXNS])
     files = [file.read_text().split("\n")[:-1] for file in Path(sources[2]).rglob("part-*")]
     assert list(sources) == [2, 5, 10]
-    assert all(lines[0] == header(TXNS) and len(lines) <= 11 for lines in files)
+    assert len(files) == 5 and all(lines[0] == header(TXNS) for lines in files)
     archived = stored.records(TXNS).where("delivery = 2").count()
     assert sum(len(lines) - 1 for lines in files) == archived

@@ -89,8 +89,9 @@ def test_the_failure_model_beats_a_constant_on_held_out_payments(spark, sample_f
     assert ((risk - failed) ** 2).mean() < ((usual - failed) ** 2).mean()
 
 
-def test_the_failure_model_scores_ids_that_it_has_never_seen(spark, tmp_path):
-    history = make_star(spark, payments((200, 100, {"bank": 3}), (200, 10, {"user": 2})))
+def test_the_failure_model_copes_with_unseen_ids_and_mistyped_years(spark, tmp_path):
+    mistyped = [(1, 0, {"time": f"{year}-01-06 12:00:00"}) for year in (1025, 9025)]
+    history = make_star(spark, payments((200, 100, {"bank": 3}), (200, 10, {"user": 2}), *mistyped))
     model = failure_model.train_failure_model(routed_payments(history), str(tmp_path))
     new = [payment(1, bank=3), payment(2, user=2), payment(3, user=9, merchant=9, bank=4, mode=5)]
     scored = failure_model.predict_failure(routed_payments(make_star(spark, new)), model)
