@@ -1,4 +1,4 @@
-"""Makes ``python -m payrel`` and ``spark-submit payrel/__main__.py`` run the command line."""
+"""Makes ``python -m payrel`` run the command line."""
 
 import sys
 

@@ -1,5 +1,6 @@
 """Publishing each micro-batch of a stream exactly once."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from payrel.sources.store import Draft, Version, open_store
 from payrel.workspace import scratch_folder, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -50,7 +53,11 @@ class StreamJob:
 
     def catch_up(self, target: str) -> DataFrame:
         """Process every message that has arrived so far and return the outcome."""
-        self.start(target).awaitTermination()
+        query = self.start(target)
+        query.awaitTermination()
+        operators = (each for batch in query.recentProgress for each in batch.stateOperators)
+        if late := sum(operator.numRowsDroppedByWatermark for operator in operators):
+            logger.warning("%d messages came too far out of order to count in %s", late, target)
         return self.read(open_store(self.stream.sparkSession, target))
 
     def _computed_once(self, batch: DataFrame) -> DataFrame:

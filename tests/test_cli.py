@@ -1,9 +1,13 @@
 """The command line, from generated files to stored results."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from payrel.cli import REFUSED, main
 from payrel.plans.report import SECTIONS
+from payrel.queries.catalog import QUERIES
 from payrel.sources.embedded import embedded_database
 from payrel.sources.store import open_store
 from tests.support import message, write_rows
@@ -85,6 +89,11 @@ def test_a_saved_model_scores_payments(payrel, spark, home, tmp_path):
     assert open_store(spark, f"{tmp_path}/out").read("scores").count() == 3000
 
 
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(QUERIES)
+
+
 def test_a_ready_made_query_can_be_stored(payrel, spark, odd_folder, tmp_path):
     assert "FAILED" in payrel("query", "status_summary", odd_folder, "--target", tmp_path)
     assert open_store(spark, str(tmp_path)).read("status_summary").count() == 2

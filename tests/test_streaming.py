@@ -134,6 +134,27 @@ def test_settled_alerts_are_written_once_and_leave_the_carried_state(spark, gate
     assert open_store(spark, target).read(CARRY).count() == 4
 
 
+def test_a_message_far_out_of_order_is_reported_and_reopens_nothing(gateway, target, caplog):
+    for hour in (10, 20, 21, 1):
+        gateway.deliver(attempt(hour, "FAILED", f"{hour:02}:00"))
+    assert journeys.checkout_sessions(gateway.feed).catch_up(target).count() == 3
+    assert "1 messages came too far out of order" in caplog.text
+
+
+def test_a_job_can_keep_running(spark, gateway, target):
+    job = ingest.ingest(gateway.feed, make_star(spark, []))
+    gateway.deliver(attempt(1, "PENDING", "10:00", sent="10:01"))
+    query = job.start(target, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert shown(job.read(open_store(spark, target))) == [
+        "1 | 1 | status | Velmora Bank | Instant | 60"
+    ]
+
+
 def test_a_correction_moves_a_payment_to_another_bank_after_compaction(spark, gateway, target):
     job = ingest.live_bank_league(gateway.feed, make_star(spark, []))
     gateway.deliver(message(1, "2025-10-01 10:00", 7, "FAILED", bank=1))
