@@ -91,7 +91,11 @@ def tally_each(
 
 
 def summarise(rows: DataFrame, grains: Sequence[Sequence[str]]) -> list[DataFrame]:
-    """One stored tally per grain, all from a single scan of ``rows``."""
+    """One stored tally per grain, all from a single scan of ``rows``.
+
+    Grains are made of lookups and time buckets, so the tallies have some thousands of rows at any
+    scale. They come back as one partition, on which further steps need no shuffle.
+    """
     keys = list(dict.fromkeys(key for grain in grains for key in grain))
     grouped = with_buckets(rows, keys).groupingSets([list(grain) for grain in grains], *keys)
     stored = checkpointed(grouped.agg(F.grouping_id().alias("grain"), *measures(rows)))
@@ -99,7 +103,7 @@ def summarise(rows: DataFrame, grains: Sequence[Sequence[str]]) -> list[DataFram
     def at(grain: Sequence[str]) -> DataFrame:
         absent = [key for key in keys if key not in grain]
         grouping_id = sum(1 << place for place, key in enumerate(reversed(keys)) if key in absent)
-        return stored.where(F.col("grain") == grouping_id).drop("grain", *absent)
+        return stored.where(F.col("grain") == grouping_id).drop("grain", *absent).coalesce(1)
 
     return [at(grain) for grain in grains]
 

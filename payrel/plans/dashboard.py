@@ -40,16 +40,18 @@ def publish_dashboard(
     """
     view = dashboard.enrich_transactions(star).dropna(subset=["bank_name", "mode_name"])
     grains = [
-        ("selected", "bank_name", "mode_name", "device", *pocket.where),
+        ("selected", "bank_name", "mode_name", "device", "in_pocket"),
         ("selected", "hour", "weekday", "month"),
         ("selected", "is_failed", "reason_text"),
     ]
-    summaries = summarise(view.withColumn("selected", selection.contains()), grains)
+    flags = {"selected": selection.contains(), "in_pocket": matches(pocket.where)}
+    summaries = summarise(view.withColumns(flags), grains)
     tables = {OPTIONS: dashboard.filter_options(summaries[0])}
     routes, times, reasons = (summary.where("selected") for summary in summaries)
     if routes.isEmpty():
         return publish_reports(view.sparkSession, target, tables, notice=EMPTY_NOTICE)
 
+    flagged = Pocket(pocket.label, {"in_pocket": [True]})
     labelled = dashboard.with_display_labels
     tables |= {
         "kpi": labelled(
@@ -61,20 +63,20 @@ def publish_dashboard(
         "heatmap": dashboard.failure_heatmap(times.where("weekday IS NOT NULL")),
         "reasons": dashboard.reason_counts(reasons),
         "pocket": labelled(
-            dashboard.pocket_summary(routes, pocket), ["txns"], money=["revenue_lost"]
+            dashboard.pocket_summary(routes, flagged), ["txns"], money=["revenue_lost"]
         ),
-        FIGURES: _figures(routes, times, reasons, pocket),
+        FIGURES: _figures(routes, times, reasons),
     }
     return publish_reports(view.sparkSession, target, tables)
 
 
-def _figures(routes: DataFrame, times: DataFrame, reasons: DataFrame, pocket: Pocket) -> DataFrame:
+def _figures(routes: DataFrame, times: DataFrame, reasons: DataFrame) -> DataFrame:
     by_route = {
         "kpi": F.lit("all"),
         "bank": "bank_name",
         "mode": "mode_name",
         "device": "device",
-        "pocket": F.when(matches(pocket.where), "all"),
+        "pocket": F.when(F.col("in_pocket"), "all"),
     }
     by_time = {
         "hour": F.col("hour").cast("string"),

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -180,21 +179,18 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
     """Load the deliveries in turn into a new warehouse, and log what readers saw after each."""
     warehouse = scratch_folder(spark, "warehouse")
     deliveries = {source: number for number, source in Archive(spark, folder).unpack().items()}
-
-    def log(result: load.LoadResult) -> list[tuple]:
-        live, rows = None, {}
-        if result.live.number:
-            live = deliveries[result.live.notes["source"]]
-            rows = dict(table_row_counts(read_warehouse(result.live)).collect())
-        return [
-            (deliveries[result.source], name, records, result.accepted, live, rows.get(name, 0))
-            for name, records in result.records.items()
+    log, live, live_rows = [], None, {}
+    for result in load.load_deliveries(spark, list(deliveries), warehouse):
+        shown = deliveries.get(result.live.notes.get("source"))
+        if shown != live:
+            live, live_rows = shown, dict(table_row_counts(read_warehouse(result.live)).collect())
+        log += [
+            (deliveries[result.source], name, count, result.accepted, live, live_rows.get(name, 0))
+            for name, count in sorted(result.records.items())
         ]
-
-    results = load.load_deliveries(spark, list(deliveries), warehouse)
     return literal_rows(
         spark,
-        chain.from_iterable(side_by_side(spark, log, results)),
+        log,
         "delivery int, table_name string, records bigint, accepted boolean, live_delivery int,"
         " live_rows bigint",
     )
