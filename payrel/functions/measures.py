@@ -1,7 +1,5 @@
 """Failure flags, exact percentages and exact sums of money."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,14 +23,13 @@ def is_success() -> Column:
     return F.expr(f"status <=> '{SUCCESS}'")
 
 
-def percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:
-    """100 × part / whole for two counts, rounded half up; null if ``whole`` is 0.
+def percent(part: str, whole: str, places: int = 2) -> Column:
+    """100 × part / whole for two counts in SQL, rounded half up; null if ``whole`` is 0.
 
     Integer arithmetic settles ties that floating point would miss: 23 of 4,000 is 0.58.
     """
-    part, whole = as_column(part), as_column(whole)
-    steps = F.call_function("div", part * (200 * 10**places) + whole, F.nullifzero(whole) * 2)
-    return (steps * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal({3 + places},{places})")
+    steps = f"(({part}) * {200 * 10**places} + ({whole})) DIV (2 * nullif({whole}, 0))"
+    return F.expr(f"CAST({steps} * 1E-{places}BD AS DECIMAL({3 + places}, {places}))")
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -62,6 +59,6 @@ def sum_lost() -> Column:
     return sum_amounts(f"IF(status = '{FAILED}', amount, NULL)")
 
 
-def sum_subtotals(subtotal: Column | str) -> Column:
-    """The exact sum of sums of money; 0 if there is nothing to add."""
-    return F.zeroifnull(F.sum(subtotal)).cast(MONEY)
+def sum_subtotals(subtotal: str) -> Column:
+    """The exact sum of a SQL expression of sums of money; 0 if there is nothing to add."""
+    return F.expr(f"CAST(coalesce(sum({subtotal}), 0) AS {MONEY})")

@@ -22,13 +22,12 @@ TOP = 10
 
 def status_summary(star: Star) -> DataFrame:
     """Count, share and value of the payments of each status, largest count first."""
-    everything = F.sum("total").over(Window.partitionBy())
     return (
         tally_star(star, "status")
         .select(
             "status",
             F.col("total").alias("txns"),
-            percent("total", everything).alias("pct_of_total"),
+            percent("total", "sum(total) OVER ()").alias("pct_of_total"),
             "total_amount",
         )
         .orderBy(F.desc("txns"), "status")
@@ -111,14 +110,13 @@ def monthly_change(star: Star) -> DataFrame:
 
 def reason_share(star: Star) -> DataFrame:
     """Count and share of each reason among the failures that state one, largest first."""
-    explained = F.sum("total").over(Window.partitionBy())
     return (
         tally_star(star, "status", "reason_text")
         .where(is_failed())
         .select(
             "reason_text",
             F.col("total").alias("occurrences"),
-            percent("total", explained).alias("pct_of_failures"),
+            percent("total", "sum(total) OVER ()").alias("pct_of_failures"),
         )
         .orderBy(F.desc("occurrences"), "reason_text")
     )

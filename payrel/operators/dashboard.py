@@ -75,7 +75,7 @@ def failure_rate_by(view: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def kpi_summary(view: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Payments, failures, success rate and lost revenue; no row for an empty view."""
-    success_rate = percent(F.col("total") - F.col("failed"), "total", places=1)
+    success_rate = percent("total - failed", "total", places=1)
     return (
         tally(view, *keys)
         .where("total > 0")

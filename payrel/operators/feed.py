@@ -89,16 +89,16 @@ def reconcile_feed(feed: DataFrame, txns: DataFrame) -> DataFrame:
 
 def feed_health(feed: DataFrame) -> DataFrame:
     """Per day of sending, how much of the feed the live monitors saw, and what they missed."""
-    live = is_live().eqNullSafe(True)
     return (
         feed.groupBy("message_id", "sent_at", "txn_time", "status")
         .count()
+        .withColumn("live", is_live().eqNullSafe(True))
         .groupBy(F.to_date("sent_at").alias("day"))
         .agg(
             F.count("*").alias("messages"),
             (F.sum("count") - F.count("*")).alias("copies"),
-            percent(F.count_if(live), F.count("*")).alias("live_pct"),
-            F.count_if(~live & is_failed()).alias("missed_failures"),
+            percent("count_if(live)", "count(*)").alias("live_pct"),
+            F.count_if(~F.col("live") & is_failed()).alias("missed_failures"),
             F.max(seconds_between("txn_time", "sent_at")).alias("longest_delay_seconds"),
         )
         .orderBy("day")

@@ -6,12 +6,14 @@ amount, and ordered by time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrel.functions.clock import bucket, seconds, seconds_between
-from payrel.functions.measures import MONEY, is_failed, is_success, sum_amounts, sum_subtotals
+from payrel.functions.measures import is_failed, is_success, sum_amounts, sum_subtotals
 from payrel.operators.ordering import OrderedGroups, ordered_groups
+from payrel.operators.tallies import with_labels
+from payrel.schema import BANKS
 from payrel.star import Star
 
 PURCHASE = ("user_id", "merchant_id", "amount")
@@ -57,25 +59,19 @@ def net_revenue_lost(star: Star, within_seconds: int = RETRY_SECONDS) -> DataFra
         .rows.withColumn("opening", F.when(retry, F.col("opening")).otherwise(own))
         .select("opening.*", retry, failed, "amount")
         .groupBy("bank_id", bucket("month"), retry, failed)
-        .agg(F.count("*").alias("count"), sum_amounts().alias("amount"))
+        .agg(F.count("*").alias("attempts"), sum_amounts().alias("amount"))
     )
-
-    def count(kind: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(kind, F.col("count"))))
-
-    def value(kind: Column) -> Column:
-        return sum_subtotals(F.when(kind, F.col("amount")))
-
     return (
-        kinds.join(star.banks, "bank_id")
+        with_labels(kinds, star, [BANKS])
+        .withColumn("dead_ends", F.expr("CAST(failed AS INT) - CAST(retry AS INT)"))
         .groupBy("bank_name", "month")
         .agg(
-            count(~retry).alias("purchases"),
-            F.sum("count").alias("attempts"),
-            count(retry & ~failed).alias("recovered"),
-            (count(failed) - count(retry)).alias("abandoned"),
-            value(failed).alias("gross_lost"),
-            (value(failed) - value(retry)).cast(MONEY).alias("net_lost"),
+            F.expr("sum(IF(retry, 0, attempts)) AS purchases"),
+            F.expr("sum(attempts) AS attempts"),
+            F.expr("sum(IF(retry AND NOT failed, attempts, 0)) AS recovered"),
+            F.expr("sum(dead_ends * attempts) AS abandoned"),
+            sum_subtotals("IF(failed, amount, NULL)").alias("gross_lost"),
+            sum_subtotals("dead_ends * amount").alias("net_lost"),
         )
     )
 

@@ -79,7 +79,7 @@ def pocket_search(star: Star, min_txns: int = MIN_TXNS, top: int = TOP) -> DataF
     worst_first = Window.partitionBy("depth").orderBy(
         F.desc(RATE), *map(F.asc_nulls_last, POCKET_KEYS)
     )
-    rest_rate = percent(F.expr("all_failed - failed"), F.expr("all_total - total"))
+    rest_rate = percent("all_failed - failed", "all_total - total")
     return (
         _pockets(tally_star(star, *POCKET_KEYS), min_txns)
         .withColumn(RATE, failure_rate())
@@ -129,20 +129,22 @@ def pocket_reason_mix(star: Star, pocket: Pocket = DEFAULT.pocket) -> DataFrame:
     """Each reason's share of the failures inside a pocket and outside it, and their ratio."""
     failures = star.replacing(txns=star.txns.where(is_failed()))
     inside = matches(pocket.where)
-    in_pocket, in_rest = F.col("pocket_failures"), F.col("rest_failures")
-    all_pocket, all_rest = (F.sum(side).over(Window.partitionBy()) for side in (in_pocket, in_rest))
+    in_pocket, in_rest = "pocket_failures", "rest_failures"
+    all_pocket, all_rest = f"sum({in_pocket}) OVER ()", f"sum({in_rest}) OVER ()"
+    pocket_share = ratio(in_pocket, F.expr(all_pocket))
+    rest_share = ratio(in_rest, F.expr(all_rest))
     return (
         tally_star(failures, *pocket.where, "reason_text")
         .groupBy("reason_text")
         .agg(
-            F.sum(F.when(inside, F.col("total")).otherwise(0)).alias("pocket_failures"),
-            F.sum(F.when(inside, 0).otherwise(F.col("total"))).alias("rest_failures"),
+            F.sum(F.when(inside, F.col("total")).otherwise(0)).alias(in_pocket),
+            F.sum(F.when(inside, 0).otherwise(F.col("total"))).alias(in_rest),
         )
         .withColumns(
             {
                 "pocket_pct": percent(in_pocket, all_pocket),
                 "rest_pct": percent(in_rest, all_rest),
-                "lift": ratio(ratio(in_pocket, all_pocket), ratio(in_rest, all_rest)),
+                "lift": ratio(pocket_share, rest_share),
             }
         )
     )

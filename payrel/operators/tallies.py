@@ -41,8 +41,8 @@ def measures(rows: DataFrame) -> list[Column]:
     """The four aggregates, over payments or over the rows of an earlier tally."""
     if "total" in rows.columns:
         return [
-            F.sum("total").alias("total"),
-            F.sum("failed").alias("failed"),
+            F.expr("sum(total) AS total"),
+            F.expr("sum(failed) AS failed"),
             *(
                 sum_subtotals(name).alias(name)
                 for name in ("revenue_lost", "total_amount")
@@ -50,7 +50,7 @@ def measures(rows: DataFrame) -> list[Column]:
             ),
         ]
     return [
-        F.count("*").alias("total"),
+        F.expr("count(*) AS total"),
         F.count_if(is_failed()).alias("failed"),
         sum_lost().alias("revenue_lost"),
         sum_amounts().alias("total_amount"),

@@ -7,8 +7,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from payrel.functions.draws import DEFAULT_SEED
-from payrel.functions.measures import is_failed, percent
+from payrel.functions.measures import percent
 from payrel.profile import DEFAULT, Profile
+from payrel.schema import FAILED
 from payrel.sources.csv_files import read_csv_star, write_csv_star
 from payrel.star import Star
 from payrel.synthesis.payments import generate_transactions
@@ -31,7 +32,7 @@ def generate_delivery(
     payments = generate_transactions(dimensions, rows, seed, profile).observe(
         written,
         F.count("*").alias("payments"),
-        percent(F.sum(is_failed().cast("bigint")), F.count("*")).alias("failure_rate"),
+        percent(f"sum(IF(status = '{FAILED}', 1, 0))", "count(*)").alias("failure_rate"),
     )
     write_csv_star(dimensions.replacing(txns=payments), target)
     return GeneratedDelivery(read_csv_star(payments.sparkSession, target), **written.get)

@@ -8,7 +8,6 @@ Spark's own CSV parser is too forgiving to validate with: it repairs broken quot
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from payrel.schema import AMOUNT, DATE, ID, TEXT, TIME, Field, Table
 
@@ -85,7 +84,7 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
 
 def well_formed(parsed: DataFrame, table: Table) -> DataFrame:
     """The parsed records that are not malformed, with just the table's columns."""
-    return parsed.where(~F.col(MALFORMED)).select(*table.columns)
+    return parsed.where(f"NOT {MALFORMED}").selectExpr(*table.columns)
 
 
 def _unquoted(place: int) -> str:
