@@ -97,7 +97,9 @@ def unmentioned(payments: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _match_ids(payments: DataFrame, messages: DataFrame, how: str) -> DataFrame:
-    """Packs the ids 64 to a row, as bit masks, so that far more of them fit into a broadcast."""
+    """Many ids are packed 64 to a row, as bit masks, so that they may still fit a broadcast."""
+    if is_small(messages):
+        return payments.join(F.broadcast(messages.select("txn_id").distinct()), "txn_id", how)
     block, bit = "shiftright(txn_id, 6)", "shiftleft(1L, CAST(txn_id & 63 AS INT))"
     masks = shortlist(
         messages.groupBy(F.expr(f"{block} AS id_block")).agg(F.expr(f"bit_or({bit}) AS id_mask"))

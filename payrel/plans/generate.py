@@ -3,13 +3,9 @@
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Observation
-from pyspark.sql import functions as F
-
 from payrel.functions.draws import DEFAULT_SEED
-from payrel.functions.measures import percent
+from payrel.operators.dashboard import failure_rate_by
 from payrel.profile import DEFAULT, Profile
-from payrel.schema import FAILED
 from payrel.sources.csv_files import read_csv_star, write_csv_star
 from payrel.star import Star
 from payrel.synthesis.payments import generate_transactions
@@ -28,11 +24,8 @@ def generate_delivery(
     dimensions: Star, rows: int, target: str, seed: int = DEFAULT_SEED, profile: Profile = DEFAULT
 ) -> GeneratedDelivery:
     """Draw ``rows`` payments over the dimensions and publish all seven tables as CSV."""
-    written = Observation()
-    payments = generate_transactions(dimensions, rows, seed, profile).observe(
-        written,
-        F.count("*").alias("payments"),
-        percent(f"sum(IF(status = '{FAILED}', 1, 0))", "count(*)").alias("failure_rate"),
-    )
+    payments = generate_transactions(dimensions, rows, seed, profile)
     write_csv_star(dimensions.replacing(txns=payments), target)
-    return GeneratedDelivery(read_csv_star(payments.sparkSession, target), **written.get)
+    written = read_csv_star(payments.sparkSession, target)
+    summary = failure_rate_by(written.txns, []).first()
+    return GeneratedDelivery(written, summary.total, summary.failure_rate)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from payrel.functions.measures import is_failed
 from payrel.operators.feed import REVISION, supersedes
+from payrel.operators.joins import mentioned
 from payrel.operators.tallies import tally
 from payrel.sources.store import Draft
 
@@ -34,8 +35,7 @@ def book_revisions(draft: Draft, revisions: DataFrame, keys: Sequence[str]) -> D
     replaced = F.col("opening")
     if LEDGER in draft:
         booked = (
-            draft.read(LEDGER)
-            .join(revisions, "txn_id", "left_semi")
+            mentioned(draft.read(LEDGER), revisions)
             .groupBy("txn_id")
             .agg(F.max(F.struct(*REVISION, "entry")).alias("booked"))
         )

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Row, SparkSession
 
+from payrel.operators.audit import table_row_counts
 from payrel.operators.integrity import count_violations
-from payrel.schema import TABLES, Table
+from payrel.schema import TABLES
 from payrel.sources.csv_files import parse_csv_table, table_files
 from payrel.sources.store import Version, open_store
 from payrel.sources.warehouse import write_warehouse
@@ -55,15 +55,9 @@ def _inspect(spark: SparkSession, source: str) -> tuple[Star, dict[str, int], li
     """
     if not any(table_files(spark, source, table) for table in TABLES):
         raise FileNotFoundError(f"no CSV files of any table in {source}")
-    tables, records = {}, {}
-
-    def stage(table: Table) -> None:
-        read = Observation()
-        parsed = parse_csv_table(spark, source, table).observe(read, F.count("*").alias("records"))
-        tables[table.name] = staged(parsed)
-        records[table.name] = read.get["records"]
-
-    side_by_side(spark, stage, TABLES)
-    violations = count_violations(Star.of(tables)).where("violations > 0").collect()
-    typed = Star(lambda table: tables[table.name].select(*table.columns))
-    return typed, records, sorted(violations)
+    frames = side_by_side(spark, lambda each: staged(parse_csv_table(spark, source, each)), TABLES)
+    parsed = Star(lambda table: frames[TABLES.index(table)])
+    reports = [table_row_counts(parsed), count_violations(parsed).where("violations > 0")]
+    records, violations = side_by_side(spark, lambda report: report.collect(), reports)
+    typed = Star(lambda table: parsed[table].selectExpr(*table.columns))
+    return typed, dict(records), sorted(violations)

@@ -229,6 +229,22 @@ def test_the_fallback_is_what_worked_after_that_reason(spark):
     assert timeout.observed_success == 0.25 < timeout.expected_success < 1
 
 
+def test_held_out_retries_do_better_the_more_of_the_offer_they_follow(spark, sample_folder):
+    star = read_star(spark, sample_folder)
+    is_past = F.to_date("txn_time") < dt.date(2025, 7, 1)
+    offers = fallback_routes.learn_fallback_routes(star.replacing(txns=star.txns.where(is_past)))
+    later = fallback_routes.retry_outcomes(star.replacing(txns=star.txns.where(~is_past)))
+    followed = "int(mode = offer_mode) + int(bank = offer_bank) + int(wait = wait_seconds)"
+    failure_rates = dict(
+        rows(
+            later.join(offers, list(fallback_routes.FAILURE_KIND))
+            .groupBy(F.expr(f"least({followed}, 2)"))
+            .agg(F.expr("sum(failed) / sum(total)"))
+        )
+    )
+    assert failure_rates[2] < failure_rates[1] < failure_rates[0]
+
+
 def brute_force_periods(days):
     def strength(cut):
         sides = days[:cut], days[cut:]

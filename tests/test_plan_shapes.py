@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from payrel.operators import joins
 from payrel.queries.catalog import QUERIES
-from payrel.sources.parquet import read_feed, read_star
 from tests.support import rows, settings
 
 
@@ -62,9 +61,13 @@ def test_ranking_all_users_never_puts_them_in_one_window(spark, sample_folder):
     assert windows and all("_slice" in window for window in windows)
 
 
-def test_payments_are_matched_with_the_feed_where_they_lie(spark, sample_folder):
-    found = joins.mentioned(read_star(spark, sample_folder).txns, read_feed(spark, sample_folder))
-    assert not re.search(r"\bExchange", plan_of(found))
+def test_payments_are_matched_with_many_ids_where_they_lie(spark):
+    payments = spark.range(-3000, 3000).toDF("txn_id")
+    messages = spark.range(-(10**6), 10**6, 5).toDF("txn_id")
+    found, others = joins.mentioned(payments, messages), joins.unmentioned(payments, messages)
+    assert not re.search(r"\bExchange", plan_of(found) + plan_of(others))
+    assert rows(found) == [(i,) for i in range(-3000, 3000, 5)]
+    assert rows(others) == [(i,) for i in range(-3000, 3000) if i % 5]
 
 
 def test_only_small_stored_tables_are_broadcast(spark, tmp_path, monkeypatch):
