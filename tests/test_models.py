@@ -15,7 +15,7 @@ from payrel.models.segments import KEYS, learn_failure_segments, segment_rules
 from payrel.operators.bank_history import rate_change_points
 from payrel.operators.dashboard import enrich_transactions, routed_payments
 from payrel.queries import banks, learning
-from payrel.queries.sql_parts import FAILURES
+from payrel.queries.sql_parts import FAILURES, ROUTED
 from payrel.sources.parquet import read_star
 from tests.support import assert_same_rows, make_star, payment, rows, run_sql, shown
 
@@ -34,6 +34,36 @@ def payments(*groups):
     return [payment(i, status, **values) for i, (status, values) in enumerate(outcomes)]
 
 
+# Per model, its learned columns and the SQL for all the others, which must be exact.
+FIXED_PARTS = {
+    "predict_failure": (
+        ["p_fail"],
+        f"SELECT txn_id, status = 'FAILED' FROM {ROUTED} WHERE txn_time >= '2025-08-01'",
+    ),
+    "infer_missing_reasons": (
+        ["predicted_reason"],
+        f"""SELECT txn_id, reason_text FROM {ROUTED} NATURAL LEFT JOIN failure_reasons
+            WHERE status = 'FAILED' AND (txn_time >= '2025-08-01' OR reason_text IS NULL)""",
+    ),
+    "learn_failure_segments": (
+        ["segment", "segment_rate"],
+        f"SELECT {', '.join(KEYS)}, count(*), {FAILURES} FROM {ROUTED} GROUP BY ALL",
+    ),
+    "cluster_merchants": (
+        ["cluster"],
+        f"SELECT merchant_id, count(*) AS n, {FAILURES} FROM txns GROUP BY ALL HAVING n > 50",
+    ),
+}
+
+
+@pytest.mark.parametrize("name", FIXED_PARTS)
+def test_a_model_answers_for_exactly_the_right_odd_rows(spark, odd_folder, name):
+    learned, sql = FIXED_PARTS[name]
+    result = getattr(learning, name)(spark, odd_folder).toArrow()
+    assert_same_rows(rows(result.drop_columns(learned)), rows(run_sql(odd_folder, sql)))
+    assert all(result[column].null_count == 0 for column in learned)
+
+
 def assert_factors_explain_the_failures(star):
     fitted = {row[:2]: row[2:] for row in rows(fit_risk_factors(star))}
     routes = routed_payments(star).select("bank_name", "mode_name", "device", "hour", "is_failed")
