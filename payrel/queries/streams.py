@@ -16,7 +16,6 @@ from payrel.queries.sql_parts import (
 )
 from payrel.schema import FEED
 from payrel.sources.parquet import read_star, table_path
-from payrel.star import Star
 from payrel.streaming import ingest, journeys, rates
 from payrel.streaming.feed import read_feed_stream, replay_feed
 from payrel.streaming.jobs import StreamJob
@@ -26,14 +25,16 @@ _LIVE = f"(SELECT DISTINCT * FROM txn_feed WHERE {IS_LIVE})"
 _JOURNEY = "journey AS (PARTITION BY user_id ORDER BY txn_time, message_id)"
 
 
-def _catch_up(spark: SparkSession, folder: str, job: Callable[..., StreamJob]) -> DataFrame:
+def _catch_up(
+    spark: SparkSession, folder: str, job: Callable[..., StreamJob], *arguments: object
+) -> DataFrame:
     """Run a job that takes the messages in any order."""
     feed = read_feed_stream(spark, table_path(folder, FEED.name))
-    return job(feed, read_star(spark, folder)).catch_up(scratch_folder(spark, "stream"))
+    return job(feed, *arguments).catch_up(scratch_folder(spark, "stream"))
 
 
 def _replay(
-    spark: SparkSession, folder: str, job: Callable[..., StreamJob], *arguments: Star
+    spark: SparkSession, folder: str, job: Callable[..., StreamJob], *arguments: object
 ) -> DataFrame:
     """Run a job that needs the messages in the order in which they were sent."""
     path, target = table_path(folder, FEED.name), scratch_folder(spark, "stream")
@@ -42,7 +43,7 @@ def _replay(
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every message once, with its verdict, labels and delay, from the log and the quarantine."""
-    return _catch_up(spark, folder, ingest.ingest)
+    return _catch_up(spark, folder, ingest.ingest, lambda: read_star(spark, folder))
 
 
 STREAM_INGEST_SQL = f"""
@@ -53,7 +54,7 @@ FROM {JUDGED_MESSAGES} LEFT JOIN banks USING (bank_id) LEFT JOIN payment_modes U
 
 def stream_bank_league(spark: SparkSession, folder: str) -> DataFrame:
     """The live bank league table, in which corrections replace what they correct."""
-    return _catch_up(spark, folder, ingest.live_bank_league)
+    return _catch_up(spark, folder, ingest.live_bank_league, read_star(spark, folder))
 
 
 STREAM_BANK_LEAGUE_SQL = f"""

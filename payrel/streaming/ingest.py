@@ -1,5 +1,7 @@
 """Jobs that take every message, however late: the message log and the bank league."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,17 @@ QUARANTINE = "quarantine"
 LEAGUE = "league"
 
 
-def ingest(feed: DataFrame, dimensions: Star) -> StreamJob:
+def ingest(feed: DataFrame, current_dimensions: Callable[[], Star]) -> StreamJob:
     """Check and label each message, and append it once to the ``log`` or the ``quarantine``.
 
+    Each batch asks for the ``current_dimensions``, so that newly loaded users are not refused.
+
     A copy has its original's ``sent_at``, so it is enough to look for it among the stored
     messages of that day. That finds copies any time apart without keeping all ids as state.
     """
 
     def append_new(batch: DataFrame, draft: Draft) -> None:
+        dimensions = current_dimensions()
         judged = with_labels(with_verdict(batch, dimensions), dimensions, [BANKS, MODES], "left")
         messages = judged.distinct().withColumns(
             {

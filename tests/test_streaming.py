@@ -26,7 +26,10 @@ from tests.support import (
     write_rows,
 )
 
-ANY_ORDER = {"stream_ingest": ingest.ingest, "stream_bank_league": ingest.live_bank_league}
+ANY_ORDER = {
+    "stream_ingest": lambda feed, star: ingest.ingest(feed, lambda: star),
+    "stream_bank_league": ingest.live_bank_league,
+}
 JOBS = ANY_ORDER | {
     "stream_hourly_failures": rates.hourly_failures,
     "stream_failure_alerts": rates.failure_alerts,
@@ -141,8 +144,16 @@ def test_a_message_far_out_of_order_is_reported_and_reopens_nothing(gateway, tar
     assert "1 messages came too far out of order" in caplog.text
 
 
+def test_a_user_loaded_while_the_stream_runs_is_accepted(spark, gateway, target):
+    loads = iter([make_star(spark, []), make_star(spark, [], users=[(9, "New", None, None)])])
+    for message_id in (1, 2):
+        gateway.deliver(attempt(message_id, "SUCCESS", "10:00", user=9))
+    log = ingest.ingest(gateway.feed, lambda: next(loads)).catch_up(target)
+    assert sorted(rows(log.select("message_id", "verdict"))) == [(1, "reference"), (2, "accepted")]
+
+
 def test_a_job_can_keep_running(spark, gateway, target):
-    job = ingest.ingest(gateway.feed, make_star(spark, []))
+    job = ingest.ingest(gateway.feed, lambda: make_star(spark, []))
     gateway.deliver(attempt(1, "PENDING", "10:00", sent="10:01"))
     query = job.start(target, every="100 milliseconds")
     try:
