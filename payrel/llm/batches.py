@@ -9,11 +9,13 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 * 2**20
-MAX_MEMO_ENTRIES = 1_000_000
+SLICE_BYTES = 6 * 2**20
+MAX_MEMO_ENTRIES = 600_000
 
-# The last byte but one of every white space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# The last two UTF-8 bytes of every white space character beyond ASCII.
+_WIDE_SPACE_ENDS = [
+    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
+]
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -27,6 +29,11 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
+def strings(texts: pa.Array | pa.ChunkedArray) -> list:
+    """The values as Python objects, ten times as fast as ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -75,7 +82,8 @@ def pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     np.greater(blank[1:], blank[:-1], out=is_cut[1:-1])
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
-    is_cut[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
+    endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
+    is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDS)]] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     cut = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -116,6 +124,6 @@ def encode_by_piece(
 ) -> pa.ListArray:
     """The token ids of each text. ``encode`` gives those of distinct pieces, packed as int32."""
     cut, offsets = pieces(texts)
-    packed, ends = buffers(pa.array(recall(memo, cut.dictionary.to_pylist(), encode), pa.binary()))
+    packed, ends = buffers(pa.array(recall(memo, strings(cut.dictionary), encode), pa.binary()))
     ids = lists(ends // 4, packed.view(np.int32)).take(cut.indices)
     return lists(ids.offsets.to_numpy()[offsets], ids.values)
