@@ -3,12 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrel.llm import curriculum, sharding, simhash
-from payrel.llm.texts import text_or_empty
+from payrel.llm import (
+    boilerplate,
+    bpe,
+    context_mixing,
+    curriculum,
+    neighbours,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    unigram,
+)
+from payrel.llm.texts import is_held_out, text_or_empty
+from payrel.llm.vocabulary import tokenizer_file
 from payrel.sources.parquet import table_path
-from payrel.workspace import staged
+from payrel.workspace import scratch_folder, staged
 
 SHARDS = 8
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+LANGUAGE_MODEL_FOLDS = 10
+TOXICITY_FOLDS = 5
+QUERY_EVERY = 20
+NEIGHBOURS = 20
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -45,3 +64,70 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash and the first document of its group of near copies."""
     groups = simhash.near_duplicate_groups(read(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def coded_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as range-coded token ids, and list the documents that the files give back."""
+    path = f"{scratch_folder(spark, 'tokens')}/corpus"
+    token_files.write_token_files(read(spark, folder), path, tokenizer_file(BYTE_TOKENIZER), END_ID)
+    return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    encoded = bpe.encode_documents(read(spark, folder), tokenizer_file(WORD_TOKENIZER), "library")
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a context-mixing model and a unigram baseline."""
+    docs = read(spark, folder).select(
+        "doc_id", is_held_out(LANGUAGE_MODEL_FOLDS).alias("held_out"), "text"
+    )
+    trains = ~F.col("held_out")
+    scored = docs.withColumn("model", context_mixing.train(docs.where(trains)).score(F.col("text")))
+    return (
+        unigram.with_unigram_score(scored, trains)
+        .select("*", F.col("model.log10").alias("score"), "model.bits_per_byte")
+        .drop("model")
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, and how many blocks were removed around it."""
+    return boilerplate.extract_main_text(read(spark, folder, "pages")).select(
+        "page_id",
+        "url",
+        "text",
+        F.length("text").cast("long").alias("n_chars"),
+        "repeated_blocks",
+        "marked_blocks",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products, among all vectors, of every twentieth one."""
+    vectors = read(spark, folder, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, NEIGHBOURS)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model learned from the labelled documents that are not held out."""
+    labels = read(spark, folder, "labels").where(~is_held_out(TOXICITY_FOLDS))
+    return toxicity.train(toxicity.labelled_sample(read(spark, folder), labels))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, and the verdict."""
+    score = toxicity_model(spark, folder).score(F.col("text"))
+    return (
+        read(spark, folder)
+        .select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    )
