@@ -39,11 +39,10 @@ def assign_shards(
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
     points, owners = _ring(rows.sparkSession, shards, virtual_nodes)
-    hashable = [rows[at] for at, (_, kind) in enumerate(rows.dtypes) if not _holds_map(kind)]
     placed = rows.select(
         F.struct("*").alias("row"),
         F.xxhash64(key).alias("point"),
-        F.xxhash64(*hashable).alias("tie"),
+        _row_hash(rows).alias("tie"),
     ).withColumn("arc", _arc_of(F.col("point"), points))
 
     waiting = dict(placed.groupBy("arc").count().collect())
@@ -104,7 +103,8 @@ def _walk(waiting: Mapping[int, int], owners: Sequence[int], capacities: Sequenc
         for arc, keys in left.items():
             shard = owners[(arc + step) % len(owners)]
             if admitted := min(keys, capacities[shard] - loads[shard]):
-                stops[arc].append({"rank": waiting[arc] - keys, "shard": shard, "slot": loads[shard]})
+                rank = waiting[arc] - keys
+                stops[arc].append({"rank": rank, "shard": shard, "slot": loads[shard]})
                 loads[shard] += admitted
                 left[arc] -= admitted
         left = {arc: keys for arc, keys in left.items() if keys}
@@ -116,5 +116,7 @@ def _constant(value: Sequence, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl)
 
 
-def _holds_map(kind: str) -> bool:
-    return "map<" in kind or "variant" in kind
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all the columns that Spark can hash."""
+    names = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.xxhash64(*(f"`{name.replace('`', '``')}`" for name in names))
