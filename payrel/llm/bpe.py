@@ -9,7 +9,6 @@ a distinct word once and lays the ids out with Arrow; nothing is shuffled.
 """
 
 import codecs
-import heapq
 import json
 import re
 from array import array

@@ -192,7 +192,8 @@ class Network:
         states = states.astype(np.intp)
         gates = [table.take(state) for table, state in zip(self._gates, states)]
         gate, inputs = np.maximum.reduce(gates).astype(np.intp), self._odds.take(states)
-        return sum(self._mixer.take(gate, axis=1) * inputs).clip(-_MAX_ODDS, _MAX_ODDS), inputs, gate
+        mixed = sum(self._mixer.take(gate, axis=1) * inputs)
+        return mixed.clip(-_MAX_ODDS, _MAX_ODDS), inputs, gate
 
     def _refine(self, mixed: np.ndarray, partial: np.ndarray) -> tuple[np.ndarray, ...]:
         lower = np.floor(mixed)

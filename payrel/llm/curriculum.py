@@ -51,16 +51,11 @@ def plan_curriculum(
     never taken. Null or negative weights count as 0. Rows with the same id, source and text are
     taken together, as one document. An empty table gives no rows; other columns are ignored.
     """
-    return _plan(docs, schedules, budget_share, max_epochs, seed).select(
-        "document.doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * F.size("positions")).alias("taken"),
-        "source",
-        "positions",
-        F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
-    ).drop("copy")
+    plan = _plan(docs, schedules, budget_share, max_epochs, seed)
+    taken = (F.col("size") * F.size("positions")).alias("taken")
+    return plan.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        "document.doc_id", "size", "source_size", "target", taken, "source", "positions"
+    )
 
 
 def training_order(

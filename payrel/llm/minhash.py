@@ -38,10 +38,11 @@ class MinHash:
         hashes = shingles(
             word_hashes, self.shingle_words, lambda *run: F.shiftrightunsigned(F.xxhash64(*run), 1)
         )
-        minima = bind(F.sort_array(hashes), self._first_of_each_bin)
-        return bind(
-            minima, lambda filled: bind(self._by_bin(filled), lambda bins: self._packed(bins, filled))
-        )
+
+        def densified(filled: Column) -> Column:
+            return bind(self._by_bin(filled), lambda bins: self._packed(bins, filled))
+
+        return bind(bind(F.sort_array(hashes), self._first_of_each_bin), densified)
 
     def likeness(self, left: Column, right: Column) -> Column:
         """The Jaccard similarity that two fingerprints suggest, from 0 to 1."""

@@ -67,7 +67,7 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coded_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the corpus as range-coded token ids, and list the documents that the files give back."""
+    """Write the corpus as range-coded token ids, and list the documents as read back."""
     path = f"{scratch_folder(spark, 'tokens')}/corpus"
     token_files.write_token_files(read(spark, folder), path, tokenizer_file(BYTE_TOKENIZER), END_ID)
     return token_files.read_token_files(spark, path, with_ids=False)

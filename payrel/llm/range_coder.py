@@ -173,14 +173,15 @@ class _Model:
         hashes = np.array([before_last * 0x2F0B4C47 + last, last]) * 0x61C88647
         slots = (hashes >> 32 - _SLOT_BITS & 2**_SLOT_BITS - 1) + self._first_slots
         slots[_ORDER_1] += 2**_SLOT_BITS
-        return slots.astype(np.intp), hashes << _SLOT_BITS & -(2 << _CHECK_SHIFT) | 1 << _CHECK_SHIFT
+        checks = hashes << _SLOT_BITS & -(2 << _CHECK_SHIFT) | 1 << _CHECK_SHIFT
+        return slots.astype(np.intp), checks
 
     def entry(self, ids: np.ndarray, record: np.ndarray) -> np.ndarray:
         share = (record >> _COUNT_SHIFT).astype(np.int32) * 1024 // max(self._known, 1)
         return np.minimum(share, 255) << _SHARE_SHIFT | ids + 1
 
     def remember(self, slots: np.ndarray, seen: np.ndarray, entries: np.ndarray) -> None:
-        """Store the followers. A guessed id keeps its share, since the decoder sees no newer one."""
+        """Store the followers. A guessed id keeps its share: the decoder sees no newer one."""
         share_mask = 255 << _SHARE_SHIFT
         guessed = (seen ^ entries) & ~share_mask == 0
         kept = (seen & share_mask) * guessed

@@ -54,8 +54,8 @@ class SubsequenceKernel:
             stretches += more[1:]
         result = np.zeros((len(stretches), self.size)[: 1 + (weights is None)], np.float32)
         for rows, codes, gaps, scales in _subsequences(stretches):
-            products = self._products(codes, gaps) ** DEGREE
-            result[rows] = ((products if weights is None else products @ weights).T * scales**DEGREE).T
+            likeness = (self._products(codes, gaps) * scales[:, None]) ** DEGREE
+            result[rows] = likeness if weights is None else likeness @ weights
         return result[: len(words)] + sums(result[len(words) :], offsets_of(counts - 1))
 
     def _products(self, codes: np.ndarray, gaps: np.ndarray) -> np.ndarray:

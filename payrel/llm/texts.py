@@ -37,7 +37,8 @@ def shingles(items: Column, length: int, digest: Callable[..., Column]) -> Colum
 
     def runs(bound: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(bound) - length, F.lit(0)))
-        return F.transform(starts, lambda at: digest(*(F.get(bound, at + k) for k in range(length))))
+        steps = range(length)
+        return F.transform(starts, lambda at: digest(*(F.get(bound, at + step) for step in steps)))
 
     return bind(items, runs)
 

@@ -10,14 +10,12 @@ others of its stem, is far more common in toxic texts. Suspects only choose exam
 A logistic curve, fitted last, turns a text's margins and its length into a probability.
 """
 
-import math
 import random
 import string
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +24,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrel.llm.batches import lists, offsets_of, ranges, recall, slices, strings, sums, worker_memo
+from payrel.llm.batches import lists, offsets_of, recall, slices, strings, sums, worker_memo
+from payrel.llm.sentences import sentences
 from payrel.llm.string_kernel import STRETCH_LETTERS, SubsequenceKernel, fit_svm, nystroem_map
+from payrel.llm.suspects import suspect_words
 from payrel.llm.texts import text_or_empty
 from payrel.workspace import staged
 
 TEXTS_PER_LABEL = 4_000
 SENTENCES_PER_KIND = 6_000
 LANDMARKS = 256
-# A longer sentence is cut into several of this many words.
-SENTENCE_WORDS = 12
 
 _COST = 10.0
-_MIN_STEM_LETTERS = 4
-_MIN_RATE_RATIO = 10
-_MAX_SUSPECTS = 5_000
+# Words of training sentences are cut to this length, which bounds the bytes of the sample.
+_EXAMPLE_LETTERS = 100
 
 
 @dataclass(frozen=True)
@@ -83,7 +80,10 @@ class ToxicityModel:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores below the threshold."""
+    """The rows, with all their columns, whose ``text`` scores below the threshold.
+
+    Null and empty texts stay, repeated rows share one verdict, and an empty table gives no rows.
+    """
     return docs.where(model.score(F.col("text")) < threshold)
 
 
@@ -117,7 +117,7 @@ def train(
     texts = texts.withColumn("lot", F.xxhash64("text"))
     split = texts.mapInArrow(_split, "words array<string>, toxic boolean, lot long, alone boolean")
     split = staged(split)
-    suspects = _suspects(split)
+    suspects = suspect_words(split)
     offending = suspects[: landmarks - landmarks // 4]
     rated = staged(_rated(split, suspects, offending))
     toxic_ones, others = (
@@ -125,7 +125,8 @@ def train(
         for kind in (toxic, ~toxic)
     )
     closest = rated.where(~toxic).orderBy(F.desc("resemblance"), "words").limit(per_kind)
-    fitted = _fit(toxic_ones, [row.words for row in closest.collect()], others, offending, landmarks)
+    closest = [row.words for row in closest.collect()]
+    fitted = _fit(toxic_ones, closest, others, offending, landmarks)
     model = ToxicityModel(*fitted, worker_memo(spark))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,59 +139,6 @@ def train(
     return replace(model, curve=_curve(sorted(measured.collect())))
 
 
-class Sentences(NamedTuple):
-    """Words, the offsets of each sentence's words, and those of each text's sentences."""
-
-    words: pa.DictionaryArray
-    starts: np.ndarray
-    text_starts: np.ndarray
-
-
-def sentences(texts: pa.Array) -> Sentences:
-    """Split texts at full stops and line ends, and reduce words to lower-case letters and digits.
-
-    A sentence keeps each of its words once, so that mere repetition adds up to nothing.
-    """
-    by_text = pc.utf8_split_whitespace(pc.replace_substring(texts.cast(pa.string()), "\n", " . "))
-    raw, offsets = by_text.values.dictionary_encode(), by_text.offsets.to_numpy()
-    plain = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[^\pL\pN]+", "")
-    words, kept = _joined_up(plain.dictionary_encode().take(raw.indices), offsets)
-
-    is_start = np.append(True, pc.match_substring_regex(raw.dictionary, "[.!?]$").take(raw.indices))
-    is_start[offsets] = True
-    bounds = np.unique(np.searchsorted(kept, np.flatnonzero(is_start)))
-    parts = -(-np.diff(bounds) // SENTENCE_WORDS)
-    starts = bounds[:-1].repeat(parts) + SENTENCE_WORDS * ranges(np.zeros_like(parts), parts)
-    text_starts = np.searchsorted(starts, np.searchsorted(kept, offsets))
-    starts = np.append(starts, len(kept))
-
-    uses = (starts[:-1] << 32).repeat(np.diff(starts)) | words.indices.to_numpy()[kept]
-    is_first = np.ones(len(uses), bool)
-    for back in range(1, SENTENCE_WORDS):
-        is_first[back:] &= uses[back:] != uses[:-back]
-    lengths = sums(is_first, starts, np.int64)
-    return Sentences(words.take(kept[is_first]), offsets_of(lengths), text_starts)
-
-
-def _joined_up(words: pa.DictionaryArray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Read three or more single letters in a row as one word that has been spaced out.
-
-    Returns the words with that word at the first letter, and the positions that hold a word.
-    """
-    distinct, word_at = words.dictionary, words.indices.to_numpy().copy()
-    letters = pc.utf8_length(distinct).to_numpy().take(word_at)
-    joins_next = np.append((letters[:-1] == 1) & (letters[1:] == 1), False)
-    joins_next[offsets[1:] - 1] = False
-    runs = np.flatnonzero(np.diff(joins_next, prepend=False)).reshape(-1, 2)
-    firsts, lasts = runs[runs[:, 1] - runs[:, 0] >= 2].T
-    spaced, run_offsets = ranges(firsts, lasts - firsts + 1), offsets_of(lasts - firsts + 1)
-    joined = pc.binary_join(lists(run_offsets, distinct.take(word_at[spaced])), "")
-    letters[spaced] = 0
-    letters[firsts], word_at[firsts] = 1, len(distinct) + np.arange(len(firsts))
-    all_words = pa.concat_arrays([distinct, joined])
-    return pa.DictionaryArray.from_arrays(word_at, all_words), np.flatnonzero(letters > 0)
-
-
 def _sample(rows: DataFrame, kinds: Sequence[Column], key: str, size: int) -> DataFrame:
     """Of each kind, the ``size`` rows whose keys hash lowest."""
     samples = (rows.where(kind).orderBy(F.xxhash64(key)).limit(size) for kind in kinds)
@@ -204,66 +152,11 @@ def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, starts, text_starts = sentences(batch["text"][rows])
             counts = np.diff(text_starts)
             labels = batch[rows].drop_columns("text").take(np.arange(len(counts)).repeat(counts))
-            labelled = labels.add_column(0, "words", lists(starts, words.dictionary_decode()))
+            words = pc.utf8_slice_codeunits(words.dictionary_decode(), 0, _EXAMPLE_LETTERS)
+            labelled = labels.add_column(0, "words", lists(starts, words))
             yield labelled.append_column("alone", pa.array(counts.repeat(counts) == 1))
 
 
-def _suspects(split: DataFrame) -> list[str]:
-    """The words whose frequency in toxic texts is least likely to be chance, in that order."""
-    context = F.expr("hash(get(words, pos - 2), get(words, pos - 1), get(words, pos + 1))")
-    word = F.left("word", F.lit(STRETCH_LETTERS)).alias("word")
-    # A word counts once per text, and less if it is always in the same company, as in copies.
-    uses = (
-        split.select("toxic", "lot", "words", F.posexplode("words").alias("pos", "word"))
-        .groupBy(word, "toxic", "lot")
-        .agg(F.min(context).alias("context"))
-        .groupBy("word", "toxic")
-        .agg(F.expr("pow(count(DISTINCT context), 2) / count(*) AS uses"), F.expr("min(lot) AS lot"))
-        .groupBy("word")
-        .agg(
-            F.expr("sum(if(toxic, uses, 0)) AS hits"),
-            F.expr("sum(uses) AS uses"),
-            F.expr("min(if(toxic, lot, NULL)) AS witness"),
-        )
-    )
-    uses = staged(uses.coalesce(split.sparkSession.sparkContext.defaultParallelism))
-    hits, total = F.col("hits"), F.col("uses")
-    totals = uses.agg(F.zeroifnull(F.sum(hits)), F.zeroifnull(F.sum(total)), F.count("*"))
-    all_hits, all_uses, vocabulary = totals.first()
-    base = (all_hits + 0.5) / (all_uses + 1)
-    lopsided = hits / base >= _MIN_RATE_RATIO * (total - hits) / (1 - base)
-    surprise = hits * F.log(hits / total / base) + F.zeroifnull(
-        (total - hits) * F.log((1 - hits / total) / (1 - base))
-    )
-    lengths = F.sequence(F.lit(_MIN_STEM_LETTERS), F.length("word") + 1)
-    stems = uses.where(F.length("word") + 1 >= _MIN_STEM_LETTERS).withColumn(
-        "stem", F.explode(F.transform(lengths, lambda n: F.left(F.expr("word || ' '"), n)))
-    )
-    # One text full of a stem's words says no more than three uses do.
-    independent = F.least(F.try_divide(3 * F.col("texts"), hits), F.lit(1.0))
-    telling = (
-        stems.groupBy("stem")
-        .agg(
-            F.sum(hits).alias("hits"),
-            F.sum(total).alias("uses"),
-            F.greatest(F.count_distinct("witness"), F.max(hits)).alias("texts"),
-        )
-        .where(lopsided)
-        .select("stem", F.round(surprise * independent, 6).alias("surprise"))
-        .where(F.col("surprise") >= math.log(vocabulary + 3))
-        .orderBy(F.desc("surprise"), "stem")
-        .limit(_MAX_SUSPECTS)
-    )
-    ranked = (
-        stems.where(lopsided)
-        .join(F.broadcast(telling), "stem")
-        .groupBy("word")
-        .agg(F.max(hits * F.log("surprise")).alias("suspicion"))
-        .orderBy(F.desc("suspicion"), "word")
-    )
-    return [row.word for row in ranked.limit(_MAX_SUSPECTS).collect()]
-
-
 def _rated(split: DataFrame, suspects: Sequence[str], offending: Sequence[str]) -> DataFrame:
     """The sentences whose label is known, and their ``resemblance`` to the offending words."""
     kernel = SubsequenceKernel(offending)
@@ -284,12 +177,17 @@ def _rated(split: DataFrame, suspects: Sequence[str], offending: Sequence[str])
 
 
 def _fit(
-    toxic: list[list[str]], closest: list[list[str]], others: list[list[str]], offending: list[str], size: int
+    toxic: list[list[str]],
+    closest: list[list[str]],
+    others: list[list[str]],
+    offending: list[str],
+    size: int,
 ) -> tuple[SubsequenceKernel, np.ndarray, float]:
     """The kernel, the weights of its landmarks and the bias."""
     confusable = _typical(closest, others)[: size // 4]
     unexplained = [words for words in toxic if set(offending).isdisjoint(words)]
-    landmarks = list(dict.fromkeys([*offending, *confusable, *_typical(unexplained, others)]))[:size]
+    candidates = [*offending, *confusable, *_typical(unexplained, others)]
+    landmarks = list(dict.fromkeys(candidates))[:size]
     kernel = SubsequenceKernel(landmarks)
     if not toxic or not landmarks:
         return kernel, np.zeros(len(landmarks)), -1.0

@@ -23,7 +23,9 @@ _SLICE_BYTES = 16 * 2**20
 _END = "\n"
 
 
-def with_unigram_score(docs: DataFrame, trains: Column, common_words: int = COMMON_WORDS) -> DataFrame:
+def with_unigram_score(
+    docs: DataFrame, trains: Column, common_words: int = COMMON_WORDS
+) -> DataFrame:
     """Replace ``text`` by ``n_tokens, n_known, train_tokens, base_score``; these replace namesakes.
 
     Tokens are the words, with A to Z in lower case, and one end. They are counted over all rows for

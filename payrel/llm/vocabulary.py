@@ -25,7 +25,7 @@ def read_tokenizer(path: str) -> str:
     if last_step["add_prefix_space"] or spec["model"].get("dropout"):
         raise ValueError(f"{path} adds a space to texts or skips merges at random")
     for token in spec["added_tokens"]:
-        depends_on_context = any(token[flag] for flag in ("single_word", "lstrip", "rstrip"))
-        if depends_on_context or token["normalized"] or token["content"].split() != [token["content"]]:
+        flags = (token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+        if any(flags) or token["content"].split() != [token["content"]]:
             raise ValueError(f"the special token {token['content']!r} is not a plain string")
     return text

@@ -47,7 +47,7 @@ def test_the_suffix_array_sorts_like_python(depth, length):
         ("<article><p><b>a<br><p>b</article>c", [("a", ARTICLE), ("b", ARTICLE), ("c", PLAIN)]),
         ("<p class='ad'>a<p>b <button>x</button>c</i>", [("a", FURNITURE), ("b c", PLAIN)]),
         ("<form>a<main>b<div id=comments>c", [("a", FURNITURE), ("b", ARTICLE), ("c", FURNITURE)]),
-        ('<div class="has-sidebar">&lt;p&gt;</div><p>cut <a href="x', [("<p>", PLAIN), ("cut", PLAIN)]),
+        ('<div class="has-sidebar">&lt;p&gt;</div><p>c <a b="x', [("<p>", PLAIN), ("c", PLAIN)]),
     ],
 )
 def test_markup_becomes_blocks(html, blocks):

@@ -21,7 +21,7 @@ def write_corpus(spark, folder, table, labels) -> str:
 def test_planted_documents_go_and_the_rest_are_mixed_and_encoded(spark, tmp_path):
     clean = [(100 + at, prose(60, 100 + at), "abc"[at % 3]) for at in range(150)]
     # Made-up rude documents.
-    rude = [(300 + at, f"{prose(30, at + 300)} blockhead {prose(30, at + 400)}", "a") for at in range(40)]
+    rude = [(at, f"{prose(30, at)} blockhead {prose(30, at + 100)}", "a") for at in range(300, 340)]
     copies = [(400 + at, clean[at][1].upper(), "b") for at in range(10)]
     labels = [(doc_id, int(doc_id >= 300)) for doc_id, _, _ in clean + rude]
     folder = write_corpus(spark, tmp_path, odd_rows()[:-1] + clean + rude + copies, labels)
@@ -30,7 +30,8 @@ def test_planted_documents_go_and_the_rest_are_mixed_and_encoded(spark, tmp_path
     for _, stage in corpus_pipeline.STAGES:
         results.append(staged(stage(spark, results[-1], folder)))
     assert all(result.columns == results[0].columns for result in results[:-1])
-    raw, polite, distinct, mixed = (Counter(rows(each.select("doc_id", "text"))) for each in results[:4])
+    contents = (Counter(rows(each.select("doc_id", "text"))) for each in results[:4])
+    raw, polite, distinct, mixed = contents
     assert raw - polite == Counter(row[:2] for row in rude)
     assert {doc_id for doc_id, _ in distinct if (doc_id or 0) >= 100} == set(range(100, 250))
     assert set(distinct.values()) == {1}

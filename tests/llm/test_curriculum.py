@@ -45,7 +45,8 @@ def test_odd_rows_get_reshared_targets_and_whole_documents(spark):
     )
     targets = reshared(sizes, {"a": 1, "b": 2, "hot": 3, "é": 1, None: 2})
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= longest[row.source] / 2
 
 
@@ -61,7 +62,7 @@ def test_the_order_follows_each_schedule_through_training(spark):
     positions = defaultdict(list)
     for position, source, _ in order:
         positions[source].append(position)
-    given_by = {"fading": lambda t: 1 - (1 - 2 * t) ** 2, "steady": lambda t: t, "rising": np.square}
+    given_by = {"fading": lambda t: 4 * t * (1 - t), "steady": lambda t: t, "rising": np.square}
     assert positions.keys() == given_by.keys()
     for source, share in given_by.items():
         middles = (np.arange(667) + 0.5) / (2000 / 3)

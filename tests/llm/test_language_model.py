@@ -81,7 +81,8 @@ def test_the_baseline_matches_its_formula_for_common_and_rare_words(spark, table
     def tokens(text):
         return [*lower_words(text), None]
 
-    counts = Counter(token for _, text, source in table if source in sources for token in tokens(text))
+    training = (text for _, text, source in table if source in sources)
+    counts = Counter(token for text in training for token in tokens(text))
     mass = counts.total() + 0.1 * (len(counts) + 1)
     expected = [
         (

@@ -13,7 +13,8 @@ from tests.support import rows
 
 def vectors(spark, table):
     frame = literal_rows(spark, table, "vec_id long, embedding array<float>").coalesce(2)
-    return frame.withColumns(dict.fromkeys(["score", "rank", "code", "query_block"], F.lit("extra")))
+    clashing = ["score", "rank", "code", "query_block"]
+    return frame.withColumns(dict.fromkeys(clashing, F.lit("extra")))
 
 
 def test_estimates_are_unbiased_and_keep_within_their_bound():
@@ -33,10 +34,11 @@ def test_recall_is_high_and_scores_are_exact_across_blocks(spark):
 
     exact = matrix.astype(float) @ matrix.astype(float).T
     np.fill_diagonal(exact, -np.inf)
-    nearest = {(query, other) for query in range(0, 1500, 2) for other in np.argsort(-exact[query])[:20]}
+    best = np.argsort(-exact)[:, :20]
+    nearest = {(query, other) for query in range(0, 1500, 2) for other in best[query]}
     assert len(found) == len(nearest)
     assert len(nearest & {(query, other) for query, _, other, _ in found}) > 0.99 * len(nearest)
-    assert [row[3] for row in found] == pytest.approx([exact[row[0], row[2]] for row in found], 1e-12)
+    assert all(abs(score - exact[query, other]) < 1e-11 for query, _, other, score in found)
     assert sorted(found) == sorted(found, key=lambda row: (row[0], -row[3]))
 
 

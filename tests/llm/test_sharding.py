@@ -24,7 +24,8 @@ def spark_hash(*values: int) -> int:
 
 def assert_gapless(placed):
     counts = Counter(shard for shard, _ in placed)
-    assert sorted(placed) == [(shard, at) for shard in sorted(counts) for at in range(counts[shard])]
+    gapless = [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
+    assert sorted(placed) == gapless
     return counts
 
 

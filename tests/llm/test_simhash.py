@@ -40,7 +40,8 @@ def components(nodes, links) -> dict:
 
 
 def near_groups(values, distance: int) -> dict:
-    return components(values, (pair for pair in combinations(values, 2) if bits_apart(*pair) <= distance))
+    near = (pair for pair in combinations(values, 2) if bits_apart(*pair) <= distance)
+    return components(values, near)
 
 
 @pytest.fixture(scope="module")

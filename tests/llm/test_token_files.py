@@ -58,7 +58,8 @@ def test_damage_is_detected():
 def test_files_give_back_the_librarys_ids_in_order(spark, tmp_path):
     table = odd_rows() + [(300 - at, prose(30, at), "a") for at in range(200)]
     path, tokenizer = str(tmp_path / "tokens"), tokenizer_file(BYTE_TOKENIZER)
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 3}):
+    three_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, three_tasks):
         write_token_files(documents(spark, table), path, tokenizer, end_id=2)
     assert spark.read.parquet(f"{path}/packs").count() == 3
     stored = sorted(read_token_files(spark, path).collect(), key=lambda row: row.start)

@@ -42,7 +42,8 @@ def examples(spark, table):
 def model(spark):
     draw = Random(0)
     clean = [(prose(9, at), 0) for at in range(600)]
-    rude = [(f"{prose(4, at)} {draw.choice(INSULTS)} {prose(4, -at - 1)}", 1) for at in range(600, 720)]
+    seeds = range(600, 720)
+    rude = [(f"{prose(4, at)} {draw.choice(INSULTS)} {prose(4, at + 1)}", 1) for at in seeds]
     return toxicity.train(examples(spark, [*clean, *rude, (None, 0), ("dimwit", None), rude[0]]))
 
 
@@ -58,7 +59,8 @@ def test_the_kernel_matches_its_definition():
 
 
 def test_sentences_end_at_stops_lines_and_texts():
-    texts = ["One, two two. Th-ree\nf o u r a", "b c", "", " ... ", " ".join(map(str, range(10, 24)))]
+    fourteen_words = " ".join(map(str, range(10, 24)))
+    texts = ["One, two two. Th-ree\nf o u r a", "b c", "", " ... ", fourteen_words]
     words, starts, text_starts = toxicity.sentences(pa.array(texts))
     found = [words[first:end].to_pylist() for first, end in pairwise(starts)]
     assert found[:4] == [["one", "two"], ["three"], ["foura"], ["b", "c"]]
@@ -69,7 +71,8 @@ def test_disguised_insults_are_caught_and_clean_sentences_are_not(spark, model):
     disguises = ["DIMWIT!", "d.i.m.w.i.t", "d i m w i t", "blockxhead", "numbbskulll", "nincompop"]
     table = [(f"ka zevu {word} qiba fe", 1) for word in disguises]
     table += [(prose(12, 5000 + at), 0) for at in range(200)]
-    scored = examples(spark, table).where((model.score(F.col("text")) >= 0.5) != (F.col("toxic") == 1))
+    verdict = (model.score(F.col("text")) >= 0.5).cast("int")
+    scored = examples(spark, table).where(verdict != F.col("toxic"))
     assert rows(scored) == []
 
 
@@ -84,7 +87,8 @@ def test_odd_rows_stay_whole_and_the_end_of_a_long_text_counts(spark, model):
 def test_the_sample_is_bounded_and_passes_over_null_labels(spark):
     docs = documents(spark, [(at, f"text {at}", "a") for at in range(30)])
     labels = [(at, 0) for at in range(20)] + [(0, 1), (25, None), (None, 1)]
-    sample = toxicity.labelled_sample(docs, literal_rows(spark, labels, "doc_id long, toxic int"), 5)
+    labels = literal_rows(spark, labels, "doc_id long, toxic int")
+    sample = toxicity.labelled_sample(docs, labels, 5)
     assert Counter(toxic for _, toxic in rows(sample)) == {False: 5, True: 1}
 
 
