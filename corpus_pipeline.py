@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to the token ids of a training mix.
 
 Toxic documents go, one of each group of near copies stays, the sources are mixed by a curriculum,
 and the mix is encoded. Each stage's result is stored as Parquet before the next one reads it.
