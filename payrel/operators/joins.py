@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrel.sources.folders import Folders
@@ -71,9 +72,11 @@ class BalancedJoin:
         rows = self.rows if onto is None else onto
         if is_small(table):
             return rows.join(F.broadcast(table), self.keys, "left")
-        dealt = rows.join(self._busy_keys, self.keys, "left").selectExpr(
-            *rows.columns, "spark_partition_id() % nvl(_salts, 1) AS _salt"
-        )
+        # A null key matches nothing, so any salt will do for it.
+        keyless = " OR ".join(f"{key} IS NULL" for key in self.keys)
+        plain = ", ".join(["0", *(name for name, kind in rows.dtypes if "<" not in kind)])
+        salt = f"IF({keyless}, hash({plain}), spark_partition_id() % nvl(_salts, 1)) AS _salt"
+        dealt = rows.join(self._busy_keys, self.keys, "left").selectExpr(*rows.columns, salt)
         repeated = table.join(self._busy_keys, self.keys, "left").selectExpr(
             *table.columns, "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt"
         )
@@ -86,6 +89,20 @@ class BalancedJoin:
         return F.broadcast(checkpointed(shares.where("_salts > 1")))
 
 
+def id_ranges(messages: DataFrame) -> Column:
+    """A test that every ``txn_id`` in ``messages`` passes, and that lets Parquet skip other data.
+
+    Ids are grouped by how far they lie from the median, on a log scale. That puts tight ranges
+    around the run of new payments, and a few wide ones around scattered corrections.
+    """
+    txn_id = F.col("txn_id")
+    median = messages.agg(F.percentile_approx(txn_id, 0.5, 100)).first()[0] or 0
+    offset = txn_id.cast("double") - median
+    ring = F.signum(offset) * F.ceil(F.log(8.0, F.abs(offset) + 1))
+    ranges = messages.groupBy(ring).agg(F.min(txn_id), F.max(txn_id)).collect()
+    return reduce(or_, (txn_id.between(low, high) for _, low, high in ranges), F.lit(False))
+
+
 def mentioned(payments: DataFrame, messages: DataFrame) -> DataFrame:
     """The rows of ``payments`` whose ``txn_id`` occurs in ``messages``."""
     return _match_ids(payments, messages, "left_semi")

@@ -2,7 +2,8 @@
 
 The ``ledger`` table only grows: it has a row for each revision of a payment that was counted.
 A newer revision takes the payment's last entry out of the ``totals`` and puts its own in. One
-that is not newer is ignored, so messages can come twice or out of order.
+that is not newer is ignored, so messages can come twice or out of order. The ledger's files are
+sorted by id, and only the ranges of ids that new revisions touch are read.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payrel.functions.measures import is_failed
 from payrel.operators.feed import REVISION, supersedes
-from payrel.operators.joins import mentioned
+from payrel.operators.joins import id_ranges, mentioned
 from payrel.operators.tallies import tally
 from payrel.sources.store import Draft
 
@@ -35,15 +36,14 @@ def book_revisions(draft: Draft, revisions: DataFrame, keys: Sequence[str]) -> D
     replaced = F.col("opening")
     if LEDGER in draft:
         booked = (
-            mentioned(draft.read(LEDGER), revisions)
+            mentioned(draft.read(LEDGER).where(id_ranges(revisions)), revisions)
             .groupBy("txn_id")
             .agg(F.max(F.struct(*REVISION, "entry")).alias("booked"))
         )
         revisions = revisions.join(booked, "txn_id", "left").where(supersedes("booked"))
         replaced = F.coalesce("booked.entry", replaced)
-    added = draft.append(
-        LEDGER, revisions.select("txn_id", *REVISION, "entry", replaced.alias("replaced"))
-    )
+    booking = revisions.select("txn_id", *REVISION, "entry", replaced.alias("replaced"))
+    added = draft.append(LEDGER, booking.sortWithinPartitions("txn_id"))
     movements = (
         added.selectExpr("stack(2, 1L, entry, -1L, replaced) AS (sign, moved)")
         .where("moved IS NOT NULL")

@@ -17,7 +17,7 @@ from payrel.queries.sql_parts import (
 from payrel.schema import FEED
 from payrel.sources.parquet import read_star, table_path
 from payrel.streaming import ingest, journeys, rates
-from payrel.streaming.feed import read_feed_stream, replay_feed
+from payrel.streaming.feed import read_feed_stream
 from payrel.streaming.jobs import StreamJob
 from payrel.workspace import scratch_folder
 
@@ -28,19 +28,10 @@ _JOURNEY = "journey AS (PARTITION BY user_id ORDER BY txn_time, message_id)"
 def _catch_up(
     spark: SparkSession, folder: str, job: Callable[..., StreamJob], *arguments: object
 ) -> DataFrame:
-    """Run a job that takes the messages in any order."""
     feed = read_feed_stream(spark, table_path(folder, FEED.name))
     return job(feed, *arguments).catch_up(scratch_folder(spark, "stream"))
 
 
-def _replay(
-    spark: SparkSession, folder: str, job: Callable[..., StreamJob], *arguments: object
-) -> DataFrame:
-    """Run a job that needs the messages in the order in which they were sent."""
-    path, target = table_path(folder, FEED.name), scratch_folder(spark, "stream")
-    return replay_feed(spark, path, lambda feed: job(feed, *arguments), target)
-
-
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every message once, with its verdict, labels and delay, from the log and the quarantine."""
     return _catch_up(spark, folder, ingest.ingest, lambda: read_star(spark, folder))
@@ -67,7 +58,7 @@ GROUP BY ALL"""
 
 def stream_hourly_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The live failure rate and loss per clock hour and mode."""
-    return _replay(spark, folder, rates.hourly_failures, read_star(spark, folder))
+    return _catch_up(spark, folder, rates.hourly_failures, read_star(spark, folder))
 
 
 STREAM_HOURLY_FAILURES_SQL = f"""
@@ -78,7 +69,7 @@ FROM {_LIVE} LEFT JOIN payment_modes USING (mode_id) GROUP BY ALL"""
 
 def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts for sliding hours in which half or more of a bank's payments failed."""
-    return _replay(spark, folder, rates.failure_alerts, read_star(spark, folder))
+    return _catch_up(spark, folder, rates.failure_alerts, read_star(spark, folder))
 
 
 STREAM_FAILURE_ALERTS_SQL = f"""
@@ -90,7 +81,7 @@ GROUP BY ALL HAVING failed >= 3 AND 2 * failed >= total"""
 
 def stream_pocket_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The suspect pocket against the rest of the platform, day by day."""
-    return _replay(spark, folder, rates.pocket_monitor, read_star(spark, folder))
+    return _catch_up(spark, folder, rates.pocket_monitor, read_star(spark, folder))
 
 
 STREAM_POCKET_MONITOR_SQL = f"""
@@ -101,7 +92,7 @@ FROM {_LIVE} NATURAL JOIN banks NATURAL JOIN devices GROUP BY ALL"""
 
 def stream_checkout_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's sessions of payment attempts, and whether they ended in failure."""
-    return _replay(spark, folder, journeys.checkout_sessions)
+    return _catch_up(spark, folder, journeys.checkout_sessions)
 
 
 STREAM_CHECKOUT_SESSIONS_SQL = f"""
@@ -116,7 +107,7 @@ GROUP BY user_id, pauses"""
 
 def stream_unrecovered_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The failures that no successful retry followed within half an hour, for follow-up."""
-    return _replay(spark, folder, journeys.unrecovered_failures)
+    return _catch_up(spark, folder, journeys.unrecovered_failures)
 
 
 STREAM_UNRECOVERED_FAILURES_SQL = f"""
@@ -131,7 +122,7 @@ WHERE status = 'FAILED' AND user_id IS NOT NULL AND merchant_id IS NOT NULL AND
 
 def stream_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """The users who failed three or more times in a row and need another way to pay."""
-    return _replay(spark, folder, journeys.failure_streaks)
+    return _catch_up(spark, folder, journeys.failure_streaks)
 
 
 STREAM_FAILURE_STREAKS_SQL = f"""

@@ -12,13 +12,6 @@ DEFAULTS = {
     "spark.log.level": "ERROR",
     # Long-running streams would otherwise keep every checkpoint until they end.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Keeps streaming state off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The monitors settle their results themselves, so a batch without messages has no effect.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Recording the Python call site of every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

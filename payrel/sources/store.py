@@ -16,10 +16,11 @@ import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payrel.sources.folders import Folders
@@ -32,7 +33,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest's entry: folders relative to the root and, for Parquet, how to read them."""
+    """A manifest's entry: folders relative to the root and, for Parquet, how to read them.
+
+    Where a folder has lost files to ``Draft.take_out``, its other files are listed instead.
+    """
 
     folders: list[str]
     schema: dict | None = None
@@ -40,8 +44,8 @@ class StoredTable:
 
     def folders_of(self, values: Collection[object]) -> list[str]:
         """The folders of the partitions with the given values."""
-        endings = tuple(f"/{self.partition_by}={value}" for value in values)
-        return [folder for folder in self.folders if folder.endswith(endings)]
+        wanted = set(map(str, values))
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
 
 @dataclass
@@ -75,9 +79,17 @@ class Version:
         table = self._table(name)
         return self._scan(table.folders_of(values), StructType.fromJson(table.schema))
 
-    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """A table, or no rows with the columns of ``like`` if it has not been written yet."""
-        return self.read(name) if name in self else like.limit(0)
+    def read_or_empty(
+        self, name: str, like: DataFrame, values: Collection[object] | None = None
+    ) -> DataFrame:
+        """A table or some of its partitions; before it is written, no rows ``like`` the given."""
+        if name not in self:
+            return like.limit(0)
+        return self.read(name) if values is None else self.read_partitions(name, values)
+
+    def partitions(self, name: str) -> set[str]:
+        """The values of a table's partitions, as text; none before it is written."""
+        return set(map(_partition_of, self.tables.get(name, StoredTable([])).folders))
 
     def superseded(self) -> list[str]:
         """The folders of drafts that this version does not use, for a retention job to remove.
@@ -145,6 +157,19 @@ class Draft(Version):
         kept = [folder for folder in earlier.folders if folder not in replaced]
         return self._write(name, rows, partition_by, kept)
 
+    def take_out(
+        self, name: str, files: Collection[str], schema: StructType | str | None = None
+    ) -> DataFrame:
+        """Drop some files, named by ``stored_file``, from a table and return their rows."""
+        table, folders, files = self._table(name), Folders(self.spark, self.root), set(files)
+        opened = {file.rpartition("/")[0] for file in files}
+        paths = []
+        for folder in table.folders:
+            names = folders.names(f"{self.root}/{folder}") if folder in opened else []
+            paths += [f"{folder}/{each}" for each in names] or [folder]
+        self.tables[name] = replace(table, folders=[path for path in paths if path not in files])
+        return self._scan(sorted(files), schema or StructType.fromJson(table.schema))
+
     def reserve(self, name: str) -> str:
         """A new folder for a table that the caller writes itself, in any format."""
         self.tables[name] = StoredTable([self._folder(name)])
@@ -177,6 +202,11 @@ class Draft(Version):
         return self._scan(written, rows.schema)
 
 
+def stored_file() -> Column:
+    """The file that a row of ``Version.read`` lies in, relative to the root."""
+    return F.regexp_extract("_metadata.file_path", r".*/(draft=[^/]+/table=.*)", 1)
+
+
 def open_store(spark: SparkSession, root: str) -> Version:
     """The newest published version under ``root``."""
     root = root.rstrip("/")
@@ -209,11 +239,16 @@ def compact(version: Version) -> Version:
     """Rewrite each partition, or unpartitioned table, that appends have spread over folders."""
     draft = version.draft()
     for name, table in version.tables.items():
-        folder_counts = Counter(folder.rpartition("=")[2] for folder in table.folders)
+        folder_counts = Counter(map(_partition_of, table.folders))
         scattered = [value for value, count in folder_counts.items() if count > 1]
         if scattered and table.partition_by:
             rows = version.read_partitions(name, scattered).hint("rebalance", table.partition_by)
             draft.append(name, rows, table.partition_by, replacing=scattered)
         elif scattered:
-            draft.replace(name, version.read(name).hint("rebalance"))
+            # In the order of its first column, so that lookups by id can still skip most files.
+            draft.replace(name, version.read(name).orderBy(1))
     return draft.publish()
+
+
+def _partition_of(path: str) -> str:
+    return path.rpartition("=")[2].partition("/")[0]

@@ -1,19 +1,11 @@
-"""The gateway feed as a stream: as it arrives, or replayed from storage."""
+"""The gateway feed as a stream."""
 
-import math
 import re
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrel.schema import FEED
 from payrel.sources.folders import Folders
-from payrel.streaming.jobs import StreamJob
-from payrel.workspace import scratch_folder, shuffle_width
-
-# A replayed batch has about this many messages for each shuffle partition.
-MESSAGES_PER_TASK = 500_000
 
 
 def read_feed_stream(
@@ -28,29 +20,3 @@ def read_feed_stream(
         # The file source takes only folders and patterns.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
     return reader.parquet(path)
-
-
-def replay_feed(
-    spark: SparkSession, path: str, job_for: Callable[[DataFrame], StreamJob], target: str
-) -> DataFrame:
-    """Stream stored messages, which may lie in any order, through a job with a new target.
-
-    If they are too many for one batch, they are sorted by ``sent_at`` and handed over slice by
-    slice, so that the job's state stays as small as it would have been at the time.
-    """
-    stored = spark.read.schema(FEED.ddl).parquet(path)
-    files, files_per_slice = math.ceil(stored.count() / MESSAGES_PER_TASK), shuffle_width(spark)
-    if files <= files_per_slice:
-        return job_for(read_feed_stream(spark, path)).catch_up(target)
-
-    waiting, inbox = f"{scratch_folder(spark, 'replay')}/slices", scratch_folder(spark, "inbox")
-    (
-        stored.repartitionByRange(files, "sent_at", "_metadata.row_index")
-        .withColumn("slice", F.floor(F.spark_partition_id() / files_per_slice))
-        .write.parquet(waiting, partitionBy="slice")
-    )
-    job, folders = job_for(read_feed_stream(spark, inbox)), Folders(spark, waiting)
-    for name in sorted(folders.names(waiting), key=lambda name: int(name.removeprefix("slice="))):
-        folders.rename(f"{waiting}/{name}", f"{inbox}/{name}")
-        outcome = job.catch_up(target)
-    return outcome

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrel.functions.clock import seconds_between
+from payrel.functions.clock import epoch_seconds, seconds_between
 from payrel.operators.analysis import bank_league
 from payrel.operators.feed import is_accepted, latest_revisions, with_verdict
 from payrel.operators.tallies import with_labels
@@ -14,7 +14,7 @@ from payrel.schema import BANKS, MODES, STATUSES
 from payrel.sources.store import Draft, Version
 from payrel.star import Star
 from payrel.streaming.jobs import StreamJob
-from payrel.workspace import collect_small, side_by_side
+from payrel.workspace import collect_small, side_by_side, staged
 
 LOG = "log"
 QUARANTINE = "quarantine"
@@ -27,23 +27,24 @@ def ingest(feed: DataFrame, current_dimensions: Callable[[], Star]) -> StreamJob
     Each batch asks for the ``current_dimensions``, so that newly loaded users are not refused.
 
     A copy has its original's ``sent_at``, so it is enough to look for it among the stored
-    messages of that day. That finds copies any time apart without keeping all ids as state.
+    messages of the batch's own seconds. That finds copies any time apart without keeping all ids
+    as state.
     """
 
     def append_new(batch: DataFrame, draft: Draft) -> None:
+        sent = {"sent_second": epoch_seconds("sent_at"), "sent_on": F.to_date("sent_at")}
         dimensions = current_dimensions()
         judged = with_labels(with_verdict(batch, dimensions), dimensions, [BANKS, MODES], "left")
-        messages = judged.distinct().withColumns(
-            {
-                "delay_seconds": seconds_between("txn_time", "sent_at"),
-                "sent_on": F.to_date("sent_at"),
-            }
-        )
+        delay = seconds_between("txn_time", "sent_at")
+        messages = judged.distinct().withColumn("delay_seconds", delay).withColumns(sent)
         if LOG in draft:
-            sent_on = batch.select(F.to_date("sent_at")).distinct()
-            days = [day for (day,) in collect_small(sent_on, "days of messages")]
+            second = F.col("sent_second")
+            spans = batch.withColumns(sent).groupBy("sent_on").agg(F.min(second), F.max(second))
+            days, firsts, lasts = zip(*collect_small(spans, "days of messages"), strict=True)
             seen = draft.read_partitions(LOG, days).union(draft.read_partitions(QUARANTINE, days))
+            seen = seen.where(second.between(min(firsts), max(lasts)))
             messages = messages.join(seen, "message_id", "left_anti").select(*messages.columns)
+        messages = staged(messages)
         parts = {LOG: messages.where(is_accepted()), QUARANTINE: messages.where(~is_accepted())}
         side_by_side(draft.spark, lambda name: draft.append(name, parts[name], "sent_on"), parts)
 
@@ -67,7 +68,7 @@ def live_bank_league(feed: DataFrame, dimensions: Star) -> StreamJob:
     def update(batch: DataFrame, draft: Draft) -> None:
         no_opening = F.lit(None).cast(batch.schema["entry"].dataType)
         revisions = latest_revisions(batch, ["entry"]).withColumn("opening", no_opening)
-        totals = book_revisions(draft, revisions, ["bank_name"])
+        totals = book_revisions(draft, staged(revisions), ["bank_name"])
         draft.replace(LEAGUE, bank_league(totals))
 
     return StreamJob(usable, update, lambda version: version.read(LEAGUE))

@@ -1,6 +1,5 @@
 """Publishing each micro-batch of a stream exactly once."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from payrel.sources.store import Draft, Version, open_store
-from payrel.workspace import scratch_folder, scratch_scope
-
-logger = logging.getLogger(__name__)
+from payrel.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -20,7 +17,6 @@ class StreamJob:
     stream: DataFrame
     apply_batch: Callable[[DataFrame, Draft], None]
     read: Callable[[Version], DataFrame]
-    is_stateful: bool = False
 
     def start(self, target: str, every: str | None = None) -> StreamingQuery:
         """Process the backlog and stop, or keep going with a batch ``every`` so often.
@@ -34,18 +30,16 @@ class StreamJob:
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
             nonlocal version
             with scratch_scope(spark):
-                rows = self._computed_once(batch) if self.is_stateful else batch
                 done = version.notes.get("batch_id")
-                if done is not None and (batch_id <= done or rows.isEmpty()):
+                if done is not None and (batch_id <= done or batch.isEmpty()):
                     return
                 draft = version.draft()
-                self.apply_batch(rows, draft)
+                self.apply_batch(batch, draft)
                 version = draft.publish(batch_id=batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{target}/_checkpoint")
+            self.stream.writeStream.option("checkpointLocation", f"{target}/_checkpoint")
             .foreachBatch(publish_batch)
             .trigger(**trigger)
             .start()
@@ -53,20 +47,5 @@ class StreamJob:
 
     def catch_up(self, target: str) -> DataFrame:
         """Process every message that has arrived so far and return the outcome."""
-        query = self.start(target)
-        query.awaitTermination()
-        operators = (each for batch in query.recentProgress for each in batch.stateOperators)
-        if late := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            logger.warning("%d messages came too far out of order to count in %s", late, target)
+        self.start(target).awaitTermination()
         return self.read(open_store(self.stream.sparkSession, target))
-
-    def _computed_once(self, batch: DataFrame) -> DataFrame:
-        """Stateful operators must run exactly once per batch, even for one that is then skipped.
-
-        Reading the rows back in the main session also restores adaptive execution, which Spark
-        turns off for stateful streams.
-        """
-        spark = self.stream.sparkSession
-        path = f"{scratch_folder(spark, 'batch')}/rows"
-        batch.write.parquet(path)
-        return spark.read.schema(batch.schema).parquet(path)

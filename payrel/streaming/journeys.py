@@ -2,92 +2,120 @@
 
 Spark's session windows, stream-to-stream joins and per-key state all send a user's messages to
 one task, and the join would pair every failure with every success. These monitors instead run
-skew-proof batch steps over each batch and what was carried over from the one before.
+skew-proof batch steps over each batch and the stored rows that it can change.
 """
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrel.functions.clock import epoch_seconds, seconds
+from payrel.functions.clock import bucket, epoch_seconds, seconds
 from payrel.functions.measures import is_failed, is_success
+from payrel.operators.joins import BalancedJoin, shortlist
 from payrel.operators.ordering import ordered_groups
 from payrel.operators.retries import PURCHASE, RETRY_SECONDS
 from payrel.sources.store import Draft
 from payrel.streaming.jobs import StreamJob
-from payrel.streaming.live import CARRY, SETTLED, Horizon, live_messages, monitor
+from payrel.streaming.live import (
+    MESSAGES,
+    PERIOD,
+    PERIOD_SECONDS,
+    RESULTS,
+    News,
+    Settling,
+    live_messages,
+    monitor,
+    period_of,
+)
+from payrel.workspace import collect_small, staged
 
 SESSION_GAP_SECONDS = 30 * 60
 MIN_STREAK = 3
+# A stretch is a user's failures in a row within one clock hour.
+STRETCHES = "stretches"
+
+# Stretches lie in the period of the success that ended them. Those that are still open are dealt
+# by user over a few periods beyond the end of time.
+_FIRST_OPEN_PERIOD = 10**12
+_OPEN_PERIODS = 16
+_ORDER = ("txn_time", "message_id")
 
 
 def checkout_sessions(feed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> StreamJob:
     """Each user's runs of attempts without a pause longer than the gap, and how they ended."""
-    joinable_until = F.col("last.txn_time") + seconds(gap_seconds)
+    joinable_until = F.col("session_end") + seconds(gap_seconds)
 
-    def advance(batch: DataFrame, draft: Draft, horizon: Horizon) -> DataFrame:
-        # Messages in one gap-long slot share a session, so the busiest user has a row per slot.
-        slot = F.floor(epoch_seconds("txn_time") / gap_seconds).alias("slot")
-        attempt = F.struct("txn_time", "message_id", is_failed().alias("failed"))
-        slots = (
-            _on_time(batch, horizon)
-            .groupBy("user_id", slot)
-            .agg(
-                F.min("txn_time").alias("session_start"),
-                F.max(attempt).alias("last"),
-                F.count("*").alias("attempts"),
-                F.count_if(is_failed()).alias("failed"),
-            )
-            .drop("slot")
-        )
-        still_open = draft.read_or_empty(CARRY, slots).where(joinable_until >= horizon.before)
-        sessions = _merge_sessions(still_open.unionByName(slots), joinable_until)
-        return draft.replace(CARRY, sessions).select(
+    def advance(news: News, draft: Draft) -> None:
+        attempts = news.messages.select(
             "user_id",
-            "session_start",
-            F.col("last.txn_time").alias("session_end"),
-            "attempts",
-            "failed",
-            F.col("last.failed").alias("ended_failed"),
-            (joinable_until < horizon.after).alias(SETTLED),
+            F.col("txn_time").alias("session_start"),
+            F.col("txn_time").alias("session_end"),
+            F.lit(1).alias("attempts"),
+            is_failed().cast("int").alias("failed"),
+            is_failed().alias("ended_failed"),
+            F.col("message_id").alias("_last_message"),
+            F.floor(F.col("second") / gap_seconds).alias("part"),
         )
+        # Messages in one gap-long slot share a session, so the busiest user has a row per slot.
+        slots = _combine_parts(attempts)
+        periods = _periods_from(draft, RESULTS, news.first_second - gap_seconds)
+        stored = _reopen(news, RESULTS, slots, periods, joinable_until >= F.col("since"))
+
+        in_order = Window.partitionBy("user_id").orderBy("session_start")
+        reach = F.max(joinable_until).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        sessions = _combine_parts(
+            slots.unionByName(stored.affected.drop("since"))
+            .withColumn("starts_anew", F.col("session_start") > reach)
+            .withColumn("part", F.count_if("starts_anew").over(in_order))
+        )
+        draft.append(RESULTS, sessions.unionByName(stored.others), PERIOD, stored.periods)
 
     return monitor(live_messages(feed.where("user_id IS NOT NULL"), ["user_id"]), advance)
 
 
 def failure_streaks(feed: DataFrame, min_streak: int = MIN_STREAK) -> StreamJob:
     """Each run of at least ``min_streak`` failures of one user with no success in between."""
-    order = ["txn_time", "message_id"]
-
-    def advance(batch: DataFrame, draft: Draft, horizon: Horizon) -> DataFrame:
-        # A stretch is one message, or failures in a row that no late success can split any more.
-        stretches = _on_time(batch, horizon).select(
+    since, ended_at = F.col("since"), F.col("ended_by.txn_time")
+    open_period = _FIRST_OPEN_PERIOD + F.pmod(F.xxhash64("user_id"), F.lit(_OPEN_PERIODS))
+    success = F.when(F.col("failures") == 0, F.struct(*_ORDER))
+    columns = ["user_id", *_ORDER, "end_time", "failures"]
+
+    def as_stretches(messages: DataFrame) -> DataFrame:
+        own = {"end_time": F.col("txn_time"), "failures": is_failed().cast("bigint")}
+        return messages.withColumns(own).select(columns)
+
+    def advance(news: News, draft: Draft) -> None:
+        timeline, others, periods = as_stretches(news.messages), None, []
+        if STRETCHES in draft:
+            first_hour = news.first_second - news.first_second % 3600
+            waiting = collect_small(news.messages.select(open_period).distinct(), "open periods")
+            candidates = _periods_from(draft, STRETCHES, first_hour) + [row[0] for row in waiting]
+            stored = _reopen(news, STRETCHES, timeline, candidates, F.nvl(ended_at, since) >= since)
+            recent = news.earlier_messages(_periods_from(draft, MESSAGES, first_hour))
+            recent = BalancedJoin(recent.where(F.col("second") >= first_hour), ["user_id"])
+            # From the hour of a user's first new message on, the messages themselves are needed.
+            redone = as_stretches(recent.attach(stored.users).where(F.col("txn_time") >= since))
+            carried = stored.affected.where(F.col("txn_time") < since).select(columns)
+            timeline = staged(timeline.union(redone).union(carried))
+            others, periods = stored.others, stored.periods
+
+        ended = ordered_groups(timeline, ["user_id"], _ORDER).with_next("ended_by", success).rows
+        ended = ended.withColumn(PERIOD, F.nvl(period_of(epoch_seconds(ended_at)), open_period))
+        stretches = _failure_runs(ended, bucket("hour_start"))
+        stretches = stretches if others is None else stretches.unionByName(others)
+        runs = _failure_runs(draft.append(STRETCHES, stretches, PERIOD, periods))
+        streaks = runs.where(F.col("failures") >= min_streak).selectExpr(
             "user_id",
-            *order,
-            F.col("txn_time").alias("end_time"),
-            is_failed().cast("bigint").alias("failures"),
-        )
-        if CARRY in draft:
-            carried = draft.read(CARRY)
-            is_past = F.col("txn_time") < horizon.before
-            unfinished = carried.where(is_past & ~_ended_before(horizon.before))
-            for earlier in (carried.where(~is_past), _failure_runs(unfinished)):
-                stretches = stretches.unionByName(earlier.drop("ended_by"))
-
-        success = F.when(F.col("failures") == 0, F.struct(*order))
-        timeline = ordered_groups(stretches, ["user_id"], order).with_next("ended_by", success)
-        return (
-            _failure_runs(draft.replace(CARRY, timeline.rows))
-            .where(F.col("failures") >= min_streak)
-            .select(
-                "user_id",
-                F.col("message_id").alias("first_message_id"),
-                F.col("txn_time").alias("start_time"),
-                "end_time",
-                "failures",
-                F.col("ended_by").isNull().alias("still_open"),
-                _ended_before(horizon.after).alias(SETTLED),
-            )
+            "message_id AS first_message_id",
+            "txn_time AS start_time",
+            "end_time",
+            "failures",
+            "ended_by IS NULL AS still_open",
+            PERIOD,
         )
+        draft.append(RESULTS, streaks, PERIOD, periods)
 
     return monitor(live_messages(feed.where("user_id IS NOT NULL"), ["user_id"]), advance)
 
@@ -95,64 +123,97 @@ def failure_streaks(feed: DataFrame, min_streak: int = MIN_STREAK) -> StreamJob:
 def unrecovered_failures(feed: DataFrame, within_seconds: int = RETRY_SECONDS) -> StreamJob:
     """Each failure that no success of the same purchase follows in time.
 
-    A failure is listed as open at once, and withdrawn if such a success still arrives.
+    A failure is in the ``results`` at once, and leaves them if such a success still arrives. Those
+    that last are also written once to the table ``final``.
     """
     deadline = F.col("txn_time") + seconds(within_seconds)
-
-    def advance(batch: DataFrame, draft: Draft, horizon: Horizon) -> DataFrame:
-        new = _on_time(batch, horizon).select(
-            "message_id", "txn_id", *PURCHASE, "txn_time", is_success().alias("paid")
-        )
-        undecided = draft.read_or_empty(CARRY, new).where(deadline >= horizon.before)
-        recent = draft.replace(CARRY, undecided.unionByName(new))
+    columns = ["message_id", "txn_id", *PURCHASE, "txn_time", PERIOD]
+
+    def advance(news: News, draft: Draft) -> None:
+        soon_after = F.col("second").between(news.first_second, news.last_second + within_seconds)
+        earlier = news.earlier_messages(news.periods(ahead=within_seconds))
+        attempts = news.messages.unionByName(earlier.where(is_success() & soon_after))
+        periods = news.periods(back=within_seconds)
+        listed = draft.read_or_empty(RESULTS, attempts, periods).select(*columns, F.lit(False))
+        attempts = attempts.select(*columns, is_success().alias("paid")).union(listed)
         # Successes sort after the failures of the same instant, which they recover too.
-        return (
-            ordered_groups(recent, PURCHASE, ["txn_time", "paid", "message_id"])
+        unrecovered = (
+            ordered_groups(attempts, PURCHASE, ["txn_time", "paid", "message_id"])
             .with_next("paid_at", F.when(F.col("paid"), F.col("txn_time")))
             .rows.where(~F.col("paid") & ~(F.col("paid_at") <= deadline).eqNullSafe(True))
-            .drop("paid", "paid_at")
-            .withColumn(SETTLED, deadline < horizon.after)
         )
+        draft.append(RESULTS, unrecovered.select(columns), PERIOD, replacing=periods)
 
-    complete = feed.dropna(subset=list(PURCHASE))
-    return monitor(live_messages(complete, ["txn_id", *PURCHASE]), advance)
+    messages = live_messages(feed.dropna(subset=list(PURCHASE)), ["txn_id", *PURCHASE])
+    return monitor(messages, advance, Settling(["message_id"], deadline))
 
 
-def _on_time(batch: DataFrame, horizon: Horizon) -> DataFrame:
-    """Spark applies its watermark one batch late; settled results must not be reopened."""
-    return batch.where(F.col("txn_time") >= horizon.before)
+@dataclass(frozen=True)
+class _Reopened:
+    """The stored rows that news may change, the ``periods`` that hold them and the rest of these.
 
+    ``users`` has the hour, ``since``, of each user's first new message.
+    """
 
-def _merge_sessions(pieces: DataFrame, joinable_until: Column) -> DataFrame:
-    in_order = Window.partitionBy("user_id").orderBy("session_start")
-    reach = F.max(joinable_until).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    users: DataFrame
+    affected: DataFrame
+    periods: list[int]
+    others: DataFrame
+
+
+def _reopen(
+    news: News, name: str, like: DataFrame, candidates: Collection[int], may_change: Column
+) -> _Reopened:
+    users = news.messages.groupBy("user_id").agg(F.min(bucket("hour_start")).alias("since"))
+    stored = news.before.read_or_empty(name, like, candidates)
+    if not candidates:
+        return _Reopened(users, stored.join(users, "user_id"), [], stored)
+    users = shortlist(users)
+    judged = BalancedJoin(stored, ["user_id"]).attach(users)
+    affected = staged(judged.where(may_change))
+    periods = [period for (period,) in collect_small(affected.select(PERIOD).distinct(), "periods")]
+    others = judged.where(F.col(PERIOD).isin(periods) & ~may_change.eqNullSafe(True))
+    return _Reopened(users, affected, periods, others.drop("since"))
+
+
+def _periods_from(draft: Draft, name: str, second: int) -> list[int]:
+    stored = map(int, draft.partitions(name))
+    return [period for period in stored if second // PERIOD_SECONDS <= period < _FIRST_OPEN_PERIOD]
+
+
+def _combine_parts(pieces: DataFrame) -> DataFrame:
+    """One session for each user and ``part``, in the period in which it ends."""
+    last = F.max(F.struct("session_end", "_last_message", "ended_failed")).alias("last")
     return (
-        pieces.withColumn("starts_anew", F.col("session_start") > reach)
-        .withColumn("session_no", F.count_if("starts_anew").over(in_order))
-        .groupBy("user_id", "session_no")
+        pieces.groupBy("user_id", "part")
         .agg(
             F.min("session_start").alias("session_start"),
-            F.max("last").alias("last"),
+            last,
             F.sum("attempts").alias("attempts"),
             F.sum("failed").alias("failed"),
         )
-        .drop("session_no")
+        .select(
+            "user_id",
+            "session_start",
+            "last.session_end",
+            "attempts",
+            "failed",
+            "last.ended_failed",
+            "last._last_message",
+            period_of(epoch_seconds("last.session_end")),
+        )
     )
 
 
-def _failure_runs(stretches: DataFrame) -> DataFrame:
-    """Merge a user's failed stretches that the same success, or none yet, has ended."""
+def _failure_runs(stretches: DataFrame, *within: Column) -> DataFrame:
+    """Merge a user's failures that the same success, or none yet, has ended."""
     return (
         stretches.where("failures > 0")
-        .groupBy("user_id", "ended_by")
+        .groupBy("user_id", "ended_by", PERIOD, *within)
         .agg(
-            F.min(F.struct("txn_time", "message_id")).alias("first"),
+            F.min(F.struct(*_ORDER)).alias("first"),
             F.max("end_time").alias("end_time"),
             F.sum("failures").alias("failures"),
         )
-        .select("user_id", "first.*", "end_time", "failures", "ended_by")
+        .select("user_id", "first.*", "end_time", "failures", "ended_by", PERIOD)
     )
-
-
-def _ended_before(time: Column) -> Column:
-    return (F.col("ended_by.txn_time") < time).eqNullSafe(True)

@@ -1,83 +1,135 @@
 """The common ground of the live monitors, which follow payments as they happen.
 
 A message is *live* if it has a final status and was sent at most two hours after its payment.
-So once the feed has moved on, nothing can change the results before a certain time, the
-*horizon*. Each monitor publishes a ``results`` table in two parts: settled rows, which are
-written once and never again, and rows that are still open, which every batch replaces. Readers
-see the open rows at once instead of hours later, and the work of a batch does not grow with the
-settled history.
+Every live message counts, whenever it arrives and whatever its date, so there is no watermark.
+A monitor keeps its ``messages`` and its ``results`` in folders by *period* of payment time. A batch
+reopens only the periods that its messages can affect, and so its work does not grow with the
+history.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrel.functions.clock import epoch_seconds, from_epoch_seconds
+from payrel.functions.clock import epoch_seconds
 from payrel.operators.feed import LIVE_SECONDS, is_live
-from payrel.sources.store import Draft
+from payrel.sources.store import Draft, Version
 from payrel.streaming.jobs import StreamJob
+from payrel.workspace import collect_small
 
-# How far out of ``sent_at`` order messages may arrive.
-DISORDER_SECONDS = 15 * 60
+PERIOD_SECONDS = 6 * 3600
+# How long the feed must have moved on before a result is announced as final.
+SETTLING_SECONDS = LIVE_SECONDS + 15 * 60
 
+MESSAGES = "messages"
 RESULTS = "results"
-SETTLED = "settled"
-# The table in which a monitor keeps what it needs for the next batch.
-CARRY = "carry"
+FINAL = "final"
+PERIOD = "period"
 
-_LAG_SECONDS = LIVE_SECONDS + DISORDER_SECONDS
-_YEAR_ONE = -62_135_596_800
+
+@dataclass(frozen=True)
+class News:
+    """A batch's messages without copies, and the store as it was before them.
+
+    ``spans`` has the first and last second of payment time in each period of the batch.
+    """
+
+    messages: DataFrame
+    spans: list[tuple[int, int]]
+    before: Version
+
+    @property
+    def first_second(self) -> int:
+        return min(self.spans)[0]
+
+    @property
+    def last_second(self) -> int:
+        return max(self.spans)[1]
+
+    def periods(self, back: int = 0, ahead: int = 0) -> set[int]:
+        """The periods that lie within so many seconds of the batch's messages."""
+        return periods_of([(first - back, last + ahead) for first, last in self.spans])
+
+    def earlier_messages(self, periods: Collection[int]) -> DataFrame:
+        return self.before.read_or_empty(MESSAGES, self.messages, periods)
 
 
 @dataclass(frozen=True)
-class Horizon:
-    """The payment time up to which results were final ``before`` a batch, and are ``after`` it."""
+class Settling:
+    """What identifies a result row, and the last payment time that can change it."""
+
+    key: Sequence[str]
+    open_until: Column
+
+
+def period_of(second: Column) -> Column:
+    """The period that a number of seconds since 1970 falls in."""
+    return F.floor(second / PERIOD_SECONDS).alias(PERIOD)
 
-    before: Column
-    after: Column
+
+def periods_of(spans: Collection[tuple[int, int]]) -> set[int]:
+    """The periods that overlap any of the spans of seconds."""
+    ranges = (range(first // PERIOD_SECONDS, last // PERIOD_SECONDS + 1) for first, last in spans)
+    return set().union(*ranges)
 
 
 def live_messages(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The live messages, each once, with ``columns`` and a watermarked ``event_time``."""
-
-    # Nested, so that executors receive its code and need no copy of this package.
-    def thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["message_id"].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
-
-    live = feed.where(is_live()).select("message_id", "txn_time", "status", *columns)
-    # Streaming de-duplication has no map-side step, so a storm of copies would all go to one task.
-    # Watermarks need an instant; reading the wall clock as UTC keeps windows free of time zones.
-    return (
-        live.mapInArrow(thin_out_copies, live.schema)
-        .withColumn("event_time", F.timestamp_seconds(epoch_seconds("txn_time")))
-        .withWatermark("event_time", f"{_LAG_SECONDS} seconds")
-        .dropDuplicates(["message_id", "event_time"])
+    """The live messages with ``columns``, and with their time as a ``second`` and a period.
+
+    Parquet can skip data by a number, but not by a time without a zone.
+    """
+    second = epoch_seconds("txn_time")
+    return feed.where(is_live()).select(
+        "message_id", "txn_time", "status", *columns, second.alias("second"), period_of(second)
     )
 
 
 def monitor(
-    stream: DataFrame, advance: Callable[[DataFrame, Draft, Horizon], DataFrame]
+    messages: DataFrame, advance: Callable[[News, Draft], None], settling: Settling | None = None
 ) -> StreamJob:
-    """A job that keeps a ``results`` table from a stream whose rows have a ``txn_time``.
+    """A job in which ``advance`` brings the ``results`` up to date with each batch's news.
 
-    For each batch, ``advance`` returns every result row that was not settled before, with a
-    ``settled`` column that says whether it is now.
+    With ``settling``, each result is also appended once to the table ``final``, when the feed has
+    moved well past it. That table is for readers who act on a row and cannot take it back; a
+    message that is later still corrects the ``results`` only.
     """
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        before = draft.notes.get("horizon", _YEAR_ONE)
-        newest = batch.agg(epoch_seconds(F.max("txn_time"))).first()[0]
-        after = before if newest is None else max(before, newest - _LAG_SECONDS)
-        horizon = Horizon(from_epoch_seconds(F.lit(before)), from_epoch_seconds(F.lit(after)))
-        draft.append(RESULTS, advance(batch, draft, horizon), SETTLED, replacing=["false"])
-        draft.notes["horizon"] = after
-
-    return StreamJob(
-        stream, apply_batch, lambda version: version.read(RESULTS).drop(SETTLED), is_stateful=True
-    )
+        by_period = batch.groupBy(PERIOD).agg(F.count("*"), F.min("second"), F.max("second"))
+        busiest_last = sorted(collect_small(by_period.drop(PERIOD), "periods of payment time"))
+        spans = [(first, last) for _, first, last in busiest_last] or [(0, 0)]
+        news = News(batch, spans, replace(draft, tables=dict(draft.tables)))
+        in_span = F.col("second").between(news.first_second, news.last_second)
+        seen = news.earlier_messages(news.periods()).where(in_span)
+        unseen = batch.distinct().join(seen, "message_id", "left_anti")
+        advance(replace(news, messages=draft.append(MESSAGES, unseen, PERIOD)), draft)
+        if settling:
+            _announce(news, draft, settling)
+
+    def read(version: Version) -> DataFrame:
+        results = version.read(RESULTS)
+        return results.drop(PERIOD, *(name for name in results.columns if name.startswith("_")))
+
+    return StreamJob(messages, apply_batch, read)
+
+
+def _announce(news: News, draft: Draft, settling: Settling) -> None:
+    """The feed's clock is where the bulk of two batches in a row lies, so strays do not move it."""
+    clock = news.spans[-1][1]
+    earlier_clock, earlier_horizon = draft.notes.get("clock"), draft.notes.get("horizon")
+    draft.notes["clock"] = clock
+    periods, horizon = set(), 0
+    if earlier_clock is not None:
+        draft.notes["horizon"] = horizon = min(clock, earlier_clock) - SETTLING_SECONDS
+        touched = news.periods(back=PERIOD_SECONDS)
+        for period in map(int, draft.partitions(RESULTS)):
+            was_open = earlier_horizon is None or (period + 2) * PERIOD_SECONDS > earlier_horizon
+            if period * PERIOD_SECONDS < horizon and (was_open or period in touched):
+                periods.add(period)
+    results = draft.read_partitions(RESULTS, periods)
+    settled = results.where(epoch_seconds(settling.open_until) < horizon)
+    announced = draft.read_or_empty(FINAL, results, periods)
+    due = settled.join(announced, list(settling.key), "left_anti")
+    draft.append(FINAL, due.select(results.columns), PERIOD)

@@ -2,19 +2,40 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrel.functions.clock import from_epoch_seconds
+from payrel.functions.clock import from_epoch_seconds, seconds
 from payrel.functions.measures import is_failed
 from payrel.operators.bank_history import MIN_FAILURES
-from payrel.operators.tallies import failure_rate, lookups_for, measures, with_buckets, with_labels
+from payrel.operators.tallies import (
+    failure_rate,
+    lookups_for,
+    measures,
+    tally,
+    with_buckets,
+    with_labels,
+)
 from payrel.profile import DEFAULT, Pocket, matches
 from payrel.schema import BANKS, MODES
 from payrel.sources.store import Draft
 from payrel.star import Star
 from payrel.streaming.jobs import StreamJob
-from payrel.streaming.live import CARRY, SETTLED, Horizon, live_messages, monitor
+from payrel.streaming.live import (
+    PERIOD,
+    RESULTS,
+    News,
+    Settling,
+    live_messages,
+    monitor,
+    period_of,
+    periods_of,
+)
+
+TALLIES = "tallies"
+
+_HOUR = 3600
+_DAY = 24 * _HOUR
 
 
 def hourly_failures(feed: DataFrame, dimensions: Star) -> StreamJob:
@@ -22,17 +43,11 @@ def hourly_failures(feed: DataFrame, dimensions: Star) -> StreamJob:
     messages = with_labels(live_messages(feed, ["mode_id", "amount"]), dimensions, [MODES], "left")
 
     def present(hours: DataFrame) -> DataFrame:
-        return hours.select(
-            F.col("window_start").alias("hour_start"),
-            "mode_name",
-            "total",
-            "failed",
-            failure_rate(),
-            "revenue_lost",
-            SETTLED,
-        )
+        start = F.col("window_start").alias("hour_start")
+        figures = ("total", "failed", failure_rate(), "revenue_lost")
+        return hours.select(start, "mode_name", *figures, PERIOD)
 
-    return _windowed(messages, F.window("event_time", "1 hour"), ["mode_name"], present)
+    return monitor(messages, _windowed(_HOUR, _HOUR, ["mode_name"], present))
 
 
 def failure_alerts(
@@ -40,18 +55,17 @@ def failure_alerts(
 ) -> StreamJob:
     """An alert for each sliding hour in which half or more of a bank's payments failed.
 
-    An alert on an open window is withdrawn if later successes outweigh the failures.
+    An alert leaves the ``results`` if later successes outweigh the failures. Those that last are
+    also written once to the table ``final``.
     """
     messages = with_labels(live_messages(feed, ["bank_id", "amount"]), dimensions, [BANKS])
 
     def present(windows: DataFrame) -> DataFrame:
         alerts = windows.where((F.col("failed") >= min_failures) & F.expr("2 * failed >= total"))
-        return alerts.select(
-            "bank_name", "window_start", "total", "failed", "revenue_lost", SETTLED
-        )
+        return alerts.select("bank_name", "window_start", "total", "failed", "revenue_lost", PERIOD)
 
-    sliding_hour = F.window("event_time", "60 minutes", "15 minutes")
-    return _windowed(messages, sliding_hour, ["bank_name"], present)
+    settling = Settling(["bank_name", "window_start"], F.col("window_start") + seconds(_HOUR))
+    return monitor(messages, _windowed(_HOUR, _HOUR // 4, ["bank_name"], present), settling)
 
 
 def pocket_monitor(feed: DataFrame, dimensions: Star, pocket: Pocket = DEFAULT.pocket) -> StreamJob:
@@ -62,51 +76,38 @@ def pocket_monitor(feed: DataFrame, dimensions: Star, pocket: Pocket = DEFAULT.p
         {"in_pocket": matches(pocket.where), "user_hit": F.when(is_failed(), F.col("user_id"))}
     )
 
-    # Streams cannot count distinct values, so the failures are tallied per user first.
+    # Counts of distinct users do not add up over batches, so failures are tallied per user.
     def present(users: DataFrame) -> DataFrame:
         return (
-            users.groupBy(F.to_date("window_start").alias("day"), "in_pocket", SETTLED)
+            users.groupBy(F.to_date("window_start").alias("day"), "in_pocket", PERIOD)
             .agg(*measures(users), F.count("user_hit").alias("users_hit"))
             .select(
-                "day", "in_pocket", "total", failure_rate(), "users_hit", "revenue_lost", SETTLED
+                "day", "in_pocket", "total", failure_rate(), "users_hit", "revenue_lost", PERIOD
             )
         )
 
-    return _windowed(messages, F.window("event_time", "1 day"), ["in_pocket", "user_hit"], present)
+    return monitor(messages, _windowed(_DAY, _DAY, ["in_pocket", "user_hit"], present))
 
 
 def _windowed(
-    messages: DataFrame,
-    window: Column,
-    keys: Sequence[str],
-    present: Callable[[DataFrame], DataFrame],
-) -> StreamJob:
-    """Tally messages by window and keys, and publish what ``present`` makes of the tallies."""
-    tallies = (
-        messages.groupBy(window, *keys)
-        .agg(*measures(messages), F.max("txn_time").alias("txn_time"))
-        .withColumns(
-            {
-                f"window_{edge}": from_epoch_seconds(F.unix_seconds(f"window.{edge}"))
-                for edge in ("start", "end")
-            }
-        )
-        .drop("window", "total_amount")
-    )
-
-    def advance(updates: DataFrame, draft: Draft, horizon: Horizon) -> DataFrame:
-        # A tally only grows, so its fullest version is the latest.
-        fullest = F.max(F.struct("total", "failed", "revenue_lost", "txn_time")).alias("fullest")
-        cell = ["window_start", "window_end", *keys]
-        current = (
-            draft.read_or_empty(CARRY, updates)
-            .unionByName(updates)
-            .where(F.col("window_end") > horizon.before)
-            .groupBy(*cell)
-            .agg(fullest)
-            .select(*cell, "fullest.*")
-        )
-        stored = draft.replace(CARRY, current)
-        return present(stored.withColumn(SETTLED, F.col("window_end") <= horizon.after))
-
-    return monitor(tallies, advance)
+    length: int, slide: int, keys: Sequence[str], present: Callable[[DataFrame], DataFrame]
+) -> Callable[[News, Draft], None]:
+    """Add news to the tallies by window and keys, and publish what ``present`` makes of these."""
+
+    def advance(news: News, draft: Draft) -> None:
+        latest = F.col("second") - F.pmod("second", F.lit(slide))
+        starts = F.sequence(latest - length + slide, latest, F.lit(slide))
+        start = F.col("start")
+        added = tally(
+            news.messages.withColumn("start", F.explode(starts)),
+            from_epoch_seconds(start).alias("window_start"),
+            period_of(start),
+            *keys,
+        ).drop("total_amount")
+        aligned = [(first - first % slide, last - last % slide) for first, last in news.spans]
+        periods = periods_of([(first - length + slide, last) for first, last in aligned])
+        both = draft.read_or_empty(TALLIES, added, periods).unionByName(added)
+        tallies = draft.append(TALLIES, tally(both, "window_start", *keys, PERIOD), PERIOD, periods)
+        draft.append(RESULTS, present(tallies), PERIOD, replacing=periods)
+
+    return advance

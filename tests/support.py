@@ -2,7 +2,7 @@
 
 import datetime as dt
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from itertools import count
@@ -165,3 +165,14 @@ def stopping_at_publish(attempt: int = 1, afterwards: bool = False) -> Iterator[
         pytest.raises((RuntimeError, StreamingQueryException), match="stopped by the test"),
     ):
         yield
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the tasks of a job take from files, by Spark's own count."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    ran = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)

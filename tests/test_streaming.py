@@ -1,6 +1,7 @@
 """The streaming jobs give their batch answers however the feed is cut, and across stops."""
 
 import os
+from datetime import timedelta
 from itertools import batched
 from random import Random
 
@@ -11,26 +12,26 @@ from payrel.queries.catalog import definition
 from payrel.sources.parquet import read_star
 from payrel.sources.store import compact, open_store
 from payrel.streaming import ingest, journeys, rates
-from payrel.streaming.feed import read_feed_stream, replay_feed
-from payrel.streaming.live import CARRY, RESULTS
-from payrel.workspace import shuffle_width
+from payrel.streaming.feed import read_feed_stream
+from payrel.streaming.live import FINAL, RESULTS
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same_rows,
+    at,
     make_star,
     message,
     rows,
+    rows_read,
     run_sql,
     shown,
     stopping_at_publish,
     write_rows,
+    write_tables,
 )
 
-ANY_ORDER = {
+JOBS = {
     "stream_ingest": lambda feed, star: ingest.ingest(feed, lambda: star),
     "stream_bank_league": ingest.live_bank_league,
-}
-JOBS = ANY_ORDER | {
     "stream_hourly_failures": rates.hourly_failures,
     "stream_failure_alerts": rates.failure_alerts,
     "stream_pocket_monitor": rates.pocket_monitor,
@@ -72,26 +73,42 @@ def attempt(message_id, status, paid, sent=None, **values):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batch_cuts_and_stops_change_nothing(spark, odd_folder, gateway, target, name):
-    messages = sorted(odd_tables()["txn_feed"], key=lambda each: each[1])
-    if name in ANY_ORDER:
-        Random(5).shuffle(messages)
-    for batch in batched(messages, 220):
+def test_order_wrong_clocks_batch_cuts_and_stops_change_nothing(
+    spark, tmp_path, gateway, target, name
+):
+    tables = odd_tables()
+    # Made-up messages from clocks that are decades off.
+    times = ["2052-01-01 00:00", "1970-01-01 00:00", "1969-12-31 23:50", "1969-12-31 23:59"]
+    strays = [message(-900 - n, time, -900 - n, "FAILED", time) for n, time in enumerate(times)]
+    messages = [*tables["txn_feed"], *strays]
+    Random(5).shuffle(messages)
+    folder = write_tables(tmp_path / "tables", tables | {"txn_feed": messages})
+    for batch in batched([strays[0], *messages], len(messages) // 3 + 1):
         gateway.deliver(*batch)
 
-    job = JOBS[name](gateway.feed, read_star(spark, odd_folder))
+    job = JOBS[name](gateway.feed, read_star(spark, folder))
     with stopping_at_publish(attempt=2):
         job.catch_up(target)
-    with stopping_at_publish(attempt=2, afterwards=True):
+    with stopping_at_publish(afterwards=True):
         job.catch_up(target)
-    assert_same_rows(rows(job.catch_up(target)), rows(run_sql(odd_folder, definition(name))))
+    assert_same_rows(rows(job.catch_up(target)), rows(run_sql(folder, definition(name))))
+
 
+@pytest.mark.parametrize(
+    ("name", "minutes_apart"),
+    [("stream_ingest", 1), ("stream_bank_league", 1), ("stream_failure_streaks", 360)],
+)
+def test_a_batch_reads_no_more_after_a_long_history(spark, gateway, target, name, minutes_apart):
+    job = JOBS[name](gateway.feed, make_star(spark, []))
 
-def test_a_large_stored_feed_is_replayed_in_order(spark, odd_folder, target, monkeypatch):
-    monkeypatch.setattr("payrel.streaming.feed.MESSAGES_PER_TASK", 300 / shuffle_width(spark))
-    streaks = replay_feed(spark, f"{odd_folder}/txn_feed.parquet", journeys.failure_streaks, target)
-    assert open_store(spark, target).number == 4
-    assert_same_rows(rows(streaks), rows(run_sql(odd_folder, definition("stream_failure_streaks"))))
+    def run_batch(number: int, size: int) -> int:
+        time = (at("2025-10-01 00:00") + timedelta(minutes=number * minutes_apart)).isoformat()
+        ids = range(number * 10**6, number * 10**6 + size)
+        gateway.deliver(*(message(i, time, i, ("FAILED", "SUCCESS")[i % 2], time) for i in ids))
+        return rows_read(spark, lambda: job.catch_up(target))
+
+    _, early, _, late = (run_batch(*batch) for batch in enumerate([50, 50, 5000, 50]))
+    assert 50 <= late <= 1.2 * early
 
 
 def test_a_delayed_message_joins_two_sessions(gateway, target):
@@ -104,16 +121,17 @@ def test_a_delayed_message_joins_two_sessions(gateway, target):
     ]
 
 
-def test_a_streak_outlives_the_horizon_and_a_delayed_success_splits_it(spark, gateway, target):
+def test_a_streak_spans_periods_and_a_delayed_success_splits_it(gateway, target):
     job = journeys.failure_streaks(gateway.feed)
     gateway.deliver(*(attempt(hour, "FAILED", f"0{hour}:00") for hour in (1, 2, 3, 9)))
     gateway.deliver(attempt(20, "FAILED", "20:00"), attempt(21, "FAILED", "21:00"))
     columns = ("first_message_id", "failures", "still_open")
     assert rows(job.catch_up(target).select(*columns)) == [(1, 6, True)]
-    assert open_store(spark, target).read(CARRY).count() == 4
 
     gateway.deliver(attempt(30, "SUCCESS", "20:30", sent="22:30"))
     assert rows(job.catch_up(target).select(*columns)) == [(1, 5, False)]
+    gateway.deliver(attempt(31, "SUCCESS", "01:30"))
+    assert rows(job.catch_up(target).select(*columns)) == [(2, 4, False)]
 
 
 def test_a_failure_is_withdrawn_when_its_recovery_arrives(gateway, target):
@@ -124,24 +142,19 @@ def test_a_failure_is_withdrawn_when_its_recovery_arrives(gateway, target):
     assert rows(job.catch_up(target).select("message_id")) == [(2,)]
 
 
-def test_settled_alerts_are_written_once_and_leave_the_carried_state(spark, gateway, target):
+def test_settled_alerts_are_announced_once_and_left_where_they_lie(spark, gateway, target):
     job = rates.failure_alerts(gateway.feed, make_star(spark, []))
     gateway.deliver(*(attempt(i, "FAILED", "01:00") for i in range(3)))
-    gateway.deliver(attempt(10, "SUCCESS", "12:00"))
-    job.catch_up(target)
-    settled = open_store(spark, target).folders(RESULTS)
+    gateway.deliver(message(9, "2052-01-01 00:00", 9, "SUCCESS", "2052-01-01 00:00"))
+    assert job.catch_up(target).count() == 4
+    before = open_store(spark, target)
+    assert before.read(FINAL).count() == 0
 
+    gateway.deliver(attempt(10, "SUCCESS", "12:00"))
     gateway.deliver(attempt(11, "SUCCESS", "12:01"))
     assert job.catch_up(target).count() == 4
-    assert open_store(spark, target).folders(RESULTS) == settled
-    assert open_store(spark, target).read(CARRY).count() == 4
-
-
-def test_a_message_far_out_of_order_is_reported_and_reopens_nothing(gateway, target, caplog):
-    for hour in (10, 20, 21, 1):
-        gateway.deliver(attempt(hour, "FAILED", f"{hour:02}:00"))
-    assert journeys.checkout_sessions(gateway.feed).catch_up(target).count() == 3
-    assert "1 messages came too far out of order" in caplog.text
+    assert open_store(spark, target).folders(RESULTS) == before.folders(RESULTS)
+    assert open_store(spark, target).read(FINAL).count() == 4
 
 
 def test_a_user_loaded_while_the_stream_runs_is_accepted(spark, gateway, target):
