@@ -1,6 +1,6 @@
 """Helpers for code that works on Arrow batches of texts inside a task."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 6 * 2**20
-MAX_MEMO_ENTRIES = 600_000
+MEMO_BYTES = 48 * 2**20
 
 # The last two UTF-8 bytes of every white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
@@ -102,28 +102,30 @@ def worker_memo(spark: SparkSession) -> Broadcast:
     return spark.sparkContext.broadcast({})
 
 
-def recall(memo: dict, keys: list, compute: Callable[[list], Iterable]) -> list:
+def recall(memo: dict, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """The value of each key. Those that the memo lacks are computed in a single call.
 
     A full memo takes no more entries; the frequent words are in it by then.
     """
-    values = list(map(memo.get, keys))
-    gaps = [at for at, value in enumerate(values) if value is None]
-    if gaps:
-        new_keys = [keys[at] for at in gaps]
-        new_values = list(compute(new_keys))
-        for at, value in zip(gaps, new_values, strict=True):
-            values[at] = value
-        if len(memo) < MAX_MEMO_ENTRIES:
-            memo.update(pair for pair in zip(new_keys, new_values) if len(pair[0]) <= 32)
-    return values
+    known_keys, known_values = memo.get("entries") or (keys[:0], compute(keys[:0]))
+    asked_at = pc.index_in(known_keys, keys)
+    found = asked_at.drop_null().to_numpy()
+    places = np.full(len(keys), -1)
+    places[found] = np.arange(len(found))
+    (gaps,) = (places < 0).nonzero()
+    places[gaps] = len(found) + np.arange(len(gaps))
+    new_keys = keys.take(gaps)
+    new_values = compute(new_keys)
+    grown = [known_keys, new_keys], [known_values, new_values]
+    if sum(part.nbytes for parts in grown for part in parts) <= MEMO_BYTES:
+        memo["entries"] = tuple(map(pa.concat_arrays, grown))
+    return pa.concat_arrays([known_values.filter(asked_at.is_valid()), new_values]).take(places)
 
 
 def encode_by_piece(
-    texts: pa.Array, memo: dict, encode: Callable[[list[str]], Iterable[bytes]]
+    texts: pa.Array, memo: dict, encode: Callable[[pa.Array], pa.ListArray]
 ) -> pa.ListArray:
-    """The token ids of each text. ``encode`` gives those of distinct pieces, packed as int32."""
+    """The token ids of each text, given a function that finds those of distinct pieces."""
     cut, offsets = pieces(texts)
-    packed, ends = buffers(pa.array(recall(memo, strings(cut.dictionary), encode), pa.binary()))
-    ids = lists(ends // 4, packed.view(np.int32)).take(cut.indices)
+    ids = recall(memo, cut.dictionary, encode).take(cut.indices)
     return lists(ids.offsets.to_numpy()[offsets], ids.values)

@@ -11,7 +11,6 @@ a distinct word once and lays the ids out with Arrow; nothing is shuffled.
 import codecs
 import json
 import re
-from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise, repeat
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 from tokenizers import Tokenizer
 
-from payrel.llm.batches import buffers, encode_by_piece, slices, worker_memo
+from payrel.llm.batches import buffers, encode_by_piece, lists, slices, strings, worker_memo
 from payrel.llm.texts import text_or_empty
 from payrel.llm.vocabulary import read_tokenizer
 
@@ -45,7 +44,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: str | None =
         decoder = decode and TextDecoder(vocabulary.value, decode)
         for batch in batches:
             for rows in slices(batch["text"]):
-                ids = encode_by_piece(batch["text"][rows], memo.value, encoder.packed_ids)
+                ids = encode_by_piece(batch["text"][rows], memo.value, encoder.ids)
                 decoded = {"decoded": decoder.texts(ids)} if decoder else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, **decoded})
 
@@ -167,11 +166,11 @@ class PieceEncoder:
         self._around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._transducer = MergeTransducer(vocabulary)
 
-    def packed_ids(self, pieces: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each piece, as int32."""
+    def ids(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece."""
         feed, end_word = self._transducer.feed, self._transducer.end_word
-        for piece in pieces:
-            ids: list[int] = []
+        ids, offsets = [], [0]
+        for piece in strings(pieces):
             for part in self._around_specials.split(piece):
                 if part in self._specials:
                     ids.append(self._specials[part])
@@ -179,7 +178,8 @@ class PieceEncoder:
                 for word, _ in self._split(self._normalise(part)):
                     ids += feed(word)
                     ids += end_word()
-            yield array("i", ids).tobytes()
+            offsets.append(len(ids))
+        return lists(np.array(offsets), np.array(ids, np.int32))
 
 
 class TextDecoder:

@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from payrel.llm.batches import encode_by_piece, lists, offsets_of, slices, worker_memo
+from payrel.llm.batches import (
+    buffers,
+    encode_by_piece,
+    lists,
+    offsets_of,
+    slices,
+    strings,
+    worker_memo,
+)
 from payrel.llm.range_coder import decode_blocks, encode_blocks
 from payrel.llm.texts import text_or_empty
 from payrel.llm.vocabulary import read_tokenizer
@@ -98,8 +106,12 @@ class _PieceTokenizer:
         self.size = self._joint.get_vocab_size()
         self._joint.add_special_tokens([self._BETWEEN])
 
-    def packed_ids(self, pieces: list[str]) -> Iterator[bytes]:
-        """The ids of each piece, as int32."""
+    def ids(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece."""
+        packed, ends = buffers(pa.array(self._packed_ids(strings(pieces)), pa.binary()))
+        return lists(ends // 4, packed.view(np.int32))
+
+    def _packed_ids(self, pieces: list[str]) -> Iterator[bytes]:
         between, plain = self._joint.token_to_id(self._BETWEEN), None
         for some in batched(pieces, 200):
             text = self._BETWEEN.join(some)
@@ -130,7 +142,7 @@ def _tokenized(
     """The ``doc_id`` values, lengths and token ids of a few documents at a time."""
     for batch in batches:
         for rows in slices(batch["text"]):
-            encoded = encode_by_piece(batch["text"][rows], memo, tokenizer.packed_ids)
+            encoded = encode_by_piece(batch["text"][rows], memo, tokenizer.ids)
             ends = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy(), ends[1:], end_id)
             yield batch["doc_id"][rows].to_pylist(), np.diff(ends) + 1, ids

@@ -73,10 +73,10 @@ class ToxicityModel:
         """The SVM's value for each sentence; it calls those above 0 toxic."""
         weights = recall(
             self.memo.value,
-            strings(words.dictionary),
-            lambda new_words: self.kernel.weighted(new_words, self.weights).tolist(),
+            words.dictionary,
+            lambda new_words: pa.array(self.kernel.weighted(strings(new_words), self.weights)),
         )
-        return sums(np.array(weights)[words.indices], starts) + self.bias
+        return sums(weights.take(words.indices).to_numpy(), starts, np.float64) + self.bias
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

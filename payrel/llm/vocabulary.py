@@ -4,6 +4,13 @@ import json
 import os
 from pathlib import Path
 
+import pyarrow as pa
+from tokenizers import Tokenizer
+
+from payrel.llm.batches import pieces
+
+_PROBE = "One word,\n\nthen 12 345.\r\n\tit's  (all) ; \n"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -28,4 +35,11 @@ def read_tokenizer(path: str) -> str:
         flags = (token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
         if any(flags) or token["content"].split() != [token["content"]]:
             raise ValueError(f"the special token {token['content']!r} is not a plain string")
+    library = Tokenizer.from_str(text)
+    whole, *parts = (
+        [word for word, _ in library.pre_tokenizer.pre_tokenize_str(part)]
+        for part in [_PROBE, *pieces(pa.array([_PROBE]))[0].to_pylist()]
+    )
+    if whole != sum(parts, []):
+        raise ValueError(f"{path} has words that run on into white space")
     return text

@@ -1,17 +1,19 @@
 """The transducer and the decoder against the tokenizers library."""
 
+import json
 from collections import Counter
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
 from payrel.llm import bpe
-from payrel.llm.batches import encode_by_piece
+from payrel.llm.batches import encode_by_piece, recall
 from payrel.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from payrel.llm.vocabulary import tokenizer_file
+from payrel.llm.vocabulary import read_tokenizer, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 from tests.support import rows
 
@@ -27,7 +29,7 @@ def test_random_texts_give_the_librarys_ids_and_text(both):
     draw, parts = Random(0), [*"".join(filter(None, ODD_TEXTS)), "<|endoftext|>", "'re", "aaaaaaa"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(1500)]
     texts += ["a" * 3001, prose(2000).replace(" ", "").replace(".", ""), "!?" * 900, "日本" * 700]
-    ids = encode_by_piece(pa.array(texts), {}, bpe.PieceEncoder(vocabulary).packed_ids)
+    ids = encode_by_piece(pa.array(texts), {}, bpe.PieceEncoder(vocabulary).ids)
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert ids.to_pylist() == expected
     decoded = bpe.TextDecoder(vocabulary, "library").texts(ids).to_pylist()
@@ -75,3 +77,25 @@ def test_odd_rows_are_encoded_and_decoded(spark):
     readable = dict(rows(bpe.decode_documents(encoded, path)))
     assert (readable[0], readable[4]) == ("", "two words")
     assert bpe.encode_documents(documents(spark, []), path).collect() == []
+
+
+def test_a_tokenizer_whose_words_span_spaces_is_refused(tmp_path):
+    spec = json.loads(read_tokenizer(tokenizer_file(BYTE_TOKENIZER)))
+    spec["pre_tokenizer"]["use_regex"] = False
+    (tmp_path / "whole.json").write_text(json.dumps(spec))
+    with pytest.raises(ValueError, match="run on into white space"):
+        bpe.load(str(tmp_path / "whole.json"))
+
+
+@pytest.mark.parametrize(("memo_bytes", "computed"), [(10**6, "abcd"), (0, "abcdcbd")])
+def test_the_memo_saves_work_and_changes_no_value(monkeypatch, memo_bytes, computed):
+    monkeypatch.setattr("payrel.llm.batches.MEMO_BYTES", memo_bytes)
+    memo, asked = {}, []
+
+    def upper(keys: pa.Array) -> pa.Array:
+        asked.extend(keys.to_pylist())
+        return pc.utf8_upper(keys)
+
+    for keys in ("abc", "dcb", "", "d"):
+        assert recall(memo, pa.array(list(keys), pa.string()), upper).to_pylist() == [*keys.upper()]
+    assert "".join(asked) == computed
