@@ -9,6 +9,7 @@ from payrel.operators.audit import table_row_counts
 from payrel.operators.integrity import count_violations
 from payrel.schema import TABLES
 from payrel.sources.csv_files import parse_csv_table, table_files
+from payrel.sources.csv_headers import HeaderError
 from payrel.sources.store import Version, open_store
 from payrel.sources.warehouse import write_warehouse
 from payrel.star import Star
@@ -23,10 +24,11 @@ class LoadResult:
     records: dict[str, int]
     violations: list[Row]
     live: Version
+    bad_header: str | None = None
 
     @property
     def accepted(self) -> bool:
-        return not self.violations
+        return not self.violations and not self.bad_header
 
 
 def load_deliveries(
@@ -40,14 +42,21 @@ def load_deliveries(
     results = []
     with scratch_scope(spark):
         inspected = side_by_side(spark, lambda source: _inspect(spark, source), sources)
-        for source, (star, records, violations) in zip(sources, inspected, strict=True):
+        for source, outcome in zip(sources, inspected, strict=True):
+            if isinstance(outcome, HeaderError):
+                live = open_store(spark, warehouse)
+                results.append(LoadResult(source, {}, [], live, str(outcome)))
+                continue
+            star, records, violations = outcome
             if not violations:
                 write_warehouse(star, warehouse, source=source)
             results.append(LoadResult(source, records, violations, open_store(spark, warehouse)))
     return results
 
 
-def _inspect(spark: SparkSession, source: str) -> tuple[Star, dict[str, int], list[Row]]:
+def _inspect(
+    spark: SparkSession, source: str
+) -> tuple[Star, dict[str, int], list[Row]] | HeaderError:
     """A delivery's typed tables, their record counts and the rules that they break.
 
     The text is parsed once, into scratch tables. The checks and the final write then read only
@@ -55,7 +64,12 @@ def _inspect(spark: SparkSession, source: str) -> tuple[Star, dict[str, int], li
     """
     if not any(table_files(spark, source, table) for table in TABLES):
         raise FileNotFoundError(f"no CSV files of any table in {source}")
-    frames = side_by_side(spark, lambda each: staged(parse_csv_table(spark, source, each)), TABLES)
+    try:
+        frames = side_by_side(
+            spark, lambda table: staged(parse_csv_table(spark, source, table)), TABLES
+        )
+    except HeaderError as error:
+        return error
     parsed = Star(lambda table: frames[TABLES.index(table)])
     reports = [table_row_counts(parsed), count_violations(parsed).where("violations > 0")]
     records, violations = side_by_side(spark, lambda report: report.collect(), reports)

@@ -27,6 +27,8 @@ WRITE_OPTIONS = {
 }
 
 MALFORMED = "malformed"
+# A struct of a header's ``names``, its ``width`` and the ``places`` of a table's columns in it.
+LAYOUT = "layout"
 
 # What a typed cell must look like, apart from outer spaces. The cast then checks its range.
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -52,7 +54,8 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     """Add the table's typed columns and their fault flags to rows with a ``record_text``.
 
     ``malformed`` marks broken quoting or a wrong number of cells; all columns are then null.
-    A cell that does not fit its type is null, with its ``misfit_flag`` set.
+    A cell that does not fit its type is null, with its ``misfit_flag`` set. Cells are taken in
+    declared order, or by the rows' ``layout`` if they have one.
     """
     split = rf"""
         CASE WHEN NOT contains(record_text, '"') THEN split(record_text, ',')
@@ -60,14 +63,17 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
              THEN regexp_extract_all(concat(',', record_text), r',({CELL})')
         END"""
     kept = records.columns
+    width, places = len(table.fields), range(len(table.fields))
+    if LAYOUT in kept:
+        width, places = f"{LAYOUT}.width", [f"{LAYOUT}.places[{place}]" for place in places]
     # Exploding a single value keeps Catalyst from repeating the split in every later filter.
     cells = records.selectExpr("*", f"explode(array({split})) AS cells").selectExpr(
-        "*", f"NOT (array_size(cells) <=> {len(table.fields)}) AS {MALFORMED}"
+        "*", f"NOT (array_size(cells) <=> {width}) AS {MALFORMED}"
     )
     texts = cells.selectExpr(
         *kept,
         MALFORMED,
-        *(f"{_unquoted(place)} AS {name}_text" for place, name in enumerate(table.columns)),
+        *(f"{_unquoted(place)} AS {name}_text" for place, name in zip(places, table.columns)),
     )
     return texts.selectExpr(
         "*", *(f"{_typed(field)} AS {field.name}" for field in table.fields)
@@ -82,12 +88,7 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def well_formed(parsed: DataFrame, table: Table) -> DataFrame:
-    """The parsed records that are not malformed, with just the table's columns."""
-    return parsed.where(f"NOT {MALFORMED}").selectExpr(*table.columns)
-
-
-def _unquoted(place: int) -> str:
+def _unquoted(place: int | str) -> str:
     cell = f"get(cells, {place})"
     return f"""
         CASE WHEN {MALFORMED} OR {cell} = '' THEN NULL

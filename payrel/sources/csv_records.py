@@ -4,7 +4,7 @@ A record is a stretch of well-quoted text up to a line end, which may span lines
 is broken the record is just that line, so one stray quote never swallows its neighbours.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,13 @@ from payrel.operators.joins import broadcast_if_small, shortlist
 from payrel.operators.ordering import ordered_groups
 from payrel.schema import TEXT, Table
 from payrel.sources.csv_dialect import CELL, CELLS, QUOTED_TEXT
-from payrel.workspace import checkpointed, staged
+from payrel.sources.csv_headers import column_names, without_headers
+from payrel.workspace import checkpointed, collect_small, staged
 
 # An uncompressed file up to this size is cut into records in one piece; others, line by line.
 WHOLE_FILE_BYTES = 4 * 2**20
+# One task joins a record's lines, so two stray quotes that are far apart stop the job instead.
+MAX_RECORD_LINES = 100_000
 
 _RECORD = rf"(?!\z)({CELLS}\r?|[^\n]*+)(?:\n|\z)"
 _STAYS_IN_QUOTES = rf"\A{QUOTED_TEXT}\z"
@@ -26,27 +29,14 @@ _CLOSES_QUOTES = rf'\A{QUOTED_TEXT}"(?:,{CELL})*+\r?\z'
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 
 
-def header(table: Table) -> str:
-    """The first line of each of the table's files."""
-    return ",".join(table.columns)
-
-
-def as_line(record: Column, own_header: Column) -> Column:
+def as_line(record: Column) -> Column:
     """A record's text in a form that reads back from a file as just that record.
 
-    Two kinds need respelling. Broken quoting is marked so that it cannot pair up with that of
-    another line, and a record that reads like a header has only its first cell quoted.
+    Broken quoting is marked so that it cannot pair up with that of another line.
     """
     is_suspect = record.contains('"') | record.contains("\n")
     marked = F.concat(F.lit('?"?'), F.translate(record, "\n", " "))
-    all_quoted, first_quoted = (
-        F.regexp_replace(own_header, cells, '"$0"') for cells in (r"\w+", r"^\w+")
-    )
-    return (
-        F.when(is_suspect & ~record.rlike(rf"\A{CELLS}\z"), marked)
-        .when((record == own_header) | (is_suspect & (record == all_quoted)), first_quoted)
-        .otherwise(record)
-    )
+    return F.when(is_suspect & ~record.rlike(rf"\A{CELLS}\z"), marked).otherwise(record)
 
 
 def read_records(
@@ -54,30 +44,38 @@ def read_records(
     paths: Sequence[str],
     table: Table,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    needed: Collection[str] | None = None,
 ) -> DataFrame:
-    """The ``record_text`` of every record but the headers in a table's files or folders."""
+    """The records in a table's files or folders, ``without_headers``."""
     lines = _read_text(spark, paths)
-    if not _has_free_text(table):
-        return _without_headers(lines.selectExpr("value AS record_text"), table)
-
-    is_plain = F.col("_metadata.file_name").rlike(r"\.(csv|txt)\z")
-    is_small = is_plain & (F.col("_metadata.file_size") <= whole_file_bytes)
-    content = F.regexp_replace("value", _BYTE_ORDER_MARK, "")
-    records = (
-        _read_text(spark, paths, whole=True)
-        .where(is_small)
-        .select(F.explode(F.regexp_extract_all(content, F.lit(_RECORD))).alias("record_text"))
-    )
-    large = lines.where(~is_small)
-    if not large.isEmpty():
-        records = records.union(_join_quoted_lines(_number_lines(large)).select("record_text"))
-    return _without_headers(records, table)
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    if _has_free_text(table):
+        is_plain = F.col("_metadata.file_name").rlike(r"\.(csv|txt)\z")
+        is_small = is_plain & (F.col("_metadata.file_size") <= whole_file_bytes)
+        content = F.regexp_replace("value", _BYTE_ORDER_MARK, "")
+        found = F.regexp_extract_all(content, F.lit(_RECORD))
+        files = _read_text(spark, paths, whole=True).where(is_small)
+        records = files.select(file_name, F.posexplode(found).alias("place", "record_text"))
+        large = lines.where(~is_small)
+        if not large.isEmpty():
+            records = records.union(_join_quoted_lines(_number_lines(large)))
+    else:
+        place = F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL)")
+        records = lines.select(file_name, place.alias("place"), F.col("value").alias("record_text"))
+    return without_headers(_without_line_ends(records), table, needed)
 
 
 def read_located_records(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
-    """``read_records`` with ``file_name`` and ``record_no``, the record's first line from 0."""
+    """``file_name, record_no, record_text``; the number is the record's first line, from 0.
+
+    Headers must list the table's columns in order, and are left out.
+    """
     lines = _number_lines(_read_text(spark, paths))
-    return _without_headers(_join_quoted_lines(lines) if _has_free_text(table) else lines, table)
+    headers = _without_line_ends(lines.where("record_no = 0")).groupBy("record_text")
+    for line, file in collect_small(headers.agg(F.min("file_name")), "different headers"):
+        column_names(line, file, table)
+    lines = lines.where("record_no > 0")
+    return _without_line_ends(_join_quoted_lines(lines) if _has_free_text(table) else lines)
 
 
 def _has_free_text(table: Table) -> bool:
@@ -89,15 +87,10 @@ def _read_text(spark: SparkSession, paths: Sequence[str], whole: bool = False) -
     return spark.read.text(list(paths), wholetext=whole, lineSep="\n", recursiveFileLookup=True)
 
 
-def _without_headers(records: DataFrame, table: Table) -> DataFrame:
-    """Skip the lines that list the column names, all bare or all quoted.
-
-    Any other header, such as one with swapped columns, is read as a record and fails its checks.
-    """
-    headers = [header(table), ",".join(f'"{column}"' for column in table.columns)]
+def _without_line_ends(records: DataFrame) -> DataFrame:
     text = F.col("record_text")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("record_text", bare).where(~text.isin(headers))
+    return records.withColumn("record_text", bare)
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
@@ -125,8 +118,16 @@ def _number_lines(lines: DataFrame) -> DataFrame:
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Merge the numbered lines of each record that spans several."""
     place = ["file_name", "record_no"]
-    spanned = _quoted_spans(lines).selectExpr(
-        "file_name", "first_line", "explode(sequence(first_line, last_line)) AS record_no"
+    too_long = F.format_string(
+        f"%s: the quote on line %d stays open for over {MAX_RECORD_LINES:,} lines",
+        "file_name",
+        F.col("first_line") + 1,
+    )
+    numbers = F.when(
+        F.expr("last_line - first_line") < MAX_RECORD_LINES, F.sequence("first_line", "last_line")
+    ).otherwise(F.raise_error(too_long))
+    spanned = _quoted_spans(lines).select(
+        "file_name", "first_line", F.explode(numbers).alias("record_no")
     )
     members = broadcast_if_small(shortlist(spanned))
     pieces = F.sort_array(F.collect_list(F.struct("record_no", "record_text")))["record_text"]

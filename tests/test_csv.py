@@ -9,9 +9,10 @@ import pytest
 
 from payrel.schema import BANKS, MERCHANTS, TXNS, USERS
 from payrel.sources import archive
-from payrel.sources.csv_dialect import parse_records
+from payrel.sources.csv_dialect import LAYOUT, parse_records
 from payrel.sources.csv_files import read_csv_table, table_files, write_csv_star
-from payrel.sources.csv_records import header, read_located_records, read_records
+from payrel.sources.csv_headers import header
+from payrel.sources.csv_records import read_located_records, read_records
 from payrel.workspace import literal_rows
 from tests.odd_tables import AWKWARD_TEXT, csv_line
 from tests.support import assert_same_rows, at, make_star, payment, rows, settings
@@ -64,7 +65,7 @@ def test_records_are_found_whatever_their_text(spark, tmp_path, whole_file_bytes
     path = tmp_path / "merchants.csv"
     path.write_text(line_end.join([header(MERCHANTS), *records]), "utf-8-sig", newline="")
     with settings(spark, TINY_SPLITS):
-        found = rows(read_records(spark, [str(path)], MERCHANTS, whole_file_bytes))
+        found = rows(read_records(spark, [str(path)], MERCHANTS, whole_file_bytes).drop(LAYOUT))
     assert_same_rows(found, list(zip(records)))
 
 
@@ -82,7 +83,7 @@ def test_both_readers_agree_on_arbitrary_text(spark, tmp_path):
     random = Random(2)
     for number in range(3):
         content = "".join(random.choices('a,"\n\r', [2, 3, 3, 3, 0.3], k=1500))
-        (tmp_path / f"users_{number}.csv").write_text(content, newline="")
+        (tmp_path / f"users_{number}.csv").write_text(f"{header(USERS)}\n{content}", newline="")
     whole = rows(read_records(spark, [str(tmp_path)], USERS))
     with settings(spark, TINY_SPLITS):
         assert_same_rows(rows(read_records(spark, [str(tmp_path)], USERS, 0)), whole)

@@ -65,7 +65,7 @@ def test_a_file_with_swapped_columns_is_refused(spark, tmp_path):
     attempts, analyses = report.load_and_analyse(
         spark, [source], str(tmp_path / "warehouse"), str(tmp_path / "report")
     )
-    assert [tuple(row) for row in attempts[0].violations] == [("devices", "device_id", "type", 1)]
+    assert not attempts[0].accepted and "devices_more.csv" in attempts[0].bad_header
     assert analyses is None and not (tmp_path / "warehouse").exists()
 
 
