@@ -88,18 +88,38 @@ def reconcile_feed(feed: DataFrame, txns: DataFrame) -> DataFrame:
 
 
 def feed_health(feed: DataFrame) -> DataFrame:
-    """Per day of sending, how much of the feed the live monitors saw, and what they missed."""
+    """Per day of sending, how much of the feed the live monitors saw, and what they missed.
+
+    ``missed_failures`` are the payments whose failure was only ever reported over two hours late,
+    on the day of the first such message. Other late FAILED messages are ``restated_failures``, and
+    those without a payment time, or sent before it, are ``untimed_failures``.
+    """
+    day, paid_at = F.to_date("sent_at"), F.col("txn_time")
+    late = (F.col("sent_at") > paid_at + seconds(LIVE_SECONDS)).eqNullSafe(True)
+    live = is_live().eqNullSafe(True)
+    missed = (
+        feed.where(is_failed() & (live | late))
+        .groupBy("txn_id")
+        .agg(F.min(day).alias("day"), F.bool_or(live).alias("seen"))
+        .groupBy("day")
+        .agg(F.expr("count_if(NOT seen) AS missed"))
+    )
     return (
         feed.groupBy("message_id", "sent_at", "txn_time", "status")
         .count()
-        .withColumn("live", is_live().eqNullSafe(True))
-        .groupBy(F.to_date("sent_at").alias("day"))
+        .withColumn("live", live)
+        .groupBy(day.alias("day"))
         .agg(
             F.count("*").alias("messages"),
             (F.sum("count") - F.count("*")).alias("copies"),
             percent("count_if(live)", "count(*)").alias("live_pct"),
-            F.count_if(~F.col("live") & is_failed()).alias("missed_failures"),
             F.max(seconds_between("txn_time", "sent_at")).alias("longest_delay_seconds"),
+            F.count_if(is_failed() & ~live & ~late).alias("untimed_failures"),
+            F.count_if(is_failed() & late).alias("late"),
         )
+        .join(missed, "day", "left")
+        .withColumn("missed_failures", F.zeroifnull("missed"))
+        .withColumn("restated_failures", F.expr("late - missed_failures"))
+        .drop("late", "missed")
         .orderBy("day")
     )

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrel.operators.joins import BalancedJoin, shortlist
+from payrel.operators.joins import BalancedJoin, is_small, shortlist
 from payrel.schema import ID, TABLES, TXNS, Table
 from payrel.sources.csv_dialect import MALFORMED, misfit_flag, typed_fields
 from payrel.star import Star
@@ -98,11 +98,13 @@ def flag_orphans(payments: DataFrame, dimensions: Star, by: Sequence[str] = ())
     normally short enough to broadcast, however many users and merchants there are.
     """
     unknown = shortlist(_unknown_ids(dimensions.replacing(txns=payments), by))
-    flagged = payments
+    flagged, all_short = payments, is_small(unknown)
     for number, field in enumerate(FOREIGN_KEYS):
         missing = unknown.where(f"column_no = {number}").selectExpr(
             *by, f"id AS {field.name}", f"true AS missing_{number}"
         )
+        # Each list is measured by itself, or one long one would make all six joins shuffle.
+        missing = missing if all_short else shortlist(missing)
         flagged = BalancedJoin(payments, [*by, field.name]).attach(missing, onto=flagged)
     flags = ", ".join(f"missing_{number}" for number in range(len(FOREIGN_KEYS)))
     return flagged.selectExpr(*payments.columns, f"coalesce({flags}, false) AS is_orphan")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrel.functions.clock import bucket
 from payrel.operators.feed import REVISION, is_accepted, latest_revisions, supersedes, with_verdict
 from payrel.operators.joins import mentioned, unmentioned
 from payrel.schema import TXNS
-from payrel.sources.store import Version
+from payrel.sources.store import Version, stored_file
 from payrel.sources.warehouse import MONTH, clustered
 from payrel.star import Star
 from payrel.workspace import collect_small, scratch_scope, staged
@@ -15,7 +14,7 @@ from payrel.workspace import collect_small, scratch_scope, staged
 FEED_QUARANTINE = "feed_quarantine"
 
 # A merged payment remembers the message that last set it, so that replaying that message, or an
-# older one, changes nothing. These columns are null in months that no merge has rewritten.
+# older one, changes nothing. These columns are null in files that no merge has rewritten.
 _STORED = f"{TXNS.ddl}, origin string, sent_at timestamp_ntz, message_id bigint, {MONTH} date"
 _COLUMNS = (*TXNS.columns, "origin", *REVISION)
 
@@ -23,22 +22,21 @@ _COLUMNS = (*TXNS.columns, "origin", *REVISION)
 def merge_feed(warehouse: Version, feed: DataFrame, dimensions: Star) -> Version:
     """Apply each payment's latest valid message, and quarantine the invalid ones.
 
-    Only the months that a payment leaves or enters are rewritten. Payments and quarantine are
+    Only the files that hold a corrected payment are rewritten. Payments and quarantine are
     published together, so readers see all of the merge or none of it.
     """
     draft = warehouse.draft()
     with scratch_scope(warehouse.spark):
-        judged = with_verdict(feed, dimensions)
-        stored = warehouse.read(TXNS.name, _STORED)
+        judged = staged(with_verdict(feed, dimensions))
+        stored = warehouse.read(TXNS.name, _STORED).withColumn("file", stored_file())
         revisions = latest_revisions(judged.where(is_accepted()))
         changes = staged(_changes(revisions, mentioned(stored, feed)))
 
-        touched = changes.select(F.explode(F.array(bucket(MONTH), "left_month"))).dropna()
-        months = [month for (month,) in collect_small(touched.distinct(), "months")]
-        if months:
-            unchanged = unmentioned(stored.where(F.col(MONTH).isin(months)), changes)
+        if touched := collect_small(changes.select("old_file").distinct(), "files"):
+            opened = draft.take_out(TXNS.name, [file for (file,) in touched if file], _STORED)
+            unchanged = unmentioned(opened, changes)
             rewritten = unchanged.select(*_COLUMNS).union(changes.select(*_COLUMNS))
-            draft.append(TXNS.name, clustered(rewritten), MONTH, replacing=months)
+            draft.append(TXNS.name, clustered(rewritten), MONTH)
 
         refused = judged.where(~is_accepted()).distinct()
         if FEED_QUARANTINE in draft:
@@ -54,14 +52,14 @@ def merged_payments(warehouse: Version) -> DataFrame:
 
 
 def _changes(revisions: DataFrame, stored: DataFrame) -> DataFrame:
-    """The revisions that are news, with their ``origin`` and the month they take a row from."""
-    before = stored.select("txn_id", F.struct(MONTH, "origin", *REVISION).alias("before"))
+    """The revisions that are news, with their ``origin`` and the file they take a row from."""
+    before = stored.select("txn_id", F.struct("file", "origin", *REVISION).alias("before"))
     return (
         revisions.join(before, "txn_id", "left")
         .where(supersedes("before"))
         .selectExpr(
             *revisions.columns,
             "IF(before IS NULL, 'inserted', coalesce(before.origin, 'updated')) AS origin",
-            f"before.{MONTH} AS left_month",
+            "before.file AS old_file",
         )
     )

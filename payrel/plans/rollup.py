@@ -1,15 +1,16 @@
 """Monthly totals per bank and mode, kept current from each day's gateway messages."""
 
-import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrel.functions.clock import bucket
 from payrel.operators.feed import is_accepted, latest_revisions, with_verdict
-from payrel.operators.joins import mentioned
+from payrel.operators.joins import id_ranges, mentioned
 from payrel.operators.tallies import failure_rate, tally
 from payrel.plans.ledger import TOTALS, book_revisions, entry
+from payrel.schema import TABLES
 from payrel.sources.store import Version, open_store
 from payrel.star import Star
 from payrel.workspace import collect_small, scratch_scope, staged
@@ -20,27 +21,29 @@ KEYS = ("month", "bank_id", "mode_id")
 def refresh_rollup(star: Star, feed: DataFrame, target: str) -> Version:
     """Bring the stored totals up to date, publishing them after each day of the feed.
 
-    They start from the star's payments, and start over if those have since been reloaded. A day
-    is applied again only if its messages differ from last time, so a stopped run resumes where
-    it was.
+    They start from the star's payments, and start over if any of its tables has since changed. A
+    day is applied again only if its messages differ from last time. So a stopped run resumes where
+    it was, and a run with nothing new reads no payment.
     """
     spark = feed.sparkSession
-    version = open_store(spark, target)
-    base = hashlib.sha256("\n".join(sorted(star.txns.inputFiles())).encode()).hexdigest()
+    version, base = open_store(spark, target), _stamp(star)
     if version.notes.get("base") != base:
         draft = version.blank_draft()
         draft.replace(TOTALS, tally(star.txns, *KEYS).drop("total_amount"))
         version = draft.publish(base=base, days={})
 
+    sent_on = F.to_date("sent_at")
+    days = collect_small(feed.groupBy(sent_on).agg(_digest("message_id")), "days of messages")
+    changed = {day: digest for day, digest in days if version.notes["days"].get(str(day)) != digest}
+    if not changed:
+        return version
     with scratch_scope(spark):
-        revisions = staged(_daily_revisions(star, feed), partition_by="day")
-        days = revisions.groupBy("day").agg(F.bit_xor(F.xxhash64("message_id")))
-        for day, fingerprint in sorted(collect_small(days, "days of messages")):
-            applied = version.notes["days"]
-            if applied.get(str(day)) != fingerprint:
-                draft = version.draft()
-                book_revisions(draft, revisions.where(F.col("day") == day), KEYS)
-                version = draft.publish(days=applied | {str(day): fingerprint})
+        messages = feed.where(sent_on.isin(list(changed)))
+        revisions = staged(_daily_revisions(star, messages), partition_by="day")
+        for day in sorted(changed):
+            draft = version.draft()
+            book_revisions(draft, revisions.where(F.col("day") == day), KEYS)
+            version = draft.publish(days=version.notes["days"] | {str(day): changed[day]})
     return version
 
 
@@ -49,6 +52,20 @@ def read_rollup(version: Version) -> DataFrame:
     return version.read(TOTALS).select(*KEYS, "total", "failed", failure_rate(), "revenue_lost")
 
 
+def _stamp(star: Star) -> str:
+    """A digest of the path, size and age of the star's files, or of the rows that have none."""
+    files = {table: star[table].inputFiles() for table in TABLES}
+    parts = [star[table].agg(_digest(*table.columns)) for table in TABLES if not files[table]]
+    if paths := [unquote(path) for paths in files.values() for path in paths]:
+        listing = star.txns.sparkSession.read.format("binaryFile").load(paths)
+        parts.append(listing.agg(_digest("path", "length", "modificationTime")))
+    return " ".join(part.first()[0] for part in parts)
+
+
+def _digest(*columns: str) -> Column:
+    return F.zeroifnull(F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))).cast("string")
+
+
 def _daily_revisions(star: Star, feed: DataFrame) -> DataFrame:
     """Each payment's last valid message of each day. One scan of the payments serves all days."""
     messages = (
@@ -56,7 +73,8 @@ def _daily_revisions(star: Star, feed: DataFrame) -> DataFrame:
         .where(is_accepted())
         .withColumns({"day": F.to_date("sent_at"), "entry": _entry()})
     )
-    openings = mentioned(star.txns, feed).select("txn_id", _entry().alias("opening"))
+    stored = mentioned(star.txns.where(id_ranges(feed)), feed)
+    openings = stored.select("txn_id", _entry().alias("opening"))
     return latest_revisions(messages, ["entry"], ["txn_id", "day"]).join(openings, "txn_id", "left")
 
 

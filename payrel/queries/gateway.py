@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from payrel.operators import feed
-from payrel.plans import merge, rollup
+from payrel.plans import history, merge, rollup
 from payrel.queries.sql_parts import (
     FAILURES,
     IS_LIVE,
@@ -71,10 +71,36 @@ def feed_health(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_health(read_feed(spark, folder))
 
 
+_LATE_FAILURE = "(status = 'FAILED' AND sent_at > txn_time + INTERVAL 2 HOUR)"
 FEED_HEALTH_SQL = f"""
 SELECT sent_at::DATE AS day, count(DISTINCT message_id) AS messages, count(*) - messages AS copies,
        {pct(f"count(DISTINCT message_id) FILTER {IS_LIVE}", "messages")} AS live_pct,
-       count(DISTINCT message_id) FILTER (status = 'FAILED' AND {IS_LIVE} IS NOT true)
-           AS missed_failures,
-       max(floor((epoch_us(sent_at) - epoch_us(txn_time)) / 1e6))::BIGINT AS longest_delay_seconds
-FROM txn_feed GROUP BY day"""
+       max(floor((epoch_us(sent_at) - epoch_us(txn_time)) / 1e6))::BIGINT AS longest_delay_seconds,
+       count(DISTINCT message_id) FILTER (status = 'FAILED' AND (sent_at >= txn_time) IS NOT true)
+           AS untimed_failures,
+       count(DISTINCT txn_id) FILTER (sent_at = first_late AND seen = 0) AS missed_failures,
+       count(DISTINCT message_id) FILTER {_LATE_FAILURE} - missed_failures AS restated_failures
+FROM (SELECT *, min(sent_at) FILTER {_LATE_FAILURE} OVER payment AS first_late,
+             count(*) FILTER (status = 'FAILED' AND {IS_LIVE}) OVER payment AS seen
+      FROM txn_feed WINDOW payment AS (PARTITION BY txn_id))
+GROUP BY day"""
+
+
+def payment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every payment, with the times from which and until which it held."""
+    star = read_star(spark, folder)
+    started = history.start_history(star.txns, scratch_folder(spark, "history"))
+    return history.extend_history(started, read_feed(spark, folder), star).read(history.HISTORY)
+
+
+_VALUES = ", ".join(feed.VALUES)
+PAYMENT_HISTORY_SQL = f"""
+WITH states AS (
+    SELECT {PAYMENT_COLUMNS}, NULL::TIMESTAMP AS valid_from FROM txns
+    UNION ALL SELECT {PAYMENT_COLUMNS}, sent_at FROM {JUDGED_MESSAGES} WHERE verdict = 'accepted'
+    QUALIFY message_id = max(message_id) OVER (PARTITION BY txn_id, sent_at))
+SELECT txn_id, row_number() OVER life::INT AS version, {_VALUES}, valid_from,
+       lead(valid_from) OVER life AS valid_to
+FROM (FROM states QUALIFY ({_VALUES}) IS DISTINCT FROM
+          lag(({_VALUES})) OVER (PARTITION BY txn_id ORDER BY valid_from NULLS FIRST))
+WINDOW life AS (PARTITION BY txn_id ORDER BY valid_from NULLS FIRST)"""

@@ -1,25 +1,35 @@
 """Merging the feed into the warehouse and into stored totals, in pieces and with stops."""
 
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
+from payrel.operators.feed import feed_health
+from payrel.plans.history import HISTORY, extend_history, payments_as_of, start_history
 from payrel.plans.merge import FEED_QUARANTINE, merge_feed, merged_payments
 from payrel.plans.rollup import read_rollup, refresh_rollup
-from payrel.queries.gateway import MERGE_FEED_SQL, REFRESH_MONTHLY_ROLLUP_SQL
+from payrel.queries.gateway import MERGE_FEED_SQL, PAYMENT_HISTORY_SQL, REFRESH_MONTHLY_ROLLUP_SQL
 from payrel.queries.streams import STREAM_INGEST_SQL
 from payrel.schema import FEED
 from payrel.sources.parquet import read_feed, read_star
-from payrel.sources.store import open_store
+from payrel.sources.store import compact, open_store
 from payrel.sources.warehouse import write_payments
 from payrel.workspace import literal_rows
 from tests.support import (
+    DIMENSION_ROWS,
     assert_same_rows,
+    at,
     make_star,
     message,
     payment,
     rows,
+    rows_read,
     run_sql,
+    settings,
     stopping_at_publish,
+    write_rows,
+    write_tables,
 )
 
 
@@ -46,10 +56,11 @@ def test_merging_in_any_pieces_and_twice_gives_the_same_table(star, feed, odd_fo
     )
 
 
-def test_a_merge_is_atomic_and_rewrites_only_the_months_it_touches(spark, tmp_path):
-    txns = [payment(month, time=f"2025-0{month}-10 10:00:00", reason=1) for month in (1, 2, 3)]
+def test_a_merge_is_atomic_and_rewrites_only_the_file_that_it_corrects(spark, tmp_path):
+    txns = [payment(day, time=f"2025-02-0{day} 10:00:00", reason=1) for day in (1, 2, 3)]
     star = make_star(spark, txns)
-    before = write_payments(star.txns, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        before = write_payments(star.txns, str(tmp_path))
     move = message(1, "2025-10-01 00:00:00", 2, "FAILED", "2025-03-20 10:00:00")
     feed = literal_rows(spark, [move], FEED.ddl)
 
@@ -58,13 +69,14 @@ def test_a_merge_is_atomic_and_rewrites_only_the_months_it_touches(spark, tmp_pa
     assert open_store(spark, str(tmp_path)) == before
 
     after = merge_feed(before, feed, star)
-    january, march = after.folders("txns")
-    assert january == before.folders("txns")[0] and march not in before.folders("txns")
-    assert sorted(rows(merged_payments(after))) == [
-        (*txns[0], "kept"),
-        (*move[2:], "updated"),
-        (*txns[2], "kept"),
-    ]
+    old_files, new_files = (set(each.read("txns").inputFiles()) for each in (before, after))
+    (rewritten,) = old_files - new_files
+    assert len(new_files - old_files) == 1
+    unused = [path for path in after.superseded() if "draft=v1-" in path]
+    assert unused == [urlparse(rewritten).path]
+    expected = [(*txns[0], "kept"), (*move[2:], "updated"), (*txns[2], "kept")]
+    assert sorted(rows(merged_payments(after))) == expected
+    assert sorted(rows(merged_payments(compact(after)))) == expected
 
 
 def test_the_rollup_survives_late_messages_stops_and_repeats(star, feed, odd_folder, tmp_path):
@@ -89,3 +101,50 @@ def test_the_rollup_starts_over_when_its_payments_are_reloaded(spark, tmp_path):
         stored = write_payments(star.txns, str(tmp_path / "warehouse")).read("txns")
         version = refresh_rollup(star.replacing(txns=stored), feed, str(tmp_path / "rollup"))
         assert rows(read_rollup(version).select("total", "failed")) == [(count, 1)]
+
+
+def test_the_rollup_notices_a_replaced_file_and_otherwise_reads_no_payment(spark, tmp_path):
+    correction = message(1, "2025-10-01 00:00:00", 1, "FAILED")
+    tables = DIMENSION_ROWS | {"txns": [payment(1)], "txn_feed": [correction]}
+    folder = write_tables(tmp_path / "tables", tables)
+
+    def refresh():
+        return refresh_rollup(read_star(spark, folder), read_feed(spark, folder), f"{tmp_path}/out")
+
+    refresh()
+    write_rows(tmp_path / "tables" / "txns.parquet", "txns", list(map(payment, range(500))))
+    assert rows(read_rollup(refresh()).select("total", "failed")) == [(500, 1)]
+    assert 0 < rows_read(spark, refresh) < 20
+
+
+def test_the_history_is_the_same_in_any_pieces_and_after_a_stop(star, feed, odd_folder, tmp_path):
+    is_even = F.col("message_id") % 2 == 0
+    version = extend_history(start_history(star.txns, str(tmp_path)), feed.where(is_even), star)
+    with stopping_at_publish():
+        extend_history(version, feed, star)
+    version = extend_history(start_history(star.txns, str(tmp_path)), feed.where(~is_even), star)
+    assert extend_history(version, feed, star) == version
+    assert_same_rows(rows(version.read(HISTORY)), rows(run_sql(odd_folder, PAYMENT_HISTORY_SQL)))
+
+
+def test_a_delayed_message_turns_a_restatement_into_a_version(spark, tmp_path):
+    star = make_star(spark, [payment(1)])
+    version = start_history(star.txns, str(tmp_path))
+    for news in (message(2, "2025-10-03", 1), message(1, "2025-10-02", 1, "FAILED")):
+        version = extend_history(version, literal_rows(spark, [news], FEED.ddl), star)
+    states = [rows(payments_as_of(version, at(f"2025-10-0{day}"))) for day in (1, 2, 3)]
+    assert states == [[payment(1)], [payment(1, "FAILED")], [payment(1)]]
+
+
+def test_feed_health_counts_each_failure_that_the_monitors_missed_once(spark):
+    paid = "2025-10-01 01:00:00"
+    seen, missed, early = 1, 2, 3
+    reports = [(seen, "03:00"), (seen, "09:00"), (missed, "03:01"), (missed, "10:00")]
+    reports.append((early, "00:59"))
+    messages = [
+        message(number, f"2025-10-01 {sent}", txn_id, "FAILED", paid)
+        for number, (txn_id, sent) in enumerate(reports)
+    ]
+    (day,) = feed_health(literal_rows(spark, [*messages, messages[2]], FEED.ddl)).collect()
+    assert (day.messages, day.copies, day.live_pct) == (5, 1, 20)
+    assert (day.missed_failures, day.restated_failures, day.untimed_failures) == (1, 2, 1)
