@@ -15,7 +15,7 @@ from payrel.models.terms import fit_factors, terms, vocabulary_of
 from payrel.operators.joins import BalancedJoin
 from payrel.operators.tallies import tally
 from payrel.sources.store import Version, open_store
-from payrel.workspace import checkpointed, side_by_side
+from payrel.workspace import checkpointed, side_by_side, staged
 
 MAX_RISK = 0.95
 # A month's payments count half as much for every so many days of age.
@@ -40,12 +40,16 @@ def train_failure_model(view: DataFrame, target: str) -> Version:
     """Learn from the payments in a view and publish the model at ``target``."""
     draft = open_store(view.sparkSession, target).draft()
     draft.notes |= _fit_route_factors(view)
-    expected = F.sum(_route_risk(draft))
+    by_party = view.withColumn("risk", _route_risk(draft)).groupingSets(
+        [[key] for key in _PARTY_PRIORS], *_PARTY_PRIORS
+    )
+    sums = F.count_if(is_failed()).alias("failed"), F.sum("risk").alias("expected")
+    parties = staged(by_party.agg(*sums))
 
     def fit_party(key: str) -> None:
         prior = _PARTY_PRIORS[key]
-        factor = (F.count_if(is_failed()) + prior) / (expected + prior)
-        draft.replace(f"{key}_factors", view.groupBy(key).agg(factor.alias(f"{key}_factor")))
+        factor = f"(failed + {prior}) / (expected + {prior}) AS {key}_factor"
+        draft.replace(f"{key}_factors", parties.dropna(subset=key).selectExpr(key, factor))
 
     side_by_side(view.sparkSession, fit_party, _PARTY_PRIORS)
     return draft.publish()

@@ -1,9 +1,10 @@
 """Learn from past retries what to offer a user whose payment has just failed.
 
 A retry pulls three levers: its mode, its bank and how long it waits. Its risk of failing again is
-a product of factors: one for the mode and the bank as such and, depending on why the first
-attempt failed, one for keeping or leaving each of them and one for the wait. Users chose their
-own retries, so the advice is where to start an experiment, not the result of one.
+a product of factors: for the mode, the bank and the two together; for the device and the mode on
+it; and, depending on why the first attempt failed, for keeping or leaving the mode and the bank
+and for the wait. Users chose their own retries, so the advice is where to start an experiment, not
+the result of one.
 """
 
 import json
@@ -16,11 +17,11 @@ from payrel.functions.clock import seconds_between
 from payrel.models.terms import TERMS, fit_factors, term, vocabulary_of
 from payrel.operators.retries import link_retries
 from payrel.operators.tallies import tally, with_labels
-from payrel.schema import BANKS, MODES, REASONS
+from payrel.schema import REASONS, ROUTE
 from payrel.star import Star
 from payrel.workspace import checkpointed
 
-FAILURE_KIND = ("reason_text", "bank_name", "mode_name")
+FAILURE_KIND = ("reason_text", "bank_name", "mode_name", "device")
 LEVERS = ("mode", "bank", "wait")
 # The shortest wait of each band, in seconds.
 WAIT_BANDS = (0, 60, 300, 900)
@@ -31,7 +32,7 @@ _PRIOR = 20
 
 def retry_outcomes(star: Star) -> DataFrame:
     """A tally of the retries by the kind of failure before them and their three levers."""
-    attempts = link_retries(star.txns, keep=["bank_id", "mode_id", "reason_id"]).rows
+    attempts = link_retries(star.txns, keep=["bank_id", "mode_id", "device_id", "reason_id"]).rows
     waited = seconds_between("previous.txn_time", "txn_time")
     band = F.coalesce(*(F.when(waited >= least, least) for least in reversed(WAIT_BANDS)))
     counts = (
@@ -40,6 +41,7 @@ def retry_outcomes(star: Star) -> DataFrame:
             "previous.reason_id",
             "previous.bank_id",
             "previous.mode_id",
+            "previous.device_id",
             F.col("bank_id").alias("retry_bank_id"),
             F.col("mode_id").alias("retry_mode_id"),
             band.cast("string").alias("wait"),
@@ -47,7 +49,7 @@ def retry_outcomes(star: Star) -> DataFrame:
         .agg(F.count("*").alias("total"), F.count_if("failed").alias("failed"))
     )
     return (
-        with_labels(with_labels(counts, star, [BANKS, MODES]), star, [REASONS], "left")
+        with_labels(with_labels(counts, star, ROUTE), star, [REASONS], "left")
         .join(star.banks.toDF("retry_bank_id", "bank"), "retry_bank_id")
         .join(star.modes.toDF("retry_mode_id", "mode"), "retry_mode_id")
         .fillna({"reason_text": NO_REASON})
@@ -56,49 +58,71 @@ def retry_outcomes(star: Star) -> DataFrame:
 
 
 def learn_fallback_routes(star: Star) -> DataFrame:
-    """Per reason, bank and mode of a retried failure, the mode, bank and wait to offer next.
+    """Per reason, bank, mode and device of a retried failure, the mode, bank and wait to offer.
 
-    ``observed_success`` is how such retries went so far, and ``expected_success`` how they
-    should go if users take the offer.
+    ``observed_success`` is how such retries went so far, and ``expected_success`` how they should
+    go if users take the offer. Many users have just one bank; for them there is ``same_bank_mode``,
+    with its ``same_bank_success``.
     """
     outcomes = checkpointed(retry_outcomes(star))
     base, risk_of = _fit(outcomes)
-    tried = outcomes.agg(*(F.collect_set(lever).alias(lever) for lever in LEVERS)).first()
+    tried = outcomes.agg(F.collect_set(F.array("bank", "mode")), F.collect_set("wait")).first()
+    routes = F.from_json(F.lit(json.dumps(tried[0])), "array<array<string>>")
+    same_bank = F.filter(routes, lambda route: route[0] == F.col("bank_name"))
 
-    def safest(lever: str) -> Column:
+    def safest(options: Column, terms_of: Callable[[Column], Column]) -> Column:
         def rated(option: Column) -> Column:
-            return F.struct(risk_of(_terms(lever, option)).alias("risk"), option.alias("option"))
+            return F.struct(risk_of(terms_of(option)).alias("risk"), option.alias("option"))
 
-        return F.array_min(F.transform(F.lit(tried[lever]).cast("array<string>"), rated))
+        return F.array_min(F.transform(options, rated))
 
-    risk = F.least(base * F.expr("mode.risk * bank.risk * wait.risk"), F.lit(1.0))
+    def success(route: str) -> Column:
+        return 1 - F.least(base * F.expr(f"{route}.risk * wait.risk"), F.lit(1.0))
+
+    offers = {
+        "route": safest(routes, _route_terms),
+        "own": safest(F.array_append(same_bank, F.array("bank_name", "mode_name")), _route_terms),
+        "wait": safest(F.lit(tried[1]).cast("array<string>"), _wait_terms),
+    }
     return (
         tally(outcomes, *FAILURE_KIND)
-        .withColumns({lever: safest(lever) for lever in LEVERS})
+        .withColumns(offers)
         .select(
             *FAILURE_KIND,
-            F.col("mode.option").alias("offer_mode"),
-            F.col("bank.option").alias("offer_bank"),
+            F.col("route.option")[1].alias("offer_mode"),
+            F.col("route.option")[0].alias("offer_bank"),
             F.col("wait.option").cast("int").alias("wait_seconds"),
             F.col("total").alias("retries"),
             F.expr("1 - failed / total AS observed_success"),
-            (1 - risk).alias("expected_success"),
+            success("route").alias("expected_success"),
+            F.col("own.option")[1].alias("same_bank_mode"),
+            success("own").alias("same_bank_success"),
         )
     )
 
 
-def _terms(lever: str, option: Column) -> Column:
-    """The model's terms for one lever's option, after the row's kind of failure."""
-    reason = F.col("reason_text")
-    if lever == "wait":
-        return F.array(term(lever, option), term("wait after", reason, option))
-    kept = option == F.col(f"{lever}_name")
-    return F.array(term(lever, option), term(f"same {lever} after", reason, kept))
+def _route_terms(route: Column) -> Column:
+    """The model's terms for a pair of bank and mode, after the row's kind of failure."""
+    bank, mode, reason, device = route[0], route[1], F.col("reason_text"), F.col("device")
+    return F.array(
+        term("bank", bank),
+        term("mode", mode),
+        term("route", bank, mode),
+        term("device", device),
+        term("mode on", device, mode),
+        term("same bank after", reason, bank == F.col("bank_name")),
+        term("same mode after", reason, mode == F.col("mode_name")),
+    )
+
+
+def _wait_terms(wait: Column) -> Column:
+    return F.array(term("wait", wait), term("wait after", F.col("reason_text"), wait))
 
 
 def _fit(outcomes: DataFrame) -> tuple[float, Callable[[Column], Column]]:
     """The base risk, and a function from an array of terms to the product of their factors."""
-    cells = outcomes.withColumn(TERMS, F.concat(*(_terms(each, F.col(each)) for each in LEVERS)))
+    own_terms = F.concat(_route_terms(F.array("bank", "mode")), _wait_terms(F.col("wait")))
+    cells = outcomes.withColumn(TERMS, own_terms)
     base, factors = 0.0, {}
     if failed := tally(outcomes).first().failed:
         base, factors = fit_factors(cells, vocabulary_of(cells), _PRIOR / failed, tolerance=1e-3)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from payrel.operators.joins import BalancedJoin
 from payrel.operators.tallies import tally
-from payrel.workspace import staged
+from payrel.workspace import scratch_step, staged
 
 SHRINKAGE = 20.0
 TOLERANCE = 1e-9
@@ -106,8 +106,11 @@ def _solve(system: _MerchantSystem, tolerance: float) -> DataFrame:
     """
     start = system.equations().selectExpr("*", "0D effect", "0D direction", "0D direction_image")
     state, previous_size, step = staged(start), None, None
+    held: list[str] = []
     for _ in range(_MAX_PASSES):
-        state = staged(system.with_image(state.withColumn("hint", F.expr("residual / diagonal"))))
+        with scratch_step(state.sparkSession, held):
+            hinted = state.withColumn("hint", F.expr("residual / diagonal"))
+            state = staged(system.with_image(hinted))
         error, size, curvature = state.selectExpr(
             "max(abs(residual) / row_sum)", "sum(residual * hint)", "sum(hint_image * hint)"
         ).first()

@@ -1,11 +1,15 @@
 """A few readable segments of the traffic that separate high failure rates from low ones."""
 
+from collections.abc import Iterator, Mapping
+
+from py4j.java_gateway import JavaObject
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrel.functions.clock import HOURS
 from payrel.operators.tallies import tally_star
 from payrel.star import Star
 from payrel.workspace import checkpointed
@@ -18,14 +22,15 @@ def learn_failure_segments(star: Star, depth: int = 4) -> DataFrame:
     """Put each cell of bank, mode, device and hour into one of at most 2^``depth`` segments.
 
     The segments are the leaves of a regression tree on the cells' failure rates, weighted by
-    their payments. They are numbered from the highest rate down.
+    their payments. They are numbered from the highest rate down, and each has as its ``rule`` the
+    splits that lead to it, like 'mode_name in (Portal) and hour 0-2'.
     """
     cells = checkpointed(
         tally_star(star, *KEYS).selectExpr(*KEYS, "total", "failed", "failed / total AS label")
     )
     most_values = max(cells.agg(*map(F.count_distinct, KEYS)).first())
     if most_values < 2:
-        leaves = cells.withColumn("leaf", F.lit(0.0))
+        leaves, rules = cells.withColumn("leaf", F.lit(0.0)), [""]
     else:
         codes = [f"{label}_code" for label in LABELS]
         stages = [
@@ -35,42 +40,55 @@ def learn_failure_segments(star: Star, depth: int = 4) -> DataFrame:
                 weightCol="total", leafCol="leaf", maxDepth=depth, maxBins=most_values, seed=0
             ),
         ]
-        leaves = Pipeline(stages=stages).fit(cells).transform(cells)
+        model = Pipeline(stages=stages).fit(cells)
+        indexer, _, tree = model.stages
+        values = dict(zip(KEYS, [*map(list, indexer.labelsArray), list(HOURS)], strict=True))
+        rules = list(_leaf_rules(tree._java_obj.rootNode(), values, values))
+        leaves = model.transform(cells)
 
     leaf = Window.partitionBy("leaf")
     worst_first = Window.orderBy(F.desc("segment_rate"), "leaf")
     return (
         leaves.withColumn("segment_rate", F.sum("failed").over(leaf) / F.sum("total").over(leaf))
         .withColumn("segment", F.dense_rank().over(worst_first))
-        .select(*KEYS, "total", "failed", "segment", "segment_rate")
+        .withColumn("rule", F.lit(rules)[F.col("leaf").cast("int")])
+        .select(*KEYS, "total", "failed", "segment", "segment_rate", "rule")
     )
 
 
 def segment_rules(cells: DataFrame) -> DataFrame:
-    """Each learned segment's size, rate and ``rule``, like 'mode_name in (Portal) and hour 0-2'.
-
-    A rule leaves out the columns in which the segment has every value.
-    """
-    conditions = F.concat_ws(" and ", *map(_condition, KEYS))
+    """Each learned segment's size, rate and rule."""
     return (
-        cells.groupBy("segment", "segment_rate")
-        .agg(
-            F.sum("total").alias("total"),
-            *(F.sort_array(F.collect_set(key)).alias(key) for key in KEYS),
-        )
-        .select("segment", "total", "segment_rate", conditions.alias("rule"))
+        cells.groupBy("segment", "segment_rate", "rule")
+        .agg(F.sum("total").alias("total"))
+        .select("segment", "total", "segment_rate", "rule")
         .orderBy("segment")
     )
 
 
-def _condition(key: str) -> Column:
-    """The shorter way to say which values of a column a segment has; null if it has all."""
-    in_any_segment = F.flatten(F.collect_list(key).over(Window.partitionBy()))
-    others = F.sort_array(F.array_except(in_any_segment, key))
+def _leaf_rules(
+    node: JavaObject, allowed: dict[str, list], values: Mapping[str, list]
+) -> Iterator[str]:
+    """The rules of the leaves, left to right, under a node that the ``allowed`` values reach."""
+    if node.getClass().getSimpleName() == "LeafNode":
+        narrowed = (key for key in KEYS if allowed[key] != values[key])
+        yield " and ".join(_condition(key, allowed[key], values[key]) for key in narrowed)
+        return
+    split = node.split()
+    key = KEYS[split.featureIndex()]
     if key == "hour":
-        text = F.format_string("hour %s-%s", F.array_min(key), F.array_max(key))
+        left = {hour for hour in HOURS if hour <= split.threshold()}
     else:
-        among = F.format_string(f"{key} in (%s)", F.array_join(key, "; "))
-        not_among = F.format_string(f"{key} not in (%s)", F.array_join(others, "; "))
-        text = F.when(F.size(key) <= F.size(others), among).otherwise(not_among)
-    return F.when(F.size(others) > 0, text)
+        left = {values[key][int(code)] for code in split.leftCategories()}
+    for child, is_left in ((node.leftChild(), True), (node.rightChild(), False)):
+        side = [value for value in allowed[key] if (value in left) == is_left]
+        yield from _leaf_rules(child, allowed | {key: side}, values)
+
+
+def _condition(key: str, allowed: list, values: list) -> str:
+    """The shorter way to say which values of a column are allowed."""
+    if key == "hour":
+        return f"hour {allowed[0]}-{allowed[-1]}"
+    others = [value for value in values if value not in allowed]
+    test, listed = ("in", allowed) if len(allowed) <= len(others) else ("not in", others)
+    return f"{key} {test} ({'; '.join(listed)})"

@@ -55,7 +55,7 @@ def learn_failure_segments(spark: SparkSession, folder: str) -> DataFrame:
     draft = open_store(spark, scratch_folder(spark, "segments")).draft()
     cells = draft.replace("segments", segments.learn_failure_segments(read_star(spark, folder)))
     draft.replace("rules", segments.segment_rules(cells))
-    return draft.publish().read("segments")
+    return draft.publish().read("segments").drop("rule")
 
 
 def failure_segment_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,13 +61,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back, when the block ends, the scratch folders made inside it."""
     made: list[str] = []
+    try:
+        with scratch_step(spark, made):
+            yield
+    finally:
+        _give_back(spark, made)
+
+
+@contextmanager
+def scratch_step(spark: SparkSession, held: list[str]) -> Iterator[None]:
+    """One step of a loop: its scratch folders replace those ``held`` from the step before."""
+    made: list[str] = []
     token = _scoped_folders.set(made)
     try:
         yield
     finally:
         _scoped_folders.reset(token)
-        for folder in made:
-            Folders(spark, folder).remove_temporary(folder)
+        _give_back(spark, held)
+        held[:] = made
+
+
+def _give_back(spark: SparkSession, folders: Iterable[str]) -> None:
+    for folder in folders:
+        Folders(spark, folder).remove_temporary(folder)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

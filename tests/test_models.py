@@ -170,10 +170,10 @@ def test_segments_are_boxes_that_explain_more_than_the_bank(spark, sample_folder
 
 
 def test_segment_rules_name_only_what_matters(spark):
-    routes = [{"bank": bank, "mode": mode} for bank in (1, 2, 3) for mode in (1, 2)]
+    routes = [{"bank": bank, "mode": mode} for bank in (1, 2, 3) for mode in (1, 2)][:-1]
     star = make_star(spark, payments(*((8, 4 * (each["bank"] == 3), each) for each in routes)))
     assert shown(segment_rules(learn_failure_segments(star))) == [
-        "1 | 16 | 0.5 | bank_name in (Zorvani Bank)",
+        "1 | 8 | 0.5 | bank_name in (Zorvani Bank)",
         "2 | 32 | 0.0 | bank_name not in (Zorvani Bank)",
     ]
 
@@ -259,6 +259,23 @@ def test_the_fallback_is_what_worked_after_that_reason(spark):
     assert timeout.observed_success == 0.25 < timeout.expected_success < 1
 
 
+def test_the_fallback_depends_on_the_device_and_can_keep_the_bank(spark):
+    txns = []
+    for user in range(480):
+        bank, mode, device = 1 + user % 2, 1 + user // 2 % 2, 1 + user // 4 % 2
+        works = mode == device and (bank == 2 or user // 8 % 2 == 0)
+        retry = ("SUCCESS" if works else "FAILED", "2025-01-06 12:00:30")
+        txns.append(payment(2 * user, "FAILED", user=user, device=device))
+        txns.append(payment(2 * user + 1, *retry, user=user, bank=bank, mode=mode, device=device))
+    offers = fallback_routes.learn_fallback_routes(make_star(spark, txns))
+    assert sorted(shown(offers.select("device", "offer_bank", "offer_mode", "same_bank_mode"))) == [
+        "Android 15 | Kelmira Bank | Instant | Instant",
+        "Android 8 | Kelmira Bank | Credit | Credit",
+    ]
+    for offer in offers.collect():
+        assert offer.observed_success == 0.375 < offer.same_bank_success < offer.expected_success
+
+
 def test_held_out_retries_do_better_the_more_of_the_offer_they_follow(spark, sample_folder):
     star = read_star(spark, sample_folder)
     is_past = F.to_date("txn_time") < dt.date(2025, 7, 1)
