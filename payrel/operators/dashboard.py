@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrel.functions import clock, labels
-from payrel.functions.measures import is_failed, percent
+from payrel.functions.measures import is_failed, percent, sum_subtotals
 from payrel.operators.tallies import failure_rate, tally, tally_each, with_labels
 from payrel.profile import DEFAULT, Pocket, matches
 from payrel.schema import REASONS, ROUTE, TXNS
@@ -167,6 +167,50 @@ def pocket_summary(view: DataFrame, pocket: Pocket = DEFAULT.pocket) -> DataFram
     )
 
 
+def pocket_callout(
+    view: DataFrame,
+    selections: Mapping[str, Selection] | None = None,
+    pocket: Pocket = DEFAULT.pocket,
+) -> DataFrame:
+    """The pocket within each selection, against the rest of that selection and of the platform.
+
+    Rates are whole numbers. A selection without payments in the pocket has no row.
+    """
+    selections = {"all": EVERYTHING} if selections is None else selections
+    names = F.array(*(F.when(each.contains(), name) for name, each in selections.items()))
+    cells = tally(view, "bank_name", "mode_name", matches(pocket.where).alias("inside"))
+
+    def figures(name: str, total: str, failed: str) -> list[Column]:
+        rate = percent(failed, total, places=0).cast("int")
+        return [F.expr(total).alias(f"{name}_txns"), rate.alias(f"{name}_rate")]
+
+    callout = F.format_string(
+        "%s: %s%% of %s payments failed, worth %s, against %s on the rest of the platform.",
+        F.lit(pocket.label),
+        "pocket_rate",
+        labels.count_label("pocket_txns"),
+        labels.rupee_label("revenue_lost"),
+        F.expr("nvl(platform_rate || '%', 'no payments')"),
+    )
+    return (
+        cells.selectExpr(
+            "*",
+            "sum(IF(inside, 0, total)) OVER () AS outside_total",
+            "sum(IF(inside, 0, failed)) OVER () AS outside_failed",
+        )
+        .withColumn("selection", F.explode(names.cast("array<string>")))
+        .groupBy("selection")
+        .agg(
+            *figures("pocket", "sum(IF(inside, total, 0))", "sum(IF(inside, failed, 0))"),
+            sum_subtotals("IF(inside, revenue_lost, NULL)").alias("revenue_lost"),
+            *figures("rest", "sum(IF(inside, 0, total))", "sum(IF(inside, 0, failed))"),
+            *figures("platform", "max(outside_total)", "max(outside_failed)"),
+        )
+        .where("selection IS NOT NULL AND pocket_txns > 0")
+        .withColumn("callout", callout)
+    )
+
+
 def with_display_labels(
     report: DataFrame,
     counts: Sequence[str] = (),

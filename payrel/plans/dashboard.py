@@ -10,7 +10,8 @@ from payrel.operators import dashboard
 from payrel.operators.dashboard import EVERYTHING, Selection
 from payrel.operators.tallies import failure_rate, summarise, tally_each
 from payrel.profile import DEFAULT, Pocket, matches
-from payrel.sources.csv_files import read_csv_star
+from payrel.schema import TXNS
+from payrel.sources.csv_files import read_csv_star, read_csv_table
 from payrel.sources.store import Version, publish_reports
 from payrel.star import Star
 
@@ -27,7 +28,13 @@ def refresh_dashboard(
     pocket: Pocket = DEFAULT.pocket,
 ) -> Version:
     """``publish_dashboard`` for the CSV delivery in ``source``, with no rule enforced."""
-    return publish_dashboard(read_csv_star(spark, source), target, selection, pocket)
+    return publish_dashboard(read_dashboard_source(spark, source), target, selection, pocket)
+
+
+def read_dashboard_source(spark: SparkSession, source: str) -> Star:
+    """A CSV delivery whose payments name their file's header and may lack user and merchant."""
+    txns = read_csv_table(spark, source, TXNS, ("user_id", "merchant_id"), with_header=True)
+    return read_csv_star(spark, source).replacing(txns=txns)
 
 
 def publish_dashboard(
@@ -65,6 +72,7 @@ def publish_dashboard(
         "pocket": labelled(
             dashboard.pocket_summary(routes, flagged), ["txns"], money=["revenue_lost"]
         ),
+        "pocket_callout": dashboard.pocket_callout(summaries[0], {"selected": selection}, flagged),
         FIGURES: _figures(routes, times, reasons),
     }
     return publish_reports(view.sparkSession, target, tables)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from payrel.functions.labels import count_label, percent_label, rupee_label
 from payrel.operators import analysis
-from payrel.operators.analysis import RATE
+from payrel.operators.analysis import MIN_TXNS, RATE
+from payrel.operators.recommendations import recommendations
 from payrel.operators.root_causes import findings_summary
 from payrel.operators.tallies import failure_rate, tally_star
 from payrel.plans.report import summarised
@@ -15,8 +16,8 @@ from payrel.profile import DEFAULT, Pocket
 from payrel.star import Star
 
 
-def write_up(star: Star, pocket: Pocket = DEFAULT.pocket) -> DataFrame:
-    """One ``finding`` per row under its ``topic``, in reading order, from one scan."""
+def write_up(star: Star, pocket: Pocket = DEFAULT.pocket, min_txns: int = MIN_TXNS) -> DataFrame:
+    """One ``finding`` per row under its ``topic``, in reading order, recommendations last."""
     star = summarised(star)
     topics = {
         "headline": _say(
@@ -38,7 +39,7 @@ def write_up(star: Star, pocket: Pocket = DEFAULT.pocket) -> DataFrame:
             "best_rate",
         ),
         "worst route": _say(
-            analysis.worst_bank_mode(star, top=1),
+            analysis.worst_bank_mode(star, min_txns, top=1),
             "The worst pair of bank and mode is %s with %s, at %s%%.",
             "bank_name",
             "mode_name",
@@ -58,6 +59,7 @@ def write_up(star: Star, pocket: Pocket = DEFAULT.pocket) -> DataFrame:
             "reason_text",
             "pct_of_failures",
         ),
+        "recommendation": _say(recommendations(star, min_txns=min_txns), "%s", "advice"),
     }
     parts = (
         sentences.selectExpr(f"{place} AS place", f"'{topic}' AS topic", "finding")

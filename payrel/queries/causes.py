@@ -2,9 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrel.operators import amounts, risk, root_causes
+from payrel.operators import amounts, recommendations, risk, root_causes
 from payrel.operators.dashboard import routed_payments
-from payrel.queries.sql_parts import DEVICE, FAILURES, IN_POCKET, LOST, RATE, ROUTED, pct
+from payrel.queries.sql_parts import (
+    DEVICE,
+    FAILURES,
+    IN_POCKET,
+    LOST,
+    MONTH,
+    RATE,
+    ROUTED,
+    USERS_HIT,
+    pct,
+)
 from payrel.sources.parquet import read_star
 from payrel.sources.store import publish_table
 from payrel.workspace import scratch_folder
@@ -169,3 +179,68 @@ SELECT bank_name, month, count(*) AS total_txns, {FAILURES} AS failed_txns,
        sum({_RISK}) AS expected_failed, failed_txns / expected_failed AS observed_ratio,
        {LOST} AS revenue_lost, sum({_RISK} * amount) AS expected_lost
 FROM {ROUTED} GROUP BY bank_name, month"""
+
+
+def recommendation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which bank to escalate, where to add an overnight fallback and which build to update."""
+    return recommendations.recommendations(read_star(spark, folder))
+
+
+# All columns but the sentence.
+RECOMMENDATION_FIGURES_SQL = f"""
+WITH payments AS (
+    SELECT *, IF(status = 'FAILED', reason_text, NULL) AS reason
+    FROM {ROUTED} LEFT JOIN failure_reasons USING (reason_id)),
+candidates AS (
+    SELECT *, unnest(['incident', 'fallback', 'upgrade']) AS action,
+           unnest([[bank_name], [bank_name, mode_name],
+                   [IF(device_type = 'Android', os_version, NULL)]]) AS names
+    FROM payments),
+worst AS (
+    SELECT action, first(names ORDER BY rate DESC, names) AS names
+    FROM (SELECT action, names, {RATE} AS rate FROM candidates WHERE names[1] IS NOT NULL
+          GROUP BY ALL HAVING count(*) > 50)
+    GROUP BY action),
+covered AS (FROM candidates NATURAL JOIN worst WHERE hour < 3 OR action = 'upgrade'),
+inflated AS (
+    SELECT action, first(reason ORDER BY own * all_stated - usual * own_stated DESC, reason)
+               FILTER (own * all_stated > usual * own_stated) AS inflated_reason
+    FROM (SELECT action, reason, count(reason) AS own,
+                 sum(own) OVER (PARTITION BY action) AS own_stated
+          FROM covered GROUP BY action, reason)
+    JOIN (SELECT reason, count(reason) AS usual, sum(usual) OVER () AS all_stated
+          FROM payments GROUP BY reason) USING (reason)
+    GROUP BY action)
+SELECT action, array_to_string(names, ' / ') AS target, count(*) AS total_txns,
+       {RATE} AS failure_rate_pct,
+       (failure_rate_pct - (SELECT {RATE} FROM payments))::DECIMAL(5, 2) AS points_above,
+       {pct("count(*)", "(SELECT count(*) FROM payments)")} AS volume_pct,
+       {USERS_HIT} AS users_hit, {LOST} AS revenue_lost, inflated_reason
+FROM covered LEFT JOIN inflated USING (action) GROUP BY action, names, inflated_reason"""
+
+
+def upgrade_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How failure rates changed for users who left the old build, against those who kept it."""
+    return recommendations.upgrade_effect(read_star(spark, folder))
+
+
+UPGRADE_EFFECT_SQL = f"""
+WITH months AS (
+    SELECT user_id, month, sum(total) AS total, sum(failed) AS failed,
+           first(os_version ORDER BY total DESC, os_version) AS build
+    FROM (SELECT user_id, {MONTH} AS month, os_version, count(*) AS total, {FAILURES} AS failed
+          FROM txns NATURAL JOIN devices
+          WHERE device_type = 'Android' AND os_version IS NOT NULL GROUP BY ALL)
+    GROUP BY ALL),
+cohorts AS (
+    SELECT now.month, now.build <> '8' AS moved, count(*) AS users,
+           sum(past.total)::BIGINT AS before_txns, sum(now.total)::BIGINT AS after_txns,
+           {pct("sum(past.failed)", "sum(past.total)")} AS before_rate,
+           {pct("sum(now.failed)", "sum(now.total)")} AS after_rate,
+           (after_rate - before_rate)::DECIMAL(5, 2) AS change_pts
+    FROM months past JOIN months now
+      ON now.user_id = past.user_id AND now.month = past.month + INTERVAL 1 MONTH
+    WHERE past.build = '8' GROUP BY 1, 2)
+SELECT own.*, (own.change_pts - stayed.change_pts)::DECIMAL(5, 2) AS effect_pts
+FROM cohorts own LEFT JOIN cohorts stayed
+  ON stayed.month = own.month AND own.moved AND NOT stayed.moved"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrel.operators.audit import table_row_counts
 from payrel.operators.integrity import FOREIGN_KEYS, count_violations
-from payrel.plans import dashboard, load, quarantine, report
+from payrel.plans import compare, dashboard, load, quarantine, report
 from payrel.queries.sql_parts import (
     DEVICE,
     FAILURES,
@@ -23,7 +23,7 @@ from payrel.sources.archive import Archive
 from payrel.sources.csv_files import read_csv_table
 from payrel.sources.warehouse import read_warehouse
 from payrel.star import Star
-from payrel.workspace import literal_rows, scratch_folder, side_by_side
+from payrel.workspace import collect_small, literal_rows, scratch_folder, side_by_side
 
 
 def _per_delivery(
@@ -310,3 +310,36 @@ SELECT delivery, panel, label, count(*) AS total, {FAILURES} AS failed, {RATE} A
 FROM (UNPIVOT labelled ON COLUMNS(* EXCLUDE (delivery, status, amount))
       INTO NAME panel VALUE label)
 GROUP BY ALL"""
+
+
+def compare_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that each delivery adds, removes or alters against the one before it."""
+    archive = Archive(spark, folder)
+    numbers = [number for (number,) in collect_small(archive.deliveries(), "deliveries")]
+    target = scratch_folder(spark, "differences")
+    return compare.all_changes(compare.compare_deliveries(Star(archive.records), numbers, target))
+
+
+def _changes_sql(table: Table) -> str:
+    firsts = f"""(
+        FROM parsed_{table.name} WHERE {table.key} IS NOT NULL
+        QUALIFY record_id = min(record_id) OVER (PARTITION BY delivery, {table.key}))"""
+    differing = ", ".join(
+        f"IF(was.{name} IS DISTINCT FROM now.{name}, '{name}', NULL)" for name in table.columns[1:]
+    )
+    return f"""
+    SELECT later AS delivery, '{table.name}' AS table_name, {table.key} AS row_key,
+           CASE WHEN was.record_id IS NULL THEN 'added' WHEN now.record_id IS NULL THEN 'removed'
+                ELSE 'changed' END AS change,
+           IF(change = 'changed', concat_ws(',', {differing}), NULL) AS changed_columns
+    FROM (FROM {firsts} JOIN steps ON delivery = earlier) was
+    FULL JOIN (FROM {firsts} JOIN steps ON delivery = later) now USING (later, {table.key})
+    WHERE changed_columns IS DISTINCT FROM ''"""
+
+
+COMPARE_DELIVERIES_SQL = f"""
+WITH {PARSED_ARCHIVE},
+steps AS (
+    SELECT lag(delivery) OVER (ORDER BY delivery) AS earlier, delivery AS later FROM deliveries
+    QUALIFY earlier IS NOT NULL)
+{" UNION ALL ".join(map(_changes_sql, TABLES))}"""

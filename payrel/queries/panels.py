@@ -169,3 +169,27 @@ SELECT * EXCLUDE (rupees), format('{{:,}}', total) AS total_label,
 FROM (SELECT merchant_id, count(*) AS total, {RATE} AS failure_rate, {LOST} AS revenue_lost,
              revenue_lost::TEXT::DOUBLE AS rupees
       FROM txns GROUP BY merchant_id)"""
+
+
+def pocket_callout(spark: SparkSession, folder: str) -> DataFrame:
+    """The suspect pocket under each saved selection, against the rest of it and of the platform."""
+    selections = SAVED_SELECTIONS | {"suspect": Selection(banks=["Zorvani Bank"])}
+    return dashboard.pocket_callout(_view(spark, folder), selections)
+
+
+def _side_sql(name: str, side: str) -> str:
+    total, failed = f"count(*) FILTER ({side})", f"count(*) FILTER ({side} AND status = 'FAILED')"
+    return f"{total} AS {name}_txns, {pct(failed, total, 0)}::INT AS {name}_rate"
+
+
+# All columns but the sentence.
+POCKET_CALLOUT_FIGURES_SQL = f"""
+SELECT selection, {_side_sql("pocket", "chosen AND inside")},
+       coalesce(sum(amount) FILTER (chosen AND inside AND status = 'FAILED'), 0)::DECIMAL(22, 2)
+           AS revenue_lost,
+       {_side_sql("rest", "chosen AND NOT inside")}, {_side_sql("platform", "NOT inside")}
+FROM (SELECT *, {IN_POCKET} AS inside, unnest(['all', 'suspect', 'chosen']) AS selection,
+             unnest([true, bank_name = 'Zorvani Bank', bank_name IN ('Zorvani Bank', 'Velmora Bank')
+                     AND mode_name IN ('Instant', 'Portal')]) AS chosen
+      FROM {ROUTED})
+GROUP BY selection HAVING pocket_txns > 0"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from payrel.functions.clock import bucket
+from payrel.operators.tallies import with_buckets
 from payrel.schema import DIMENSIONS, FILTER_COLUMNS, TABLES, TXNS
 from payrel.sources.store import Version, open_store
 from payrel.star import Star
@@ -36,19 +37,22 @@ def write_warehouse(star: Star, target: str, **notes: object) -> Version:
     return draft.publish(**notes)
 
 
-def read_warehouse(version: Version) -> Star:
-    """The star as of one published version."""
-    return Star(lambda table: version.read(table.name).select(*table.columns))
+def read_warehouse(version: Version, with_month: bool = False) -> Star:
+    """The star as of one published version. Filters on the payments' ``month`` skip folders."""
+    extra = {TXNS: [MONTH]} if with_month else {}
+    return Star(lambda table: version.read(table.name).select(table.columns + extra.get(table, [])))
 
 
-def register_star(star: Star) -> Star:
+def register_star(star: Star, with_month: bool = False) -> Star:
     """Make the seven tables addressable by name in SQL, replacing earlier definitions.
 
-    Returns the star as found under those names.
+    Returns the star as found under those names. ``with_month`` gives the payments that column.
     """
     spark = star.txns.sparkSession
     for table in TABLES:
         typed = [f"CAST({field.name} AS {field.data_type}) {field.name}" for field in table.fields]
+        extra = [MONTH] if with_month and table is TXNS else []
+        rows = with_buckets(star[table], extra).selectExpr(*typed, *extra)
         for name in (table.name, *table.aliases):
-            star[table].selectExpr(*typed).createOrReplaceTempView(name)
+            rows.createOrReplaceTempView(name)
     return Star.of({table.name: spark.table(table.name) for table in TABLES})

@@ -129,6 +129,28 @@ def test_the_write_up_states_the_figures(star):
     ]
 
 
+def test_the_write_up_ends_with_recommendations_from_the_data(star):
+    assert shown(write_up(star, min_txns=1))[-3:] == [
+        "recommendation | Add an overnight fallback route for Zorvani Bank / Portal: 100.00% of"
+        " these 2 payments failed, 58.33 points above the overall rate, which hit 1 users and lost"
+        " ₹1,250; look first at 'Issuer timeout'.",
+        "recommendation | Escalate the overnight failures of Zorvani Bank: 66.67% of these 3"
+        " payments failed, 25.00 points above the overall rate, which hit 1 users and lost ₹1,250;"
+        " look first at 'Issuer timeout'.",
+        "recommendation | Prompt the users of version 15 to update: 66.67% of these 3 payments"
+        " failed, 25.00 points above the overall rate, which hit 1 users and lost ₹310; look first"
+        " at 'Issuer timeout'.",
+    ]
+
+
+def test_the_pocket_is_set_against_the_selection_and_the_platform(view):
+    selections = {"suspect": Selection(["Zorvani Bank"]), "other": Selection(["Velmora Bank"])}
+    assert shown(dashboard.pocket_callout(view, selections)) == [
+        "suspect | 3 | 67 | 1250.50 | 2 | 50 | 9 | 33 | Zorvani + Android + 12-3am: 67% of 3"
+        " payments failed, worth ₹1,250, against 33% on the rest of the platform."
+    ]
+
+
 def test_worst_pairs_need_more_than_fifty_payments_and_break_ties_by_name(spark):
     pairs = [(bank, mode) for bank in (1, 2, 3) for mode in (1, 2, 3, 4)]
     routes = [pair for pair in pairs for _ in range(50 if pair == (2, 2) else 51)]

@@ -83,6 +83,31 @@ def test_the_feed_reaches_the_rollup_and_a_stream(payrel, home, tmp_path):
     assert "2025-10-01 10:00" in payrel("stream", star, feed, tmp_path / "live", "--job", "hourly")
 
 
+def test_a_long_sql_result_can_be_stored_whole(payrel, spark, home, tmp_path):
+    payrel("sql", home / "warehouse", "SELECT txn_id, month FROM txns", "--target", tmp_path)
+    assert open_store(spark, str(tmp_path)).read("result").count() == 3000
+
+
+def test_the_history_gives_the_payments_at_any_instant(payrel, spark, home, tmp_path):
+    payrel("history", home / "warehouse", home / "feed", tmp_path / "history")
+    for instant, count in (("2025-10-01 09:59:59", 3000), ("2025-10-01 10:00", 3001)):
+        payrel("as-of", tmp_path / "history", tmp_path / "then", instant)
+        assert open_store(spark, f"{tmp_path}/then").read("txns").count() == count
+
+
+def test_two_deliveries_are_compared_with_old_and_new_values(payrel, spark, tmp_path):
+    # Made-up deliveries; the second has a record without a readable key.
+    deliveries = {"old": "1,One\n2,Two\n3,Three", "new": '01,"One"\n2,Too\n4,Four\nx,X'}
+    for name, records in deliveries.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "banks.csv").write_text(f"bank_id,bank_name\n{records}\n")
+    payrel("compare", tmp_path / "old", tmp_path / "new", tmp_path / "out")
+    published = open_store(spark, f"{tmp_path}/out")
+    assert published.read("counts").where("table_name = 'banks'").first()[2:] == (1, 1, 1, 1)
+    changed = published.read("banks").where("change = 'changed'").first()
+    assert (changed.row_key, *changed.old, *changed.new) == (2, "Two", "Too")
+
+
 def test_a_saved_model_scores_payments(payrel, spark, home, tmp_path):
     payrel("train", home / "warehouse", tmp_path / "model")
     payrel("score", home / "warehouse", tmp_path / "model", tmp_path / "out")

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrel.operators import joins
+from payrel.operators.integrity import flag_orphans
 from payrel.queries.catalog import QUERIES
-from tests.support import rows, settings
+from payrel.sources.discovery import open_star
+from payrel.sources.warehouse import register_star, write_warehouse
+from tests.support import make_star, payment, rows, settings
 
 
 @pytest.fixture(autouse=True)
@@ -90,3 +93,34 @@ def test_a_user_with_a_third_of_the_payments_is_spread_over_the_join(spark):
     assert sorted(row[:2] for row in found) == rows(payments)
     assert all(mark == (-user if user in range(4000) else None) for _, user, mark, _ in found)
     assert max(Counter(task for *_, task in found).values()) < len(found) / 4
+
+
+def test_null_keys_are_spread_over_the_join(spark):
+    payments = spark.range(40_000, numPartitions=2).selectExpr("id", "IF(id % 8 = 0, id, NULL) key")
+    joined = joins.BalancedJoin(payments, ["key"]).attach(spark.range(100).toDF("key"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = Counter(rows(joined.select(F.spark_partition_id())))
+    assert max(tasks.values()) < 1.2 * 40_000 / 8
+
+
+def test_only_the_long_list_of_missing_ids_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 20_000)
+    payments = spark.range(40_000, numPartitions=4).selectExpr(
+        "xxhash64(id) AS user_id",
+        *(f"1L AS {name}" for name in ("bank_id", "mode_id", "device_id", "merchant_id")),
+        "IF(id % 8 = 0, 1L, NULL) AS reason_id",
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        flagged = flag_orphans(payments, make_star(spark, []))
+        tasks = Counter(rows(flagged.select(F.spark_partition_id(), "is_orphan")))
+        assert len(re.findall("SortMergeJoin|ShuffledHashJoin", plan_of(flagged))) == 1
+    assert {is_orphan for _, is_orphan in tasks} == {True} and max(tasks.values()) < 2 * 40_000 / 8
+
+
+def test_sql_over_one_month_opens_no_other_months_files(spark, tmp_path):
+    txns = [payment(month, time=f"2025-0{month}-10 10:00:00") for month in (1, 2)]
+    write_warehouse(make_star(spark, txns), str(tmp_path))
+    for file in tmp_path.rglob("month=2025-01-01/*.parquet"):
+        file.write_text("spoilt on purpose, so that opening it fails")
+    register_star(open_star(spark, str(tmp_path), with_month=True), with_month=True)
+    assert rows(spark.sql("SELECT txn_id FROM txns WHERE month = DATE '2025-02-01'")) == [(2,)]

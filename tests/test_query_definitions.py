@@ -3,6 +3,8 @@
 import pytest
 
 from payrel.queries.catalog import QUERIES, definition
+from payrel.queries.causes import RECOMMENDATION_FIGURES_SQL
+from payrel.queries.panels import POCKET_CALLOUT_FIGURES_SQL
 from tests.support import assert_same_rows, rows, run_sql, settings
 
 DEFINED = [name for name in QUERIES if definition(name)]
@@ -27,6 +29,21 @@ def test_on_odd_tables(spark, odd_folder, name):
     assert assert_matches_definition(spark, name, odd_folder) > 0
 
 
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        ("pocket_callout", POCKET_CALLOUT_FIGURES_SQL),
+        ("recommendation_report", RECOMMENDATION_FIGURES_SQL),
+    ],
+    ids=["pocket_callout", "recommendation_report"],
+)
+def test_the_figures_beside_a_sentence(spark, any_folder, name, sql):
+    actual, expected = QUERIES[name](spark, any_folder).toArrow(), run_sql(any_folder, sql)
+    assert actual.schema.names[:-1] == expected.schema.names
+    assert actual.schema.types[:-1] == expected.schema.types and actual.num_rows > 0
+    assert_same_rows([row[:-1] for row in rows(actual)], rows(expected))
+
+
 @pytest.mark.parametrize("name", ["audit_payments", "load_with_quarantine", "merge_feed"])
 def test_when_nothing_is_small_enough_to_broadcast(spark, odd_folder, name, monkeypatch):
     monkeypatch.setattr("payrel.operators.joins.MAX_BROADCAST_BYTES", 0)
