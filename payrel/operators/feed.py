@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrel.functions.clock import seconds, seconds_between
+from payrel.functions.clock import epoch_seconds, from_epoch_seconds, seconds, seconds_between
 from payrel.functions.measures import MONEY, is_failed, percent
 from payrel.operators.integrity import flag_orphans
 from payrel.operators.joins import mentioned
+from payrel.operators.ordering import ordered_groups
 from payrel.schema import FAILED, STATUSES, TXNS
 from payrel.star import Star
+from payrel.workspace import staged
 
 ACCEPTED = "accepted"
 # The columns that put the messages about one payment in order.
@@ -123,3 +125,28 @@ def feed_health(feed: DataFrame) -> DataFrame:
         .drop("late", "missed")
         .orderBy("day")
     )
+
+
+def delivery_lag(feed: DataFrame, arrivals: DataFrame, stall_seconds: int = 15 * 60) -> DataFrame:
+    """Per hour of sending, how many messages never arrived, stalled or were overtaken.
+
+    A message arrives with its first receipt. It is ``overtaken`` if the next message about the
+    same payment came first, which misleads any consumer that trusts the order of arrival.
+    """
+    sent = feed.select("txn_id", *REVISION).distinct()
+    received = arrivals.groupBy("message_id").agg(F.min("arrived_at").alias("arrived_at"))
+    messages = staged(sent.join(received, "message_id", "left"))
+    timeline = ordered_groups(messages, ["txn_id"], REVISION).with_next("next", F.col("arrived_at"))
+    hour_start = from_epoch_seconds(F.floor(epoch_seconds("sent_at") / 3600) * 3600)
+    lag = seconds_between("sent_at", "arrived_at")
+    return (
+        timeline.rows.groupBy(hour_start.alias("hour_start"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.isnull("arrived_at")).alias("never_arrived"),
+            F.count_if(lag > stall_seconds).alias("stalled"),
+            F.count_if(F.col("next") < F.col("arrived_at")).alias("overtaken"),
+            F.max(lag).alias("longest_lag_seconds"),
+        )
+        .orderBy("hour_start")
+    )

@@ -18,6 +18,8 @@ from payrel.star import Star
 # Rules that a record keeps or breaks by itself, then those that depend on other records.
 RECORD_RULES = ("malformed", "type", "required", "length", "status")
 RULES = (*RECORD_RULES, "unique", "reference")
+# Not a rule: asking for it counts all of a table's records in the pass that checks them.
+ALL_RECORDS = "records"
 FOREIGN_KEYS = tuple(field for field in TXNS.fields if field.references)
 
 _SUBJECT = ("table_name", "column_name", "rule")
@@ -79,6 +81,7 @@ def count_violations(
         batches = star.txns.sparkSession.range(0, 1, numPartitions=1).select()
     by = batches.columns
     checks = [check for table in TABLES for check in checks_of(table) if check.rule in rules]
+    checks += [Check(table, "*", ALL_RECORDS, "true") for table in TABLES if ALL_RECORDS in rules]
     zeros = _stack([f"{check.subject}, 0L" for check in checks], *_SUBJECT, "violations")
     counts = [batches.selectExpr(*by, zeros)]
     for table in TABLES:

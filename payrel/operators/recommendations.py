@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrel.functions.labels import count_label, rupee_label
-from payrel.functions.measures import percent, wide
+from payrel.functions.measures import is_failed, percent, wide
 from payrel.operators.analysis import MIN_TXNS, RATE
 from payrel.operators.dashboard import enrich_transactions
-from payrel.operators.joins import broadcast_if_small
+from payrel.operators.joins import broadcast_if_small, shortlist
 from payrel.operators.tallies import failure_rate, measures, tally, tally_star
 from payrel.profile import DEFAULT, Build, Condition, matches
 from payrel.star import Star
@@ -109,6 +109,34 @@ def upgrade_effect(star: Star, old_build: Build = DEFAULT.old_build) -> DataFram
     )
 
 
+def saved_route_offers(txns: DataFrame, saved: DataFrame, min_txns: int = MIN_TXNS) -> DataFrame:
+    """For each user whose latest payment failed, the safest other route that they have saved.
+
+    Routes are compared by their failure rate over more than ``min_txns`` payments, ties by their
+    ids. Users with no such route that is safer than the one that failed have no row.
+    """
+    route = ["bank_id", "mode_id"]
+    rates = shortlist(tally(txns, *route).select(*route, "total", failure_rate("rate")))
+    rates = broadcast_if_small(rates)
+    latest = F.max(F.struct("txn_time", "txn_id", *route, is_failed().alias("failed")))
+    stuck = txns.groupBy("user_id").agg(latest.alias("latest")).where("latest.failed")
+    options = saved.join(rates.where(F.col("total") > min_txns), route)
+    safest = options.groupBy("user_id").agg(F.min(F.struct("rate", *route)).alias("offer"))
+    return (
+        stuck.select("user_id", "latest.*")
+        .join(rates, route)
+        .join(safest, "user_id")
+        .where("offer.rate < rate")
+        .selectExpr(
+            "user_id",
+            "txn_id",
+            f"rate AS {RATE}",
+            *(f"offer.{key} AS offer_{key}" for key in route),
+            f"offer.rate AS offer_{RATE}",
+        )
+    )
+
+
 def _targets(star: Star, device_type: str, min_txns: int) -> dict[str, tuple[str, Condition]]:
     """Per action that has a target, its name and the payments that it covers."""
     routes = checkpointed(tally_star(star, "bank_name", "mode_name", "device_type", "os_version"))

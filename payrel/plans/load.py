@@ -5,8 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Row, SparkSession
 
-from payrel.operators.audit import table_row_counts
-from payrel.operators.integrity import count_violations
+from payrel.operators.integrity import ALL_RECORDS, RULES, count_violations
 from payrel.schema import TABLES
 from payrel.sources.csv_files import parse_csv_table, table_files
 from payrel.sources.csv_headers import HeaderError
@@ -71,7 +70,8 @@ def _inspect(
     except HeaderError as error:
         return error
     parsed = Star(lambda table: frames[TABLES.index(table)])
-    reports = [table_row_counts(parsed), count_violations(parsed).where("violations > 0")]
-    records, violations = side_by_side(spark, lambda report: report.collect(), reports)
+    counts = count_violations(parsed, [*RULES, ALL_RECORDS]).collect()
+    records = {row.table_name: row.violations for row in counts if row.rule == ALL_RECORDS}
+    violations = [row for row in counts if row.violations and row.rule != ALL_RECORDS]
     typed = Star(lambda table: parsed[table].selectExpr(*table.columns))
-    return typed, dict(records), sorted(violations)
+    return typed, records, sorted(violations)

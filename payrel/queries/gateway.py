@@ -14,7 +14,8 @@ from payrel.queries.sql_parts import (
     RATE,
     pct,
 )
-from payrel.sources.parquet import read_feed, read_star
+from payrel.schema import ARRIVALS
+from payrel.sources.parquet import read_feed, read_star, read_table
 from payrel.sources.warehouse import write_payments
 from payrel.workspace import scratch_folder
 
@@ -104,3 +105,21 @@ SELECT txn_id, row_number() OVER life::INT AS version, {_VALUES}, valid_from,
 FROM (FROM states QUALIFY ({_VALUES}) IS DISTINCT FROM
           lag(({_VALUES})) OVER (PARTITION BY txn_id ORDER BY valid_from NULLS FIRST))
 WINDOW life AS (PARTITION BY txn_id ORDER BY valid_from NULLS FIRST)"""
+
+
+def delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours in which messages were lost, stalled or overtaken on their way from the gateway."""
+    return feed.delivery_lag(read_feed(spark, folder), read_table(spark, folder, ARRIVALS))
+
+
+DELIVERY_LAG_SQL = """
+WITH messages AS (
+    SELECT txn_id, sent_at, message_id, min(arrived_at) AS came,
+           floor((epoch_us(came) - epoch_us(sent_at)) / 1e6)::BIGINT AS lag
+    FROM txn_feed LEFT JOIN feed_arrivals USING (message_id) GROUP BY 1, 2, 3)
+SELECT date_trunc('hour', sent_at) AS hour_start, count(*) AS messages,
+       count(*) - count(came) AS never_arrived, count(*) FILTER (lag > 900) AS stalled,
+       count(*) FILTER (next_came < came) AS overtaken, max(lag) AS longest_lag_seconds
+FROM (SELECT *, lead(came IGNORE NULLS) OVER payment AS next_came
+      FROM messages WINDOW payment AS (PARTITION BY txn_id ORDER BY sent_at, message_id))
+GROUP BY ALL"""

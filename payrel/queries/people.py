@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrel.operators import customers, retries
+from payrel.operators import customers, recommendations, retries
 from payrel.queries.sql_parts import FAILURES, LOST, MONTH, RATE, USERS_HIT, pct
-from payrel.sources.parquet import read_star
+from payrel.schema import SAVED_ROUTES
+from payrel.sources.parquet import read_star, read_table
 
 _PURCHASE = "purchase AS (PARTITION BY user_id, merchant_id, amount ORDER BY txn_time, txn_id)"
 
@@ -156,3 +157,22 @@ SELECT txn_id, lag(txn_id) OVER purchase AS previous_txn_id, user_id, merchant_i
        floor(epoch(txn_time - lag(txn_time) OVER purchase))::BIGINT AS gap_seconds
 FROM txns WHERE status = 'SUCCESS' AND amount > 0 WINDOW {_PURCHASE}
 QUALIFY txn_time <= lag(txn_time) OVER purchase + INTERVAL 60 SECOND"""
+
+
+def saved_route_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved bank and mode to suggest to each user whose latest payment failed."""
+    saved = read_table(spark, folder, SAVED_ROUTES)
+    return recommendations.saved_route_offers(read_star(spark, folder).txns, saved)
+
+
+SAVED_ROUTE_OFFERS_SQL = f"""
+WITH rates AS (SELECT bank_id, mode_id, count(*) AS total, {RATE} AS rate FROM txns GROUP BY ALL),
+latest AS (
+    FROM txns NATURAL JOIN rates
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY txn_time DESC, txn_id DESC) = 1)
+SELECT user_id, txn_id, latest.rate AS failure_rate_pct, offer.bank_id AS offer_bank_id,
+       offer.mode_id AS offer_mode_id, offer.rate AS offer_failure_rate_pct
+FROM latest JOIN (FROM user_routes NATURAL JOIN rates WHERE total > 50) offer USING (user_id)
+WHERE status = 'FAILED' AND offer.rate < latest.rate
+QUALIFY row_number() OVER (
+    PARTITION BY user_id ORDER BY offer.rate, offer.bank_id, offer.mode_id) = 1"""

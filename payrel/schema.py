@@ -113,3 +113,11 @@ ROUTE = (BANKS, MODES, DEVICES)
 
 # A gateway message restates one payment in full.
 FEED = Table("txn_feed", (Field("message_id", ID), Field("sent_at", TIME), *TXNS.fields))
+# The receiver's log: one row for each time that a message arrived.
+ARRIVALS = Table(
+    "feed_arrivals", (Field("arrival_id", ID), Field("message_id", ID), Field("arrived_at", TIME))
+)
+# The pairs of bank and mode that users have saved as ways to pay.
+SAVED_ROUTES = Table(
+    "user_routes", tuple(Field(name, ID) for name in ("route_id", "user_id", "bank_id", "mode_id"))
+)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrel.schema import FEED, Table
+from payrel.schema import FEED, LOOKUPS, Table
 from payrel.star import Star
 
+_LAKE_LOOKUPS = "entry_id bigint, label string, os_version string, table_name string"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table of that name lies."""
@@ -24,3 +26,16 @@ def read_star(spark: SparkSession, folder: str) -> Star:
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The gateway's messages as a batch."""
     return read_table(spark, folder, FEED)
+
+
+def read_lake(spark: SparkSession, folder: str) -> Star:
+    """The star in the ``lake_`` tables, where one table holds the rows of all four lookups."""
+
+    def read(table: Table) -> DataFrame:
+        if table not in LOOKUPS:
+            return spark.read.schema(table.ddl).parquet(table_path(folder, f"lake_{table.name}"))
+        entries = spark.read.schema(_LAKE_LOOKUPS).parquet(table_path(folder, "lake_lookups"))
+        own = entries.where(entries.table_name == table.name)
+        return own.select(own.columns[: len(table.fields)]).toDF(*table.columns)
+
+    return Star(read)

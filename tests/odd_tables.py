@@ -50,6 +50,29 @@ _AMOUNTS = ["99.00", "99.00", "99.00", "10.50", "0.00", "-0.40", "112500.00", "9
 
 
 def odd_tables() -> dict[str, list[tuple]]:
+    tables, random = _main_tables(), Random(8)
+    lags = [dt.timedelta(seconds=lag) for lag in (-1, 0, 900, 900.5, 901, 10**6)]
+    receipts = random.choices([*tables["txn_feed"], (-7, dt.datetime(2025, 10, 1))], k=2000)
+    return tables | {
+        "feed_arrivals": [
+            (i, each[0], each[1] + random.choice(lags)) for i, each in enumerate(receipts)
+        ],
+        "user_routes": [
+            (i, random.randrange(70), *random.choice(tables["txns"])[2:4]) for i in range(300)
+        ],
+        "lake_txns": [*tables["txns"], *(each[2:] for each in tables["txn_feed"]), (None,) * 10],
+        "lake_users": [*tables["users"][5:] * 2, (None,) * 4],
+        "lake_merchants": [(1, "m" * 121, None), (2, "🙂" * 120 + " ", "")],
+        "lake_lookups": [
+            (1, "Twin Bank", "unused", "banks"),
+            (None, "Twin Bank", None, "banks"),
+            (2, "Stray Bank", None, "Banks"),
+            (1, None, "v" * 21, "devices"),
+        ],
+    }
+
+
+def _main_tables() -> dict[str, list[tuple]]:
     random = Random(7)
     cities = ["Dovkot", " DOVKOT ", "Émere", "émere", "  ", "", None]
     signups = [None, dt.date(2024, 1, 1), dt.date(2025, 3, 9), dt.date(2025, 6, 1)]

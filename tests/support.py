@@ -16,7 +16,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from payrel.schema import AMOUNT, DATE, FEED, ID, TABLES, TEXT, TIME
+from payrel.schema import AMOUNT, ARRIVALS, DATE, FEED, ID, SAVED_ROUTES, TABLES, TEXT, TIME
 from payrel.sources.store import Draft, Version
 from payrel.star import Star
 from payrel.workspace import literal_rows
@@ -40,8 +40,12 @@ _RECORD = pa.schema(
 )
 SCHEMAS = {
     table.name: pa.schema({field.name: _TYPES[field.data_type] for field in table.fields})
-    for table in (*TABLES, FEED)
+    for table in (*TABLES, FEED, ARRIVALS, SAVED_ROUTES)
 } | {"csv_records": _RECORD, "csv_lookups": _RECORD}
+SCHEMAS |= {f"lake_{name}": SCHEMAS[name] for name in ("txns", "users", "merchants")}
+SCHEMAS["lake_lookups"] = pa.schema(
+    {"entry_id": pa.int64()} | dict.fromkeys(["label", "os_version", "table_name"], pa.string())
+)
 
 DIMENSION_ROWS = {
     "users": [(1, "Ana", "Dovkot", dt.date(2024, 1, 1)), (2, "Bo", None, None), (3, "", "", None)],
