@@ -44,8 +44,8 @@ def plan_curriculum(
     The sources share ``budget_share`` of all words by the integrals of their ``schedules``
     (``source, schedule``, one row per source). No target exceeds ``max_epochs`` times its source;
     the excess goes to the others by weight. A source goes through its documents in a fixed random
-    order, epoch after epoch, and takes them whole, so it ends within half a document of its target.
-    ``positions`` has an entry for each time that the document is taken.
+    order, epoch after epoch, and takes them whole. It ends within half a short document of its
+    target. ``positions`` has an entry for each time that the document is taken.
 
     Null is a source like any other. Null and blank texts, and sources without a schedule, are
     never taken. Null or negative weights count as 0. Rows with the same id, source and text are
@@ -99,15 +99,31 @@ def _plan(
         .withColumns({"lot": F.xxhash64(F.lit(seed), "document"), "load": F.expr("size * copies")})
     )
     targets = _targets(units, schedules, budget_share, max_epochs)
-    queued = ordered_groups(units, ["origin"], ["lot"]).with_sums_before(ahead=F.col("load")).rows
-    middles = F.transform(
-        F.sequence(F.lit(0), F.lit(max(math.ceil(max_epochs) - 1, 0))),
-        lambda epoch: epoch * F.col("source_size") + F.col("ahead") + F.col("load") / 2,
-    )
+
+    def middle_in(epoch: Column) -> Column:
+        is_whole = (epoch + 1) * F.col("source_size") <= F.col("target")
+        ahead = F.when(is_whole, F.col("ahead")).otherwise(F.col("ahead_at_last"))
+        return epoch * F.col("source_size") + ahead + F.col("load") / 2
+
+    middles = F.transform(F.lit(list(range(max(math.ceil(max_epochs), 1)))), middle_in)
     demanded = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(demanded, lambda middle: _moment_of(middle / F.col("target")))
-    planned = BalancedJoin(units, ["origin"]).attach(targets, onto=queued)
-    return planned.withColumn("positions", positions)
+    return _queued(units, targets).withColumn("positions", positions)
+
+
+def _queued(units: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the targets, and the words ahead of each document in a whole epoch and in the last.
+
+    The last epoch is cut short by the target. From the first document that does not fit, it goes on
+    with the shortest ones, so that a long document at the cut cannot make it miss by much.
+    """
+    load = F.col("load")
+    in_turn = ordered_groups(units, ["origin"], ["lot"]).with_sums_before(ahead=load).rows
+    fits = F.col("ahead") + load <= F.try_mod("target", "source_size")
+    tiered = BalancedJoin(units, ["origin"]).attach(targets, onto=in_turn)
+    tiered = staged(tiered.withColumn("tier", F.when(fits, 0).otherwise(load)))
+    queue = ordered_groups(tiered, ["origin"], ["tier", "lot"])
+    return queue.with_sums_before(ahead_at_last=load).rows
 
 
 def _targets(

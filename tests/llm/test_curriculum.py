@@ -72,6 +72,12 @@ def test_the_order_follows_each_schedule_through_training(spark):
     assert rows(again.select("position", "row.source", "row.doc_id")) == order
 
 
+def test_a_long_document_at_the_cut_does_not_spoil_the_target(spark):
+    docs = documents(spark, [(at, "w " * (5000 if at < 10 else 10), "a") for at in range(110)])
+    plan = plan_curriculum(docs, schedules(spark, {"a": [1.0]}), budget_share=1 + 700 / 51_000)
+    assert sum(row.taken for row in plan.collect()) == 51_700
+
+
 @pytest.mark.parametrize("table", [[], [(1, None, None), (2, " ", "a")]], ids=["empty", "blank"])
 def test_without_words_nothing_is_taken(spark, table):
     docs = documents(spark, table)
