@@ -71,19 +71,24 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return spans(buffers(texts)[1], size)
 
 
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether it lies between a visible character and ASCII white space."""
+    blank = (data == 32) | (data - np.uint8(9) < 5)
+    is_end = np.zeros(len(data) + 1, bool)
+    np.greater(blank[1:], blank[:-1], out=is_end[1:-1])
+    after_wide = np.flatnonzero(is_end[1:] & (data >= 0x80)) + 1
+    endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
+    is_end[after_wide[np.isin(endings, _WIDE_SPACE_ENDS)]] = False
+    return is_end
+
+
 def pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Texts cut after every word, and the offsets of each text's pieces.
+    """Texts cut at their ``word_ends``, which no token crosses, and each text's offset in pieces.
 
-    A piece is a word with the white space before it, so the pieces add up to the text. Cuts lie
-    only between a visible character and ASCII white space, where no tokenizer's word goes on.
+    A piece is a word with the white space before it, so the pieces add up to the text.
     """
     data, offsets = buffers(texts)
-    blank = (data == 32) | (data - np.uint8(9) < 5)
-    is_cut = np.zeros(len(data) + 1, bool)
-    np.greater(blank[1:], blank[:-1], out=is_cut[1:-1])
-    after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
-    endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
-    is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDS)]] = False
+    is_cut = word_ends(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     cut = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
