@@ -31,10 +31,11 @@ from payrel.workspace import staged
 
 ORDERS = (1, 2, 3, 4, 5)
 TABLE_BITS = 24
-LEARNER_GRAMS = 400_000
+LEARNER_GRAMS = 150_000
+SCORES = "score double, bits_per_byte double"
 
 _END = "\n"
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _GRAMS_AT_ONCE = 2048
 _GRAMS_PER_STEP = 256
 _LEARNING_RATE = 0.05
@@ -55,23 +56,20 @@ class LanguageModel:
     parameters: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """A struct of the whole text's ``log10`` probability and its ``bits_per_byte``.
+        """A struct of the whole text's log10 probability, ``score``, and its ``bits_per_byte``.
 
         The end counts as a byte; null and empty texts are the end alone. Scoring teaches the model
         nothing, so equal texts get equal scores wherever they are.
         """
 
         def score_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            network = Network(self.orders, self.slots.value, self.parameters)
-            for texts in batches:
-                parts = [network.text_costs(texts[rows]) for rows in slices(texts, _SLICE_BYTES)]
-                nats, sizes = np.concatenate([np.empty((2, 0)), *parts], axis=1)
-                yield pa.StructArray.from_arrays(
-                    [-nats / math.log(10), nats / math.log(2) / sizes], ["log10", "bits_per_byte"]
-                )
+            return map(self.network().scores, batches)
 
-        scorer = F.arrow_udf(score_batches, "struct<log10: double, bits_per_byte: double>")
-        return scorer(F.coalesce(text, F.lit("")))
+        return F.arrow_udf(score_batches, f"struct<{SCORES}>")(F.coalesce(text, F.lit("")))
+
+    def network(self) -> "Network":
+        """The model, ready to score Arrow arrays inside a task."""
+        return Network(self.orders, self.slots.value, self.parameters)
 
 
 def train(
@@ -147,6 +145,13 @@ class Network:
         first_gates = _CONFIDENCES * np.arange(len(orders))[:, None]
         self._gates = ((first_gates + confidence) * (confidence > 0)).astype(np.uint8)
 
+    def scores(self, texts: pa.Array) -> pa.StructArray:
+        """The ``SCORES`` of each text."""
+        parts = [self.text_costs(texts[rows]) for rows in slices(texts, _SLICE_BYTES)]
+        nats, sizes = np.concatenate([np.empty((2, 0)), *parts], axis=1)
+        figures = [-nats / math.log(10), nats / math.log(2) / sizes]
+        return pa.StructArray.from_arrays(figures, ["score", "bits_per_byte"])
+
     def text_costs(self, texts: pa.Array) -> np.ndarray:
         """Two rows: the cost of each text in nats, and its number of bytes."""
         grams, offsets = grams_of(texts, self._orders[-1])

@@ -90,12 +90,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", is_held_out(LANGUAGE_MODEL_FOLDS).alias("held_out"), "text"
     )
     trains = ~F.col("held_out")
-    scored = docs.withColumn("model", context_mixing.train(docs.where(trains)).score(F.col("text")))
-    return (
-        unigram.with_unigram_score(scored, trains)
-        .select("*", F.col("model.log10").alias("score"), "model.bits_per_byte")
-        .drop("model")
-    )
+    return unigram.with_unigram_score(docs, trains, model=context_mixing.train(docs.where(trains)))
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:

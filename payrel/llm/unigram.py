@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payrel.llm.batches import lists, lower_words, offsets_of, slices, sums
+from payrel.llm.context_mixing import SCORES, LanguageModel
 from payrel.llm.texts import text_or_empty
 from payrel.workspace import staged
 
@@ -24,7 +25,10 @@ _END = "\n"
 
 
 def with_unigram_score(
-    docs: DataFrame, trains: Column, common_words: int = COMMON_WORDS
+    docs: DataFrame,
+    trains: Column,
+    common_words: int = COMMON_WORDS,
+    model: LanguageModel | None = None,
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens, n_known, train_tokens, base_score``; these replace namesakes.
 
@@ -34,6 +38,8 @@ def with_unigram_score(
 
     The vocabulary stays distributed. Its ``common_words`` most frequent entries are broadcast,
     and only the other words of a text go through a join, which therefore has no hot key.
+
+    A ``model`` adds its own scores in the same pass, which spares each task a second Python worker.
     """
     texts = docs.where(trains).select(text_or_empty().alias("text"))
     partial = texts.mapInArrow(_count_tokens, "token string, count long")
@@ -44,13 +50,16 @@ def with_unigram_score(
     common = docs.sparkSession.sparkContext.broadcast(end_first.limit(common_words + 1).toArrow())
 
     def score_common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = model and model.network()
         for batch in batches:
-            for rows in slices(batch["text"], _SLICE_BYTES):
+            for rows in slices(batch["text"], _SLICE_BYTES // 2):
                 scored = _score_common(batch["text"][rows], common.value)
+                scored |= {"model": network.scores(batch["text"][rows])} if network else {}
                 yield pa.record_batch({"row": batch["row"][rows], **scored})
 
     rows = docs.select(F.struct("*").dropFields("text").alias("row"), text_or_empty().alias("text"))
     added = StructType.fromDDL("n_tokens long, known long, logs double, rare array<string>")
+    added = added.add("model", StructType.fromDDL(SCORES)) if model else added
     scored = rows.mapInArrow(score_common, StructType([rows.schema["row"], *added]))
     scored = staged(scored.withColumn("number", F.monotonically_increasing_id()))
     rare = (
@@ -71,6 +80,8 @@ def with_unigram_score(
         .withField("train_tokens", F.lit(total).cast("long"))
         .withField("base_score", logs - tokens * math.log10(total + SMOOTHING * (distinct + 1)))
     )
+    for name in added["model"].dataType.names if model else ():
+        row = row.withField(name, F.col("model")[name])
     return scored.join(rare, "number", "left").select(row.alias("row")).select("row.*")
 
 

@@ -23,7 +23,7 @@ def model(spark):
 
 @pytest.fixture(scope="module")
 def network(model):
-    return Network(model.orders, model.slots.value, model.parameters)
+    return model.network()
 
 
 def bits_per_byte(network, text):
@@ -59,10 +59,11 @@ def test_context_reaches_across_words(network):
 
 
 def test_every_odd_row_is_scored_by_its_text_alone(spark, model, network):
-    scored = documents(spark, odd_rows()).select("text", model.score(F.col("text")))
-    for text, score in scored.collect():
+    docs = documents(spark, odd_rows()).withColumn("copy", F.col("text"))
+    scored = with_unigram_score(docs, F.lit(True), model=model)
+    for text, score in scored.select("copy", F.struct("score", "bits_per_byte")).collect():
         (nats,), _ = network.text_costs(pa.array([text or ""]))
-        assert score.log10 == pytest.approx(-nats / math.log(10)) and score.log10 < 0
+        assert score.score == pytest.approx(-nats / math.log(10)) and score.score < 0
         assert score.bits_per_byte == pytest.approx(bits_per_byte(network, text or ""))
 
 
