@@ -36,11 +36,13 @@ def without_headers(
     counts the records with the same text; all of them are filtered out, and all but one put back.
     """
     text = F.col("record_text")
-    needed_column = table.key if needed is None else min(needed)
-    may_be_header = text.contains(needed_column) & (F.octet_length(text) <= _MAX_HEADER_BYTES)
+    has_names = (f"contains(record_text, '{name}')" for name in sorted(needed or table.columns))
+    may_be_header = F.expr(" AND ".join(has_names)) & (F.octet_length(text) <= _MAX_HEADER_BYTES)
+    # That leaves about two rows per file, which one task can take without further shuffles.
     firsts = (
         records.groupBy("file_name", F.when(may_be_header, text).otherwise("").alias("header"))
         .agg(F.min("place").alias("place"), (F.count("*") - 1).alias("repeats"))
+        .coalesce(1)
         .groupBy("file_name")
         .agg(F.min_by(F.struct("header", "repeats"), "place").alias("first"))
         .select("file_name", "first.*")
