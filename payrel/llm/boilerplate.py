@@ -63,7 +63,8 @@ def extract_main_text(
     other columns are ignored.
     """
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
-    rows = pages.select(F.col("page_id").cast("long"), "url", "html", host)
+    html = text_or_empty("html").alias("html")
+    rows = pages.select(F.col("page_id").cast("long"), "url", html, host)
     shard_counts = rows.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards"))
     dealt = BalancedJoin(rows, ["host"]).attach(shortlist(shard_counts.where("shards > 1")))
     dealt = dealt.fillna({"shards": 1}).withColumn(
@@ -158,7 +159,7 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each page's HTML by its tokens, between spaces, and the zones of its blocks."""
     for batch in batches:
         for rows in slices(batch["html"]):
-            parsed = [split_blocks(page or "") for page in strings(batch["html"][rows])]
+            parsed = list(map(split_blocks, strings(batch["html"][rows])))
             tokens = [" ".join(f"{block} {_BLOCK_END}" for block in blocks) for blocks, _ in parsed]
             yield (
                 batch[rows]

@@ -65,7 +65,7 @@ class LanguageModel:
         def score_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return map(self.network().scores, batches)
 
-        return F.arrow_udf(score_batches, f"struct<{SCORES}>")(F.coalesce(text, F.lit("")))
+        return F.arrow_udf(score_batches, f"struct<{SCORES}>")(text_or_empty(text))
 
     def network(self) -> "Network":
         """The model, ready to score Arrow arrays inside a task."""

@@ -25,6 +25,8 @@ _MARKUP = re.compile(
     |[!?/][^>]*+>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# Python refuses to read numbers of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 # Class names, ids and roles that sites commonly give to what is not the article.
 _FURNITURE_NAME = re.compile(
@@ -44,7 +46,7 @@ def split_blocks(page: str) -> tuple[list[str], list[int]]:
     blocks: list[str] = []
     zones: list[int] = []
     open_tags, opened = [("", PLAIN)], Counter()
-    parts = _MARKUP.split(page) + [None, "", "hr", "", ""]
+    parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", page)) + [None, "", "hr", "", ""]
     pending, pending_zone = [html.unescape(parts[0])], PLAIN
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if tag:

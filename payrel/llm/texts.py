@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def text_or_empty(column: str = "text") -> Column:
-    """The column's text, with null read as empty."""
-    return F.coalesce(F.col(column), F.lit(""))
+def text_or_empty(column: Column | str = "text") -> Column:
+    """The column's text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -57,7 +57,7 @@ class ToxicityModel:
             evidence = self.evidence(texts)
             return pa.array((evidence[:, 1] > 0) / (1 + np.exp(-evidence @ self.curve)))
 
-        return F.arrow_udf(score_texts, "double")(F.coalesce(text, F.lit("")))
+        return F.arrow_udf(score_texts, "double")(text_or_empty(text))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: how toxic its sentences are in all and its length, on a log scale, and 1."""

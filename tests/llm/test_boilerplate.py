@@ -42,6 +42,7 @@ def test_the_suffix_array_sorts_like_python(depth, length):
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
+        pytest.param(f"&#{'9' * 5000};", [("\ufffd", PLAIN)], id="endless reference"),
         ("a &amp; <b>b</b>c\n &#233;&nbsp;1 < 2", [("a & bc é 1 < 2", PLAIN)]),
         ('<title>t</title><script>x="</p>"</script><!-- <p>no --><P title="a>b">y', [("y", PLAIN)]),
         ("<article><p><b>a<br><p>b</article>c", [("a", ARTICLE), ("b", ARTICLE), ("c", PLAIN)]),

@@ -99,3 +99,10 @@ def test_the_memo_saves_work_and_changes_no_value(monkeypatch, memo_bytes, compu
     for keys in ("abc", "dcb", "", "d"):
         assert recall(memo, pa.array(list(keys), pa.string()), upper).to_pylist() == [*keys.upper()]
     assert "".join(asked) == computed
+
+
+def test_bytes_that_are_not_utf8_are_read_as_a_replacement_character(spark):
+    # Corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'6120FF' AS STRING) AS text")
+    encoded = bpe.encode_documents(docs, tokenizer_file(BYTE_TOKENIZER), "text")
+    assert encoded.first().decoded == "a \ufffd"
