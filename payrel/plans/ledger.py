@@ -27,16 +27,20 @@ def entry(*keys: Column | str) -> Column:
     return F.struct(*keys, is_failed().cast("bigint").alias("failed"), lost.alias("lost"))
 
 
-def book_revisions(draft: Draft, revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def book_revisions(
+    draft: Draft, revisions: DataFrame, keys: Sequence[str], nearby: Column | None = None
+) -> DataFrame:
     """Book one revision per payment and return the new totals by ``keys``.
 
     ``revisions`` has ``txn_id``, the revision columns, an ``entry`` and an ``opening`` entry:
-    what the totals held for the payment before its first revision, or null.
+    what the totals held for the payment before its first revision, or null. A caller that
+    already has ``id_ranges`` that cover the revisions can pass them as ``nearby``.
     """
     replaced = F.col("opening")
     if LEDGER in draft:
+        nearby = id_ranges(revisions) if nearby is None else nearby
         booked = (
-            mentioned(draft.read(LEDGER).where(id_ranges(revisions)), revisions)
+            mentioned(draft.read(LEDGER).where(nearby), revisions)
             .groupBy("txn_id")
             .agg(F.max(F.struct(*REVISION, "entry")).alias("booked"))
         )

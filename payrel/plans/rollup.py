@@ -39,10 +39,11 @@ def refresh_rollup(star: Star, feed: DataFrame, target: str) -> Version:
         return version
     with scratch_scope(spark):
         messages = feed.where(sent_on.isin(list(changed)))
-        revisions = staged(_daily_revisions(star, messages), partition_by="day")
+        nearby = id_ranges(messages)
+        revisions = staged(_daily_revisions(star, messages, nearby), partition_by="day")
         for day in sorted(changed):
             draft = version.draft()
-            book_revisions(draft, revisions.where(F.col("day") == day), KEYS)
+            book_revisions(draft, revisions.where(F.col("day") == day), KEYS, nearby)
             version = draft.publish(days=version.notes["days"] | {str(day): changed[day]})
     return version
 
@@ -66,14 +67,14 @@ def _digest(*columns: str) -> Column:
     return F.zeroifnull(F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))).cast("string")
 
 
-def _daily_revisions(star: Star, feed: DataFrame) -> DataFrame:
+def _daily_revisions(star: Star, feed: DataFrame, nearby: Column) -> DataFrame:
     """Each payment's last valid message of each day. One scan of the payments serves all days."""
     messages = (
         with_verdict(feed, star)
         .where(is_accepted())
         .withColumns({"day": F.to_date("sent_at"), "entry": _entry()})
     )
-    stored = mentioned(star.txns.where(id_ranges(feed)), feed)
+    stored = mentioned(star.txns.where(nearby), feed)
     openings = stored.select("txn_id", _entry().alias("opening"))
     return latest_revisions(messages, ["entry"], ["txn_id", "day"]).join(openings, "txn_id", "left")
 
