@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from payrel.llm.batches import offsets_of, slices, strings, sums
@@ -74,7 +74,7 @@ def extract_main_text(
         _parse, dealt.drop("html").schema.add("tokens", "string").add("zones", "binary")
     ).repartition(shuffle_width(pages.sparkSession), *_SHARD)
 
-    def with_every_shard(runs: DataFrame):
+    def with_every_shard(runs: DataFrame) -> PandasCogroupedOps:
         """Each shard's pages beside the runs of their host."""
         copies = runs.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         return parsed.groupBy(*_SHARD).cogroup(copies.groupBy(*_SHARD))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from payrel.llm.batches import buffers
@@ -88,7 +88,7 @@ def search(
         for name, rows in (("query_block", queries), ("index_block", index.rows))
     }
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         """Each row in its own block, once for every block of the other side."""
         rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
