@@ -67,8 +67,12 @@ def spans(offsets: np.ndarray, size: int) -> Iterator[slice]:
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``size`` bytes, which bounds the memory of work on them."""
-    return spans(buffers(texts)[1], size)
+    """Runs of whole texts of about ``size`` bytes, which bounds the memory of work on them.
+
+    Afterwards Arrow's spare memory is given back, or the worker would hold it through later jobs.
+    """
+    yield from spans(buffers(texts)[1], size)
+    pa.default_memory_pool().release_unused()
 
 
 def word_ends(data: np.ndarray) -> np.ndarray:

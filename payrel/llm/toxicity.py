@@ -36,6 +36,7 @@ SENTENCES_PER_KIND = 6_000
 LANDMARKS = 256
 
 _COST = 10.0
+_SLICE_BYTES = 3 * 2**20
 # Words of training sentences are cut to this length, which bounds the bytes of the sample.
 _EXAMPLE_LETTERS = 100
 
@@ -62,7 +63,7 @@ class ToxicityModel:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: how toxic its sentences are in all and its length, on a log scale, and 1."""
         rows = [np.empty((0, 3))]
-        for part in slices(texts):
+        for part in slices(texts, _SLICE_BYTES):
             split = sentences(texts[part])
             excess = sums(self.margins(split.words, split.starts).clip(0, 3), split.text_starts)
             words = np.diff(split.starts[split.text_starts])
@@ -148,7 +149,7 @@ def _sample(rows: DataFrame, kinds: Sequence[Column], key: str, size: int) -> Da
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per sentence, with its text's label and whether it is all of that text."""
     for batch in batches:
-        for rows in slices(batch["text"]):
+        for rows in slices(batch["text"], _SLICE_BYTES):
             words, starts, text_starts = sentences(batch["text"][rows])
             counts = np.diff(text_starts)
             labels = batch[rows].drop_columns("text").take(np.arange(len(counts)).repeat(counts))
