@@ -17,6 +17,7 @@ read and checked alone. That also lets NumPy code many blocks in step, one per *
 import struct
 import zlib
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,15 +29,17 @@ _HEADER, _HEADER_BYTES = "<II", 8
 _DIGIT = 2.0**24
 _TOTAL = 2**21
 _PERIOD = 64
-_SLOT_BITS = 11
-# A context's entry is its follower's id + 1, that id's order-0 share in 1024ths, and check bits.
-_ID_MASK, _SHARE_SHIFT, _CHECK_SHIFT = 2**18 - 1, 18, 26
+_SLOT_BITS = 10
+# A context's entry is its follower's id + 1 below some check bits, which are never all 0.
+_ID_MASK, _CHECK_SHIFT = 2**18 - 1, 18
 # An order-0 record is an id, how many smaller ids the block has had, and how many equal ones.
 _BELOW_SHIFT, _COUNT_SHIFT = 18, 34
 # Hits to start from, per gate, for order 2, order 1, order 0 and the even spread. The gates: no
 # context seen, only order 1, only order 2, both and they differ, both and they agree.
 _PRIOR_HITS = ((0, 0, 4, 4), (0, 1, 4, 3), (2, 0, 3, 3), (2, 1, 3, 2), (3, 0, 3, 2))
 _ORDER_2, _ORDER_1, _ORDER_0, _NOVEL = range(4)
+# All indexes are in range, and clipping them takes half as long as checking them.
+_take = partial(np.ndarray.take, mode="clip")
 
 
 def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
@@ -58,14 +61,15 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
         actual = window[2:]
         record = np.ascontiguousarray(records[first - records_from :][: len(actual)])
         slots, checks = model.locate(window[:-2], window[1:-1])
-        entries = checks | model.entry(actual, record)
+        entries = checks | actual + 1
         seen = np.empty_like(entries)
         for step in range(len(actual)):
-            seen[:, step] = model.contexts.take(slots[:, step])
-            model.remember(slots[:, step], seen[:, step], entries[:, step])
+            seen[:, step] = _take(model.contexts, slots[:, step])
+            model.contexts[slots[:, step].ravel()] = entries[:, step].ravel()
         mix = model.mix(seen, checks)
         outcome = mix.outcome_of(actual, record)
-        for interval in zip(*mix.interval(outcome, actual, record), mix.edges[_NOVEL]):
+        intervals = *mix.interval(outcome, actual, record), mix.edges[_NOVEL]
+        for interval in zip(*(part.astype(float) for part in intervals)):
             coder.narrow(*interval)
         model.count(mix.gate, outcome)
     blocks = (ids[first : first + steps] for first in range(0, len(ids), steps))
@@ -90,11 +94,10 @@ def decode_blocks(blocks: Sequence[bytes], vocabulary: int) -> np.ndarray:
                 model.count(gates, outcomes)
             model.adapt(step)
         slots, checks = model.locate(model.ids[step], model.ids[step + 1])
-        seen = model.contexts.take(slots)
-        mix = model.mix(seen, checks)
+        mix = model.mix(_take(model.contexts, slots), checks)
         outcome, actual, record = model.find(mix, coder.target(mix.edges[_NOVEL]))
         coder.narrow(*mix.interval(outcome, actual, record))
-        model.remember(slots, seen, checks | model.entry(actual, record))
+        model.contexts[slots] = checks | actual + 1
         model.ids[step + 2] = actual
         gates[step % _PERIOD], outcomes[step % _PERIOD] = mix.gate, outcome
     by_lane = np.ascontiguousarray(model.ids[2:].T, "<i4")
@@ -119,24 +122,24 @@ class _Mix(NamedTuple):
         missed = (self.guesses != ids).view(np.int8)
         return missed[_ORDER_2] * (1 + missed[_ORDER_1] * (1 + (record == 0).view(np.int8)))
 
-    def interval(self, outcome: np.ndarray, ids: np.ndarray, record: np.ndarray) -> tuple:
+    def interval(self, outcome: np.ndarray, ids: np.ndarray, record: np.ndarray) -> list:
         """Where each id's share of the distribution starts, and its size."""
         first, second, known, _ = self.edges
         below = (record >> _BELOW_SHIFT).astype(np.int32) & 0xFFFF
         count = (record >> _COUNT_SHIFT).astype(np.int32)
-        parts = [(outcome == part).astype(np.int32) for part in range(4)]
-        start = (
-            parts[_ORDER_1] * first
-            + parts[_ORDER_0] * (second + below * self.known_unit)
-            + parts[_NOVEL] * (known + ids * self.novel_unit)
-        )
-        size = (
-            parts[_ORDER_2] * first
-            + parts[_ORDER_1] * (second - first)
-            + parts[_ORDER_0] * count * self.known_unit
-            + parts[_NOVEL] * self.novel_unit
-        )
-        return start, size
+        starts = 0, first, second + below * self.known_unit, known + ids * self.novel_unit
+        sizes = first, second - first, count * self.known_unit, self.novel_unit
+        return _choose(outcome, starts, sizes)
+
+
+def _choose(outcome: np.ndarray, *choices: Sequence) -> list[np.ndarray]:
+    """``np.choose`` for each set of four options, several times as fast."""
+    picks = np.arange(outcome.size).reshape(outcome.shape) + outcome.astype(np.intp) * outcome.size
+    options, chosen = np.empty((4, *outcome.shape), np.int32), []
+    for choice in choices:
+        options[0], options[1], options[2], options[3] = choice
+        chosen.append(_take(options, picks))
+    return chosen
 
 
 class _Model:
@@ -147,7 +150,7 @@ class _Model:
         self.contexts = np.zeros(2 * lanes << _SLOT_BITS, np.int32)
         self._vocabulary = vocabulary
         self._lanes = np.arange(lanes, dtype=np.int32)
-        self._first_slots = self._lanes << _SLOT_BITS + 1
+        self._counts = np.zeros(lanes << _SLOT_BITS, np.uint8)
         self._first_gates = self._lanes * len(_PRIOR_HITS)
         self._hits = np.tile(_PRIOR_HITS, (lanes, 1))
         self._known, self._records = 0, np.zeros(lanes, np.int64)
@@ -161,7 +164,7 @@ class _Model:
         weights = (self._hits.T * (_TOTAL // self._hits.sum(axis=1))).astype(np.int32)
         known_unit = np.maximum(weights[_ORDER_0] // max(self._known, 1), 1)
         novel_unit = np.maximum(weights[_NOVEL] // self._vocabulary, 1)
-        self._weights = np.stack([*weights[:2], weights[_ORDER_0] >> 10, known_unit, novel_unit])
+        self._weights = np.stack([*weights[:2], known_unit, novel_unit])
         return doubled
 
     def count(self, gates: np.ndarray, outcomes: np.ndarray) -> None:
@@ -171,54 +174,35 @@ class _Model:
     def locate(self, before_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slots and check bits of the order-2 and order-1 contexts."""
         hashes = np.array([before_last * 0x2F0B4C47 + last, last]) * 0x61C88647
-        slots = (hashes >> 32 - _SLOT_BITS & 2**_SLOT_BITS - 1) + self._first_slots
-        slots[_ORDER_1] += 2**_SLOT_BITS
+        slots = self._cells(hashes >> 32 - _SLOT_BITS, self._lanes)
+        slots[_ORDER_1] += len(self._counts)
         checks = hashes << _SLOT_BITS & -(2 << _CHECK_SHIFT) | 1 << _CHECK_SHIFT
         return slots.astype(np.intp), checks
 
-    def entry(self, ids: np.ndarray, record: np.ndarray) -> np.ndarray:
-        share = (record >> _COUNT_SHIFT).astype(np.int32) * 1024 // max(self._known, 1)
-        return np.minimum(share, 255) << _SHARE_SHIFT | ids + 1
-
-    def remember(self, slots: np.ndarray, seen: np.ndarray, entries: np.ndarray) -> None:
-        """Store the followers. A guessed id keeps its share: the decoder sees no newer one."""
-        share_mask = 255 << _SHARE_SHIFT
-        guessed = (seen ^ entries) & ~share_mask == 0
-        kept = (seen & share_mask) * guessed
-        renewed = entries[0] & share_mask
-        share = np.maximum(kept[0], kept[1]) + renewed * ~(guessed[0] | guessed[1])
-        self.contexts[slots] = entries + (share - renewed)
-
     def mix(self, seen: np.ndarray, checks: np.ndarray) -> _Mix:
         entries = seen ^ checks
         found = entries >> _CHECK_SHIFT == 0
-        entries *= found
-        guesses = (entries & _ID_MASK) - 1
+        guesses = entries * found - 1
         agree = found[_ORDER_2] & (guesses[_ORDER_2] == guesses[_ORDER_1])
-        entries[_ORDER_1] *= ~agree
         flags = found.view(np.int8)
         gate = self._first_gates + (2 * flags[_ORDER_2] + flags[_ORDER_1] + agree.view(np.int8))
-        weights = self._weights.take(gate, axis=1)
-        first, second = weights[:2] + weights[2] * (entries >> _SHARE_SHIFT)
+        weights = _take(self._weights, gate, axis=1)
+        counts = _take(self._counts, self._cells(guesses, self._lanes))
+        first, second = weights[:2] + weights[2] * (counts * (weights[:2] > 0))
         second += first
-        known = second + weights[3] * self._known
-        edges = first, second, known, known + weights[4] * self._vocabulary
-        return _Mix(gate, guesses, edges, weights[3], weights[4])
+        known = second + weights[2] * self._known
+        edges = first, second, known, known + weights[3] * self._vocabulary
+        return _Mix(gate, guesses, edges, weights[2], weights[3])
 
     def find(self, mix: _Mix, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The part, the id and the order-0 record at a point of the distribution."""
         past_first, past_second, past_known = (target >= edge for edge in mix.edges[:3])
         is_known = past_second ^ past_known
         place = ((target - mix.edges[_ORDER_1]) / mix.known_unit).astype(np.int32)
-        record = self._records.take((self._lanes * self._known + place) * is_known) * is_known
+        record = _take(self._records, (self._lanes * self._known + place) * is_known) * is_known
         novel = ((target - mix.edges[_ORDER_0]) / mix.novel_unit).astype(np.int32)
-        ids = (
-            mix.guesses[_ORDER_2] * ~past_first
-            + mix.guesses[_ORDER_1] * (past_first ^ past_second)
-            + (record.astype(np.int32) & _ID_MASK)
-            + novel * past_known
-        )
         outcome = past_first.view(np.int8) + past_second.view(np.int8) + past_known.view(np.int8)
+        (ids,) = _choose(outcome, (*mix.guesses, record & _ID_MASK, novel))
         return outcome, ids, record
 
     def records_of(self, by_lane: np.ndarray) -> np.ndarray:
@@ -228,17 +212,27 @@ class _Model:
         for lane, records in enumerate(self._records.reshape(len(by_lane), -1)):
             ids = records & _ID_MASK
             by_id[ids] = records
-            found[lane] = by_id.take(by_lane[lane])
+            found[lane] = _take(by_id, by_lane[lane])
             by_id[ids] = 0
         return found
 
+    def _cells(self, slots: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+        """All lanes' entries for a slot are adjacent, so those of common ids stay in cache."""
+        return (slots & 2**_SLOT_BITS - 1) * len(self._lanes) + lanes
+
     def _tally(self, known: int) -> None:
         """Sort each lane's ids so far. An id's run is then its share of order 0."""
         ordered = self.ids[2 : known + 2].T.copy()
         ordered.sort()
-        starts = np.flatnonzero(np.diff(ordered, prepend=np.int32(-1)))
+        starts_run = np.ones(ordered.shape, bool)
+        np.not_equal(ordered[:, 1:], ordered[:, :-1], out=starts_run[:, 1:])
+        starts = np.flatnonzero(starts_run)
         counts = np.diff(starts, append=ordered.size)
-        runs = ordered.take(starts) | (starts & known - 1) << _BELOW_SHIFT | counts << _COUNT_SHIFT
+        ids = ordered.take(starts)
+        runs = ids | (starts & known - 1) << _BELOW_SHIFT | counts << _COUNT_SHIFT
+        # A guess looks up its own order-0 count in this small hashed table.
+        capped = np.minimum(counts.astype(np.uint16), 255).astype(np.uint8)
+        np.maximum.at(self._counts, self._cells(ids, starts.astype(np.int32) // known), capped)
         self._known, self._records = known, np.repeat(runs, counts)
 
 

@@ -5,9 +5,10 @@ The files are two Parquet tables. A row of ``packs`` holds a run of whole docume
 ``index`` says where in the whole stream each pack starts, and is written last.
 """
 
+import json
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from payrel.llm.batches import (
     lists,
     offsets_of,
     slices,
-    strings,
+    word_ends,
     worker_memo,
 )
 from payrel.llm.range_coder import decode_blocks, encode_blocks
@@ -32,6 +33,8 @@ from payrel.operators.joins import broadcast_if_small, shortlist
 from payrel.operators.ordering import ordered_groups
 
 PACK_IDS = 6_000_000
+
+_PIECES_PER_CALL = 100
 # Rows are megabytes long, so the writer must look at its buffer after each of them.
 _WRITER_OPTIONS = {
     "compression": "none",
@@ -51,11 +54,12 @@ def write_token_files(
     ignored. A task holds about ``pack_ids`` ids at a time, or one longer document.
     """
     spark = docs.sparkSession
-    spec, memo = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path)), worker_memo(spark)
+    spec = spark.sparkContext.broadcast(_PieceTokenizer.describe(tokenizer_path))
+    memo = worker_memo(spark)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _PieceTokenizer(spec.value)
-        vocabulary = max(tokenizer.size, end_id + 1)
+        vocabulary = max(len(spec.value["token_bytes"]), end_id + 1)
         runs = _runs(_tokenized(batches, tokenizer, memo.value, end_id), pack_ids)
         for number, run in enumerate(runs, TaskContext.get().partitionId() << 32):
             yield _pack(number, *run, vocabulary)
@@ -97,43 +101,41 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
 
 class _PieceTokenizer:
-    """The library's tokenizer, given many pieces per call with a token of ours between them."""
-
-    _BETWEEN = "\U0010ffff"
-
-    def __init__(self, spec: str):
-        self._spec, self._joint = spec, self._load(spec)
-        self.size = self._joint.get_vocab_size()
-        self._joint.add_special_tokens([self._BETWEEN])
-
-    def ids(self, pieces: pa.Array) -> pa.ListArray:
-        """The ids of each piece."""
-        packed, ends = buffers(pa.array(self._packed_ids(strings(pieces)), pa.binary()))
-        return lists(ends // 4, packed.view(np.int32))
-
-    def _packed_ids(self, pieces: list[str]) -> Iterator[bytes]:
-        between, plain = self._joint.token_to_id(self._BETWEEN), None
-        for some in batched(pieces, 200):
-            text = self._BETWEEN.join(some)
-            if text.count(self._BETWEEN) >= len(some):
-                plain = plain or self._load(self._spec)
-                yield from (self._ids(plain, piece).tobytes() for piece in some)
-                continue
-            ids = self._ids(self._joint, text)
-            packed, cuts = ids.tobytes(), (4 * np.flatnonzero(ids == between)).tolist()
-            yield from (packed[cut + 4 : end] for cut, end in pairwise([-4, *cuts, len(packed)]))
+    """The library's tokenizer, given many pieces per call where that changes no token."""
 
-    @staticmethod
-    def _load(spec: str) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def __init__(self, spec: dict):
+        self._library, self._token_bytes = Tokenizer.from_str(spec["json"]), spec["token_bytes"]
+        self._library.no_truncation()
+        self._library.no_padding()
+        self._keeps_bytes = spec["keeps_bytes"]
 
     @staticmethod
-    def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.int32)
+    def describe(path: str) -> dict:
+        text = read_tokenizer(path)
+        spec = json.loads(text)
+        sizes = {token: len(name) for name, token in spec["model"]["vocab"].items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in spec["added_tokens"]}
+        return {
+            "json": text,
+            "token_bytes": np.array([sizes.get(token, 0) for token in range(max(sizes) + 1)]),
+            "keeps_bytes": not spec["normalizer"] and spec["pre_tokenizer"]["type"] == "ByteLevel",
+        }
+
+    def ids(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each piece. Joined pieces are told apart again by their tokens' lengths."""
+        data, ends = buffers(distinct)
+        stays_apart = np.ones(len(ends), bool)
+        if self._keeps_bytes:
+            stays_apart[1:-1] = ~word_ends(data)[ends[1:-1]]
+            stays_apart[::_PIECES_PER_CALL] = True
+        texts = [data[first:end].tobytes().decode() for first, end in pairwise(ends[stays_apart])]
+        encode = self._library.encode_batch_fast
+        encoded = [encode([text], add_special_tokens=False)[0].ids for text in texts]
+        encoded = pa.array(encoded, pa.list_(pa.int32()))
+        if not self._keeps_bytes:
+            return encoded
+        token_ends = offsets_of(self._token_bytes[encoded.values])
+        return lists(np.searchsorted(token_ends, ends), encoded.values)
 
 
 def _tokenized(
