@@ -1,42 +1,52 @@
 """An adaptive context-mixing range coder for token ids.
 
-Four predictions are mixed linearly into the probability of the next id:
+Four predictions are mixed linearly into the distribution of the next id:
 
-* order 2 and order 1: the id that last followed the same two ids, or the same one;
-* order 0: how often each id has occurred in the block;
+* order 2: the id that last followed the same two ids;
+* order 1: how often each id has followed the last one;
+* order 0: how often each id has occurred;
 * an even spread over the vocabulary, for ids that none of these expects.
 
-The weights follow how often each prediction was right. There is one set for each *gate*, that is,
-for which contexts have been seen and whether they agree.
+The weights follow how often each prediction was the first to hold the id. There is one set for each
+*gate*, that is, for how often the order-2 guess has come true in a row and how settled the order-1
+counts are. A prediction's part of the range is cut into *places* of equal width, and an id is coded
+as its *run* of places in the highest order that has one.
 
 Every block starts from an empty model and carries its length and a CRC-32 of its ids, so it can be
-read and checked alone. That also lets NumPy code many blocks in step, one per *lane*. The coder's
-48-bit registers are doubles, which hold them exactly and divide faster than integers.
+read and checked alone. It is cut into *lanes* that NumPy codes in step. They share the model, which
+thus learns from all of them and stays in the CPU's cache. Weights and the coder's 48-bit registers
+are whole numbers in floats, which hold them exactly and divide faster than integers.
 """
 
+import math
 import struct
 import zlib
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 
-BLOCK_IDS = 4096
+from payrel.llm.batches import offsets_of
+
+BLOCK_IDS = 2**21
 MAX_VOCABULARY = 2**18 - 1
 
+# A block is this header, each lane's number of digits in two bytes, and the digits in three each.
 _HEADER, _HEADER_BYTES = "<II", 8
+_LANE_IDS, _SINGLE_LANE_IDS = 512, 4096
 _DIGIT = 2.0**24
-_TOTAL = 2**21
-_PERIOD = 64
-_SLOT_BITS = 10
-# A context's entry is its follower's id + 1 below some check bits, which are never all 0.
-_ID_MASK, _CHECK_SHIFT = 2**18 - 1, 18
-# An order-0 record is an id, how many smaller ids the block has had, and how many equal ones.
-_BELOW_SHIFT, _COUNT_SHIFT = 18, 34
-# Hits to start from, per gate, for order 2, order 1, order 0 and the even spread. The gates: no
-# context seen, only order 1, only order 2, both and they differ, both and they agree.
-_PRIOR_HITS = ((0, 0, 4, 4), (0, 1, 4, 3), (2, 0, 3, 3), (2, 1, 3, 2), (3, 0, 3, 2))
+_TOTAL = 2**22
+# The steps before which orders 0 and 1 are counted anew. Order 2 and the weights learn at each.
+_RECOUNTS = (0, 2, 8, 32, 128, 512, 2048)
+# A context's counts are scaled down to about this many places.
+_MAX_PLACES = 2**15
+# An order-2 entry has check bits, then a streak of up to 3, then the id that followed.
+_SLOT_BITS, _CHECK_SHIFT, _ID_BITS, _ID_MASK = 18, 20, 18, 2**18 - 1
+# An order-1 context gains a grade at each of these numbers of uses per four different followers.
+_GRADES = (1, 5, 6, 8, 12, 20, 40)
+_STREAKS = 4
+_GATES = _STREAKS * (len(_GRADES) + 1)
 _ORDER_2, _ORDER_1, _ORDER_0, _NOVEL = range(4)
 # All indexes are in range, and clipping them takes half as long as checking them.
 _take = partial(np.ndarray.take, mode="clip")
@@ -44,196 +54,224 @@ _take = partial(np.ndarray.take, mode="clip")
 
 def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
     """Code ids below ``vocabulary`` as blocks of ``BLOCK_IDS``; the last may be shorter."""
-    if not len(ids):
-        return []
-    if not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_VOCABULARY:
+    if len(ids) and not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"ids must lie within a vocabulary of at most {MAX_VOCABULARY:,}")
-    ids = ids.astype("<i4", copy=False)
-    steps = min(len(ids), BLOCK_IDS)
-    by_lane = np.pad(ids, (0, -len(ids) % steps)).reshape(-1, steps)
-    model, coder = _Model(len(by_lane), steps, vocabulary), _Encoder(len(by_lane), steps)
-    model.ids[2:] = by_lane.T
-    records, records_from = np.zeros((_PERIOD, len(by_lane)), np.int64), 0
-    for first in range(0, steps, _PERIOD):
-        if model.adapt(first):
-            records, records_from = model.records_of(by_lane[:, first : 2 * first]).T, first
-        window = model.ids[first : first + _PERIOD + 2]
-        actual = window[2:]
-        record = np.ascontiguousarray(records[first - records_from :][: len(actual)])
-        slots, checks = model.locate(window[:-2], window[1:-1])
-        entries = checks | actual + 1
-        seen = np.empty_like(entries)
-        for step in range(len(actual)):
-            seen[:, step] = _take(model.contexts, slots[:, step])
-            model.contexts[slots[:, step].ravel()] = entries[:, step].ravel()
-        mix = model.mix(seen, checks)
-        outcome = mix.outcome_of(actual, record)
-        intervals = *mix.interval(outcome, actual, record), mix.edges[_NOVEL]
-        for interval in zip(*(part.astype(float) for part in intervals)):
-            coder.narrow(*interval)
-        model.count(mix.gate, outcome)
-    blocks = (ids[first : first + steps] for first in range(0, len(ids), steps))
-    headers = (struct.pack(_HEADER, len(block), zlib.crc32(block)) for block in blocks)
-    return [header + payload for header, payload in zip(headers, coder.finish(), strict=True)]
+    ids = np.ascontiguousarray(ids, "<i4")
+    return [_encode(ids[at : at + BLOCK_IDS], vocabulary) for at in range(0, len(ids), BLOCK_IDS)]
 
 
 def decode_blocks(blocks: Sequence[bytes], vocabulary: int) -> np.ndarray:
     """The ids of any blocks, end to end. Raises ``ValueError`` if one of them is damaged."""
-    if not blocks:
-        return np.empty(0, "<i4")
-    if any(len(block) < _HEADER_BYTES or (len(block) - _HEADER_BYTES) % 3 for block in blocks):
-        raise ValueError("a block is damaged: it has been cut short")
-    lengths, checksums = zip(*(struct.unpack_from(_HEADER, block) for block in blocks))
-    steps = min(max(lengths), BLOCK_IDS)
-    model = _Model(len(blocks), steps, vocabulary)
-    coder = _Decoder([block[_HEADER_BYTES :] for block in blocks])
-    gates, outcomes = np.empty((2, _PERIOD, len(blocks)), np.int32)
-    for step in range(steps):
-        if step % _PERIOD == 0:
-            if step:
-                model.count(gates, outcomes)
-            model.adapt(step)
-        slots, checks = model.locate(model.ids[step], model.ids[step + 1])
-        mix = model.mix(_take(model.contexts, slots), checks)
-        outcome, actual, record = model.find(mix, coder.target(mix.edges[_NOVEL]))
-        coder.narrow(*mix.interval(outcome, actual, record))
-        model.contexts[slots] = checks | actual + 1
-        model.ids[step + 2] = actual
-        gates[step % _PERIOD], outcomes[step % _PERIOD] = mix.gate, outcome
-    by_lane = np.ascontiguousarray(model.ids[2:].T, "<i4")
-    decoded = [lane[:length] for lane, length in zip(by_lane, lengths)]
-    for number, (block, checksum) in enumerate(zip(decoded, checksums)):
-        if len(block) != lengths[number] or zlib.crc32(block) != checksum:
-            raise ValueError(f"block {number} is damaged: its checksum does not match")
-    return np.concatenate(decoded)
+    return np.concatenate([np.empty(0, "<i4"), *(_decode(block, vocabulary) for block in blocks)])
+
+
+def _encode(ids: np.ndarray, vocabulary: int) -> bytes:
+    lanes, steps = _shape(len(ids))
+    model, coder = _Model(lanes, steps, vocabulary), _Encoder(lanes, steps)
+    for actual in _transposed(np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps)):
+        mix = model.predict()
+        outcome, run = model.counts.find_id(mix, actual)
+        coder.narrow(*model.counts.interval(*mix.part(outcome), run), mix.total())
+        model.learn(mix, outcome, actual)
+    sizes, digits = coder.finish()
+    return struct.pack(_HEADER, len(ids), zlib.crc32(ids)) + sizes.astype("<u2").tobytes() + digits
+
+
+def _decode(block: bytes, vocabulary: int) -> np.ndarray:
+    length, checksum = struct.unpack_from(_HEADER, block.ljust(_HEADER_BYTES))
+    lanes, steps = _shape(length)
+    digits_from = _HEADER_BYTES + 2 * lanes
+    if length > BLOCK_IDS or len(block) < digits_from:
+        raise ValueError("a block is damaged: its header does not fit")
+    sizes = np.frombuffer(block, "<u2", lanes, _HEADER_BYTES)
+    if not sizes.all() or len(block) != digits_from + 3 * sizes.sum():
+        raise ValueError("a block is damaged: its lanes do not add up to its size")
+    model, coder = _Model(lanes, steps, vocabulary), _Decoder(sizes, block[digits_from:])
+    for _ in range(steps):
+        mix = model.predict()
+        target = coder.target(mix.total())
+        outcome = mix.outcome_at(target)
+        edge, width = mix.part(outcome)
+        actual, run = model.counts.find_place(mix, outcome, (target - edge) / width)
+        coder.narrow(*model.counts.interval(edge, width, run))
+        model.learn(mix, outcome, actual)
+    ids = _transposed(model.ids[2:]).ravel()[:length].astype("<i4", copy=False)
+    if zlib.crc32(ids) != checksum:
+        raise ValueError("a block is damaged: its checksum does not match")
+    return ids
+
+
+def _shape(length: int) -> tuple[int, int]:
+    """The lanes of a block and the steps in each; padding fills the rest.
+
+    Lanes that meet the same novelty in one step all pay for it, so a short block has few long ones.
+    """
+    lanes = math.ceil(min(length / _LANE_IDS, (length / _SINGLE_LANE_IDS) ** 2)) or 1
+    return lanes, math.ceil(length / lanes)
+
+
+def _transposed(table: np.ndarray) -> np.ndarray:
+    """A copy of ``table.T``, made in strips that stay in the CPU's cache."""
+    copy = np.empty(table.shape[::-1], table.dtype)
+    for first in range(0, len(table), 16):
+        copy[:, first : first + 16] = table[first : first + 16].T
+    return copy
+
+
+def _hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first * 0x2F0B4C47 + second) * 0x61C88647
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint32) >> 32 - _SLOT_BITS).astype(np.intp)
 
 
 class _Mix(NamedTuple):
-    """A distribution in four parts that end at ``edges``: two guesses, known ids, novel ids."""
+    """Each lane's distribution: four parts between five ``edges``, with places of these ``widths``.
+
+    The other fields say what it was made from.
+    """
 
+    edges: np.ndarray
+    widths: np.ndarray
     gate: np.ndarray
-    guesses: np.ndarray
-    edges: tuple[np.ndarray, ...]
-    known_unit: np.ndarray
-    novel_unit: np.ndarray
-
-    def outcome_of(self, ids: np.ndarray, record: np.ndarray) -> np.ndarray:
-        """The first part that holds each id."""
-        missed = (self.guesses != ids).view(np.int8)
-        return missed[_ORDER_2] * (1 + missed[_ORDER_1] * (1 + (record == 0).view(np.int8)))
-
-    def interval(self, outcome: np.ndarray, ids: np.ndarray, record: np.ndarray) -> list:
-        """Where each id's share of the distribution starts, and its size."""
-        first, second, known, _ = self.edges
-        below = (record >> _BELOW_SHIFT).astype(np.int32) & 0xFFFF
-        count = (record >> _COUNT_SHIFT).astype(np.int32)
-        starts = 0, first, second + below * self.known_unit, known + ids * self.novel_unit
-        sizes = first, second - first, count * self.known_unit, self.novel_unit
-        return _choose(outcome, starts, sizes)
-
-
-def _choose(outcome: np.ndarray, *choices: Sequence) -> list[np.ndarray]:
-    """``np.choose`` for each set of four options, several times as fast."""
-    picks = np.arange(outcome.size).reshape(outcome.shape) + outcome.astype(np.intp) * outcome.size
-    options, chosen = np.empty((4, *outcome.shape), np.int32), []
-    for choice in choices:
-        options[0], options[1], options[2], options[3] = choice
-        chosen.append(_take(options, picks))
-    return chosen
+    last: np.ndarray
+    guess: np.ndarray
+    streak: np.ndarray
+    slot: np.ndarray
+    check: np.ndarray
+
+    def total(self) -> np.ndarray:
+        return self.edges[-1].astype(float)
+
+    def outcome_at(self, target: np.ndarray) -> np.ndarray:
+        """The part that holds each lane's point."""
+        past = (target >= self.edges[1:-1]).view(np.int8)
+        return (past[0] + past[1] + past[2]).astype(np.int32)
+
+    def part(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each lane's given part starts, and the width of its places."""
+        picks = (outcome * len(outcome)).astype(np.intp) + np.arange(len(outcome))
+        return _take(self.edges, picks), _take(self.widths, picks)
+
+
+class _Counts:
+    """The runs of all parts, made from the ids so far and numbered context after context.
+
+    Context 0 has one run, for the guess. 1 is the even spread, 2 is order 0, and 3 + id is order 1.
+    """
+
+    def __init__(self, lasts: np.ndarray, ids: np.ndarray, vocabulary: int):
+        pairs, pair_counts = np.unique(lasts.astype(np.int64) << _ID_BITS | ids, return_counts=True)
+        pair_lasts, pair_ids = np.array([pairs >> _ID_BITS, pairs & _ID_MASK], np.int32)
+        followers = np.bincount(pair_lasts, minlength=vocabulary)
+        runs_per_context = np.append([1, vocabulary, vocabulary], followers)
+        first_runs = offsets_of(runs_per_context)
+        ones, every_id = np.ones(1 + vocabulary, int), np.arange(vocabulary, dtype=np.int32)
+        counts = np.concatenate([ones, np.bincount(ids, minlength=vocabulary), pair_counts])
+        uses = np.diff(offsets_of(counts)[first_runs])
+        lengths = np.ceil(counts / (uses // _MAX_PLACES + 1).repeat(runs_per_context)).astype(int)
+        places = offsets_of(lengths)
+        first_places = places[first_runs]
+        starts = places[:-1] - first_places[:-1].repeat(runs_per_context)
+        sizes = np.diff(first_places).astype(np.float32)
+        grades = np.searchsorted(_GRADES, 4 * uses[3:] // np.maximum(followers, 1), "right")
+
+        self.order_0_places, self.order_1_places = sizes[2], sizes[3:]
+        self.first_gates = (grades * _STREAKS).astype(np.int32)
+        self.order_0 = lengths[first_runs[2] : first_runs[3]].astype(np.float32)
+        self._vocabulary, self._lengths, self._pair_lasts = vocabulary, lengths, pair_lasts
+        self._ids = np.concatenate([every_id[:1], every_id, every_id, pair_ids])
+        self._runs = np.column_stack([starts.astype(np.float32), lengths.astype(np.float32)])
+        self._first_places = first_places.astype(np.int32)
+
+    def find_id(self, mix: _Mix, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first part that holds each id, and its run there."""
+        hashes = _hash(mix.last, ids)
+        run, last = _take(self._pair_index, _slots(hashes), axis=0).T.copy()
+        unpaired = ((last != mix.last) | (_take(self._ids, run) != ids)).astype(np.int32)
+        known = (_take(self.order_0, ids) > 0).astype(np.int32)
+        missed = (mix.guess != ids).astype(np.int32)
+        run += unpaired * (1 + known * self._vocabulary + ids - run)
+        return missed * (1 + unpaired * (2 - known)), missed * run
+
+    def find_place(self, mix: _Mix, outcome: np.ndarray, place: np.ndarray) -> tuple:
+        """The id and the run at a place of each lane's part."""
+        context = (-outcome & 3) + (outcome == _ORDER_1) * mix.last
+        run = _take(self._run_at, _take(self._first_places, context) + place.astype(np.int32))
+        return _take(self._ids, run) + (outcome == _ORDER_2) * mix.guess, run
+
+    def interval(self, edge: np.ndarray, width: np.ndarray, run: np.ndarray) -> tuple:
+        """Where each run starts in the distribution, and its size."""
+        start, length = _take(self._runs, run, axis=0).T
+        return (edge + start * width).astype(float), (length * width).astype(float)
+
+    @cached_property
+    def _run_at(self) -> np.ndarray:
+        return np.arange(len(self._lengths), dtype=np.int32).repeat(self._lengths)
+
+    @cached_property
+    def _pair_index(self) -> np.ndarray:
+        """Per slot, the run and context of its commonest pair. Others are coded by order 0."""
+        first = 1 + 2 * self._vocabulary
+        slots = _slots(_hash(self._pair_lasts, self._ids[first:]))
+        best = np.zeros(2**_SLOT_BITS, np.int64)
+        ranks = self._lengths[first:] << 32 | np.arange(len(slots))
+        np.maximum.at(best, slots, ranks)
+        (kept,) = (best[slots] == ranks).nonzero()
+        index = np.full((2**_SLOT_BITS, 2), -1, np.int32)
+        index[slots[kept], 0], index[slots[kept], 1] = first + kept, self._pair_lasts[kept]
+        return index
 
 
 class _Model:
-    """What encoder and decoder both know. Arrays have the lanes as their last axis."""
+    """What encoder and decoder both know of a block. ``ids`` has one row per step, from row 2."""
 
     def __init__(self, lanes: int, steps: int, vocabulary: int):
         self.ids = np.zeros((steps + 2, lanes), np.int32)
-        self.contexts = np.zeros(2 * lanes << _SLOT_BITS, np.int32)
-        self._vocabulary = vocabulary
-        self._lanes = np.arange(lanes, dtype=np.int32)
-        self._counts = np.zeros(lanes << _SLOT_BITS, np.uint8)
-        self._first_gates = self._lanes * len(_PRIOR_HITS)
-        self._hits = np.tile(_PRIOR_HITS, (lanes, 1))
-        self._known, self._records = 0, np.zeros(lanes, np.int64)
-
-    def adapt(self, step: int) -> bool:
-        """Renew the weights. Each time the block has doubled, renew order 0 too and say so."""
-        doubled = step.bit_count() == 1
-        if doubled:
-            self._tally(step)
-            self._hits = (self._hits + 1) // 2
-        weights = (self._hits.T * (_TOTAL // self._hits.sum(axis=1))).astype(np.int32)
-        known_unit = np.maximum(weights[_ORDER_0] // max(self._known, 1), 1)
-        novel_unit = np.maximum(weights[_NOVEL] // self._vocabulary, 1)
-        self._weights = np.stack([*weights[:2], known_unit, novel_unit])
-        return doubled
-
-    def count(self, gates: np.ndarray, outcomes: np.ndarray) -> None:
-        cells = (gates * 4 + outcomes).ravel()
-        self._hits += np.bincount(cells, minlength=self._hits.size).reshape(-1, 4)
-
-    def locate(self, before_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The slots and check bits of the order-2 and order-1 contexts."""
-        hashes = np.array([before_last * 0x2F0B4C47 + last, last]) * 0x61C88647
-        slots = self._cells(hashes >> 32 - _SLOT_BITS, self._lanes)
-        slots[_ORDER_1] += len(self._counts)
-        checks = hashes << _SLOT_BITS & -(2 << _CHECK_SHIFT) | 1 << _CHECK_SHIFT
-        return slots.astype(np.intp), checks
-
-    def mix(self, seen: np.ndarray, checks: np.ndarray) -> _Mix:
-        entries = seen ^ checks
-        found = entries >> _CHECK_SHIFT == 0
-        guesses = entries * found - 1
-        agree = found[_ORDER_2] & (guesses[_ORDER_2] == guesses[_ORDER_1])
-        flags = found.view(np.int8)
-        gate = self._first_gates + (2 * flags[_ORDER_2] + flags[_ORDER_1] + agree.view(np.int8))
-        weights = _take(self._weights, gate, axis=1)
-        counts = _take(self._counts, self._cells(guesses, self._lanes))
-        first, second = weights[:2] + weights[2] * (counts * (weights[:2] > 0))
-        second += first
-        known = second + weights[2] * self._known
-        edges = first, second, known, known + weights[3] * self._vocabulary
-        return _Mix(gate, guesses, edges, weights[2], weights[3])
-
-    def find(self, mix: _Mix, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The part, the id and the order-0 record at a point of the distribution."""
-        past_first, past_second, past_known = (target >= edge for edge in mix.edges[:3])
-        is_known = past_second ^ past_known
-        place = ((target - mix.edges[_ORDER_1]) / mix.known_unit).astype(np.int32)
-        record = _take(self._records, (self._lanes * self._known + place) * is_known) * is_known
-        novel = ((target - mix.edges[_ORDER_0]) / mix.novel_unit).astype(np.int32)
-        outcome = past_first.view(np.int8) + past_second.view(np.int8) + past_known.view(np.int8)
-        (ids,) = _choose(outcome, (*mix.guesses, record & _ID_MASK, novel))
-        return outcome, ids, record
-
-    def records_of(self, by_lane: np.ndarray) -> np.ndarray:
-        """The order-0 record of each id in each lane; 0 for an id that the lane has not had."""
-        by_id = np.zeros(self._vocabulary, np.int64)
-        found = np.empty(by_lane.shape, np.int64)
-        for lane, records in enumerate(self._records.reshape(len(by_lane), -1)):
-            ids = records & _ID_MASK
-            by_id[ids] = records
-            found[lane] = _take(by_id, by_lane[lane])
-            by_id[ids] = 0
-        return found
-
-    def _cells(self, slots: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-        """All lanes' entries for a slot are adjacent, so those of common ids stay in cache."""
-        return (slots & 2**_SLOT_BITS - 1) * len(self._lanes) + lanes
-
-    def _tally(self, known: int) -> None:
-        """Sort each lane's ids so far. An id's run is then its share of order 0."""
-        ordered = self.ids[2 : known + 2].T.copy()
-        ordered.sort()
-        starts_run = np.ones(ordered.shape, bool)
-        np.not_equal(ordered[:, 1:], ordered[:, :-1], out=starts_run[:, 1:])
-        starts = np.flatnonzero(starts_run)
-        counts = np.diff(starts, append=ordered.size)
-        ids = ordered.take(starts)
-        runs = ids | (starts & known - 1) << _BELOW_SHIFT | counts << _COUNT_SHIFT
-        # A guess looks up its own order-0 count in this small hashed table.
-        capped = np.minimum(counts.astype(np.uint16), 255).astype(np.uint8)
-        np.maximum.at(self._counts, self._cells(ids, starts.astype(np.int32) // known), capped)
-        self._known, self._records = known, np.repeat(runs, counts)
+        self._vocabulary, self._step = vocabulary, 0
+        self._followers = np.zeros(2**_SLOT_BITS, np.int32)
+        self._hits = np.ones((4, _GATES), int)
+
+    def predict(self) -> _Mix:
+        """The distribution of each lane's next id."""
+        if self._step in _RECOUNTS:
+            self._recount()
+        before_last, last = self.ids[self._step : self._step + 2]
+        hashes, context = _hash(before_last, last), last.astype(np.intp)
+        slot, check = _slots(hashes), hashes << _CHECK_SHIFT
+        entry = _take(self._followers, slot) ^ check
+        entry *= entry >> _CHECK_SHIFT == 0
+        guess, streak = entry & _ID_MASK, entry >> _ID_BITS
+        gate = _take(self.counts.first_gates, context) + streak
+
+        weights = self._hits * _TOTAL // self._hits.sum(axis=0)
+        widths = _take(np.ceil(weights / self._places).astype(np.float32), gate, axis=1)
+        order_1_places = _take(self.counts.order_1_places, context)
+        np.ceil(widths[_ORDER_1] / np.maximum(order_1_places, 1), out=widths[_ORDER_1])
+        widths[_ORDER_2] += widths[_ORDER_0] * _take(self.counts.order_0, guess)
+        edges = np.empty((5, len(last)), np.float32)
+        edges[0], edges[1] = 0, widths[_ORDER_2]
+        np.add(edges[1], widths[_ORDER_1] * order_1_places, out=edges[2])
+        np.add(edges[2], widths[_ORDER_0] * self.counts.order_0_places, out=edges[3])
+        np.add(edges[3], widths[_NOVEL] * self._vocabulary, out=edges[4])
+        return _Mix(edges, widths, gate, last, guess, streak, slot, check)
+
+    def learn(self, mix: _Mix, outcome: np.ndarray, ids: np.ndarray) -> None:
+        """Take in each lane's id and the part that held it. The last lane wins a shared slot."""
+        streak = 1 + (outcome == _ORDER_2) * np.minimum(mix.streak, _STREAKS - 2)
+        self._followers.put(mix.slot, mix.check | streak << _ID_BITS | ids, mode="clip")
+        cells = outcome * _GATES + mix.gate
+        self._hits += np.bincount(cells, minlength=self._hits.size).reshape(4, _GATES)
+        self.ids[self._step + 2] = ids
+        self._step += 1
+
+    def _recount(self) -> None:
+        """Renew orders 0 and 1, and let the weights forget most of how the old counts did."""
+        lasts, ids = (self.ids[first : first + self._step].ravel() for first in (1, 2))
+        self.counts = _Counts(lasts, ids, self._vocabulary)
+        self._places = np.vstack([1, 1, max(self.counts.order_0_places, 1), self._vocabulary])
+        self._hits = self._hits // 16 + 1
 
 
 class _Encoder:
@@ -249,43 +287,47 @@ class _Encoder:
         self._low += unit * start
         self._range = unit * size
         (short,) = (self._range < _DIGIT).nonzero()
-        low, places = self._low[short], self._next[short]
+        low, places = _take(self._low, short), _take(self._next, short)
         digits = np.floor(low / _DIGIT)
-        self._digits.ravel()[places] = digits
+        self._digits.ravel()[places] = digits.astype(np.int32)
         self._next[short] = places + len(self._low)
         self._low[short] = (low - digits * _DIGIT) * _DIGIT
         self._range[short] *= _DIGIT
 
-    def finish(self) -> list[bytes]:
+    def finish(self) -> tuple[np.ndarray, bytes]:
+        """Each lane's number of digits, and all digits, lane after lane."""
         self._digits.ravel()[self._next] = np.ceil(self._low / _DIGIT)
-        counts = self._next // len(self._low) + 1
-        digits = self._digits[: counts.max()]
+        sizes = self._next // len(self._low) + 1
+        digits = self._digits[: sizes.max()]
         for place in range(len(digits) - 1, 0, -1):
             digits[place - 1] += digits[place] >> 24
-        octets = np.ascontiguousarray(digits.T, "<i4")[..., None].view(np.uint8)
-        return [lane[:count, :3].tobytes() for lane, count in zip(octets, counts)]
+        written = _transposed(digits)[np.arange(len(digits)) < sizes[:, None]]
+        octets = [(written >> shift).astype(np.uint8) for shift in (0, 8, 16)]
+        return sizes, np.column_stack(octets).tobytes()
 
 
 class _Decoder:
     """The matching decoders. They stay within bounds on any input, for the checksum to judge."""
 
-    def __init__(self, payloads: Sequence[bytes]):
-        padded = b"".join(payload + bytes(6) for payload in payloads) + bytes(1)
-        self._digits = np.ndarray(len(padded) // 3, "<i4", padded, strides=3) & 0xFFFFFF
-        firsts = np.cumsum([0, *(len(payload) // 3 + 2 for payload in payloads[:-1])])
+    def __init__(self, sizes: np.ndarray, octets: bytes):
+        digits = np.ndarray(len(octets) // 3, "<i4", octets + bytes(1), strides=3) & 0xFFFFFF
+        offsets = offsets_of(sizes)
+        # A lane reads one digit beyond its last, which must be 0.
+        self._digits = np.insert(digits, offsets[1:], 0)
+        firsts = offsets[:-1] + np.arange(len(sizes))
         self._code = self._digits[firsts] * _DIGIT + self._digits[firsts + 1]
-        self._range, self._next = np.full(len(payloads), _DIGIT**2), firsts + 2
+        self._range, self._next = np.full(len(sizes), _DIGIT**2), firsts + 2
 
     def target(self, total: np.ndarray) -> np.ndarray:
         self._unit = np.floor(self._range / total)
         self._code = np.minimum(self._code, self._unit * total - 1)
-        return (self._code / self._unit).astype(np.int32)
+        return np.floor(self._code / self._unit).astype(np.float32)
 
     def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
         self._code -= self._unit * start
         self._range = self._unit * size
         (short,) = (self._range < _DIGIT).nonzero()
-        places = self._next[short]
-        self._code[short] = self._code[short] * _DIGIT + self._digits.take(places, mode="clip")
+        places = _take(self._next, short)
+        self._code[short] = _take(self._code, short) * _DIGIT + _take(self._digits, places)
         self._next[short] = places + 1
         self._range[short] *= _DIGIT

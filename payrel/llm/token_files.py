@@ -151,7 +151,7 @@ def _tokenized(
 
 
 def _runs(parts: Iterable[tuple], pack_ids: int) -> Iterator[tuple[list, list, np.ndarray]]:
-    """Join the parts until they have ``pack_ids`` ids, so that the coder gets many lanes."""
+    """Join the parts until they have ``pack_ids`` ids, so that most blocks are full."""
     parts = iter(parts)
     while True:
         doc_ids, lengths, ids = [], [], bytearray()

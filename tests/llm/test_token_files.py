@@ -41,6 +41,23 @@ def test_any_length_and_vocabulary_round_trips(length, vocabulary):
     assert np.array_equal(decode_blocks(encode_blocks(ids, vocabulary), vocabulary), ids)
 
 
+def test_order_1_counts_learn_several_followers_of_an_id():
+    # A made-up walk in which each of 64 ids has four followers: 2 bits, where order 0 needs 6.
+    ids = np.random.default_rng(1).integers(1, 5, 200_001).cumsum() % 64 * 700
+    blocks = encode_blocks(ids, VOCABULARY)
+    assert np.array_equal(decode_blocks(blocks, VOCABULARY), ids)
+    assert 8 * sum(map(len, blocks)) / len(ids) < 2.6
+
+
+def test_a_block_whose_nature_changes_round_trips_at_the_largest_vocabulary():
+    draw = np.random.default_rng(2)
+    lanes = np.full((600, 512), MAX_VOCABULARY - 1)
+    lanes[:, 200:300] = draw.integers(MAX_VOCABULARY, size=(600, 100))
+    lanes[300:, :200:2] = draw.integers(MAX_VOCABULARY, size=(300, 100))
+    ids = lanes.ravel()
+    assert np.array_equal(decode_blocks(encode_blocks(ids, MAX_VOCABULARY), MAX_VOCABULARY), ids)
+
+
 def test_a_block_stands_alone():
     ids = STREAMS["order 0"][0]
     assert encode_blocks(ids, VOCABULARY)[1:] == encode_blocks(ids[BLOCK_IDS:], VOCABULARY)
