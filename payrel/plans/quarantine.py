@@ -50,9 +50,12 @@ def load_with_quarantine(records: Star, target: str) -> Version:
 
     side_by_side(spark, load, DIMENSIONS)
     loaded = Star(lambda table: draft.read(table.name))
-    judged[TXNS] = flag_orphans(judged[TXNS], loaded, by=["delivery"]).withColumn(
+    payments = flag_orphans(judged[TXNS], loaded, by=["delivery"]).withColumn(
         "rule", F.expr("coalesce(rule, IF(is_orphan, 'reference', NULL))")
     )
+    # Stored, so that the joins run once for both outputs. Only refused records need their text.
+    refused_text = F.expr("IF(rule IS NULL, NULL, record_text)")
+    judged[TXNS] = staged(payments.withColumn("record_text", refused_text))
     load(TXNS)
 
     refused = (
