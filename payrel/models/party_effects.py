@@ -6,10 +6,12 @@ effects alone. Conjugate gradients solve it in about ten passes over the user-me
 where alternating between the two sides takes several times as many. All vectors are DataFrames.
 """
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrel.operators.joins import BalancedJoin
+from payrel.operators.joins import RepeatedJoin
 from payrel.operators.tallies import tally
 from payrel.workspace import scratch_step, staged
 
@@ -31,9 +33,9 @@ def user_merchant_effects(
     # The successes beyond those that the overall mean would give.
     pairs = pairs.withColumn("surplus", F.col("total") * (1 - mean) - F.col("failed"))
 
-    system = _MerchantSystem(pairs, shrinkage)
-    merchants = _solve(system, tolerance)
-    users = system.user_effects(merchants, F.expr("surplus - total * effect"))
+    with closing(_MerchantSystem(pairs, shrinkage)) as system:
+        merchants = _solve(system, tolerance)
+        users = staged(system.user_effects(merchants, F.expr("surplus - total * effect")))
 
     def report(kind: str, parties: DataFrame, payments: str, effect: str) -> DataFrame:
         return parties.select(
@@ -53,8 +55,12 @@ class _MerchantSystem:
 
     def __init__(self, pairs: DataFrame, shrinkage: float):
         self._pairs, self._shrinkage = pairs, shrinkage
-        self._by_user = BalancedJoin(pairs, ["user_id"])
-        self._by_merchant = BalancedJoin(pairs, ["merchant_id"])
+        self._by_user = RepeatedJoin(pairs, ["user_id"])
+        self._by_merchant = RepeatedJoin(pairs, ["merchant_id"])
+
+    def close(self) -> None:
+        self._by_user.close()
+        self._by_merchant.close()
 
     def equations(self) -> DataFrame:
         """Per merchant, the ``diagonal``, ``row_sum`` and right-hand side, as ``residual``."""

@@ -6,6 +6,7 @@ from functools import cached_property, reduce
 from operator import or_
 from urllib.parse import unquote
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,15 +73,17 @@ class BalancedJoin:
         rows = self.rows if onto is None else onto
         if is_small(table):
             return rows.join(F.broadcast(table), self.keys, "left")
+        repeated = table.join(self._busy_keys, self.keys, "left").selectExpr(
+            *table.columns, "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt"
+        )
+        return self._salted(rows).join(repeated, [*self.keys, "_salt"], "left").drop("_salt")
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
         # A null key matches nothing, so any salt will do for it.
         keyless = " OR ".join(f"{key} IS NULL" for key in self.keys)
         plain = ", ".join(["0", *(name for name, kind in rows.dtypes if "<" not in kind)])
         salt = f"IF({keyless}, hash({plain}), spark_partition_id() % nvl(_salts, 1)) AS _salt"
-        dealt = rows.join(self._busy_keys, self.keys, "left").selectExpr(*rows.columns, salt)
-        repeated = table.join(self._busy_keys, self.keys, "left").selectExpr(
-            *table.columns, "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt"
-        )
-        return dealt.join(repeated, [*self.keys, "_salt"], "left").drop("_salt")
+        return rows.join(self._busy_keys, self.keys, "left").selectExpr(*rows.columns, salt)
 
     @cached_property
     def _busy_keys(self) -> DataFrame:
@@ -89,6 +92,30 @@ class BalancedJoin:
         return F.broadcast(checkpointed(shares.where("_salts > 1")))
 
 
+class RepeatedJoin(BalancedJoin):
+    """A ``BalancedJoin`` for loops. Its ``rows`` are shuffled and sorted at most once.
+
+    That copy stays on the executors' disks until ``close``; lost parts of it are made again.
+    """
+
+    _laid_out: DataFrame | None = None
+
+    def close(self) -> None:
+        if self._laid_out is not None:
+            self._laid_out.unpersist()
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        if rows is not self.rows:
+            return super()._salted(rows)
+        if self._laid_out is None:
+            keys = [*self.keys, "_salt"]
+            dealt = super()._salted(rows).repartition(shuffle_width(rows.sparkSession), *keys)
+            self._laid_out = dealt.sortWithinPartitions(*keys).persist(StorageLevel.DISK_ONLY)
+            # Spark relies on the layout of a cached table only once it is filled.
+            self._laid_out.count()
+        return self._laid_out
+
+
 def id_ranges(messages: DataFrame) -> Column:
     """A test that every ``txn_id`` in ``messages`` passes, and that lets Parquet skip other data.
 

@@ -173,10 +173,19 @@ def stopping_at_publish(attempt: int = 1, afterwards: bool = False) -> Iterator[
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     """How many rows the tasks of a job take from files, by Spark's own count."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the tasks of a job write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     job()
     context.listenerBus().waitUntilEmpty()
     stages = range(first_stage, context.dagScheduler().nextStageId())
     ran = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+    return [context.statusStore().lastStageAttempt(stage) for stage in ran]

@@ -2,16 +2,18 @@
 
 import re
 from collections import Counter
+from contextlib import closing
 
 import pytest
 from pyspark.sql import functions as F
 
+from payrel.models.party_effects import user_merchant_effects
 from payrel.operators import joins
 from payrel.operators.integrity import flag_orphans
 from payrel.queries.catalog import QUERIES
 from payrel.sources.discovery import open_star
 from payrel.sources.warehouse import register_star, write_warehouse
-from tests.support import make_star, payment, rows, settings
+from tests.support import assert_same_rows, make_star, payment, rows, rows_shuffled, settings
 
 
 @pytest.fixture(autouse=True)
@@ -95,6 +97,24 @@ def test_a_user_with_a_third_of_the_payments_is_spread_over_the_join(spark):
     assert max(Counter(task for *_, task in found).values()) < len(found) / 4
 
 
+def test_a_join_in_a_loop_shuffles_its_rows_only_once(spark):
+    payments = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 7, id % 500) AS k")
+    with closing(joins.RepeatedJoin(payments, ["k"])) as by_key:
+        by_key.attach(spark.range(500).toDF("k")).count()
+        again, found = by_key.attach(spark.range(400).selectExpr("id AS k", "-id AS mark")), []
+        assert rows_shuffled(spark, lambda: found.extend(rows(again))) < 1_000
+    assert sorted(found) == sorted((k, at, -k if k < 400 else None) for at, k in rows(payments))
+
+
+def test_party_effects_are_the_same_when_nothing_can_be_broadcast(spark, monkeypatch):
+    statuses = ("FAILED" if at % 5 in (0, at % 2) else "SUCCESS" for at in range(60))
+    txns = [payment(at, how, user=at % 7, merchant=at % 2) for at, how in enumerate(statuses)]
+    txns = make_star(spark, txns).txns
+    expected = rows(user_merchant_effects(txns))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(rows(user_merchant_effects(txns)), expected)
+
+
 def test_null_keys_are_spread_over_the_join(spark):
     payments = spark.range(40_000, numPartitions=2).selectExpr("id", "IF(id % 8 = 0, id, NULL) key")
     joined = joins.BalancedJoin(payments, ["key"]).attach(spark.range(100).toDF("key"))
