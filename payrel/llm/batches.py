@@ -1,7 +1,9 @@
 """Helpers for code that works on Arrow batches of texts inside a task."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import SparkSession
 
 SLICE_BYTES = 6 * 2**20
 MEMO_BYTES = 48 * 2**20
+STOPS = ".,;:!?"
 
 # The last two UTF-8 bytes of every white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
@@ -76,20 +79,26 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def word_ends(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether it lies between a visible character and ASCII white space."""
+    """For each offset, whether a word surely ends there.
+
+    One does between a visible character and ASCII white space, and between an ASCII letter and one
+    of the ``STOPS``. Without the latter, a word would be encoded anew with each mark after it.
+    """
     blank = (data == 32) | (data - np.uint8(9) < 5)
     is_end = np.zeros(len(data) + 1, bool)
     np.greater(blank[1:], blank[:-1], out=is_end[1:-1])
     after_wide = np.flatnonzero(is_end[1:] & (data >= 0x80)) + 1
     endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     is_end[after_wide[np.isin(endings, _WIDE_SPACE_ENDS)]] = False
+    before_stops = np.flatnonzero(reduce(or_, (data[1:] == stop for stop in STOPS.encode())))
+    is_end[before_stops + 1] = (data[before_stops] | 32) - np.uint8(ord("a")) < 26
     return is_end
 
 
 def pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Texts cut at their ``word_ends``, which no token crosses, and each text's offset in pieces.
 
-    A piece is a word with the white space before it, so the pieces add up to the text.
+    White space goes with the word after it, so the pieces add up to the text.
     """
     data, offsets = buffers(texts)
     is_cut = word_ends(data)

@@ -7,9 +7,9 @@ from pathlib import Path
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from payrel.llm.batches import pieces
+from payrel.llm.batches import STOPS, pieces
 
-_PROBE = "One word,\n\nthen 12 345.\r\n\tit's  (all) ; \n"
+_PROBE = "One word,\n\nthen 12 345.\r\n\tit's  (all) ; \n" + "".join(f"a{s}" for s in STOPS)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -21,7 +21,7 @@ def read_tokenizer(path: str) -> str:
     """The text of a tokenizer file whose tokens can be found word by word.
 
     That holds for byte-level BPE that adds no space of its own and whose special tokens are plain
-    strings. Any other file is refused, because the ids would differ from the library's.
+    words. Any other file is refused, because the ids would differ from the library's.
     """
     text = Path(path).read_text(encoding="utf-8")
     spec = json.loads(text)
@@ -33,13 +33,14 @@ def read_tokenizer(path: str) -> str:
         raise ValueError(f"{path} adds a space to texts or skips merges at random")
     for token in spec["added_tokens"]:
         flags = (token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
-        if any(flags) or token["content"].split() != [token["content"]]:
-            raise ValueError(f"the special token {token['content']!r} is not a plain string")
+        parts = pieces(pa.array(token["content"].split(), pa.string()))[0].to_pylist()
+        if any(flags) or parts != [token["content"]]:
+            raise ValueError(f"the special token {token['content']!r} is not a single plain word")
     library = Tokenizer.from_str(text)
     whole, *parts = (
         [word for word, _ in library.pre_tokenizer.pre_tokenize_str(part)]
         for part in [_PROBE, *pieces(pa.array([_PROBE]))[0].to_pylist()]
     )
     if whole != sum(parts, []):
-        raise ValueError(f"{path} has words that run on into white space")
+        raise ValueError(f"{path} has words that run on into white space or punctuation")
     return text

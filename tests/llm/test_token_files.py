@@ -74,6 +74,7 @@ def test_damage_is_detected():
 
 def test_files_give_back_the_librarys_ids_in_order(spark, tmp_path):
     table = odd_rows() + [(300 - at, prose(30, at), "a") for at in range(200)]
+    table.append((301, "So... it's,'s a.b Z?! é. [.] `, @: 1,5 x;\n\ny.<|endoftext|>, z.", "a"))
     path, tokenizer = str(tmp_path / "tokens"), tokenizer_file(BYTE_TOKENIZER)
     three_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}
     with settings(spark, three_tasks):
