@@ -3,12 +3,14 @@
 The pages of a host become one stream of tokens, words and block ends. In its suffix array, the
 suffixes that start with the same long run are neighbours, which shows how many pages have it.
 
-A large host is dealt over shards of a few hundred pages, and the result is still exact. A run that
-is on some share of the host's pages is on that share of at least one shard's. So every shard
-nominates runs from its own suffix array, all shards count the nominees, and the totals decide.
-The three steps read one shuffle of the parsed pages.
+A large host is dealt over shards of a few hundred pages, and the texts are still exact. Each shard
+counts the pages of all its runs, and the sums go back to the shards that have the run. Less will do
+where every page marks its article, as only a run on much of the host can then change a text. Such a
+run is as frequent in at least one shard, so the shards nominate their frequent runs and count just
+these. The three steps read one shuffle of the parsed pages.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress
@@ -17,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from payrel.llm.batches import offsets_of, slices, strings, sums
@@ -31,19 +33,21 @@ SHARD_PAGES = 600
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 _SHARD = ["host", "shard"]
 _BLOCK_END = "\n"
+_NOMINEE_SHARE = 0.02
 
 
 @dataclass(frozen=True)
 class Repetition:
     """What makes a block boilerplate.
 
-    Over half of its tokens lie in runs of ``run_tokens`` that are on at least two pages and on
-    ``share`` of the host's. Articles quote one another, so a block that is marked as part of the
-    article goes only if its runs are on ``article_pages`` pages and ``article_share`` of them.
+    Over half of its tokens lie in runs of ``run_tokens`` that are on at least two pages, however
+    large the host, unless a ``share`` of its pages is asked for as well. Articles quote one
+    another, so a block that is marked as part of the article goes only if its runs are on
+    ``article_pages`` pages and ``article_share`` of the host's.
     """
 
     run_tokens: int = 8
-    share: float = 0.02
+    share: float = 0.0
     article_pages: int = 5
     article_share: float = 0.8
 
@@ -55,7 +59,8 @@ def extract_main_text(
 
     ``text`` has one line per block that stays. First the ``repeated_blocks`` go. Then go the
     ``marked_blocks``, which do not repeat but which the markup calls furniture, such as a reader's
-    comment, or leaves outside the page's article.
+    comment, or leaves outside the page's article. On a host of several shards whose pages all mark
+    their article, furniture that is on under 2% of them may count as marked instead of repeated.
 
     Copies of a page, and repeated rows, keep their text: a run must be on twice as many pages as
     the page's least repeated long block. Null or empty HTML gives an empty text. A page whose URL
@@ -65,8 +70,9 @@ def extract_main_text(
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
     html = text_or_empty("html").alias("html")
     rows = pages.select(F.col("page_id").cast("long"), "url", html, host)
-    shard_counts = rows.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards"))
-    dealt = BalancedJoin(rows, ["host"]).attach(shortlist(shard_counts.where("shards > 1")))
+    sizes = rows.groupBy("host").agg(F.count("*").alias("host_pages"))
+    sizes = sizes.withColumn("shards", F.ceil(F.col("host_pages") / shard_pages))
+    dealt = BalancedJoin(rows, ["host"]).attach(shortlist(sizes.where("shards > 1")))
     dealt = dealt.fillna({"shards": 1}).withColumn(
         "shard", F.pmod(F.xxhash64("page_id", "url", "html"), "shards")
     )
@@ -74,24 +80,20 @@ def extract_main_text(
         _parse, dealt.drop("html").schema.add("tokens", "string").add("zones", "binary")
     ).repartition(shuffle_width(pages.sparkSession), *_SHARD)
 
-    def with_every_shard(runs: DataFrame) -> PandasCogroupedOps:
-        """Each shard's pages beside the runs of their host."""
-        copies = runs.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        return parsed.groupBy(*_SHARD).cogroup(copies.groupBy(*_SHARD))
+    def with_pages(runs: DataFrame) -> PandasCogroupedOps:
+        """Each shard's pages beside its runs."""
+        return parsed.groupBy(*_SHARD).cogroup(runs.groupBy(*_SHARD))
 
     nominees = parsed.groupBy(*_SHARD).applyInArrow(
         lambda shard: _nominate(shard, rule), "host string, shards long, run long"
     )
-    counts = with_every_shard(nominees.distinct()).applyInArrow(
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    counts = with_pages(nominees.distinct().withColumn("shard", every_shard)).applyInArrow(
         lambda shard, runs: _count(shard, runs, rule),
-        "host string, shards long, run long, pages long, host_pages long",
+        "host string, shard long, run long, pages long",
     )
-    repeated = (
-        counts.groupBy("host", "shards", "run")
-        .agg(F.sum("pages").alias("pages"), F.sum("host_pages").alias("host_pages"))
-        .where((F.col("pages") > 1) & (F.col("pages") / F.col("host_pages") >= rule.share))
-    )
-    return with_every_shard(repeated).applyInArrow(
+    totals = counts.withColumn("pages", F.sum("pages").over(Window.partitionBy("host", "run")))
+    return with_pages(totals.where("pages > 1")).applyInArrow(
         lambda shard, runs: _strip(shard, runs, rule),
         "page_id long, url string, text string, repeated_blocks long, marked_blocks long",
     )
@@ -150,6 +152,17 @@ class _Stream:
         pairs = np.unique(which.astype(np.int64) << 32 | self.page_at[positions])
         return np.bincount(pairs >> 32, minlength=runs)
 
+    def runs(self, fewest: int) -> pa.Table:
+        """``run, pages`` for every run that is on at least so many pages."""
+        order, differs = suffix_array(self.symbols, self._run_tokens)
+        classes = np.cumsum(differs) - 1
+        promising = (np.bincount(classes) >= fewest)[classes] & self.starts_run[order]
+        positions, classes = order[promising], classes[promising]
+        firsts = np.flatnonzero(np.diff(classes, prepend=-1))
+        pages = self.distinct_pages(positions, classes, 0)[classes[firsts]]
+        counted = pa.table({"run": self.digests()[positions[firsts]], "pages": pages})
+        return counted.filter(pages >= fewest)
+
     def block_lengths(self) -> np.ndarray:
         ends = np.flatnonzero(self.symbols == self._distinct.index(_BLOCK_END).as_py())
         return np.diff(ends, prepend=-1)
@@ -169,39 +182,49 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _zones(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The zones of all blocks, and the offsets of each page's blocks."""
+    by_page = strings(shard["zones"])
+    return np.frombuffer(b"".join(by_page), np.uint8), offsets_of([len(page) for page in by_page])
+
+
 def _nominate(shard: pa.Table, rule: Repetition) -> pa.Table:
-    """The runs that are frequent enough within this shard."""
+    """The runs that all shards of the host must count for this one. Null stands for every run."""
     host, shards = shard["host"][0], shard["shards"][0]
-    stream = _Stream(shard if host.as_py() else shard[:0], rule.run_tokens)
-    order, differs = suffix_array(stream.symbols, rule.run_tokens)
-    classes = np.cumsum(differs) - 1
-    fewest = 2 if shards.as_py() == 1 else 1
-
-    def frequent(pages: np.ndarray) -> np.ndarray:
-        return (pages >= fewest) & (pages / len(shard) >= rule.share)
-
-    promising = frequent(np.bincount(classes))[classes] & stream.starts_run[order]
-    positions, classes = order[promising], classes[promising]
-    nominated = frequent(stream.distinct_pages(positions, classes, 0))[classes]
-    runs = np.unique(stream.digests()[positions[nominated]])
+    zones, offsets = _zones(shard)
+    if shards.as_py() == 1 or not host.as_py():
+        runs = pa.array([], pa.int64())
+    elif (sums(zones == PLAIN, offsets) & ~sums(zones == ARTICLE, offsets)).any():
+        runs = pa.nulls(1, pa.int64())
+    else:
+        # Copies spare an article's block from half of the block's own share on.
+        fewest = math.floor(min(_NOMINEE_SHARE, rule.article_share / 2) * len(shard))
+        runs = _Stream(shard, rule.run_tokens).runs(fewest)["run"]
     return pa.table(
         {"host": pa.repeat(host, len(runs)), "shards": pa.repeat(shards, len(runs)), "run": runs}
     )
 
 
 def _count(shard: pa.Table, runs: pa.Table, rule: Repetition) -> pa.Table:
-    stream = _Stream(shard, rule.run_tokens)
-    pages = stream.distinct_pages(*stream.find(runs["run"]), len(runs))
-    counted = runs.select(["host", "shards", "run"]).append_column("pages", [pages])
-    return counted.append_column("host_pages", [np.full(len(runs), stream.pages)])
+    """The nominees that this shard has, and on how many of its pages."""
+    stream = _Stream(shard if len(runs) else shard[:0], rule.run_tokens)
+    if runs["run"].null_count:
+        counted = stream.runs(1)
+    else:
+        pages = stream.distinct_pages(*stream.find(runs["run"]), len(runs))
+        counted = runs.select(["run"]).append_column("pages", [pages]).filter(pages > 0)
+    keys = runs.select(_SHARD).take(np.zeros(len(counted), np.int64))
+    return keys.append_column("run", counted["run"]).append_column("pages", counted["pages"])
 
 
 def _strip(shard: pa.Table, runs: pa.Table, rule: Repetition) -> pa.Table:
-    zones_by_page = strings(shard["zones"])
-    zones = np.frombuffer(b"".join(zones_by_page), np.uint8)
-    offsets = offsets_of([len(page) for page in zones_by_page])
+    zones, offsets = _zones(shard)
     page_of = np.repeat(np.arange(len(shard)), np.diff(offsets))
-    repeated = _repeated_blocks(_Stream(shard, rule.run_tokens), runs, zones, page_of, rule)
+    stream = _Stream(shard, rule.run_tokens)
+    if shard["shards"][0].as_py() == 1 and shard["host"][0].as_py():
+        runs = stream.runs(2)
+    host_pages = shard["host_pages"][0].as_py() or len(shard)
+    repeated = _repeated_blocks(stream, runs, zones, page_of, host_pages, rule)
     has_article = sums(zones == ARTICLE, offsets, np.int64) > 0
     marked = (zones != np.where(has_article, ARTICLE, PLAIN)[page_of]) & ~repeated
     stays = (~repeated & ~marked).tolist()
@@ -218,10 +241,16 @@ def _strip(shard: pa.Table, runs: pa.Table, rule: Repetition) -> pa.Table:
 
 
 def _repeated_blocks(
-    stream: _Stream, runs: pa.Table, zones: np.ndarray, page_of: np.ndarray, rule: Repetition
+    stream: _Stream,
+    runs: pa.Table,
+    zones: np.ndarray,
+    page_of: np.ndarray,
+    host_pages: int,
+    rule: Repetition,
 ) -> np.ndarray:
     if not len(runs):
         return np.zeros(len(zones), bool)
+    runs = runs.filter(runs["pages"].to_numpy() / host_pages >= rule.share)
     positions, which = stream.find(runs["run"])
     run_pages = runs["pages"].to_numpy()[which]
     cover = np.ones(len(stream.symbols), np.int64)
@@ -237,5 +266,5 @@ def _repeated_blocks(
     copies = np.full(stream.pages, np.inf)
     np.minimum.at(copies, page_of[telling], pages[telling])
     copies[np.isinf(copies)] = 1
-    in_article = max(rule.article_pages, rule.article_share * runs["host_pages"][0].as_py())
+    in_article = max(rule.article_pages, rule.article_share * host_pages)
     return (pages >= 2 * copies[page_of]) & ((zones != ARTICLE) | (pages >= in_article))

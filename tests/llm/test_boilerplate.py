@@ -90,6 +90,28 @@ def test_a_sharded_host_is_counted_exactly_from_one_shuffle(spark):
     assert plan.count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize(("size", "shard_pages"), [(20, 600), (400, 600), (400, 15), (1500, 600)])
+def test_a_rotating_advert_goes_whatever_the_size_of_the_host(spark, size, shard_pages):
+    # Each advert is on two pages, and the last two pages are copies of each other.
+    html = [f"<p>{story(at)}</p><div>{story(9000 + at // 2)}</div>" for at in range(size)]
+    html += [f"<p>{story(size)}</p>"] * 2
+    table = [(at, f"http://one.example/{at}", page) for at, page in enumerate(html)]
+    found = texts(spark, table, shard_pages=shard_pages)
+    assert found == {at: story(min(at, size)) for at in range(size + 2)}
+
+
+@pytest.mark.parametrize("unmarked", [0, 1])
+def test_marked_pages_of_other_shards_count_and_keep_their_quotations(spark, unmarked):
+    def page(at: int) -> str:
+        body = f"<p>{story(at)}</p><p>{NOTICE}</p>" + f"<p>{story(900)}</p>" * (at > 390)
+        advert = f"<div>{story(9000 + at // 2)}</div>"
+        return (body if at < unmarked else f"<article>{body}</article>") + advert
+
+    table = [(at, f"http://big.example/{at}", page(at)) for at in range(400)]
+    found = texts(spark, table, shard_pages=150)
+    assert found == {at: story(at) + f"\n{story(900)}" * (at > 390) for at in range(400)}
+
+
 def test_odd_rows_each_get_a_text(spark):
     long = " ".join(f"w{at}" for at in range(100_000))
     twice = (5, "http://a.example/", f"<p>{story(5)}")
