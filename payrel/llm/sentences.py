@@ -1,5 +1,6 @@
 """Texts as sentences of plain words, with the commonest disguises of a word undone."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,11 @@ def sentences(texts: pa.Array) -> Sentences:
 
     A sentence keeps each of its words once, so that mere repetition adds up to nothing.
     """
+    return without_repeats(whole_sentences(texts))
+
+
+def whole_sentences(texts: pa.Array) -> Sentences:
+    """Like ``sentences``, but with every use of a word."""
     by_text = pc.utf8_split_whitespace(pc.replace_substring(texts.cast(pa.string()), "\n", " . "))
     raw, offsets = by_text.values.dictionary_encode(), by_text.offsets.to_numpy()
     plain = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[^\pL\pN]+", "")
@@ -36,14 +42,46 @@ def sentences(texts: pa.Array) -> Sentences:
     parts = -(-np.diff(bounds) // SENTENCE_WORDS)
     starts = bounds[:-1].repeat(parts) + SENTENCE_WORDS * ranges(np.zeros_like(parts), parts)
     text_starts = np.searchsorted(starts, np.searchsorted(kept, offsets))
-    starts = np.append(starts, len(kept))
+    return Sentences(words.take(kept), np.append(starts, len(kept)), text_starts)
 
-    uses = (starts[:-1] << 32).repeat(np.diff(starts)) | words.indices.to_numpy()[kept]
+
+def without_repeats(whole: Sentences) -> Sentences:
+    """Each sentence with only the first use of each of its words."""
+    words, starts, text_starts = whole
+    uses = (starts[:-1] << 32).repeat(np.diff(starts)) | words.indices.to_numpy()
     is_first = np.ones(len(uses), bool)
     for back in range(1, SENTENCE_WORDS):
         is_first[back:] &= uses[back:] != uses[:-back]
     lengths = sums(is_first, starts, np.int64)
-    return Sentences(words.take(kept[is_first]), offsets_of(lengths), text_starts)
+    return Sentences(words.filter(is_first), offsets_of(lengths), text_starts)
+
+
+def joins(
+    whole: Sentences, is_piece: np.ndarray, most_letters: int
+) -> Iterator[tuple[np.ndarray, int, pa.DictionaryArray]]:
+    """Every way to read neighbouring pieces of a text as one word of at most so many letters.
+
+    ``is_piece`` has an entry per distinct word. For two pieces, then three and so on, this yields
+    the positions of the first ones, their number, and the words that they make.
+    """
+    distinct, word_at = whole.words.dictionary, whole.words.indices.to_numpy()
+    letters, piece_at = pc.utf8_length(distinct).to_numpy(), is_piece[word_at]
+    continues = np.append(piece_at, False)
+    continues[whole.starts[whole.text_starts]] = False
+    firsts = np.flatnonzero(piece_at)
+    joined, which = distinct, word_at[firsts]
+    for count in range(1, most_letters):
+        goes_on = continues[firsts + count]
+        firsts, which = firsts[goes_on], which[goes_on]
+        nexts = word_at[firsts + count]
+        fits = pc.utf8_length(joined).to_numpy()[which] + letters[nexts] <= most_letters
+        if not fits.any():
+            return
+        pairs = pa.array(which[fits].astype(np.int64) << 32 | nexts[fits]).dictionary_encode()
+        heads, tails = np.divmod(pairs.dictionary.to_numpy(), 2**32)
+        joined = pc.binary_join_element_wise(joined.take(heads), distinct.take(tails), "")
+        firsts, which = firsts[fits], pairs.indices.to_numpy()
+        yield firsts, count + 1, pa.DictionaryArray.from_arrays(which, joined)
 
 
 def _joined_up(words: pa.DictionaryArray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -28,7 +28,7 @@ class SubsequenceKernel:
     """
 
     def __init__(self, landmarks: Sequence[str]):
-        self.size = len(landmarks)
+        self.landmarks, self.size = list(landmarks), len(landmarks)
         postings = sorted(
             (code, row, gap * scale)
             for rows, codes, gaps, scales in _subsequences(landmarks)

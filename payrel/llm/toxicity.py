@@ -4,6 +4,11 @@ The kernel of two sentences is the sum of the subsequence kernel over their pair
 misspelt insults still count. Nyström landmarks, a few hundred words, make it a linear model: each
 distinct word gets a weight, and a sentence's margin is the sum of its words' weights.
 
+Spaces may break an insult into *pieces*: words too short for the kernel, or parts of a landmark
+that is toxic by itself. Neighbouring pieces are therefore also weighed as one word, and the join
+that gains most over its pieces adds that gain to the sentence's margin. Joins that look toxic but
+occur in clean texts become clean examples for a second fit.
+
 Labels may be given for sentences or for longer texts. Every sentence of a clean text is a clean
 example. Of a toxic text, the toxic examples are the sentences with a *suspect*: a word that, with
 others of its stem, is far more common in toxic texts. Suspects only choose examples and landmarks.
@@ -15,7 +20,8 @@ import string
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +31,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrel.llm.batches import lists, offsets_of, recall, slices, strings, sums, worker_memo
-from payrel.llm.sentences import sentences
-from payrel.llm.string_kernel import STRETCH_LETTERS, SubsequenceKernel, fit_svm, nystroem_map
+from payrel.llm.sentences import Sentences, joins, sentences, whole_sentences, without_repeats
+from payrel.llm.string_kernel import (
+    STRETCH_LETTERS,
+    SUBSEQUENCE_LETTERS,
+    SubsequenceKernel,
+    fit_svm,
+    nystroem_map,
+)
 from payrel.llm.suspects import suspect_words
 from payrel.llm.texts import text_or_empty
 from payrel.workspace import staged
@@ -64,20 +76,59 @@ class ToxicityModel:
         """Per text: how toxic its sentences are in all and its length, on a log scale, and 1."""
         rows = [np.empty((0, 3))]
         for part in slices(texts, _SLICE_BYTES):
-            split = sentences(texts[part])
-            excess = sums(self.margins(split.words, split.starts).clip(0, 3), split.text_starts)
+            whole = whole_sentences(texts[part])
+            split = without_repeats(whole)
+            margins = self.margins(split.words, split.starts) + self._join_gains(whole)
+            excess = sums(margins.clip(0, 3), split.text_starts)
             words = np.diff(split.starts[split.text_starts])
             rows.append(np.column_stack([np.log1p(excess), np.log1p(words), np.ones(len(words))]))
         return np.concatenate(rows)
 
     def margins(self, words: pa.DictionaryArray, starts: np.ndarray) -> np.ndarray:
         """The SVM's value for each sentence; it calls those above 0 toxic."""
+        weights = self._weigh(words.dictionary)[words.indices.to_numpy()]
+        return sums(weights, starts, np.float64) + self.bias
+
+    def _weigh(self, words: pa.Array) -> np.ndarray:
+        # Different pieces can make the same word, and the memo must hold each only once.
+        encoded = words.dictionary_encode()
         weights = recall(
             self.memo.value,
-            words.dictionary,
+            encoded.dictionary,
             lambda new_words: pa.array(self.kernel.weighted(strings(new_words), self.weights)),
         )
-        return sums(weights.take(words.indices).to_numpy(), starts, np.float64) + self.bias
+        return weights.take(encoded.indices).to_numpy()
+
+    def weighed_joins(self, whole: Sentences) -> Iterator[tuple]:
+        """Some joins at a time: their positions, their words, and their gains over the pieces."""
+        distinct, word_at = whole.words.dictionary, whole.words.indices.to_numpy()
+        is_short = pc.utf8_length(distinct).to_numpy() < SUBSEQUENCE_LETTERS
+        is_piece = is_short | np.array(pc.is_in(distinct, self._insult_parts), bool)
+        counted = np.zeros(len(distinct))
+        counted[is_piece] = self._weigh(distinct.filter(is_piece)).clip(0)
+        for firsts, count, joined in joins(whole, is_piece, STRETCH_LETTERS):
+            weights = self._weigh(joined.dictionary)[joined.indices.to_numpy()]
+            apart = sum(counted[word_at[firsts + ahead]] for ahead in range(count))
+            yield firsts, joined, weights - apart
+
+    def _join_gains(self, whole: Sentences) -> np.ndarray:
+        """Per sentence, the largest gain of a join that starts in it, or 0."""
+        largest = np.zeros(len(whole.starts) - 1)
+        for firsts, _, gains in self.weighed_joins(whole):
+            np.maximum.at(largest, np.searchsorted(whole.starts, firsts, "right") - 1, gains)
+        return largest
+
+    @cached_property
+    def _insult_parts(self) -> pa.Array:
+        landmarks = self.kernel.landmarks
+        insults = compress(landmarks, self.kernel.weighted(landmarks, self.weights) > -self.bias)
+        parts = {
+            insult[first:end]
+            for insult in insults
+            for first, end in combinations(range(len(insult) + 1), 2)
+            if end - first < len(insult)
+        }
+        return pa.array(sorted(parts), pa.string())
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -107,10 +158,10 @@ def train(
 ) -> ToxicityModel:
     """Learn from rows of ``text, toxic``; other columns are ignored.
 
-    The SVM is fitted to at most ``per_kind`` sentences of each of three kinds: toxic ones, clean
-    ones that resemble them most, and other clean ones. The curve is fitted to at most as many
-    texts of each label. Null labels are passed over, and repeated texts count once. Without toxic
-    examples, nothing is called toxic.
+    The SVM is fitted to at most ``per_kind`` sentences of each of four kinds: toxic ones, clean
+    ones that resemble them most, other clean ones, and innocent joins. The curve is fitted to at
+    most as many texts of each label. Null labels are passed over, and repeated texts count once.
+    Without toxic examples, nothing is called toxic.
     """
     spark, toxic = examples.sparkSession, F.col("toxic")
     labelled = examples.select(text_or_empty().alias("text"), toxic.cast("boolean"))
@@ -129,6 +180,9 @@ def train(
     closest = [row.words for row in closest.collect()]
     fitted = _fit(toxic_ones, closest, others, offending, landmarks)
     model = ToxicityModel(*fitted, worker_memo(spark))
+    if innocent := _toxic_joins(model, texts.where(~toxic), per_kind):
+        fitted = _fit(toxic_ones, closest + innocent, others, offending, landmarks)
+        model = ToxicityModel(*fitted, worker_memo(spark))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,6 +231,21 @@ def _rated(split: DataFrame, suspects: Sequence[str], offending: Sequence[str])
     return split.mapInArrow(rate, "words array<string>, toxic boolean, resemblance double")
 
 
+def _toxic_joins(model: ToxicityModel, texts: DataFrame, size: int) -> list[list[str]]:
+    """The heaviest joins in the texts that the model calls toxic, each as a sentence."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"], _SLICE_BYTES):
+                for _, joined, gains in model.weighed_joins(whole_sentences(batch["text"][rows])):
+                    found = pa.record_batch({"word": joined.dictionary_decode(), "gain": gains})
+                    yield found.filter(gains + model.bias > 0)
+
+    found = texts.select("text").mapInArrow(find, "word string, gain double")
+    distinct = found.groupBy("word").agg(F.round(F.max("gain"), 3).alias("gain"))
+    return [[row.word] for row in distinct.orderBy(F.desc("gain"), "word").limit(size).collect()]
+
+
 def _fit(
     toxic: list[list[str]],
     closest: list[list[str]],

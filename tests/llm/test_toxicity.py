@@ -76,6 +76,26 @@ def test_disguised_insults_are_caught_and_clean_sentences_are_not(spark, model):
     assert rows(scored) == []
 
 
+def test_insults_broken_up_by_spaces_are_caught(spark, model):
+    # Made-up disguises. The last two repeat a piece and straddle the cut of a long sentence.
+    gapped = ["di mw it", "bl oc kh ea d", "num bsk ull", "block head", "ni nc om po p"]
+    gapped += ["it di mw it", "10 11 12 13 14 15 16 17 di mw it"]
+    table = examples(spark, [(f"ka zevu {pieces} qiba fe", 1) for pieces in gapped])
+    assert rows(table.where(model.score(F.col("text")) < 0.5)) == []
+
+
+def test_short_insults_of_the_sample_are_caught_in_pieces(spark, sample_folder):
+    # Made-up rude sentences.
+    table = examples(spark, [("you sc um", 1), ("you id io t", 1)])
+    score = queries.toxicity_model(spark, sample_folder).score(F.col("text"))
+    assert rows(table.where(score < 0.5)) == []
+
+
+def test_pieces_weigh_as_their_word_but_do_not_join_across_texts(model):
+    whole, gapped, *apart = model.evidence(pa.array(["dimwit", "di mw it", "di", "mw", "it"]))[:, 0]
+    assert whole > 0 and gapped == pytest.approx(whole) and apart == [0, 0, 0]
+
+
 def test_odd_rows_stay_whole_and_the_end_of_a_long_text_counts(spark, model):
     rude = (99, f"{prose(20_000)}. " + "Ka ze blockhead. " * 50, "a")
     docs = documents(spark, [*odd_rows(), rude])
