@@ -4,12 +4,15 @@ Toxic documents go, one of each group of near copies stays, the sources are mixe
 and the mix is encoded. Each stage's result is stored as Parquet before the next one reads it.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrel.llm import bpe, curriculum, simhash, toxicity
 from payrel.llm.queries import WORD_TOKENIZER, toxicity_model
 from payrel.llm.vocabulary import tokenizer_file
+from payrel.operators.joins import shortlist
+from payrel.operators.ordering import ordered_groups
 from payrel.workspace import staged
 
 
@@ -29,9 +32,41 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, their number and the text that they decode to."""
-    encoded = bpe.encode_documents(docs, tokenizer_file(WORD_TOKENIZER), decode="text")
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each row's token ids, their number, the text that they decode to, and its ``position``.
+
+    Spark reads files in no set order, so sort by ``position`` for the order of training.
+    """
+    keyed = _in_stored_order(docs).select(F.struct("doc_id", "position").alias("doc_id"), "text")
+    encoded = bpe.encode_documents(keyed, tokenizer_file(WORD_TOKENIZER), decode="text")
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id.doc_id", "ids", "decoded", n_tokens, "doc_id.position")
+
+
+def _in_stored_order(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, position``, which counts from 0 through the files as they were written.
+
+    Rows that do not come straight from Parquet files are stored first.
+    """
+    texts = docs.select("doc_id", "text")
+    try:
+        rows = _with_file_and_row(texts)
+    except AnalysisException:
+        rows = _with_file_and_row(staged(texts))
+    # The task and file numbers in a name can outgrow their padding, so they are sorted as numbers.
+    task, serial = (
+        F.zeroifnull(F.regexp_extract("file", number, 1).try_cast("long"))
+        for number in (r"/part-(\d+)[^/]*$", r"[-.]c(\d+)\.[^/]*$")
+    )
+    files = shortlist(rows.groupBy("file").count().withColumns({"task": task, "serial": serial}))
+    in_turn = ordered_groups(files, [], ["task", "serial", "file"])
+    starts = in_turn.with_sums_before(start=F.col("count")).rows.select("file", "start")
+    position = (F.col("start") + F.col("row")).alias("position")
+    return rows.join(F.broadcast(starts), "file").select("doc_id", "text", position)
+
+
+def _with_file_and_row(rows: DataFrame) -> DataFrame:
+    origin = rows.metadataColumn("_metadata")
+    return rows.withColumns({"file": origin["file_path"], "row": origin["row_index"]})
 
 
 STAGES = [

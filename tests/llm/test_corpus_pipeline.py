@@ -5,11 +5,12 @@ from collections import Counter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from payrel.llm import curriculum
 from payrel.llm.queries import WORD_TOKENIZER, read
 from payrel.llm.vocabulary import tokenizer_file
 from payrel.workspace import literal_rows, staged
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import rows
+from tests.support import rows, settings
 
 
 def write_corpus(spark, folder, table, labels) -> str:
@@ -44,5 +45,26 @@ def test_planted_documents_go_and_the_rest_are_mixed_and_encoded(spark, tmp_path
     )
 
 
+def test_the_encoded_mix_carries_its_training_order_across_files(spark, tmp_path):
+    docs = documents(spark, [(at, prose(5 + at % 40, at), "abc"[at % 3]) for at in range(120)])
+    order = curriculum.training_order(docs, curriculum.rotating_schedules(docs))
+    many_files = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxRecordsPerFile": "7",
+    }
+    with settings(spark, many_files):
+        mixed = staged(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)))
+    assert len(mixed.inputFiles()) > 8
+    encoded = corpus_pipeline.encode(spark, mixed, str(tmp_path))
+    expected = [(at, row.row.doc_id) for at, row in enumerate(order.collect())]
+    assert sorted(rows(encoded.select("position", "doc_id"))) == expected
+
+
+def test_rows_that_were_never_stored_are_numbered_in_their_order(spark, tmp_path):
+    docs = documents(spark, [(at, prose(5, at), "a") for at in (3, 1, 2)]).distinct()
+    encoded = corpus_pipeline.encode(spark, docs.orderBy("doc_id"), str(tmp_path))
+    assert sorted(rows(encoded.select("position", "doc_id"))) == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
