@@ -38,7 +38,7 @@ _LANE_IDS, _SINGLE_LANE_IDS = 512, 4096
 _DIGIT = 2.0**24
 _TOTAL = 2**22
 # The steps before which orders 0 and 1 are counted anew. Order 2 and the weights learn at each.
-_RECOUNTS = (0, 2, 8, 32, 128, 512, 2048)
+_RECOUNTS = frozenset([0, 2, 8, 32, *range(128, _SINGLE_LANE_IDS, 128)])
 # A context's counts are scaled down to about this many places.
 _MAX_PLACES = 2**15
 # An order-2 entry has check bits, then a streak of up to 3, then the id that followed.
@@ -161,14 +161,15 @@ class _Counts:
     Context 0 has one run, for the guess. 1 is the even spread, 2 is order 0, and 3 + id is order 1.
     """
 
-    def __init__(self, lasts: np.ndarray, ids: np.ndarray, vocabulary: int):
-        pairs, pair_counts = np.unique(lasts.astype(np.int64) << _ID_BITS | ids, return_counts=True)
-        pair_lasts, pair_ids = np.array([pairs >> _ID_BITS, pairs & _ID_MASK], np.int32)
+    def __init__(self, pairs: np.ndarray, pair_counts: np.ndarray, vocabulary: int):
+        lasts = pairs // vocabulary
+        pair_lasts, pair_ids = np.array([lasts, pairs - lasts * vocabulary], np.int32)
+        id_counts = np.bincount(pair_ids, pair_counts, vocabulary).astype(int)
         followers = np.bincount(pair_lasts, minlength=vocabulary)
         runs_per_context = np.append([1, vocabulary, vocabulary], followers)
         first_runs = offsets_of(runs_per_context)
         ones, every_id = np.ones(1 + vocabulary, int), np.arange(vocabulary, dtype=np.int32)
-        counts = np.concatenate([ones, np.bincount(ids, minlength=vocabulary), pair_counts])
+        counts = np.concatenate([ones, id_counts, pair_counts])
         uses = np.diff(offsets_of(counts)[first_runs])
         lengths = np.ceil(counts / (uses // _MAX_PLACES + 1).repeat(runs_per_context)).astype(int)
         places = offsets_of(lengths)
@@ -229,7 +230,10 @@ class _Model:
 
     def __init__(self, lanes: int, steps: int, vocabulary: int):
         self.ids = np.zeros((steps + 2, lanes), np.int32)
-        self._vocabulary, self._step = vocabulary, 0
+        self._vocabulary, self._step, self._counted = vocabulary, 0, 0
+        # A pair is last * vocabulary + id. Where that fits in 32 bits, it sorts faster.
+        self._pairs = np.empty(0, np.uint32 if vocabulary <= 2**16 else np.int64)
+        self._pair_counts = np.empty(0, int)
         self._followers = np.zeros(2**_SLOT_BITS, np.int32)
         self._hits = np.ones((4, _GATES), int)
 
@@ -268,8 +272,16 @@ class _Model:
 
     def _recount(self) -> None:
         """Renew orders 0 and 1, and let the weights forget most of how the old counts did."""
-        lasts, ids = (self.ids[first : first + self._step].ravel() for first in (1, 2))
-        self.counts = _Counts(lasts, ids, self._vocabulary)
+        recent = self.ids[self._counted + 1 : self._step + 2].astype(self._pairs.dtype)
+        new, counts = np.unique(recent[:-1] * self._vocabulary + recent[1:], return_counts=True)
+        pairs, counts = np.append(self._pairs, new), np.append(self._pair_counts, counts)
+        order = np.argsort(pairs, kind="stable")
+        pairs, is_bound = pairs[order], np.ones(len(pairs) + 1, bool)
+        is_bound[1:-1] = pairs[1:] != pairs[:-1]
+        bounds = np.flatnonzero(is_bound)
+        self._pairs, self._counted = pairs[bounds[:-1]], self._step
+        self._pair_counts = np.diff(offsets_of(counts[order])[bounds])
+        self.counts = _Counts(self._pairs, self._pair_counts, self._vocabulary)
         self._places = np.vstack([1, 1, max(self.counts.order_0_places, 1), self._vocabulary])
         self._hits = self._hits // 16 + 1
 

@@ -58,6 +58,17 @@ def test_a_block_whose_nature_changes_round_trips_at_the_largest_vocabulary():
     assert np.array_equal(decode_blocks(encode_blocks(ids, MAX_VOCABULARY), MAX_VOCABULARY), ids)
 
 
+@pytest.mark.parametrize(("quiet_steps", "most_bits"), [(128, 6.5), (256, 5.5)])
+def test_counts_keep_learning_late_in_a_block(quiet_steps, most_bits):
+    # Made-up lanes that turn from one id to a walk of 2 bits per id, or 16 if it is never counted.
+    walk = np.random.default_rng(3).integers(1, 5, 400 * 512).cumsum() % 1000 * 50 + 1
+    lanes = walk.reshape(400, 512)
+    lanes[:, :quiet_steps] = 0
+    blocks = encode_blocks(lanes.ravel(), VOCABULARY)
+    assert np.array_equal(decode_blocks(blocks, VOCABULARY), lanes.ravel())
+    assert 8 * sum(map(len, blocks)) / lanes.size < most_bits
+
+
 def test_a_block_stands_alone():
     ids = STREAMS["order 0"][0]
     assert encode_blocks(ids, VOCABULARY)[1:] == encode_blocks(ids[BLOCK_IDS:], VOCABULARY)
