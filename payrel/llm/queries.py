@@ -1,4 +1,9 @@
-"""Each corpus operator as a function of a session and a folder of tables."""
+"""Each corpus operator as a function of a session and a folder of tables.
+
+A ``*_SQL`` constant next to a query states its result in DuckDB's dialect.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +13,8 @@ from payrel.llm import (
     bpe,
     context_mixing,
     curriculum,
+    divergence,
+    importance,
     neighbours,
     sharding,
     simhash,
@@ -29,6 +36,8 @@ TOXICITY_FOLDS = 5
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """One table of the corpus."""
@@ -126,3 +135,42 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), score.alias("score"))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source, how far it is from the others of its language, and its telling terms."""
+    return divergence.audit_sources(read(spark, folder))
+
+
+SOURCE_DIVERGENCE_SQL = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents),
+uses AS (SELECT document, lang, source, unnest(terms) AS term FROM texts),
+kept AS (
+    SELECT lang, term,
+           1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT document) >= 3),
+shares AS (
+    SELECT lang, source, term, q, count(document) AS n,
+           1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM (SELECT DISTINCT lang, source FROM texts) LEFT JOIN kept USING (lang)
+    LEFT JOIN uses USING (lang, source, term) GROUP BY lang, source, term, q),
+items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+           sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b
+      ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200"""
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank in a draw of one in ten."""
+    return importance.resample(read(spark, folder), read(spark, folder, "benchmark"))

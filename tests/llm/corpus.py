@@ -13,7 +13,8 @@ from payrel.workspace import literal_rows
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row document origin size copies lot position epoch point tie arc rank stop shard slot "
-    "fingerprint label stays ids decoded number rare count token n_tokens score pack host tokens"
+    "fingerprint label stays ids decoded number rare count token n_tokens score pack host tokens "
+    "words n_words features gains weight"
 ).split()
 ODD_TEXTS = [
     None,
@@ -57,13 +58,20 @@ def odd_rows() -> list[tuple]:
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """The rows over a few partitions, with extra columns whose names invite clashes."""
     docs = literal_rows(spark, rows, "doc_id long, text string, source string")
-    extra = (F.lit("extra").alias(name) for name in [*CLASHING, "odd name.`x`"])
-    return docs.coalesce(2).select("*", *extra)
+    return with_columns_named(docs, CLASHING)
+
+
+def with_columns_named(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    extra = (F.lit("extra").alias(name) for name in [*names, "odd name.`x`"])
+    return table.coalesce(2).select("*", *extra)
+
+
+def ascii_lower(text: str | None) -> str:
+    return (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
 
 
 def lower_words(text: str | None) -> list[str]:
-    lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
-    return re.findall(r"[^\x20\x09-\x0D]+", lowered)
+    return re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
 
 
 def assert_runs_no_python(result: DataFrame) -> None:
