@@ -10,8 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrel.functions.bitsets import bit_of, word_of
 from payrel.operators.joins import BalancedJoin, is_small, shortlist
-from payrel.schema import ID, TABLES, TXNS, Table
+from payrel.schema import ID, TABLES, TXNS, Field, Table
 from payrel.sources.csv_dialect import MALFORMED, misfit_flag, typed_fields
 from payrel.star import Star
 
@@ -86,7 +87,7 @@ def count_violations(
     counts = [batches.selectExpr(*by, zeros)]
     for table in TABLES:
         if own := [check for check in checks if check.table is table and check.broken]:
-            counts.append(_broken_records(_with_fault_flags(star[table], table), own, by))
+            counts.append(_broken_records(with_fault_flags(star[table], table), own, by))
     if "unique" in rules:
         counts.append(_repeated_values(star, by))
     if "reference" in rules:
@@ -94,13 +95,36 @@ def count_violations(
     return _union(counts).groupBy(*by, *_SUBJECT).agg(F.sum("violations").alias("violations"))
 
 
+def refuse_repeats(rows: DataFrame, table: Table, order: str, by: Sequence[str] = ()) -> DataFrame:
+    """Among rows whose ``rule`` is null, make it 'unique' on all but a value's first holder.
+
+    Only the repeated values are joined back, so the wide rows need no shuffle unless there are
+    too many of those to broadcast.
+    """
+    judged = rows
+    for column in (field.name for field in table.fields if field.unique):
+        repeated = shortlist(
+            rows.where("rule IS NULL")
+            .groupBy(*by, column)
+            .agg(F.min(order).alias("first_holder"), F.count("*").alias("holders"))
+            .where("holders > 1")
+        )
+        judged = (
+            BalancedJoin(rows, [*by, column])
+            .attach(repeated, onto=judged)
+            .withColumn("rule", F.expr(f"nvl(rule, IF({order} > first_holder, 'unique', NULL))"))
+            .drop("first_holder", "holders")
+        )
+    return judged
+
+
 def flag_orphans(payments: DataFrame, dimensions: Star, by: Sequence[str] = ()) -> DataFrame:
     """Add ``is_orphan``: whether any non-null id of a payment is missing from its dimension.
 
     The payments are joined to the list of missing ids, not to the dimensions. That list is
     normally short enough to broadcast, however many users and merchants there are.
     """
-    unknown = shortlist(_unknown_ids(dimensions.replacing(txns=payments), by))
+    unknown = shortlist(unknown_ids(dimensions.replacing(txns=payments), by))
     flagged, all_short = payments, is_small(unknown)
     for number, field in enumerate(FOREIGN_KEYS):
         missing = unknown.where(f"column_no = {number}").selectExpr(
@@ -113,6 +137,36 @@ def flag_orphans(payments: DataFrame, dimensions: Star, by: Sequence[str] = ())
     return flagged.selectExpr(*payments.columns, f"coalesce({flags}, false) AS is_orphan")
 
 
+def unknown_ids(star: Star, by: Sequence[str]) -> DataFrame:
+    """Each ``id`` that no dimension supplies, with its foreign key's number and its ``uses``.
+
+    Grouping uses and supplies together, instead of joining them, combines a hot id's rows before
+    the shuffle and needs one shuffle for all six columns.
+    """
+    uses = [f"{number}, {field.name}" for number, field in enumerate(FOREIGN_KEYS)]
+    used = star.txns.selectExpr(*by, _stack(uses, "column_no", "id"), "false AS supplied")
+    supplied = [
+        star[field.references].selectExpr(
+            *by, f"{number} AS column_no", f"{field.references.key} AS id", "true AS supplied"
+        )
+        for number, field in enumerate(FOREIGN_KEYS)
+    ]
+    return (
+        _union([used, *supplied])
+        .groupBy(*by, "column_no", "id")
+        .agg(F.count("id").alias("uses"), F.bool_or("supplied").alias("supplied"))
+        .where("uses > 0 AND NOT supplied")
+    )
+
+
+def with_fault_flags(rows: DataFrame, table: Table) -> DataFrame:
+    """Give typed rows the flags of parsed records that have no fault."""
+    if MALFORMED in rows.columns:
+        return rows
+    flags = [MALFORMED, *map(misfit_flag, typed_fields(table))]
+    return rows.selectExpr("*", *(f"false AS {flag}" for flag in flags))
+
+
 def _broken_records(records: DataFrame, checks: Sequence[Check], by: list[str]) -> DataFrame:
     counters = [F.expr(f"count_if({check.broken}) AS n{i}") for i, check in enumerate(checks)]
     rows = [f"{check.subject}, n{i}" for i, check in enumerate(checks)]
@@ -121,19 +175,27 @@ def _broken_records(records: DataFrame, checks: Sequence[Check], by: list[str])
 
 
 def _repeated_values(star: Star, by: list[str]) -> DataFrame:
-    """The surplus holders of each value of a unique column, all columns in one shuffle."""
+    """The surplus holders of the values of the unique columns, all columns in one shuffle.
+
+    Each task sets a bit for every id that it meets. A word's holders beyond its popcount are
+    repeats, so dense ids cost a shuffled row for every 64. A text is a word of one bit.
+    """
+
+    def as_bit(field: Field) -> list[Column]:
+        if field.data_type == ID:
+            return [word_of(field.name).alias("word"), bit_of(field.name).alias("bit")]
+        return [F.col(field.name).alias("text"), F.lit(1).cast("long").alias("bit")]
+
     columns = [(table, field) for table in TABLES for field in table.fields if field.unique]
     values = _union(
-        star[table].selectExpr(
-            *by,
-            f"{number} AS column_no",
-            f"{field.name} AS {'id' if field.data_type == ID else 'text'}",
-        )
+        star[table]
+        .dropna(subset=field.name)
+        .select(*by, F.lit(number).alias("column_no"), *as_bit(field))
         for number, (table, field) in enumerate(columns)
     )
     return (
-        values.groupBy(*by, "column_no", "id", "text")
-        .agg((F.count("id") + F.count("text") - 1).alias("violations"))
+        values.groupBy(*by, "column_no", "word", "text")
+        .agg((F.count("*") - F.bit_count(F.bit_or("bit"))).alias("violations"))
         .where("violations > 0")
         .select(
             *by,
@@ -146,7 +208,7 @@ def _repeated_values(star: Star, by: list[str]) -> DataFrame:
 
 
 def _orphans(star: Star, by: list[str]) -> DataFrame:
-    return _unknown_ids(star, by).select(
+    return unknown_ids(star, by).select(
         *by,
         F.lit(TXNS.name).alias("table_name"),
         F.lit([field.name for field in FOREIGN_KEYS])[F.col("column_no")].alias("column_name"),
@@ -155,35 +217,6 @@ def _orphans(star: Star, by: list[str]) -> DataFrame:
     )
 
 
-def _unknown_ids(star: Star, by: Sequence[str]) -> DataFrame:
-    """Each ``id`` that no dimension supplies, with its foreign key's number and its ``uses``.
-
-    Grouping uses and supplies together, instead of joining them, combines a hot id's rows before
-    the shuffle and needs one shuffle for all six columns.
-    """
-    uses = [f"{number}, {field.name}" for number, field in enumerate(FOREIGN_KEYS)]
-    used = star.txns.selectExpr(*by, _stack(uses, "column_no", "id"), "false AS supplied")
-    supplied = [
-        star[field.references].selectExpr(
-            *by, f"{number} AS column_no", f"{field.references.key} AS id", "true AS supplied"
-        )
-        for number, field in enumerate(FOREIGN_KEYS)
-    ]
-    return (
-        _union([used, *supplied])
-        .groupBy(*by, "column_no", "id")
-        .agg(F.count("id").alias("uses"), F.bool_or("supplied").alias("supplied"))
-        .where("uses > 0 AND NOT supplied")
-    )
-
-
-def _with_fault_flags(rows: DataFrame, table: Table) -> DataFrame:
-    if MALFORMED in rows.columns:
-        return rows
-    flags = [MALFORMED, *map(misfit_flag, typed_fields(table))]
-    return rows.selectExpr("*", *(f"false AS {flag}" for flag in flags))
-
-
 def _stack(rows: Sequence[str], *names: str) -> str:
     return f"stack({len(rows)}, {', '.join(rows)}) AS ({', '.join(names)})"
 

@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrel.functions.bitsets import bit_of, word_of
 from payrel.sources.folders import Folders
 from payrel.workspace import checkpointed, shuffle_width, staged
 
@@ -130,23 +131,21 @@ def id_ranges(messages: DataFrame) -> Column:
     return reduce(or_, (txn_id.between(low, high) for _, low, high in ranges), F.lit(False))
 
 
-def mentioned(payments: DataFrame, messages: DataFrame) -> DataFrame:
-    """The rows of ``payments`` whose ``txn_id`` occurs in ``messages``."""
-    return _match_ids(payments, messages, "left_semi")
+def mentioned(rows: DataFrame, messages: DataFrame, key: str = "txn_id") -> DataFrame:
+    """The rows whose id, by default that of a payment, occurs in ``messages``."""
+    return _match_ids(rows, messages, key, "left_semi")
 
 
-def unmentioned(payments: DataFrame, messages: DataFrame) -> DataFrame:
-    """The rows of ``payments`` whose ``txn_id`` does not occur in ``messages``."""
-    return _match_ids(payments, messages, "left_anti")
+def unmentioned(rows: DataFrame, messages: DataFrame, key: str = "txn_id") -> DataFrame:
+    """The rows whose id, by default that of a payment, does not occur in ``messages``."""
+    return _match_ids(rows, messages, key, "left_anti")
 
 
-def _match_ids(payments: DataFrame, messages: DataFrame, how: str) -> DataFrame:
+def _match_ids(rows: DataFrame, messages: DataFrame, key: str, how: str) -> DataFrame:
     """Many ids are packed 64 to a row, as bit masks, so that they may still fit a broadcast."""
     if is_small(messages):
-        return payments.join(F.broadcast(messages.select("txn_id").distinct()), "txn_id", how)
-    block, bit = "shiftright(txn_id, 6)", "shiftleft(1L, CAST(txn_id & 63 AS INT))"
-    masks = shortlist(
-        messages.groupBy(F.expr(f"{block} AS id_block")).agg(F.expr(f"bit_or({bit}) AS id_mask"))
-    )
-    in_mask = F.expr(f"{block} = id_block AND {bit} & id_mask <> 0")
-    return payments.join(broadcast_if_small(masks), in_mask, how)
+        return rows.join(F.broadcast(messages.select(key).distinct()), key, how)
+    word, bit = word_of(key), bit_of(key)
+    masks = shortlist(messages.groupBy(word.alias("id_word")).agg(F.bit_or(bit).alias("id_mask")))
+    in_mask = (word == F.col("id_word")) & (bit.bitwiseAND(F.col("id_mask")) != 0)
+    return rows.join(broadcast_if_small(masks), in_mask, how)

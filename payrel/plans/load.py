@@ -12,7 +12,7 @@ from payrel.sources.csv_headers import HeaderError
 from payrel.sources.store import Version, open_store
 from payrel.sources.warehouse import write_warehouse
 from payrel.star import Star
-from payrel.workspace import scratch_scope, side_by_side, staged
+from payrel.workspace import scratch_scope, side_by_side
 
 
 @dataclass(frozen=True)
@@ -58,15 +58,13 @@ def _inspect(
 ) -> tuple[Star, dict[str, int], list[Row]] | HeaderError:
     """A delivery's typed tables, their record counts and the rules that they break.
 
-    The text is parsed once, into scratch tables. The checks and the final write then read only
+    The text is read once, into scratch tables. The checks and the final write then read only
     the columns that they need.
     """
     if not any(table_files(spark, source, table) for table in TABLES):
         raise FileNotFoundError(f"no CSV files of any table in {source}")
     try:
-        frames = side_by_side(
-            spark, lambda table: staged(parse_csv_table(spark, source, table)), TABLES
-        )
+        frames = side_by_side(spark, lambda table: parse_csv_table(spark, source, table), TABLES)
     except HeaderError as error:
         return error
     parsed = Star(lambda table: frames[TABLES.index(table)])

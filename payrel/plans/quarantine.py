@@ -5,13 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrel.operators.integrity import first_broken_rule, flag_orphans
-from payrel.operators.joins import BalancedJoin, shortlist
+from payrel.operators.integrity import first_broken_rule, flag_orphans, refuse_repeats
 from payrel.operators.ordering import numbered
 from payrel.schema import DIMENSIONS, TABLES, TXNS, Table
 from payrel.sources.csv_dialect import parse_records
-from payrel.sources.csv_files import table_files
-from payrel.sources.csv_records import read_located_records
+from payrel.sources.csv_files import read_located_records
 from payrel.sources.store import Version, open_store
 from payrel.star import Star
 from payrel.workspace import side_by_side, staged
@@ -25,7 +23,7 @@ def delivery_records(spark: SparkSession, source: str, delivery: int) -> Star:
     """The records of a delivery's files, with ids in file order, for ``load_with_quarantine``."""
 
     def records(table: Table) -> DataFrame:
-        located = read_located_records(spark, table_files(spark, source, table), table)
+        located = read_located_records(spark, source, table)
         with_ids = numbered(located, ["file_name", "record_no"], "record_id")
         return with_ids.withColumn("delivery", F.lit(delivery))
 
@@ -83,28 +81,7 @@ def _counts(version: Version) -> DataFrame:
 
 
 def _judged(records: DataFrame, table: Table) -> DataFrame:
-    """Parsed records with the first ``rule`` they break, up to and including uniqueness.
-
-    Only the repeated values are joined back, so the wide rows need no shuffle unless there are
-    too many of those to broadcast.
-    """
-    parsed = staged(
-        parse_records(records, table).select(
-            *_ORIGIN, *table.columns, first_broken_rule(table).alias("rule")
-        )
-    )
-    judged = parsed
-    for column in (field.name for field in table.fields if field.unique):
-        repeated = shortlist(
-            parsed.where("rule IS NULL")
-            .groupBy("delivery", column)
-            .agg(F.min("record_id").alias("first_holder"), F.count("*").alias("holders"))
-            .where("holders > 1")
-        )
-        judged = (
-            BalancedJoin(parsed, ["delivery", column])
-            .attach(repeated, onto=judged)
-            .withColumn("rule", F.expr("nvl(rule, IF(record_id > first_holder, 'unique', NULL))"))
-            .drop("first_holder", "holders")
-        )
-    return judged
+    """Parsed records with the first ``rule`` they break, up to and including uniqueness."""
+    rule = first_broken_rule(table).alias("rule")
+    parsed = staged(parse_records(records, table).select(*_ORIGIN, *table.columns, rule))
+    return refuse_repeats(parsed, table, "record_id", by=["delivery"])

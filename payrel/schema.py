@@ -111,6 +111,9 @@ LOOKUPS = (BANKS, MODES, DEVICES, REASONS)
 # The lookups that say which way a payment travelled.
 ROUTE = (BANKS, MODES, DEVICES)
 
+# Names a stored row in the lake, where the tables' own keys may be null or repeated.
+ROW_ID = "row_id"
+
 # A gateway message restates one payment in full.
 FEED = Table("txn_feed", (Field("message_id", ID), Field("sent_at", TIME), *TXNS.fields))
 # The receiver's log: one row for each time that a message arrived.

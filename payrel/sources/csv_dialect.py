@@ -7,7 +7,8 @@ Spark's own CSV parser is too forgiving to validate with: it repairs broken quot
 ``1,000.50`` as a number. So cells are split and typed here, and every fault is flagged.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from payrel.schema import AMOUNT, DATE, ID, TEXT, TIME, Field, Table
 
@@ -50,6 +51,11 @@ def misfit_flag(field: Field) -> str:
     return f"{field.name}_misfit"
 
 
+def misfit_cells(table: Table) -> Column:
+    """How many cells of a parsed record did not fit."""
+    return F.expr(" + ".join(f"int({misfit_flag(field)})" for field in typed_fields(table)))
+
+
 def parse_records(records: DataFrame, table: Table) -> DataFrame:
     """Add the table's typed columns and their fault flags to rows with a ``record_text``.
 

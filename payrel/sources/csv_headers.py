@@ -1,17 +1,18 @@
-"""The header of a CSV file is its first record, whatever that says and whatever follows."""
+"""The header of a CSV file is its first record, whatever that says and whatever follows.
+
+Headers are found in the pass that parses the records, and are checked after it.
+"""
 
 import csv
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrel.operators.joins import broadcast_if_small, shortlist
-from payrel.schema import Table
+from payrel.schema import LOOKUPS, Table
 from payrel.sources.csv_dialect import LAYOUT
-from payrel.workspace import collect_small
-
-_MAX_HEADER_BYTES = 2**16
+from payrel.sources.csv_records import Digest, Scan, first_line, scan_records
 
 
 class HeaderError(ValueError):
@@ -23,71 +24,61 @@ def header(table: Table) -> str:
     return ",".join(table.columns)
 
 
-def without_headers(
-    records: DataFrame, table: Table, needed: Collection[str] | None = None
-) -> DataFrame:
-    """``record_text`` and its file's ``layout`` for all but the first record of each file.
+def scan_in_order(spark: SparkSession, paths: Sequence[str], table: Table, digest: Digest) -> Scan:
+    """``scan_records`` of files whose headers must list the table's columns in order."""
+    scan = scan_records(spark, paths, digest)
+    for line, file in scan.header_kinds().items():
+        if _names(line) != table.columns:
+            raise HeaderError(f"the header of {file} is not {header(table)}")
+    return scan
 
-    ``records`` also have a ``file_name`` and a ``place`` that is least for a file's first record;
-    on later ones it may be null. Headers must list the table's columns in order, unless the
-    columns that are ``needed`` are given: these are then found by name.
 
-    Line numbers would need a shuffle of the text. Instead, one scan finds each file's header and
-    counts the records with the same text; all of them are filtered out, and all but one put back.
+def scan_by_name(
+    spark: SparkSession,
+    paths: Sequence[str],
+    table: Table,
+    digest: Digest,
+    optional: Collection[str] = (),
+    extra: Sequence[str] = (),
+) -> Scan:
+    """``scan_records`` with each file's ``layout`` of the table's columns and the ``extra`` ones.
+
+    A header must name each of the table's columns once, unless that is ``optional``. All files are
+    taken to be laid out alike. Only if their headers turn out to differ are they read again.
     """
-    text = F.col("record_text")
-    has_names = (f"contains(record_text, '{name}')" for name in sorted(needed or table.columns))
-    may_be_header = F.expr(" AND ".join(has_names)) & (F.octet_length(text) <= _MAX_HEADER_BYTES)
-    # That leaves about two rows per file, which one task can take without further shuffles.
-    firsts = (
-        records.groupBy("file_name", F.when(may_be_header, text).otherwise("").alias("header"))
-        .agg(F.min("place").alias("place"), (F.count("*") - 1).alias("repeats"))
-        .coalesce(1)
-        .groupBy("file_name")
-        .agg(F.min_by(F.struct("header", "repeats"), "place").alias("first"))
-        .select("file_name", "first.*")
-    )
-    kinds = firsts.groupBy("header").agg(F.min("file_name"), F.sum("repeats"))
-    kinds = collect_small(kinds, "different headers")
-    layouts = {
-        line: _layout(column_names(line, file, table, needed), table) for line, file, _ in kinds
-    }
-
-    if len(layouts) > 1:
-        headed = records.join(broadcast_if_small(shortlist(firsts)), "file_name")
-    else:
-        headed = records.withColumn("header", F.lit(next(iter(layouts), "")))
-    data = headed.where(text != F.col("header")).select(text, "header")
-    for line, _, repeats in kinds:
-        if repeats:
-            data = data.union(records.sparkSession.range(repeats).select(F.lit(line), F.lit(line)))
-    return data.select(text, _lookup(layouts or {"": _layout(table.columns, table)}).alias(LAYOUT))
-
-
-def column_names(
-    line: str, file: str, table: Table, needed: Collection[str] | None = None
-) -> list[str]:
-    """The names in a header, if they are the table's columns or hold the ``needed`` ones once."""
+
+    def layout(line: str) -> Column:
+        names = _names(line)
+        places = [names.index(name) if name in names else -1 for name in (*table.columns, *extra)]
+        return F.struct(
+            F.lit(",".join(names)).alias("names"),
+            F.lit(len(names)).alias("width"),
+            F.lit(places).alias("places"),
+        )
+
+    # Reading a code list again costs no more than a look at its head.
+    assumed = header(table) if table in LOOKUPS else first_line(spark, paths) or ""
+    scan = scan_records(spark, paths, lambda rows: digest(rows.withColumn(LAYOUT, layout(assumed))))
+    kinds = scan.header_kinds()
+    for line, file in kinds.items():
+        needed = sorted(set(table.columns).difference(optional))
+        if unclear := [name for name in needed if _names(line).count(name) != 1]:
+            raise HeaderError(f"the header of {file} must name exactly once: {', '.join(unclear)}")
+    if kinds.keys() <= {assumed}:
+        return scan
+
+    layouts = F.create_map(*(item for line in kinds for item in (F.lit(line), layout(line))))
+    headers = broadcast_if_small(shortlist(scan.headers))
+
+    def with_own_layout(rows: DataFrame) -> DataFrame:
+        headed = rows.join(headers, "file_name", "left")
+        return digest(headed.withColumn(LAYOUT, layouts[F.col("header")]).drop("header"))
+
+    return scan_records(spark, paths, with_own_layout)
+
+
+def _names(line: str) -> list[str]:
     try:
-        names = next(csv.reader([line], strict=True))
+        return next(csv.reader([line], strict=True))
     except csv.Error:
-        names = []
-    if needed is None and names != table.columns:
-        raise HeaderError(f"the header of {file} is not {header(table)}")
-    if unclear := sorted(column for column in needed or () if names.count(column) != 1):
-        raise HeaderError(f"the header of {file} must name exactly once: {', '.join(unclear)}")
-    return names
-
-
-def _layout(names: list[str], table: Table) -> Column:
-    places = [names.index(column) if column in names else -1 for column in table.columns]
-    return F.struct(
-        F.lit(",".join(names)).alias("names"),
-        F.lit(len(names)).alias("width"),
-        F.lit(places).alias("places"),
-    )
-
-
-def _lookup(layouts: Mapping[str, Column]) -> Column:
-    entries = (item for line, layout in layouts.items() for item in (F.lit(line), layout))
-    return F.create_map(*entries)[F.col("header")]
+        return []

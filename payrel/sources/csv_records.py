@@ -1,32 +1,106 @@
-"""Find the records in CSV files.
+"""Find the records in CSV files of any size, reading their text once and shuffling almost none.
 
 A record is a stretch of well-quoted text up to a line end, which may span lines. Where quoting
 is broken the record is just that line, so one stray quote never swallows its neighbours.
+
+Each task finds the records within its split and sums up the split's quote state. A prefix scan of
+these summaries along each file then settles the few lines that were left loose at the edges. So
+the records are the same wherever a file is split.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from payrel.operators.joins import broadcast_if_small, shortlist
-from payrel.operators.ordering import ordered_groups
-from payrel.schema import TEXT, Table
 from payrel.sources.csv_dialect import CELL, CELLS, QUOTED_TEXT
-from payrel.sources.csv_headers import column_names, without_headers
-from payrel.workspace import checkpointed, collect_small, staged
+from payrel.sources.csv_splits import CLOSES, IS_MARK, OPENS, PIECE, cut_splits
+from payrel.workspace import collect_small, staged
 
-# An uncompressed file up to this size is cut into records in one piece; others, line by line.
-WHOLE_FILE_BYTES = 4 * 2**20
-# One task joins a record's lines, so two stray quotes that are far apart stop the job instead.
-MAX_RECORD_LINES = 100_000
+# A record that spans lines is at most this long. A quote that is not closed by then is a stray one.
+MAX_RECORD_BYTES = 16 * 2**20
+# Null on records. On the other rows of a scan it holds a header, a loose line or a summary.
+EDGE = "edge"
 
-_RECORD = rf"(?!\z)({CELLS}\r?|[^\n]*+)(?:\n|\z)"
-_STAYS_IN_QUOTES = rf"\A{QUOTED_TEXT}\z"
+_STAYS_IN_QUOTES = rf'\A{QUOTED_TEXT}(?:",(?:{CELL},)*+"{QUOTED_TEXT})?+\z'
 _OPENS_QUOTES = rf'\A(?:{CELL},)*+"{QUOTED_TEXT}\z'
-_REOPENS_QUOTES = rf'\A{QUOTED_TEXT}",(?:{CELL},)*+"{QUOTED_TEXT}\z'
 _CLOSES_QUOTES = rf'\A{QUOTED_TEXT}"(?:,{CELL})*+\r?\z'
-_BYTE_ORDER_MARK = r"\A\uFEFF"
+_SPLIT = ["file_name", "split"]
+
+Digest = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Scan:
+    """What is ``stored`` of some files, and the least and greatest of their headers."""
+
+    stored: DataFrame
+    outer_headers: list[Row]
+
+    @property
+    def rows(self) -> DataFrame:
+        """What the digest made of all records but the first of each file."""
+        return self.stored.where(F.isnull(EDGE)).drop(EDGE)
+
+    @property
+    def headers(self) -> DataFrame:
+        """Each ``file_name`` with its first record as ``header``."""
+        firsts = _edges(self.stored).where("loose IS NULL AND summary IS NULL")
+        return firsts.select("file_name", _without_line_end(F.col("text")).alias("header"))
+
+    def header_kinds(self) -> dict[str, str]:
+        """The different headers, each with a file that has it."""
+        kinds = dict(self.outer_headers)
+        if len(kinds) > 1:
+            by_header = self.headers.groupBy("header").agg(F.min("file_name"))
+            return dict(collect_small(by_header, "different headers"))
+        return kinds
+
+    def with_record_no(self, rows: DataFrame) -> DataFrame:
+        """Replace ``split`` and ``line`` by the number of the line in its file, from 0."""
+        placed = rows.join(_split_states(_edges(self.stored)), _SPLIT)
+        record_no = F.expr("lines_before + line AS record_no")
+        return placed.select(*rows.columns, record_no).drop("split", "line")
+
+
+def scan_records(spark: SparkSession, paths: Sequence[str], digest: Digest) -> Scan:
+    """Read files or folders, and store only what ``digest`` makes of their records.
+
+    The digest gets ``record_text``, the ``file_name``, ``split`` and ``line`` where it starts, and
+    ``edge``. It must pass on each non-null edge once, say as a grouping key. It may be applied to
+    the records in two lots, whose results are then stacked.
+    """
+    text = F.col("value")
+    mark = F.when(
+        text.contains('"') & ~text.rlike(_STAYS_IN_QUOTES),
+        IS_MARK
+        + text.rlike(_OPENS_QUOTES).cast("int") * OPENS
+        + text.rlike(_CLOSES_QUOTES).cast("int") * CLOSES,
+    )
+    lines = _read_lines(spark, paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        text.cast("binary").alias("text"),
+        mark.otherwise(0).cast("byte").alias("mark"),
+    )
+    cut = partial(cut_splits, record_bytes=MAX_RECORD_BYTES)
+    scan, has_loose_lines = _store(lines.mapInArrow(cut, from_arrow_schema(PIECE)), digest)
+    if not has_loose_lines:
+        return scan
+    rest, _ = _store(_settled(_edges(scan.stored)), digest)
+    return Scan(scan.stored.union(rest.stored), scan.outer_headers + rest.outer_headers)
+
+
+def first_line(spark: SparkSession, paths: Sequence[str]) -> str | None:
+    """The first line of one of the files, for which only that file's head is read."""
+    for (line,) in _read_lines(spark, paths).where("_metadata.file_block_start = 0").take(1):
+        return line.removesuffix("\r")
+    return None
 
 
 def as_line(record: Column) -> Column:
@@ -39,129 +113,98 @@ def as_line(record: Column) -> Column:
     return F.when(is_suspect & ~record.rlike(rf"\A{CELLS}\z"), marked).otherwise(record)
 
 
-def read_records(
-    spark: SparkSession,
-    paths: Sequence[str],
-    table: Table,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    needed: Collection[str] | None = None,
-) -> DataFrame:
-    """The records in a table's files or folders, ``without_headers``."""
-    lines = _read_text(spark, paths)
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    if _has_free_text(table):
-        is_plain = F.col("_metadata.file_name").rlike(r"\.(csv|txt)\z")
-        is_small = is_plain & (F.col("_metadata.file_size") <= whole_file_bytes)
-        content = F.regexp_replace("value", _BYTE_ORDER_MARK, "")
-        found = F.regexp_extract_all(content, F.lit(_RECORD))
-        files = _read_text(spark, paths, whole=True).where(is_small)
-        records = files.select(file_name, F.posexplode(found).alias("place", "record_text"))
-        large = lines.where(~is_small)
-        if not large.isEmpty():
-            records = records.union(_join_quoted_lines(_number_lines(large)))
-    else:
-        place = F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL)")
-        records = lines.select(file_name, place.alias("place"), F.col("value").alias("record_text"))
-    return without_headers(_without_line_ends(records), table, needed)
-
-
-def read_located_records(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
-    """``file_name, record_no, record_text``; the number is the record's first line, from 0.
-
-    Headers must list the table's columns in order, and are left out.
-    """
-    lines = _number_lines(_read_text(spark, paths))
-    headers = _without_line_ends(lines.where("record_no = 0")).groupBy("record_text")
-    for line, file in collect_small(headers.agg(F.min("file_name")), "different headers"):
-        column_names(line, file, table)
-    lines = lines.where("record_no > 0")
-    return _without_line_ends(_join_quoted_lines(lines) if _has_free_text(table) else lines)
-
-
-def _has_free_text(table: Table) -> bool:
-    """Whether a valid record of the table can hold a line break."""
-    return any(field.data_type == TEXT and not field.allowed for field in table.fields)
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
 
 
-def _read_text(spark: SparkSession, paths: Sequence[str], whole: bool = False) -> DataFrame:
-    return spark.read.text(list(paths), wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+def _without_line_end(text: Column) -> Column:
+    text = text.cast("string")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _without_line_ends(records: DataFrame) -> DataFrame:
-    text = F.col("record_text")
-    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("record_text", bare)
+def _edges(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col(EDGE)["split"].isNotNull()).select(f"{EDGE}.*")
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 0, by counting the lines of its splits."""
-    # The serial numbers run without gaps within a split, and storing them fixes them.
-    lines = staged(
-        lines.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "value AS record_text",
-        )
+def _store(pieces: DataFrame, digest: Digest) -> tuple[Scan, bool]:
+    """Digest the records, and learn in the same job of the headers and of any loose lines."""
+    is_whole = F.expr("loose IS NULL AND summary IS NULL")
+    is_header = is_whole & F.expr("split = 0 AND line = 0")
+    text = _without_line_end(F.col("text"))
+    header = F.when(is_header, F.struct(text, "file_name"))
+    seen = Observation()
+    watched = pieces.observe(
+        seen,
+        F.count("loose").alias("loose"),
+        F.array_compact(F.array(F.min(header), F.max(header))).alias("headers"),
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    offsets = shortlist(
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .withColumn("offset", lines_so_far - 1 - F.col("last_serial"))
+    records = watched.select(
+        *_SPLIT,
+        "line",
+        F.when(is_whole & ~is_header, text).alias("record_text"),
+        F.when(~is_whole | is_header, F.struct("*")).alias(EDGE),
     )
-    return lines.join(broadcast_if_small(offsets), ["file_name", "split"]).selectExpr(
-        "file_name", "serial + offset AS record_no", "record_text"
+    stored = staged(digest(records))
+    try:
+        found = seen.get
+    except Py4JJavaError:
+        # Spark drops an observation together with a stage that had no rows.
+        if not stored.isEmpty():
+            raise
+        return Scan(stored, []), False
+    return Scan(stored, found["headers"]), found["loose"] > 0
+
+
+def _split_states(edges: DataFrame) -> DataFrame:
+    """Each split's summary, what lies before it, and whether it starts and ends inside a record."""
+
+    def past(order: Column) -> WindowSpec:
+        in_file = Window.partitionBy("file_name").orderBy(order)
+        return in_file.rowsBetween(Window.unboundedPreceding, -1)
+
+    def nearest(value: str, among: WindowSpec) -> Column:
+        """The value of the nearest such split that has one; splits without marks have none."""
+        return F.last(F.expr(f"IF(marks > 0, {value}, NULL)"), ignorenulls=True).over(among)
+
+    earlier, later = past(F.asc("split")), past(F.desc("split"))
+    sizes = ("lines", "bytes", "marks")
+    open_since = nearest("struct(bytes_before + opened_at AS place)", earlier)["place"]
+    bridged = F.expr("bytes_before + closed_at") - open_since <= MAX_RECORD_BYTES
+    chain_start = """CASE WHEN linked < marks THEN marks_before + marks - 1
+                          WHEN NOT bridged THEN marks_before END"""
+    odd_link = (F.col("marks_before") - nearest(chain_start, earlier)) % 2 == 1
+    states = (
+        edges.where("summary IS NOT NULL")
+        .select(*_SPLIT, "summary.*")
+        .withColumns({f"{size}_before": F.zeroifnull(F.sum(size).over(earlier)) for size in sizes})
+        .withColumn("bridged", bridged.eqNullSafe(True))
+        .withColumn("starts_inside", F.col("bridged") & odd_link)
+        .withColumn("ends_inside", nearest("starts_inside", later).eqNullSafe(True))
     )
+    return broadcast_if_small(shortlist(states))
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Merge the numbered lines of each record that spans several."""
-    place = ["file_name", "record_no"]
-    too_long = F.format_string(
-        f"%s: the quote on line %d stays open for over {MAX_RECORD_LINES:,} lines",
-        "file_name",
-        F.col("first_line") + 1,
-    )
-    numbers = F.when(
-        F.expr("last_line - first_line") < MAX_RECORD_LINES, F.sequence("first_line", "last_line")
-    ).otherwise(F.raise_error(too_long))
-    spanned = _quoted_spans(lines).select(
-        "file_name", "first_line", F.explode(numbers).alias("record_no")
-    )
-    members = broadcast_if_small(shortlist(spanned))
-    pieces = F.sort_array(F.collect_list(F.struct("record_no", "record_text")))["record_text"]
-    merged = (
-        lines.join(members, place)
-        .groupBy("file_name", "first_line")
-        .agg(F.array_join(pieces, "\n").alias("record_text"))
-        .withColumnRenamed("first_line", "record_no")
-    )
-    return lines.join(members, place, "left_anti").unionByName(merged)
-
-
-def _quoted_spans(lines: DataFrame) -> DataFrame:
-    """The ``first_line`` and ``last_line`` of each record that spans several."""
-    text = F.col("record_text")
-    # A line that could both start and end inside quotes says nothing about where records end.
-    marks = checkpointed(
-        lines.where(text.contains('"'))
-        .where(~text.rlike(_STAYS_IN_QUOTES) & ~text.rlike(_REOPENS_QUOTES))
-        .select(
-            "file_name",
-            "record_no",
-            text.rlike(_OPENS_QUOTES).alias("opens"),
-            text.rlike(_CLOSES_QUOTES).alias("closes"),
-        )
+def _settled(edges: DataFrame) -> DataFrame:
+    """The loose lines as whole records. Only those that share a record with others are shuffled."""
+
+    def is_inside(gap: str) -> str:
+        """Whether the stretch after so many marks of a split is inside a record."""
+        return f"IF({gap} = marks, ends_inside, {gap} < linked AND starts_inside = ({gap} % 2 = 0))"
+
+    record = f"""marks_before + CASE
+        WHEN {is_inside("loose.gap")} THEN loose.gap
+        WHEN loose.is_mark AND {is_inside("(loose.gap + 1)")} THEN loose.gap + 1 END AS record"""
+    lines = (
+        edges.where("loose IS NOT NULL")
+        .join(_split_states(edges), _SPLIT)
+        .selectExpr(*_SPLIT, "line", "string(text) AS text", record)
     )
-    # A link joins a mark that can open a record to the next mark, if that can close it. A line
-    # can look like both, which chains links; then every second one, from the first, is a record.
-    link = F.expr("(previous.opens AND closes) <=> true")
-    return (
-        ordered_groups(marks, ["file_name"], ["record_no"])
-        .with_previous("previous", F.struct("record_no", "opens"))
-        .with_sums_before(links=link.cast("int"))
-        .with_previous("links_before_chain", F.when(~link, F.col("links")))
-        .rows.where(link & F.expr("(links - links_before_chain) % 2 = 0"))
-        .selectExpr("file_name", "previous.record_no AS first_line", "record_no AS last_line")
+    joined = (
+        lines.where("record IS NOT NULL")
+        .groupBy("file_name", "record")
+        .agg(F.sort_array(F.collect_list(F.struct("split", "line", "text"))).alias("lines"))
+        .selectExpr("file_name", "lines[0].split", "lines[0].line", r"array_join(lines.text, '\n')")
     )
+    whole = lines.where("record IS NULL").drop("record").union(joined)
+    absent = (F.lit(None).cast(edges.schema[name].dataType) for name in ("loose", "summary"))
+    return whole.select(*_SPLIT, "line", F.col("text").cast("binary"), *absent).toDF(*PIECE.names)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrel.schema import FEED, LOOKUPS, Table
+from payrel.schema import FEED, ID, LOOKUPS, ROW_ID, Table
 from payrel.star import Star
 
 _LAKE_LOOKUPS = "entry_id bigint, label string, os_version string, table_name string"
@@ -29,13 +29,16 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lake(spark: SparkSession, folder: str) -> Star:
-    """The star in the ``lake_`` tables, where one table holds the rows of all four lookups."""
+    """The star in the ``lake_`` tables, with each ``row_id``. One table holds all four lookups."""
+
+    def stored(name: str, ddl: str) -> DataFrame:
+        reader = spark.read.schema(f"{ROW_ID} {ID}, {ddl}")
+        return reader.parquet(table_path(folder, f"lake_{name}"))
 
     def read(table: Table) -> DataFrame:
         if table not in LOOKUPS:
-            return spark.read.schema(table.ddl).parquet(table_path(folder, f"lake_{table.name}"))
-        entries = spark.read.schema(_LAKE_LOOKUPS).parquet(table_path(folder, "lake_lookups"))
-        own = entries.where(entries.table_name == table.name)
-        return own.select(own.columns[: len(table.fields)]).toDF(*table.columns)
+            return stored(table.name, table.ddl)
+        own = stored("lookups", _LAKE_LOOKUPS).where(f"table_name = '{table.name}'")
+        return own.select(own.columns[: 1 + len(table.fields)]).toDF(ROW_ID, *table.columns)
 
     return Star(read)

@@ -53,23 +53,29 @@ def odd_tables() -> dict[str, list[tuple]]:
     tables, random = _main_tables(), Random(8)
     lags = [dt.timedelta(seconds=lag) for lag in (-1, 0, 900, 900.5, 901, 10**6)]
     receipts = random.choices([*tables["txn_feed"], (-7, dt.datetime(2025, 10, 1))], k=2000)
-    return tables | {
-        "feed_arrivals": [
-            (i, each[0], each[1] + random.choice(lags)) for i, each in enumerate(receipts)
-        ],
-        "user_routes": [
-            (i, random.randrange(70), *random.choice(tables["txns"])[2:4]) for i in range(300)
-        ],
+    lake = {
         "lake_txns": [*tables["txns"], *(each[2:] for each in tables["txn_feed"]), (None,) * 10],
-        "lake_users": [*tables["users"][5:] * 2, (None,) * 4],
+        "lake_users": [(7, None, None, None), *tables["users"][5:] * 2, (None,) * 4],
         "lake_merchants": [(1, "m" * 121, None), (2, "🙂" * 120 + " ", "")],
         "lake_lookups": [
             (1, "Twin Bank", "unused", "banks"),
             (None, "Twin Bank", None, "banks"),
             (2, "Stray Bank", None, "Banks"),
             (1, None, "v" * 21, "devices"),
+            (3, "Twin Bank", None, "banks"),
+            (3, "Third Bank", None, "banks"),
+            (4, "Unknown 2", None, "banks"),
         ],
     }
+    return tables | {
+        "feed_arrivals": [
+            (i, each[0], each[1] + random.choice(lags)) for i, each in enumerate(receipts)
+        ],
+        "user_routes": [
+            (i, random.randrange(70), *random.choice(tables["txns"])[2:4]) for i in range(300)
+        ],
+        **{name: [(i, *row) for i, row in enumerate(stored)] for name, stored in lake.items()},
+    }
 
 
 def _main_tables() -> dict[str, list[tuple]]:
@@ -133,6 +139,10 @@ def _feed(random: Random, txns: list[tuple]) -> list[tuple]:
     return messages + random.choices(messages, k=60) + [messages[0]] * 300
 
 
+def random_texts(random: Random, count: int) -> list[str]:
+    return ["".join(random.choices('ab ,"\n\r\\é', k=random.randrange(6))) for _ in range(count)]
+
+
 def csv_line(values: tuple) -> str:
     def cell(value: object) -> str:
         text = "" if value is None else str(value)

@@ -16,7 +16,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from payrel.schema import AMOUNT, ARRIVALS, DATE, FEED, ID, SAVED_ROUTES, TABLES, TEXT, TIME
+from payrel.schema import AMOUNT, ARRIVALS, DATE, FEED, ID, ROW_ID, SAVED_ROUTES, TABLES, TEXT, TIME
 from payrel.sources.store import Draft, Version
 from payrel.star import Star
 from payrel.workspace import literal_rows
@@ -42,10 +42,11 @@ SCHEMAS = {
     table.name: pa.schema({field.name: _TYPES[field.data_type] for field in table.fields})
     for table in (*TABLES, FEED, ARRIVALS, SAVED_ROUTES)
 } | {"csv_records": _RECORD, "csv_lookups": _RECORD}
-SCHEMAS |= {f"lake_{name}": SCHEMAS[name] for name in ("txns", "users", "merchants")}
-SCHEMAS["lake_lookups"] = pa.schema(
+_LAKE = {name: SCHEMAS[name] for name in ("txns", "users", "merchants")}
+_LAKE["lookups"] = pa.schema(
     {"entry_id": pa.int64()} | dict.fromkeys(["label", "os_version", "table_name"], pa.string())
 )
+SCHEMAS |= {f"lake_{name}": pa.schema([(ROW_ID, pa.int64()), *own]) for name, own in _LAKE.items()}
 
 DIMENSION_ROWS = {
     "users": [(1, "Ana", "Dovkot", dt.date(2024, 1, 1)), (2, "Bo", None, None), (3, "", "", None)],
@@ -176,6 +177,11 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(stage.inputRecords() for stage in _stages_of(spark, job))
 
 
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many bytes the tasks of a job write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
+
+
 def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     """How many rows the tasks of a job write to shuffles."""
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))

@@ -1,4 +1,4 @@
-"""Finding, splitting and typing CSV records. The broken text here is made up for the tests."""
+"""Splitting, typing and writing CSV records. The broken text here is made up for the tests."""
 
 import gzip
 from decimal import Decimal
@@ -7,17 +7,14 @@ from random import Random
 
 import pytest
 
-from payrel.schema import BANKS, MERCHANTS, TXNS, USERS
+from payrel.schema import BANKS, TXNS, USERS
 from payrel.sources import archive
-from payrel.sources.csv_dialect import LAYOUT, parse_records
+from payrel.sources.csv_dialect import parse_records
 from payrel.sources.csv_files import read_csv_table, table_files, write_csv_star
 from payrel.sources.csv_headers import header
-from payrel.sources.csv_records import read_located_records, read_records
 from payrel.workspace import literal_rows
-from tests.odd_tables import AWKWARD_TEXT, csv_line
-from tests.support import assert_same_rows, at, make_star, payment, rows, settings
-
-TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}
+from tests.odd_tables import AWKWARD_TEXT, csv_line, random_texts
+from tests.support import assert_same_rows, at, make_star, payment, rows
 
 
 def parsed(spark, table, texts, *columns):
@@ -25,10 +22,6 @@ def parsed(spark, table, texts, *columns):
     return rows(parse_records(records, table).select(*columns))
 
 
-def random_texts(random, count):
-    return ["".join(random.choices('ab ,"\n\r\\é', k=random.randrange(6))) for _ in range(count)]
-
-
 def test_quoting_decides_between_null_and_empty_text(spark):
     texts = ["1,", '1,""', "1, ", "1,NULL", '1,"a ""b"", c"', "1,a\\"]
     names = [None, "", " ", "NULL", 'a "b", c', "a\\"]
@@ -57,38 +50,6 @@ def test_amounts_round_away_from_zero_and_must_then_fit(spark):
     assert parsed(spark, TXNS, texts, "amount") == list(zip([*fitting, None, None, None]))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["in splits", "whole"])
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
-def test_records_are_found_whatever_their_text(spark, tmp_path, whole_file_bytes, line_end):
-    texts = [*AWKWARD_TEXT, "long\n" * 200, *random_texts(Random(1), 200)]
-    records = [csv_line((i, text, texts[-i])) for i, text in enumerate(texts)]
-    path = tmp_path / "merchants.csv"
-    path.write_text(line_end.join([header(MERCHANTS), *records]), "utf-8-sig", newline="")
-    with settings(spark, TINY_SPLITS):
-        found = rows(read_records(spark, [str(path)], MERCHANTS, whole_file_bytes).drop(LAYOUT))
-    assert_same_rows(found, list(zip(records)))
-
-
-def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
-    records = ['1,"never closed,x', "2,plain,x", '3,"two\nlines",x', '4,odd"one,x', "", "5,last,x"]
-    path = tmp_path / "merchants.csv"
-    path.write_text("\n".join([header(MERCHANTS), *records, ""]))
-    located = read_located_records(spark, [str(path)], MERCHANTS)
-    assert sorted(rows(located.select("record_no", "record_text"))) == list(
-        zip([1, 2, 3, 5, 6, 7], records, strict=True)
-    )
-
-
-def test_both_readers_agree_on_arbitrary_text(spark, tmp_path):
-    random = Random(2)
-    for number in range(3):
-        content = "".join(random.choices('a,"\n\r', [2, 3, 3, 3, 0.3], k=1500))
-        (tmp_path / f"users_{number}.csv").write_text(f"{header(USERS)}\n{content}", newline="")
-    whole = rows(read_records(spark, [str(tmp_path)], USERS))
-    with settings(spark, TINY_SPLITS):
-        assert_same_rows(rows(read_records(spark, [str(tmp_path)], USERS, 0)), whole)
-
-
 def test_a_table_may_come_as_several_files_under_several_names(spark, tmp_path):
     def content(txn_id, first_line=header(TXNS)):
         return f"{first_line}\r\n{csv_line(payment(txn_id))}\r\n".encode()

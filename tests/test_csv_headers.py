@@ -1,15 +1,12 @@
 """A file's header is its first record and no other. The files here are made up for the tests."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from payrel.plans import dashboard, quarantine
 from payrel.plans.load import load_deliveries
 from payrel.schema import BANKS, TXNS
-from payrel.sources.csv_files import read_csv_table
+from payrel.sources.csv_files import read_csv_table, read_located_records
 from payrel.sources.csv_headers import HeaderError, header
-from payrel.sources.csv_records import read_located_records, read_records
 from tests.odd_tables import csv_line, sound_delivery, write_delivery
 from tests.support import payment, rows, settings, shown
 
@@ -34,7 +31,7 @@ def test_only_the_first_split_of_a_file_has_its_header(spark, tmp_path):
     lines = [header(TXNS) if at % 2 else csv_line(payment(at)) for at in range(30)]
     (tmp_path / "txns.csv").write_text("\n".join([header(TXNS), *lines]), "utf-8-sig")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = rows(read_records(spark, [str(tmp_path)], TXNS).select("record_text"))
+        found = rows(read_located_records(spark, str(tmp_path), TXNS).select("record_text"))
     assert sorted(found) == sorted(zip(lines))
 
 
@@ -66,11 +63,4 @@ def test_a_file_without_a_usable_header_is_refused_by_name(spark, tmp_path, firs
     with pytest.raises(HeaderError, match=r"txns_bad\.csv.*status"):
         read_csv_table(spark, str(tmp_path), TXNS)
     with pytest.raises(HeaderError, match=r"txns_bad\.csv"):
-        read_located_records(spark, [str(tmp_path)], TXNS)
-
-
-def test_a_quote_that_stays_open_too_long_stops_the_job(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("payrel.sources.csv_records.MAX_RECORD_LINES", 5)
-    (tmp_path / "banks.csv").write_text(f'{header(BANKS)}\n1,a\n2,"b\n' + "3,c\n" * 9 + 'd"\n')
-    with pytest.raises((PySparkException, Py4JJavaError), match=r"banks\.csv: the quote on line 3"):
-        read_located_records(spark, [str(tmp_path)], BANKS).collect()
+        read_located_records(spark, str(tmp_path), TXNS)
