@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrel.operators.feed import REVISION, is_accepted, latest_revisions, supersedes, with_verdict
-from payrel.operators.joins import mentioned, unmentioned
+from payrel.operators.joins import id_ranges, mentioned, unmentioned
 from payrel.schema import TXNS
+from payrel.sources.catalog import update_catalogs
 from payrel.sources.store import Version, stored_file
 from payrel.sources.warehouse import MONTH, clustered
 from payrel.star import Star
@@ -30,7 +31,7 @@ def merge_feed(warehouse: Version, feed: DataFrame, dimensions: Star) -> Version
         judged = staged(with_verdict(feed, dimensions))
         stored = warehouse.read(TXNS.name, _STORED).withColumn("file", stored_file())
         revisions = latest_revisions(judged.where(is_accepted()))
-        changes = staged(_changes(revisions, mentioned(stored, feed)))
+        changes = staged(_changes(revisions, mentioned(stored.where(id_ranges(judged)), feed)))
 
         if touched := collect_small(changes.select("old_file").distinct(), "files"):
             opened = draft.take_out(TXNS.name, [file for (file,) in touched if file], _STORED)
@@ -42,7 +43,7 @@ def merge_feed(warehouse: Version, feed: DataFrame, dimensions: Star) -> Version
         if FEED_QUARANTINE in draft:
             refused = refused.join(draft.read(FEED_QUARANTINE), "message_id", "left_anti")
         draft.append(FEED_QUARANTINE, refused)
-    return draft.publish()
+    return update_catalogs(draft.publish())
 
 
 def merged_payments(warehouse: Version) -> DataFrame:

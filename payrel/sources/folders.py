@@ -19,6 +19,10 @@ class Folders:
     def any_match(self, pattern: str) -> bool:
         return bool(self._system.globStatus(self._path(pattern)))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same to any reader."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         return self._system.getFileStatus(self._path(path)).getLen()
 

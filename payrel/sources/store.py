@@ -35,12 +35,15 @@ logger = logging.getLogger(__name__)
 class StoredTable:
     """A manifest's entry: folders relative to the root and, for Parquet, how to read them.
 
-    Where a folder has lost files to ``Draft.take_out``, its other files are listed instead.
+    Where a folder has lost files to ``Draft.take_out``, its other files are listed instead. Files
+    are sorted by the column ``lookup_by`` and have a Bloom filter of it, so that a search for a few
+    of its values reads only the pages that hold them.
     """
 
     folders: list[str]
     schema: dict | None = None
     partition_by: str | None = None
+    lookup_by: str | None = None
 
     def folders_of(self, values: Collection[object]) -> list[str]:
         """The folders of the partitions with the given values."""
@@ -125,10 +128,11 @@ class Version:
 
     def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
         reader = self.spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", self.root)
         paths = (f"{self.root}/{folder}" for folder in folders)
-        return reader.parquet(*paths).drop("draft", "table")
+        # Without partitions, the folders' names need not become columns and hide a table's own.
+        if all(folder.count("=") == 2 for folder in folders):
+            return reader.parquet(*paths)
+        return reader.option("basePath", self.root).parquet(*paths).drop("draft", "table")
 
 
 @dataclass
@@ -139,7 +143,7 @@ class Draft(Version):
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(name, rows, partition_by, kept=[])
+        return self._write(name, rows, StoredTable([], partition_by=partition_by))
 
     def append(
         self,
@@ -147,6 +151,7 @@ class Draft(Version):
         rows: DataFrame,
         partition_by: str | None = None,
         replacing: Collection[object] = (),
+        lookup_by: str | None = None,
     ) -> DataFrame:
         """Add ``rows`` to a table, in place of the partitions with the values in ``replacing``.
 
@@ -155,7 +160,8 @@ class Draft(Version):
         earlier = self.tables.get(name, StoredTable([]))
         replaced = set(earlier.folders_of(replacing))
         kept = [folder for folder in earlier.folders if folder not in replaced]
-        return self._write(name, rows, partition_by, kept)
+        onto = StoredTable(kept, None, partition_by, lookup_by or earlier.lookup_by)
+        return self._write(name, rows, onto)
 
     def take_out(
         self, name: str, files: Collection[str], schema: StructType | str | None = None
@@ -189,16 +195,21 @@ class Draft(Version):
     def _folder(self, name: str) -> str:
         return f"draft=v{self.number}-{self.draft_id}/table={name}"
 
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]
-    ) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, onto: StoredTable) -> DataFrame:
         folder = self._folder(name)
         path = f"{self.root}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        writer = rows.write
+        if onto.lookup_by:
+            order = filter(None, (onto.partition_by, onto.lookup_by))
+            switches = (f"enabled#{onto.lookup_by}", "adaptive.enabled")
+            bloom_filter = {f"parquet.bloom.filter.{switch}": True for switch in switches}
+            writer = rows.sortWithinPartitions(*order).write.options(**bloom_filter)
+        writer.parquet(path, partitionBy=onto.partition_by)
         written = [folder]
-        if partition_by:
+        if onto.partition_by:
             written = [f"{folder}/{part}" for part in Folders(self.spark, path).names(path)]
-        self.tables[name] = StoredTable(kept + written, rows.schema.jsonValue(), partition_by)
+        schema = rows.schema.jsonValue()
+        self.tables[name] = replace(onto, folders=onto.folders + written, schema=schema)
         return self._scan(written, rows.schema)
 
 

@@ -1,10 +1,14 @@
 """The warehouse: a store of the seven typed tables, with the payments split by month."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from payrel.functions.clock import bucket
+from payrel.functions.periods import ALL_TIME, Period
 from payrel.operators.tallies import with_buckets
-from payrel.schema import DIMENSIONS, FILTER_COLUMNS, TABLES, TXNS
+from payrel.schema import DIMENSIONS, FILTER_COLUMNS, TABLES, TXNS, Table
+from payrel.sources.catalog import update_catalogs
 from payrel.sources.store import Version, open_store
 from payrel.star import Star
 from payrel.workspace import side_by_side
@@ -13,6 +17,7 @@ MONTH = "month"
 # Parquet has no indexes. Month folders and this order let its statistics skip most of the data
 # for filters on time, status, bank and mode. The id lets even the busiest slice be split evenly.
 _CLUSTERING = (MONTH, *FILTER_COLUMNS, "txn_id")
+_MONTH_FOLDER = re.compile(r"([+-]?\d+)-(\d\d)-01")
 
 
 def clustered(payments: DataFrame) -> DataFrame:
@@ -25,7 +30,7 @@ def write_payments(txns: DataFrame, target: str) -> Version:
     """Publish payments, one folder per month, in place of those stored before."""
     draft = open_store(txns.sparkSession, target).draft()
     draft.replace(TXNS.name, clustered(txns), MONTH)
-    return draft.publish()
+    return update_catalogs(draft.publish())
 
 
 def write_warehouse(star: Star, target: str, **notes: object) -> Version:
@@ -34,13 +39,30 @@ def write_warehouse(star: Star, target: str, **notes: object) -> Version:
     draft = open_store(spark, target).draft()
     side_by_side(spark, lambda table: draft.replace(table.name, star[table]), DIMENSIONS)
     draft.replace(TXNS.name, clustered(star.txns), MONTH)
-    return draft.publish(**notes)
+    return update_catalogs(draft.publish(**notes))
+
 
+def read_payments(version: Version, period: Period = ALL_TIME) -> DataFrame:
+    """The stored payments of a period of payment time.
+
+    The months that it touches are picked from the manifest, so no other month is even listed.
+    """
+    if period == ALL_TIME:
+        return version.read(TXNS.name)
+    dated = filter(None, map(_MONTH_FOLDER.fullmatch, version.partitions(TXNS.name)))
+    months = [month[0] for month in dated if period.touches(int(month[1]), int(month[2]))]
+    return version.read_partitions(TXNS.name, months).where(period.holds())
 
-def read_warehouse(version: Version, with_month: bool = False) -> Star:
+
+def read_warehouse(version: Version, with_month: bool = False, period: Period = ALL_TIME) -> Star:
     """The star as of one published version. Filters on the payments' ``month`` skip folders."""
-    extra = {TXNS: [MONTH]} if with_month else {}
-    return Star(lambda table: version.read(table.name).select(table.columns + extra.get(table, [])))
+
+    def read(table: Table) -> DataFrame:
+        if table is not TXNS:
+            return version.read(table.name).select(table.columns)
+        return read_payments(version, period).select(table.columns + [MONTH] * with_month)
+
+    return Star(read)
 
 
 def register_star(star: Star, with_month: bool = False) -> Star:
