@@ -1,14 +1,21 @@
 """The eleven diagnostic analyses, one by one and as a report."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payrel.operators import analysis
-from payrel.plans import report
+from payrel.plans import report, script
 from payrel.plans.write_up import write_up
 from payrel.queries.sql_parts import FAILURES, IN_POCKET, LOST_OR_NULL, MONTH, RATE, pct
 from payrel.sources.parquet import read_star
 from payrel.workspace import scratch_folder
 
+SCRIPT_RUNS = {
+    "default": {"minimum": analysis.MIN_TXNS, "top": analysis.TOP, "suspect": "Zorvani Bank"},
+    "custom": {"minimum": 200, "top": 5, "suspect": "Kelmira Bank"},
+}
+
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, share and value of the successes and of the failures."""
@@ -171,6 +178,29 @@ SELECT 'reason_share', reason_text, NULL, NULL, occurrences, pct_of_failures, NU
 FROM ({REASON_SHARE_SQL})"""
 
 
+def run_sql_script(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the SQL file of the eleven analyses under two settings, and stack what it published."""
+    star, analyses = read_star(spark, folder), script.analyses_script()
+
+    def run(name: str) -> DataFrame:
+        target = scratch_folder(spark, "script")
+        published = script.run_script(star, analyses, target, SCRIPT_RUNS[name])
+        results = {table: published.read(table) for table in published.tables}
+        return report.stacked(results).selectExpr(f"'{name}' AS run", "*")
+
+    return reduce(DataFrame.union, map(run, SCRIPT_RUNS))
+
+
+_CUSTOM_REPORT = (
+    ANALYSIS_REPORT_SQL.replace("total_txns > 50", "total_txns > 200")
+    .replace("LIMIT 10", "LIMIT 5")
+    .replace("Zorvani", "Kelmira")
+)
+RUN_SQL_SCRIPT_SQL = f"""
+SELECT 'default' AS run, * FROM ({ANALYSIS_REPORT_SQL})
+UNION ALL SELECT 'custom', * FROM ({_CUSTOM_REPORT})"""
+
+
 def findings_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main findings in sentences, ready to paste into a write-up."""
     return write_up(read_star(spark, folder))
