@@ -48,15 +48,18 @@ def book_revisions(
         replaced = F.coalesce("booked.entry", replaced)
     booking = revisions.select("txn_id", *REVISION, "entry", replaced.alias("replaced"))
     added = draft.append(LEDGER, booking.sortWithinPartitions("txn_id"))
-    movements = (
-        added.selectExpr("stack(2, 1L, entry, -1L, replaced) AS (sign, moved)")
+    moved = movements(added)
+    totals = tally(draft.read_or_empty(TOTALS, moved).unionByName(moved), *keys)
+    return draft.replace(TOTALS, totals.where("total > 0"))
+
+
+def movements(bookings: DataFrame, *kept: str) -> DataFrame:
+    """Tally rows that put each booking's ``entry`` in and take what it ``replaced`` out."""
+    return (
+        bookings.selectExpr(*kept, "stack(2, 1L, entry, -1L, replaced) AS (total, moved)")
         .where("moved IS NOT NULL")
-        .selectExpr(
-            *(f"moved.{key}" for key in keys),
-            "sign AS total",
-            "sign * moved.failed AS failed",
-            "IF(sign > 0, moved.lost, -moved.lost) AS revenue_lost",
-        )
+        .select(*kept, "total", "moved.*")
+        .withColumn("failed", F.expr("total * failed"))
+        .withColumn("revenue_lost", F.expr("IF(total > 0, lost, -lost)"))
+        .drop("lost")
     )
-    totals = tally(draft.read_or_empty(TOTALS, movements).unionByName(movements), *keys)
-    return draft.replace(TOTALS, totals.where("total > 0"))

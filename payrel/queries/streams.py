@@ -14,11 +14,12 @@ from payrel.queries.sql_parts import (
     RATE,
     USERS_HIT,
 )
-from payrel.schema import FEED
-from payrel.sources.parquet import read_star, table_path
-from payrel.streaming import ingest, journeys, rates
+from payrel.schema import ARRIVALS, FEED
+from payrel.sources.parquet import read_feed, read_star, table_path
+from payrel.streaming import closing, ingest, journeys, rates
 from payrel.streaming.feed import read_feed_stream
 from payrel.streaming.jobs import StreamJob
+from payrel.streaming.live import FINAL, read_results
 from payrel.workspace import scratch_folder
 
 _LIVE = f"(SELECT DISTINCT * FROM txn_feed WHERE {IS_LIVE})"
@@ -32,6 +33,14 @@ def _catch_up(
     return job(feed, *arguments).catch_up(scratch_folder(spark, "stream"))
 
 
+def _announced(
+    spark: SparkSession, folder: str, job: Callable[..., StreamJob], *arguments: object
+) -> DataFrame:
+    """A monitor's write-once table, after it was closed at the end of the feed."""
+    feed = read_feed_stream(spark, table_path(folder, FEED.name))
+    return read_results(job(feed, *arguments).close(scratch_folder(spark, "stream")), FINAL)
+
+
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every message once, with its verdict, labels and delay, from the log and the quarantine."""
     return _catch_up(spark, folder, ingest.ingest, lambda: read_star(spark, folder))
@@ -69,7 +78,7 @@ FROM {_LIVE} LEFT JOIN payment_modes USING (mode_id) GROUP BY ALL"""
 
 def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts for sliding hours in which half or more of a bank's payments failed."""
-    return _catch_up(spark, folder, rates.failure_alerts, read_star(spark, folder))
+    return _announced(spark, folder, rates.failure_alerts, read_star(spark, folder))
 
 
 STREAM_FAILURE_ALERTS_SQL = f"""
@@ -107,7 +116,7 @@ GROUP BY user_id, pauses"""
 
 def stream_unrecovered_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The failures that no successful retry followed within half an hour, for follow-up."""
-    return _catch_up(spark, folder, journeys.unrecovered_failures)
+    return _announced(spark, folder, journeys.unrecovered_failures)
 
 
 STREAM_UNRECOVERED_FAILURES_SQL = f"""
@@ -133,3 +142,26 @@ FROM (SELECT *, count(*) FILTER (status = 'SUCCESS') OVER journey AS successes,
              lead(message_id) OVER journey IS NULL AS is_latest
       FROM {_LIVE} WHERE user_id IS NOT NULL WINDOW {_JOURNEY})
 WHERE status = 'FAILED' GROUP BY user_id, successes HAVING failures >= 3"""
+
+
+def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
+    """What each day's close added to, or took from, the totals per payment day and bank."""
+    arrivals = read_feed_stream(spark, table_path(folder, ARRIVALS.name), table=ARRIVALS)
+    job = closing.daily_close(arrivals, lambda: read_feed(spark, folder), read_star(spark, folder))
+    return job.read(job.close(scratch_folder(spark, "stream")))
+
+
+STREAM_DAILY_CLOSE_SQL = f"""
+WITH arrived AS (SELECT message_id, min(arrived_at)::DATE AS day FROM feed_arrivals GROUP BY ALL),
+versions AS (
+    FROM {JUDGED_MESSAGES} NATURAL JOIN arrived WHERE verdict = 'accepted'
+    UNION ALL BY NAME SELECT *, '-infinity'::DATE AS day FROM txns),
+moments AS (SELECT DISTINCT day AS close_day, unnest([-1, 1]) AS sign FROM arrived),
+standing AS (
+    FROM moments JOIN versions ON day <= close_day + least(sign, 0)
+    QUALIFY row_number() OVER (
+        PARTITION BY close_day, sign, txn_id ORDER BY sent_at DESC NULLS LAST, message_id DESC) = 1)
+SELECT close_day, txn_time::DATE AS payment_day, bank_id, sum(sign)::BIGINT AS txns_delta,
+       sum(IF(status = 'FAILED', sign, 0))::BIGINT AS failed_delta,
+       sum(IF(status = 'FAILED', sign * amount, 0))::DECIMAL(22, 2) AS lost_delta
+FROM standing GROUP BY ALL HAVING txns_delta <> 0 OR failed_delta <> 0 OR lost_delta <> 0"""

@@ -4,15 +4,15 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrel.schema import FEED
+from payrel.schema import FEED, Table
 from payrel.sources.folders import Folders
 
 
 def read_feed_stream(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, files_per_batch: int | None = None, table: Table = FEED
 ) -> DataFrame:
-    """The messages in a folder of Parquet files, oldest file first, or in a single file."""
-    reader = spark.readStream.schema(FEED.ddl).option("recursiveFileLookup", True)
+    """The messages, or receipts, in one Parquet file or a folder of them, oldest file first."""
+    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folders = Folders(spark, path)

@@ -12,11 +12,15 @@ from payrel.workspace import scratch_scope
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, how each of its batches changes a store, and how to read the outcome."""
+    """A stream, how each of its batches changes a store, and how to read the outcome.
+
+    A job that holds results back for news that may yet come can ``flush`` them.
+    """
 
     stream: DataFrame
     apply_batch: Callable[[DataFrame, Draft], None]
     read: Callable[[Version], DataFrame]
+    flush: Callable[[Draft], None] | None = None
 
     def start(self, target: str, every: str | None = None) -> StreamingQuery:
         """Process the backlog and stop, or keep going with a batch ``every`` so often.
@@ -49,3 +53,16 @@ class StreamJob:
         """Process every message that has arrived so far and return the outcome."""
         self.start(target).awaitTermination()
         return self.read(open_store(self.stream.sparkSession, target))
+
+    def close(self, target: str) -> Version:
+        """Catch up, and then write what is still held back. The job can go on afterwards."""
+        spark = self.stream.sparkSession
+        self.start(target).awaitTermination()
+        version = open_store(spark, target)
+        last_batch = version.notes.get("batch_id")
+        if self.flush is None or version.notes.get("closed_after") == last_batch:
+            return version
+        draft = version.draft()
+        with scratch_scope(spark):
+            self.flush(draft)
+        return draft.publish(closed_after=last_batch)

@@ -5,7 +5,6 @@ one task, and the join would pair every failure with every success. These monito
 skew-proof batch steps over each batch and the stored rows that it can change.
 """
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +15,7 @@ from payrel.functions.measures import is_failed, is_success
 from payrel.operators.joins import BalancedJoin, shortlist
 from payrel.operators.ordering import ordered_groups
 from payrel.operators.retries import PURCHASE, RETRY_SECONDS
-from payrel.sources.store import Draft
+from payrel.sources.store import Draft, Version
 from payrel.streaming.jobs import StreamJob
 from payrel.streaming.live import (
     MESSAGES,
@@ -35,6 +34,8 @@ SESSION_GAP_SECONDS = 30 * 60
 MIN_STREAK = 3
 # A stretch is a user's failures in a row within one clock hour.
 STRETCHES = "stretches"
+# So many users with old messages are looked up by id. Any more move back the start for all.
+MAX_STRAGGLERS = 1000
 
 # Stretches lie in the period of the success that ended them. Those that are still open are dealt
 # by user over a few periods beyond the end of time.
@@ -60,8 +61,9 @@ def checkout_sessions(feed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
         )
         # Messages in one gap-long slot share a session, so the busiest user has a row per slot.
         slots = _combine_parts(attempts)
-        periods = _periods_from(draft, RESULTS, news.first_second - gap_seconds)
-        stored = _reopen(news, RESULTS, slots, periods, joinable_until >= F.col("since"))
+        reach = _reach_of(news)
+        candidates = reach.stored(RESULTS, slots, back=gap_seconds)
+        stored = reach.reopen(RESULTS, candidates, joinable_until >= F.col("since"))
 
         in_order = Window.partitionBy("user_id").orderBy("session_start")
         reach = F.max(joinable_until).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -70,9 +72,10 @@ def checkout_sessions(feed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
             .withColumn("starts_anew", F.col("session_start") > reach)
             .withColumn("part", F.count_if("starts_anew").over(in_order))
         )
-        draft.append(RESULTS, sessions.unionByName(stored.others), PERIOD, stored.periods)
+        sessions = sessions.unionByName(stored.others)
+        draft.append(RESULTS, sessions, PERIOD, stored.periods, lookup_by="user_id")
 
-    return monitor(live_messages(feed.where("user_id IS NOT NULL"), ["user_id"]), advance)
+    return monitor(_attempts(feed), advance)
 
 
 def failure_streaks(feed: DataFrame, min_streak: int = MIN_STREAK) -> StreamJob:
@@ -89,14 +92,15 @@ def failure_streaks(feed: DataFrame, min_streak: int = MIN_STREAK) -> StreamJob:
     def advance(news: News, draft: Draft) -> None:
         timeline, others, periods = as_stretches(news.messages), None, []
         if STRETCHES in draft:
-            first_hour = news.first_second - news.first_second % 3600
-            waiting = collect_small(news.messages.select(open_period).distinct(), "open periods")
-            candidates = _periods_from(draft, STRETCHES, first_hour) + [row[0] for row in waiting]
-            stored = _reopen(news, STRETCHES, timeline, candidates, F.nvl(ended_at, since) >= since)
-            recent = news.earlier_messages(_periods_from(draft, MESSAGES, first_hour))
-            recent = BalancedJoin(recent.where(F.col("second") >= first_hour), ["user_id"])
+            reach = _reach_of(news)
+            waiting = collect_small(reach.users.select(open_period).distinct(), "open periods")
+            still_open = news.before.read_partitions(STRETCHES, [row[0] for row in waiting])
+            candidates = reach.stored(STRETCHES, still_open).unionByName(still_open)
+            stored = reach.reopen(STRETCHES, candidates, F.nvl(ended_at, since) >= since)
             # From the hour of a user's first new message on, the messages themselves are needed.
-            redone = as_stretches(recent.attach(stored.users).where(F.col("txn_time") >= since))
+            in_reach = (F.col("second") >= reach.first_hour) | reach.is_straggler
+            recent = reach.with_since(reach.stored(MESSAGES, news.messages).where(in_reach))
+            redone = as_stretches(recent.where(F.col("txn_time") >= since))
             carried = stored.affected.where(F.col("txn_time") < since).select(columns)
             timeline = staged(timeline.union(redone).union(carried))
             others, periods = stored.others, stored.periods
@@ -105,7 +109,8 @@ def failure_streaks(feed: DataFrame, min_streak: int = MIN_STREAK) -> StreamJob:
         ended = ended.withColumn(PERIOD, F.nvl(period_of(epoch_seconds(ended_at)), open_period))
         stretches = _failure_runs(ended, bucket("hour_start"))
         stretches = stretches if others is None else stretches.unionByName(others)
-        runs = _failure_runs(draft.append(STRETCHES, stretches, PERIOD, periods))
+        added = draft.append(STRETCHES, stretches, PERIOD, periods, lookup_by="user_id")
+        runs = _failure_runs(added)
         streaks = runs.where(F.col("failures") >= min_streak).selectExpr(
             "user_id",
             "message_id AS first_message_id",
@@ -117,7 +122,7 @@ def failure_streaks(feed: DataFrame, min_streak: int = MIN_STREAK) -> StreamJob:
         )
         draft.append(RESULTS, streaks, PERIOD, periods)
 
-    return monitor(live_messages(feed.where("user_id IS NOT NULL"), ["user_id"]), advance)
+    return monitor(_attempts(feed), advance, lookup_by="user_id")
 
 
 def unrecovered_failures(feed: DataFrame, within_seconds: int = RETRY_SECONDS) -> StreamJob:
@@ -150,35 +155,75 @@ def unrecovered_failures(feed: DataFrame, within_seconds: int = RETRY_SECONDS) -
 
 @dataclass(frozen=True)
 class _Reopened:
-    """The stored rows that news may change, the ``periods`` that hold them and the rest of these.
+    """The stored rows that news may change, the ``periods`` that hold them and their rest."""
 
-    ``users`` has the hour, ``since``, of each user's first new message.
-    """
-
-    users: DataFrame
     affected: DataFrame
     periods: list[int]
     others: DataFrame
 
 
-def _reopen(
-    news: News, name: str, like: DataFrame, candidates: Collection[int], may_change: Column
-) -> _Reopened:
+@dataclass(frozen=True)
+class _Reach:
+    """How far into the store ``before`` a batch its messages reach.
+
+    ``users`` has the hour, ``since``, of each user's first new message. None is before
+    ``first_hour`` but for a few ``stragglers``, whose rows alone are read from the older periods.
+    """
+
+    before: Version
+    users: DataFrame
+    first_hour: int
+    stragglers: dict[int, int]
+
+    @property
+    def is_straggler(self) -> Column:
+        return F.col("user_id").isin(list(self.stragglers))
+
+    def stored(self, name: str, like: DataFrame, back: int = 0) -> DataFrame:
+        """At least each user's rows from ``back`` seconds before their hour on."""
+        stored = list(map(int, self.before.partitions(name)))
+
+        def periods_from(hour: int) -> set[int]:
+            first = (hour - back) // PERIOD_SECONDS
+            return {period for period in stored if first <= period < _FIRST_OPEN_PERIOD}
+
+        recent = periods_from(self.first_hour)
+        old = periods_from(min(self.stragglers.values(), default=self.first_hour)) - recent
+        looked_up = self.before.read_or_empty(name, like, old).where(self.is_straggler)
+        return self.before.read_or_empty(name, like, recent).unionByName(looked_up)
+
+    def with_since(self, rows: DataFrame) -> DataFrame:
+        return BalancedJoin(rows, ["user_id"]).attach(self.users)
+
+    def reopen(self, name: str, candidates: DataFrame, may_change: Column) -> _Reopened:
+        if name not in self.before:
+            return _Reopened(candidates, [], candidates)
+        affected = staged(self.with_since(candidates).where(may_change))
+        periods = [row[0] for row in collect_small(affected.select(PERIOD).distinct(), "periods")]
+        beside = self.with_since(self.before.read_partitions(name, periods))
+        others = beside.where(~may_change.eqNullSafe(True)).drop("since")
+        return _Reopened(affected, periods, others)
+
+
+def _reach_of(news: News) -> _Reach:
+    """A straggler's first new message is over a period older than that of the median user."""
     users = news.messages.groupBy("user_id").agg(F.min(bucket("hour_start")).alias("since"))
-    stored = news.before.read_or_empty(name, like, candidates)
-    if not candidates:
-        return _Reopened(users, stored.join(users, "user_id"), [], stored)
-    users = shortlist(users)
-    judged = BalancedJoin(stored, ["user_id"]).attach(users)
-    affected = staged(judged.where(may_change))
-    periods = [period for (period,) in collect_small(affected.select(PERIOD).distinct(), "periods")]
-    others = judged.where(F.col(PERIOD).isin(periods) & ~may_change.eqNullSafe(True))
-    return _Reopened(users, affected, periods, others.drop("since"))
-
-
-def _periods_from(draft: Draft, name: str, second: int) -> list[int]:
-    stored = map(int, draft.partitions(name))
-    return [period for period in stored if second // PERIOD_SECONDS <= period < _FIRST_OPEN_PERIOD]
+    first_hour = news.first_second - news.first_second % 3600
+    if MESSAGES not in news.before:
+        return _Reach(news.before, users, first_hour, {})
+    users, hour = shortlist(users), epoch_seconds("since")
+    stragglers = {}
+    if news.last_second - first_hour > PERIOD_SECONDS:
+        median = users.agg(F.zeroifnull(F.percentile_approx(hour, 0.5, 100))).first()[0]
+        old = users.select("user_id", hour).where(hour < median - PERIOD_SECONDS)
+        stragglers = dict(old.orderBy(2).take(MAX_STRAGGLERS))
+        others = users.where(~F.col("user_id").isin(list(stragglers)))
+        first_hour = others.agg(F.nvl(F.min(hour), F.lit(news.last_second))).first()[0]
+    return _Reach(news.before, users, first_hour, stragglers)
+
+
+def _attempts(feed: DataFrame) -> DataFrame:
+    return live_messages(feed.where("user_id IS NOT NULL"), ["user_id"])
 
 
 def _combine_parts(pieces: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ reopens only the periods that its messages can affect, and so its work does not
 history.
 """
 
+import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
@@ -87,13 +88,16 @@ def live_messages(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def monitor(
-    messages: DataFrame, advance: Callable[[News, Draft], None], settling: Settling | None = None
+    messages: DataFrame,
+    advance: Callable[[News, Draft], None],
+    settling: Settling | None = None,
+    lookup_by: str | None = None,
 ) -> StreamJob:
     """A job in which ``advance`` brings the ``results`` up to date with each batch's news.
 
     With ``settling``, each result is also appended once to the table ``final``, when the feed has
-    moved well past it. That table is for readers who act on a row and cannot take it back; a
-    message that is later still corrects the ``results`` only.
+    moved well past it or the job is closed. That table is for readers who act on a row and cannot
+    take it back; a message that is later still corrects the ``results`` only.
     """
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
@@ -104,32 +108,42 @@ def monitor(
         in_span = F.col("second").between(news.first_second, news.last_second)
         seen = news.earlier_messages(news.periods()).where(in_span)
         unseen = batch.distinct().join(seen, "message_id", "left_anti")
-        advance(replace(news, messages=draft.append(MESSAGES, unseen, PERIOD)), draft)
+        added = draft.append(MESSAGES, unseen, PERIOD, lookup_by=lookup_by)
+        advance(replace(news, messages=added), draft)
         if settling:
-            _announce(news, draft, settling)
+            _announce_settled(news, draft, settling)
 
-    def read(version: Version) -> DataFrame:
-        results = version.read(RESULTS)
-        return results.drop(PERIOD, *(name for name in results.columns if name.startswith("_")))
+    def announce_rest(draft: Draft) -> None:
+        _announce(draft, settling, _unsettled_periods(draft), F.lit(True))
 
-    return StreamJob(messages, apply_batch, read)
+    return StreamJob(messages, apply_batch, read_results, announce_rest if settling else None)
 
 
-def _announce(news: News, draft: Draft, settling: Settling) -> None:
-    """The feed's clock is where the bulk of two batches in a row lies, so strays do not move it."""
+def read_results(version: Version, name: str = RESULTS) -> DataFrame:
+    """A monitor's ``results`` or ``final`` rows, without the columns that it keeps for itself."""
+    results = version.read(name)
+    return results.drop(PERIOD, *(column for column in results.columns if column.startswith("_")))
+
+
+def _announce_settled(news: News, draft: Draft, settling: Settling) -> None:
+    """The feed's clock is where a batch's bulk lies. Strays must last two batches to move it on."""
     clock = news.spans[-1][1]
-    earlier_clock, earlier_horizon = draft.notes.get("clock"), draft.notes.get("horizon")
-    draft.notes["clock"] = clock
-    periods, horizon = set(), 0
-    if earlier_clock is not None:
-        draft.notes["horizon"] = horizon = min(clock, earlier_clock) - SETTLING_SECONDS
-        touched = news.periods(back=PERIOD_SECONDS)
-        for period in map(int, draft.partitions(RESULTS)):
-            was_open = earlier_horizon is None or (period + 2) * PERIOD_SECONDS > earlier_horizon
-            if period * PERIOD_SECONDS < horizon and (was_open or period in touched):
-                periods.add(period)
+    horizon = min(clock, draft.notes.get("clock", clock)) - SETTLING_SECONDS
+    waiting = _unsettled_periods(draft) | news.periods(back=PERIOD_SECONDS)
+    draft.notes |= {"clock": clock, "horizon": horizon}
+    begun = {period for period in waiting if period * PERIOD_SECONDS < horizon}
+    _announce(draft, settling, begun, epoch_seconds(settling.open_until) < horizon)
+
+
+def _unsettled_periods(draft: Draft) -> set[int]:
+    """The periods that may hold results which the last horizon had not passed."""
+    horizon = draft.notes.get("horizon", -math.inf)
+    stored = map(int, draft.partitions(RESULTS))
+    return {period for period in stored if (period + 2) * PERIOD_SECONDS > horizon}
+
+
+def _announce(draft: Draft, settling: Settling, periods: set[int], is_due: Column) -> None:
     results = draft.read_partitions(RESULTS, periods)
-    settled = results.where(epoch_seconds(settling.open_until) < horizon)
     announced = draft.read_or_empty(FINAL, results, periods)
-    due = settled.join(announced, list(settling.key), "left_anti")
+    due = results.where(is_due).join(announced, list(settling.key), "left_anti")
     draft.append(FINAL, due.select(results.columns), PERIOD)

@@ -13,7 +13,7 @@ from payrel.sources.parquet import read_star
 from payrel.sources.store import compact, open_store
 from payrel.streaming import ingest, journeys, rates
 from payrel.streaming.feed import read_feed_stream
-from payrel.streaming.live import FINAL, RESULTS
+from payrel.streaming.live import FINAL, RESULTS, read_results
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same_rows,
@@ -111,6 +111,34 @@ def test_a_batch_reads_no_more_after_a_long_history(spark, gateway, target, name
     assert 50 <= late <= 1.2 * early
 
 
+@pytest.mark.parametrize("name", ["stream_checkout_sessions", "stream_failure_streaks"])
+def test_one_old_message_does_not_reread_the_history(spark, gateway, target, name):
+    job = JOBS[name](gateway.feed, make_star(spark, []))
+
+    def sent(number: int, minute: int, user: int) -> tuple:
+        time = (at("2025-10-01 00:00") + timedelta(minutes=minute)).isoformat()
+        return message(number, time, number, ("FAILED", "SUCCESS")[number % 2], time, user=user)
+
+    def run_batch(*messages: tuple) -> int:
+        gateway.deliver(*messages)
+        return rows_read(spark, lambda: job.catch_up(target))
+
+    run_batch(*(sent(i, i // 2, user=i // 2 * 7 % 3001 * 2) for i in range(6000)))
+    usual = run_batch(*(sent(-i, 5000, user=i) for i in range(1, 51)))
+    ancient = sent(-200, -29_000_000, user=3001)
+    assert run_batch(ancient, *(sent(-i, 6000, user=i) for i in range(51, 101))) <= 2 * usual
+
+
+def test_more_old_messages_than_can_be_looked_up_all_find_their_place(gateway, target, monkeypatch):
+    monkeypatch.setattr(journeys, "MAX_STRAGGLERS", 1)
+    job = journeys.checkout_sessions(gateway.feed)
+    gateway.deliver(*(attempt(user, "FAILED", f"0{user}:00", user=user) for user in (1, 2, 8)))
+    late = [attempt(10 + user, "SUCCESS", f"0{user}:10", user=user) for user in (1, 8)]
+    gateway.deliver(*late, *(attempt(user, "FAILED", "23:00", user=user) for user in range(20, 25)))
+    sessions = job.catch_up(target).where("user_id < 20").select("user_id", "attempts")
+    assert sorted(rows(sessions)) == [(1, 2), (2, 1), (8, 2)]
+
+
 def test_a_delayed_message_joins_two_sessions(gateway, target):
     job = journeys.checkout_sessions(gateway.feed)
     gateway.deliver(attempt(1, "SUCCESS", "10:00"), attempt(2, "FAILED", "11:00"))
@@ -157,6 +185,26 @@ def test_settled_alerts_are_announced_once_and_left_where_they_lie(spark, gatewa
     assert open_store(spark, target).read(FINAL).count() == 4
 
 
+@pytest.mark.parametrize("name", ["stream_failure_alerts", "stream_unrecovered_failures"])
+def test_a_backlog_is_announced_at_once_and_a_close_writes_the_rest(spark, gateway, target, name):
+    job = JOBS[name](gateway.feed, make_star(spark, []))
+
+    def announced() -> list[tuple]:
+        return rows(read_results(open_store(spark, target), FINAL))
+
+    gateway.deliver(*(attempt(i, "FAILED", "01:00" if i < 3 else "13:00") for i in range(7)))
+    results = rows(job.catch_up(target))
+    assert 0 < len(announced()) < len(results)
+
+    with stopping_at_publish():
+        job.close(target)
+    assert job.close(target).number == job.close(target).number
+    assert_same_rows(announced(), results)
+
+    gateway.deliver(*(attempt(i, "FAILED", "15:00") for i in range(10, 13)))
+    assert_same_rows(rows(job.read(job.close(target))), announced())
+
+
 def test_a_user_loaded_while_the_stream_runs_is_accepted(spark, gateway, target):
     loads = iter([make_star(spark, []), make_star(spark, [], users=[(9, "New", None, None)])])
     for message_id in (1, 2):
