@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrel.operators import customers, recommendations, retries
+from payrel.operators import coverage, customers, recommendations, retries
 from payrel.queries.sql_parts import FAILURES, LOST, MONTH, RATE, USERS_HIT, pct
 from payrel.schema import SAVED_ROUTES
 from payrel.sources.parquet import read_star, read_table
@@ -176,3 +176,34 @@ FROM latest JOIN (FROM user_routes NATURAL JOIN rates WHERE total > 50) offer US
 WHERE status = 'FAILED' AND offer.rate < latest.rate
 QUALIFY row_number() OVER (
     PARTITION BY user_id ORDER BY offer.rate, offer.bank_id, offer.mode_id) = 1"""
+
+
+def plan_fallback_gateway(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten routes that a fallback gateway should support first, and the failures each adds."""
+    saved = read_table(spark, folder, SAVED_ROUTES)
+    return coverage.plan_fallback_gateway(read_star(spark, folder).txns, saved)
+
+
+def _round_sql(number: int) -> str:
+    return f"""round_{number} AS MATERIALIZED (
+        SELECT {number} AS round_no, bank_id, mode_id, count(*) AS failures,
+               count(DISTINCT user_id) AS users_reached, sum(amount)::DECIMAL(22, 2) AS revenue_lost
+        FROM open_{number} GROUP BY ALL ORDER BY failures DESC, bank_id, mode_id LIMIT 1),
+    open_{number + 1} AS MATERIALIZED (
+        FROM open_{number}
+        WHERE txn_id NOT IN (SELECT txn_id FROM open_{number} NATURAL JOIN round_{number}))"""
+
+
+_ROUNDS = range(1, coverage.ROUNDS + 1)
+_ALL_FAILURES = f"(SELECT {FAILURES} FROM txns)"
+PLAN_FALLBACK_GATEWAY_SQL = f"""
+WITH eligible AS (
+    SELECT bank_id, mode_id FROM txns GROUP BY ALL
+    HAVING {FAILURES} * (SELECT count(*) FROM txns) <= {_ALL_FAILURES} * count(*)),
+open_1 AS MATERIALIZED (
+    SELECT DISTINCT txn_id, user_id, amount, saved.bank_id, saved.mode_id
+    FROM txns JOIN (FROM user_routes NATURAL JOIN eligible) saved USING (user_id)
+    WHERE status = 'FAILED' AND saved.bank_id <> txns.bank_id),
+{", ".join(map(_round_sql, _ROUNDS))}
+SELECT *, {pct("sum(failures) OVER (ORDER BY round_no)", _ALL_FAILURES)} AS covered_pct
+FROM ({" UNION ALL ".join(f"FROM round_{number}" for number in _ROUNDS)})"""
