@@ -16,7 +16,6 @@ from payrel.operators.tallies import failure_rate, tally, tally_each, with_label
 from payrel.profile import DEFAULT, Pocket, matches
 from payrel.schema import REASONS, ROUTE, TXNS
 from payrel.star import Star
-from payrel.workspace import literal_rows
 
 ROUTE_LABELS = ("bank_name", "mode_name", "device_type", "os_version")
 _DERIVED = ("device", "hour", "weekday", "month", "is_failed")
@@ -57,9 +56,9 @@ def filter_view(view: DataFrame, selection: Selection = EVERYTHING) -> DataFrame
 
 def filter_options(view: DataFrame) -> DataFrame:
     """The bank and mode names that occur in the view, each numbered in code point order."""
-    pairs = view.selectExpr("bank_name AS bank", "mode_name AS mode").distinct()
+    pairs = view.select("bank_name", "mode_name").distinct()
     return (
-        pairs.unpivot([], ["bank", "mode"], "dimension", "value")
+        pairs.selectExpr("stack(2, 'bank', bank_name, 'mode', mode_name) AS (dimension, value)")
         .distinct()
         .withColumn(
             "position", F.row_number().over(Window.partitionBy("dimension").orderBy("value"))
@@ -134,15 +133,12 @@ def failure_trend(view: DataFrame) -> DataFrame:
 
 def failure_heatmap(view: DataFrame) -> DataFrame:
     """Failure rates as seven weekday rows by 24 hour columns; null where nobody paid."""
-    cells = tally(view, "weekday", "hour").select("weekday", "hour", failure_rate("rate", places=1))
-    week = literal_rows(view.sparkSession, [[name] for name in clock.WEEKDAYS], "weekday string")
-    hours = [F.expr(f"max(IF(hour = {hour}, rate, NULL)) AS h{hour:02}") for hour in clock.HOURS]
-    return (
-        cells.unionByName(week, allowMissingColumns=True)
-        .groupBy("weekday")
-        .agg(*hours)
-        .orderBy(clock.weekday_order())
-    )
+    cell = F.struct(F.concat_ws(" ", "weekday", "hour"), failure_rate(places=1))
+    rates = F.map_from_entries(F.collect_list(cell)).alias("rates")
+    grid = tally(view, "weekday", "hour").agg(rates)
+    days = grid.withColumn("weekday", F.explode(F.lit(list(clock.WEEKDAYS))))
+    hours = (f"rates[weekday || ' {hour}'] AS h{hour:02}" for hour in clock.HOURS)
+    return days.selectExpr("weekday", *hours).orderBy(clock.weekday_order())
 
 
 def reason_counts(view: DataFrame) -> DataFrame:

@@ -90,22 +90,30 @@ def tally_each(
     return tally(rows.select("*", F.stack(F.lit(len(labels)), *pairs).alias(*names)), *names)
 
 
+def tally_sets(rows: DataFrame, grains: Sequence[Sequence[str]]) -> DataFrame:
+    """Tallies by several sets of keys from a single scan, stacked; ``grain`` counts them from 0."""
+    keys = list(dict.fromkeys(key for grain in grains for key in grain))
+    grouping_ids = [
+        sum(1 << place for place, key in enumerate(reversed(keys)) if key not in grain)
+        for grain in grains
+    ]
+    number = F.array_position(F.lit(grouping_ids), F.grouping_id()) - 1
+    grouped = with_buckets(rows, keys).groupingSets([list(grain) for grain in grains], *keys)
+    return grouped.agg(number.alias("grain"), *measures(rows))
+
+
 def summarise(rows: DataFrame, grains: Sequence[Sequence[str]]) -> list[DataFrame]:
     """One stored tally per grain, all from a single scan of ``rows``.
 
     Grains are made of lookups and time buckets, so the tallies have some thousands of rows at any
     scale. They come back as one partition, on which further steps need no shuffle.
     """
-    keys = list(dict.fromkeys(key for grain in grains for key in grain))
-    grouped = with_buckets(rows, keys).groupingSets([list(grain) for grain in grains], *keys)
-    stored = checkpointed(grouped.agg(F.grouping_id().alias("grain"), *measures(rows)))
-
-    def at(grain: Sequence[str]) -> DataFrame:
-        absent = [key for key in keys if key not in grain]
-        grouping_id = sum(1 << place for place, key in enumerate(reversed(keys)) if key in absent)
-        return stored.where(F.col("grain") == grouping_id).drop("grain", *absent).coalesce(1)
-
-    return [at(grain) for grain in grains]
+    keys = {key for grain in grains for key in grain}
+    stored = checkpointed(tally_sets(rows, grains))
+    return [
+        stored.where(F.col("grain") == number).drop("grain", *keys.difference(grain)).coalesce(1)
+        for number, grain in enumerate(grains)
+    ]
 
 
 def failure_rate(name: str = "failure_rate", places: int = 2) -> Column:

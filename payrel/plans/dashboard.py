@@ -1,5 +1,6 @@
-"""Rebuild the data behind every dashboard panel straight from CSV files."""
+"""Publish the data behind every dashboard panel, for any selection of banks and modes."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,17 @@ from pyspark.sql import functions as F
 from payrel.functions.labels import month_label
 from payrel.operators import dashboard
 from payrel.operators.dashboard import EVERYTHING, Selection
-from payrel.operators.tallies import failure_rate, summarise, tally_each
-from payrel.profile import DEFAULT, Pocket, matches
+from payrel.operators.tallies import failure_rate, tally_each
+from payrel.plans.dashboard_cells import (
+    AUDIT,
+    BY_MONTH,
+    BY_ROUTE,
+    BY_WEEK,
+    UNUSED_COLUMNS,
+    current_cells,
+    shown_cells,
+)
+from payrel.profile import DEFAULT, Pocket
 from payrel.schema import TXNS
 from payrel.sources.csv_files import read_csv_star, read_csv_table
 from payrel.sources.store import Version, publish_reports
@@ -26,37 +36,23 @@ def refresh_dashboard(
     target: str,
     selection: Selection = EVERYTHING,
     pocket: Pocket = DEFAULT.pocket,
+    aggregate: str | None = None,
 ) -> Version:
-    """``publish_dashboard`` for the CSV delivery in ``source``, with no rule enforced."""
-    return publish_dashboard(read_dashboard_source(spark, source), target, selection, pocket)
+    """Publish the filter options, the ``read_audit`` and one table per panel; no rule is enforced.
 
-
-def read_dashboard_source(spark: SparkSession, source: str) -> Star:
-    """A CSV delivery whose payments name their file's header and may lack user and merchant."""
-    txns = read_csv_table(spark, source, TXNS, ("user_id", "merchant_id"), with_header=True)
-    return read_csv_star(spark, source).replacing(txns=txns)
-
-
-def publish_dashboard(
-    star: Star, target: str, selection: Selection = EVERYTHING, pocket: Pocket = DEFAULT.pocket
-) -> Version:
-    """Publish the filter options and one table per panel, from a single pass over the payments.
+    ``source`` is a CSV delivery, a warehouse or a folder of Parquet tables. Its payments are read
+    only if it has changed since the ``aggregate`` was stored. That folder lies under the target,
+    unless one is named so that several targets can share it.
 
     The table ``figures`` repeats all panels' counts in one long form. If the selection has no
-    payments, only the options are published, and the version's ``notice`` note says why.
+    payments, there are no panels, and the version's ``notice`` note says why.
     """
-    view = dashboard.enrich_transactions(star).dropna(subset=["bank_name", "mode_name"])
-    grains = [
-        ("selected", "bank_name", "mode_name", "device", "in_pocket"),
-        ("selected", "hour", "weekday", "month"),
-        ("selected", "is_failed", "reason_text"),
-    ]
-    flags = {"selected": selection.contains(), "in_pocket": matches(pocket.where)}
-    summaries = summarise(view.withColumns(flags), grains)
-    tables = {OPTIONS: dashboard.filter_options(summaries[0])}
-    routes, times, reasons = (summary.where("selected") for summary in summaries)
+    cells = current_cells(spark, source, aggregate or f"{target}/aggregate", pocket)
+    all_routes = shown_cells(cells, BY_ROUTE)
+    tables = {OPTIONS: dashboard.filter_options(all_routes), AUDIT: cells.read(AUDIT)}
+    routes, times, reasons = _selected(cells, selection)
     if routes.isEmpty():
-        return publish_reports(view.sparkSession, target, tables, notice=EMPTY_NOTICE)
+        return publish_reports(spark, target, tables, notice=EMPTY_NOTICE)
 
     flagged = Pocket(pocket.label, {"in_pocket": [True]})
     labelled = dashboard.with_display_labels
@@ -72,13 +68,24 @@ def publish_dashboard(
         "pocket": labelled(
             dashboard.pocket_summary(routes, flagged), ["txns"], money=["revenue_lost"]
         ),
-        "pocket_callout": dashboard.pocket_callout(summaries[0], {"selected": selection}, flagged),
-        FIGURES: _figures(routes, times, reasons),
+        "pocket_callout": dashboard.pocket_callout(all_routes, {"selected": selection}, flagged),
+        FIGURES: selection_figures(cells, selection),
     }
-    return publish_reports(view.sparkSession, target, tables)
+    return publish_reports(spark, target, tables)
+
 
+def read_dashboard_source(spark: SparkSession, source: str, extra: Sequence[str] = ()) -> Star:
+    """The rows behind the dashboard of a CSV delivery, to look into what a panel shows.
 
-def _figures(routes: DataFrame, times: DataFrame, reasons: DataFrame) -> DataFrame:
+    The payments keep the ``extra`` columns of their files, and name their file's header.
+    """
+    txns = read_csv_table(spark, source, TXNS, UNUSED_COLUMNS, extra, with_header=True)
+    return read_csv_star(spark, source).replacing(txns=txns)
+
+
+def selection_figures(cells: Version, selection: Selection) -> DataFrame:
+    """The counts of all panels under a selection, by ``panel`` and ``label``, from stored cells."""
+    routes, times, reasons = _selected(cells, selection)
     by_route = {
         "kpi": F.lit("all"),
         "bank": "bank_name",
@@ -101,3 +108,9 @@ def _figures(routes: DataFrame, times: DataFrame, reasons: DataFrame) -> DataFra
         .where("label IS NOT NULL")
         .select("panel", "label", "total", "failed", failure_rate(), "revenue_lost")
     )
+
+
+def _selected(cells: Version, selection: Selection) -> list[DataFrame]:
+    """The selection's tallies by route, by time and by reason."""
+    grains = ([BY_ROUTE], [BY_WEEK, BY_MONTH], [BY_MONTH])
+    return [dashboard.filter_view(shown_cells(cells, *each), selection) for each in grains]

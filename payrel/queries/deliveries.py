@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from payrel.operators.audit import table_row_counts
+from payrel.operators.dashboard import EVERYTHING, Selection
 from payrel.operators.integrity import FOREIGN_KEYS, count_violations
 from payrel.plans import compare, dashboard, load, quarantine, report
+from payrel.plans.dashboard_cells import AUDIT, current_cells
 from payrel.queries.sql_parts import (
     DEVICE,
     FAILURES,
@@ -18,13 +20,26 @@ from payrel.queries.sql_parts import (
     PAYMENT_COLUMNS,
     RATE,
 )
-from payrel.schema import LOOKUPS, TABLES, TEXT, TXNS, USERS, Table
+from payrel.schema import LOOKUPS, REASONS, ROUTE, TABLES, TEXT, TXNS, USERS, Table
 from payrel.sources.archive import Archive
 from payrel.sources.csv_files import read_csv_table
 from payrel.sources.warehouse import read_warehouse
 from payrel.star import Star
 from payrel.workspace import collect_small, literal_rows, scratch_folder, side_by_side
 
+SELECTIONS = {
+    "all": EVERYTHING,
+    "chosen": Selection(["Zorvani Bank", "Velmora Bank"], ["Instant", "Portal"]),
+    "cards": Selection(modes=["Credit", "Debit"]),
+    "none": Selection(banks=[]),
+}
+
+_DASHBOARD_TABLES = (TXNS, *LOOKUPS)
+_FIGURES = (
+    "panel string, label string, total bigint, failed bigint, failure_rate decimal(5,2),"
+    " revenue_lost decimal(22,2)"
+)
+
 
 def _per_delivery(
     spark: SparkSession,
@@ -281,19 +296,10 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
         panels = dashboard.refresh_dashboard(spark, source, scratch_folder(spark, "dashboard"))
         return panels.read(dashboard.FIGURES) if dashboard.FIGURES in panels else None
 
-    return _per_delivery(
-        spark,
-        folder,
-        [TXNS, *LOOKUPS],
-        refresh,
-        "panel string, label string, total bigint, failed bigint, failure_rate decimal(5,2),"
-        " revenue_lost decimal(22,2)",
-    )
+    return _per_delivery(spark, folder, _DASHBOARD_TABLES, refresh, _FIGURES)
 
 
-DASHBOARD_REFRESH_SQL = f"""
-WITH {PARSED_ARCHIVE},
-labelled AS (
+_LABELLED = f"""labelled AS (
     SELECT delivery, status, amount, 'all' AS kpi, bank_name AS bank, mode_name AS mode,
            IF(coalesce(device_type, os_version) IS NULL, NULL, {DEVICE}) AS device,
            hour(txn_time)::TEXT AS hour, strftime(txn_time, '%Y-%m') AS month,
@@ -304,12 +310,87 @@ labelled AS (
     JOIN parsed_payment_modes USING (delivery, mode_id)
     JOIN parsed_devices USING (delivery, device_id)
     LEFT JOIN parsed_failure_reasons USING (delivery, reason_id)
-    WHERE bank_name IS NOT NULL AND mode_name IS NOT NULL)
-SELECT delivery, panel, label, count(*) AS total, {FAILURES} AS failed, {RATE} AS failure_rate,
-       {LOST} AS revenue_lost
-FROM (UNPIVOT labelled ON COLUMNS(* EXCLUDE (delivery, status, amount))
-      INTO NAME panel VALUE label)
-GROUP BY ALL"""
+    WHERE bank_name IS NOT NULL AND mode_name IS NOT NULL)"""
+
+
+def _figures_sql(selection: Selection) -> str:
+    chosen = {"bank": selection.banks, "mode": selection.modes}
+    tests = [f"{label} IN {names}" for label, names in chosen.items() if names is not None]
+    return f"""
+    SELECT delivery, panel, label, count(*) AS total, {FAILURES} AS failed, {RATE} AS failure_rate,
+           {LOST} AS revenue_lost
+    FROM (UNPIVOT (FROM labelled WHERE {" AND ".join(tests) or "true"})
+          ON COLUMNS(* EXCLUDE (delivery, status, amount)) INTO NAME panel VALUE label)
+    GROUP BY ALL"""
+
+
+DASHBOARD_REFRESH_SQL = f"WITH {PARSED_ARCHIVE}, {_LABELLED} {_figures_sql(EVERYTHING)}"
+
+
+def dashboard_reselect(spark: SparkSession, folder: str) -> DataFrame:
+    """Let each delivery replace the source, and answer four selections from its aggregate."""
+    aggregate = scratch_folder(spark, "aggregate")
+    answers = [literal_rows(spark, [], f"delivery int, selection string, {_FIGURES}")]
+    for delivery, source in Archive(spark, folder).unpack(_DASHBOARD_TABLES).items():
+        for name, selection in SELECTIONS.items():
+            cells = current_cells(spark, source, aggregate)
+            figures = dashboard.selection_figures(cells, selection)
+            answers.append(figures.selectExpr(str(delivery), f"'{name}'", "*"))
+    return reduce(DataFrame.union, answers)
+
+
+DASHBOARD_RESELECT_SQL = f"WITH {PARSED_ARCHIVE}, {_LABELLED}" + " UNION ALL ".join(
+    f"SELECT delivery, '{name}' AS selection, * EXCLUDE (delivery) FROM ({_figures_sql(selection)})"
+    for name, selection in SELECTIONS.items()
+)
+
+
+def dashboard_read_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What the dashboard skipped, nulled, dropped or counted twice in each delivery's files."""
+
+    def audit(source: str) -> DataFrame:
+        target = scratch_folder(spark, "dashboard")
+        return dashboard.refresh_dashboard(spark, source, target).read(AUDIT)
+
+    return _per_delivery(
+        spark,
+        folder,
+        _DASHBOARD_TABLES,
+        audit,
+        "table_name string, records bigint, malformed bigint, misfit_cells bigint, shown bigint,"
+        " dropped bigint, dropped_loss decimal(22,2), view_rows bigint",
+    )
+
+
+def _read_counts_sql(table: Table) -> str:
+    misfits = (f"count(*) FILTER ({broken})" for broken in _faults_sql(table, "type").values())
+    return f"""
+    SELECT delivery, '{table.name}' AS table_name, count(record_id) AS records,
+           count(*) FILTER (malformed) AS malformed, {" + ".join(misfits)} AS misfit_cells
+    FROM deliveries LEFT JOIN parsed_{table.name} USING (delivery) GROUP BY delivery"""
+
+
+def _matches_sql(table: Table) -> str:
+    names = [field.name for field in table.fields if field.unique]
+    return f"""(SELECT count({names[-1]}) FROM parsed_{table.name}
+                WHERE delivery = payment.delivery AND {table.key} = payment.{table.key})"""
+
+
+DASHBOARD_READ_AUDIT_SQL = f"""
+WITH {PARSED_ARCHIVE},
+matched AS (
+    SELECT delivery, status, amount,
+           {" * ".join(map(_matches_sql, ROUTE))} * greatest({_matches_sql(REASONS)}, 1) AS n
+    FROM parsed_txns payment WHERE NOT malformed),
+outcomes AS (
+    SELECT delivery, 'txns' AS table_name, count(*) FILTER (n > 0) AS shown,
+           count(*) FILTER (n = 0) AS dropped,
+           sum(IF(n = 0 AND status = 'FAILED', coalesce(amount, 0), 0))::DECIMAL(22, 2)
+               AS dropped_loss,
+           sum(coalesce(n, 0))::BIGINT AS view_rows
+    FROM deliveries LEFT JOIN matched USING (delivery) GROUP BY delivery)
+FROM ({" UNION ALL ".join(map(_read_counts_sql, _DASHBOARD_TABLES))})
+LEFT JOIN outcomes USING (delivery, table_name)"""
 
 
 def compare_deliveries(spark: SparkSession, folder: str) -> DataFrame:

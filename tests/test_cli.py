@@ -10,7 +10,7 @@ from payrel.plans.report import SECTIONS
 from payrel.queries.catalog import QUERIES
 from payrel.sources.embedded import embedded_database
 from payrel.sources.store import open_store
-from tests.support import message, write_rows
+from tests.support import at, message, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +88,28 @@ def test_a_long_sql_result_can_be_stored_whole(payrel, spark, home, tmp_path):
     assert open_store(spark, str(tmp_path)).read("result").count() == 3000
 
 
+def test_a_script_takes_parameters_and_a_period(payrel, spark, home, tmp_path):
+    file = tmp_path / "own.sql"
+    file.write_text("-- name: days\nSELECT DISTINCT day(txn_time), :who FROM txns LIMIT :top;")
+    command = ("script", home / "warehouse", file, tmp_path / "out")
+    payrel(*command, "--since", "2025-06-29", "--until", "2025-07-01", "--set", "top=5", "who=007")
+    days = open_store(spark, f"{tmp_path}/out").read("days")
+    assert sorted(map(tuple, days.collect())) == [(29, "007"), (30, "007")]
+    payrel(*command, status=REFUSED)
+
+
+def test_a_warehouse_gets_lasting_names(payrel, spark, home):
+    assert "version 1" in payrel("catalog", home / "warehouse", "from_the_command_line")
+    assert spark.table("from_the_command_line.txns").count() == 3000
+
+
+def test_a_day_is_closed_only_when_asked(payrel, home, tmp_path):
+    write_rows(tmp_path / "log" / "1.parquet", "feed_arrivals", [(1, 1, at("2025-10-02 00:00"))])
+    command = ("daily-close", home / "warehouse", home / "feed", tmp_path / "log", tmp_path / "out")
+    assert "2025-10-02" not in payrel(*command)
+    assert "2025-10-02" in payrel(*command, "--close")
+
+
 def test_the_history_gives_the_payments_at_any_instant(payrel, spark, home, tmp_path):
     payrel("history", home / "warehouse", home / "feed", tmp_path / "history")
     for instant, count in (("2025-10-01 09:59:59", 3000), ("2025-10-01 10:00", 3001)):

@@ -124,5 +124,5 @@ def test_every_panel_follows_the_selection_and_the_options_do_not(spark, sound,
     assert panels.read(dashboard.OPTIONS).where("dimension = 'bank'").count() == 3
 
     nothing = dashboard.refresh_dashboard(spark, sound, str(tmp_path), Selection(modes=[]))
-    assert list(nothing.tables) == [dashboard.OPTIONS]
+    assert nothing.tables.keys() == {dashboard.OPTIONS, dashboard.AUDIT}
     assert nothing.notes == {"notice": dashboard.EMPTY_NOTICE}
