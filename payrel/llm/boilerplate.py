@@ -1,270 +1,133 @@
-"""The main text of web pages: what is left without the runs that a host repeats across pages.
+"""The main text of web pages: what is left without the blocks that a host repeats across pages.
 
-The pages of a host become one stream of tokens, words and block ends. In its suffix array, the
-suffixes that start with the same long run are neighbours, which shows how many pages have it.
-
-A large host is dealt over shards of a few hundred pages, and the texts are still exact. Each shard
-counts the pages of all its runs, and the sums go back to the shards that have the run. Less will do
-where every page marks its article, as only a run on much of the host can then change a text. Such a
-run is as frequent in at least one shard, so the shards nominate their frequent runs and count just
-these. The three steps read one shuffle of the parsed pages.
+A host is dealt over shards of a few megabytes, and each builds the suffix array of its pages; see
+``repeats``. The shards of a host then add up their counts, in packed arrays dealt by ranges of
+digests, and get back only the runs that another shard has too. So every count is the whole host's,
+however it was dealt. Counting and stripping read one shuffle of the parsed pages.
 """
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import compress
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrel.llm.batches import offsets_of, slices, strings, sums
-from payrel.llm.html_blocks import ARTICLE, FURNITURE, PLAIN, split_blocks
+from payrel.llm.article import Page
+from payrel.llm.batches import lists, offsets_of, slices, strings, sums
+from payrel.llm.html_blocks import Element, split_blocks
+from payrel.llm.repeats import Repeats
 from payrel.llm.texts import text_or_empty
 from payrel.operators.joins import BalancedJoin, shortlist
 from payrel.workspace import shuffle_width
 
-SHARD_PAGES = 600
+SHARD_BYTES = 4 * 2**20
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 _SHARD = ["host", "shard"]
-_BLOCK_END = "\n"
-_NOMINEE_SHARE = 0.02
-
-
-@dataclass(frozen=True)
-class Repetition:
-    """What makes a block boilerplate.
-
-    Over half of its tokens lie in runs of ``run_tokens`` that are on at least two pages, however
-    large the host, unless a ``share`` of its pages is asked for as well. Articles quote one
-    another, so a block that is marked as part of the article goes only if its runs are on
-    ``article_pages`` pages and ``article_share`` of the host's.
-    """
+_SHARDS_PER_TASK = 2
+_COUNTS = "host string, shard long, runs array<long>, pages array<long>"
 
-    run_tokens: int = 8
-    share: float = 0.0
-    article_pages: int = 5
-    article_share: float = 0.8
 
-
-def extract_main_text(
-    pages: DataFrame, rule: Repetition = Repetition(), shard_pages: int = SHARD_PAGES
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Per row of ``pages``: ``page_id, url, text, repeated_blocks, marked_blocks``.
 
-    ``text`` has one line per block that stays. First the ``repeated_blocks`` go. Then go the
-    ``marked_blocks``, which do not repeat but which the markup calls furniture, such as a reader's
-    comment, or leaves outside the page's article. On a host of several shards whose pages all mark
-    their article, furniture that is on under 2% of them may count as marked instead of repeated.
+    ``text`` has one line per block that stays; see ``article``. Of those that go, the
+    ``repeated_blocks`` are on other pages too, and the ``marked_blocks`` go by their markup alone.
 
-    Copies of a page, and repeated rows, keep their text: a run must be on twice as many pages as
-    the page's least repeated long block. Null or empty HTML gives an empty text. A page whose URL
-    is null or names no host is judged by its markup alone. An empty table gives no rows, and
-    other columns are ignored.
+    Copies of a page, and repeated rows, keep their text. Null or empty HTML gives an empty text. A
+    page whose URL is null or names no host is judged by its markup alone. A page is never cut, so a
+    task holds a very long one whole. An empty table gives no rows, and other columns are ignored.
     """
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
     html = text_or_empty("html").alias("html")
     rows = pages.select(F.col("page_id").cast("long"), "url", html, host)
-    sizes = rows.groupBy("host").agg(F.count("*").alias("host_pages"))
-    sizes = sizes.withColumn("shards", F.ceil(F.col("host_pages") / shard_pages))
-    dealt = BalancedJoin(rows, ["host"]).attach(shortlist(sizes.where("shards > 1")))
-    dealt = dealt.fillna({"shards": 1}).withColumn(
-        "shard", F.pmod(F.xxhash64("page_id", "url", "html"), "shards")
-    )
-    parsed = dealt.mapInArrow(
-        _parse, dealt.drop("html").schema.add("tokens", "string").add("zones", "binary")
-    ).repartition(shuffle_width(pages.sparkSession), *_SHARD)
-
-    def with_pages(runs: DataFrame) -> PandasCogroupedOps:
-        """Each shard's pages beside its runs."""
-        return parsed.groupBy(*_SHARD).cogroup(runs.groupBy(*_SHARD))
-
-    nominees = parsed.groupBy(*_SHARD).applyInArrow(
-        lambda shard: _nominate(shard, rule), "host string, shards long, run long"
+    load = (F.sum(F.octet_length("html") + 1) / shard_bytes).alias("load")
+    hosts = shortlist(rows.groupBy("host").agg(F.count("*").alias("host_pages"), load))
+    needed = hosts.agg(F.zeroifnull(F.sum("load"))).first()[0] / _SHARDS_PER_TASK
+    tasks = max(shuffle_width(pages.sparkSession), math.ceil(needed))
+
+    large = shortlist(hosts.where("load > 1").selectExpr("host", "host_pages", "ceil(load) shards"))
+    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.nvl("shards", F.lit(1)))
+    dealt = BalancedJoin(rows, ["host"]).attach(large).withColumn("shard", shard)
+    parsed_schema = dealt.drop("html").schema.add("blocks", "binary").add("elements", "binary")
+    parsed = dealt.mapInArrow(_parse, parsed_schema).repartition(tasks, *_SHARD)
+
+    counts = parsed.groupBy(*_SHARD).applyInArrow(_counts_by_range, f"{_COUNTS}, range long")
+    by_range = counts.repartition(tasks, "host", "range").groupBy("host", "range")
+    totals = by_range.applyInArrow(_shared_totals, _COUNTS).repartition(tasks, *_SHARD)
+    with_totals = parsed.groupBy(*_SHARD).cogroup(totals.groupBy(*_SHARD))
+    return with_totals.applyInArrow(
+        _strip, "page_id long, url string, text string, repeated_blocks long, marked_blocks long"
     )
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    counts = with_pages(nominees.distinct().withColumn("shard", every_shard)).applyInArrow(
-        lambda shard, runs: _count(shard, runs, rule),
-        "host string, shard long, run long, pages long",
-    )
-    totals = counts.withColumn("pages", F.sum("pages").over(Window.partitionBy("host", "run")))
-    return with_pages(totals.where("pages > 1")).applyInArrow(
-        lambda shard, runs: _strip(shard, runs, rule),
-        "page_id long, url string, text string, repeated_blocks long, marked_blocks long",
-    )
-
-
-def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in the order of their first ``depth`` symbols, by prefix doubling.
-
-    The second result tells for each whether these differ from its predecessor's. No deeper order
-    is needed, since a longer repeat is covered by its repeats of that length.
-    """
-    ranks, sorted_depth = symbols.astype(np.int64) + 1, 1
-    while True:
-        step = min(sorted_depth, depth - sorted_depth)
-        keys = ranks << 32
-        keys[: max(len(keys) - step, 0)] += ranks[step:]
-        order = np.argsort(keys)
-        differs = np.diff(keys[order], prepend=0) != 0
-        sorted_depth += step
-        if sorted_depth == depth:
-            return order, differs
-        ranks[order] = np.cumsum(differs)
-
-
-class _Stream:
-    """The tokens of a shard's pages, end to end."""
-
-    def __init__(self, shard: pa.Table, run_tokens: int):
-        by_page = pc.split_pattern(shard["tokens"].combine_chunks(), " ")
-        tokens = by_page.values.dictionary_encode()
-        self.pages, self._run_tokens, self._distinct = len(shard), run_tokens, tokens.dictionary
-        self.symbols = tokens.indices.to_numpy()
-        self.page_at = pc.list_parent_indices(by_page).to_numpy()
-        last_pages = self.page_at[run_tokens - 1 :]
-        self.starts_run = np.zeros(len(self.symbols), bool)
-        self.starts_run[: len(last_pages)] = last_pages == self.page_at[: len(last_pages)]
-
-    def digests(self) -> np.ndarray:
-        """A name for the run at each position that is the same in every shard."""
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, strings(self._distinct)), np.uint64)
-        hashes = hashes.view(np.int64)[self.symbols]
-        digests = hashes.copy()
-        for ahead in range(1, self._run_tokens):
-            digests *= 0x2545F4914F6CDD1D
-            digests[:-ahead] += hashes[ahead:]
-        return digests
-
-    def find(self, runs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions at which one of the runs starts, and which one."""
-        which = pc.index_in(self.digests(), runs.combine_chunks()).fill_null(-1).to_numpy()
-        positions = np.flatnonzero((which >= 0) & self.starts_run)
-        return positions, which[positions]
-
-    def distinct_pages(self, positions: np.ndarray, which: np.ndarray, runs: int) -> np.ndarray:
-        """For each run, the number of pages among its positions."""
-        pairs = np.unique(which.astype(np.int64) << 32 | self.page_at[positions])
-        return np.bincount(pairs >> 32, minlength=runs)
-
-    def runs(self, fewest: int) -> pa.Table:
-        """``run, pages`` for every run that is on at least so many pages."""
-        order, differs = suffix_array(self.symbols, self._run_tokens)
-        classes = np.cumsum(differs) - 1
-        promising = (np.bincount(classes) >= fewest)[classes] & self.starts_run[order]
-        positions, classes = order[promising], classes[promising]
-        firsts = np.flatnonzero(np.diff(classes, prepend=-1))
-        pages = self.distinct_pages(positions, classes, 0)[classes[firsts]]
-        counted = pa.table({"run": self.digests()[positions[firsts]], "pages": pages})
-        return counted.filter(pages >= fewest)
-
-    def block_lengths(self) -> np.ndarray:
-        ends = np.flatnonzero(self.symbols == self._distinct.index(_BLOCK_END).as_py())
-        return np.diff(ends, prepend=-1)
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each page's HTML by its tokens, between spaces, and the zones of its blocks."""
+    """Replace each page's HTML by its elements and blocks, which are deflated for the shuffle."""
     for batch in batches:
         for rows in slices(batch["html"]):
-            parsed = list(map(split_blocks, strings(batch["html"][rows])))
-            tokens = [" ".join(f"{block} {_BLOCK_END}" for block in blocks) for blocks, _ in parsed]
-            yield (
-                batch[rows]
-                .drop_columns("html")
-                .append_column("tokens", pa.array([page or None for page in tokens], pa.string()))
-                .append_column("zones", pa.array([bytes(zones) for _, zones in parsed]))
-            )
+            blocks, elements = zip(*map(split_blocks, strings(batch["html"][rows])), strict=True)
+            deflated = [zlib.compress("\n".join(page).encode(), 1) for page in blocks]
+            packed = [np.fromiter(chain(*page), np.int32).tobytes() for page in elements]
+            parsed = batch[rows].drop_columns("html").append_column("blocks", pa.array(deflated))
+            yield parsed.append_column("elements", pa.array(packed))
+
+
+def _blocks(shard: pa.Table) -> list[list[str]]:
+    return [zlib.decompress(page).decode().splitlines() for page in strings(shard["blocks"])]
+
+
+def _counts_by_range(shard: pa.Table) -> pa.Table:
+    """A shard's runs and their pages, packed by range; nothing unless its host has other shards."""
+    host, shards = shard["host"][0].as_py(), shard["shards"][0].as_py()
+    repeats = Repeats(_blocks(shard) if host and shards else [])
+    range_of = repeats.runs % (shards or 1)
+    order = np.argsort(range_of)
+    used, sizes = np.unique(range_of, return_counts=True)
+    packs = shard.select(_SHARD).take(np.zeros(len(used), np.int64))
+    for name, values in (("runs", repeats.runs), ("pages", repeats.pages)):
+        packs = packs.append_column(name, lists(offsets_of(sizes), values[order]))
+    return packs.append_column("range", pa.array(used))
+
+
+def _shared_totals(packs: pa.Table) -> pa.Table:
+    """For each shard's pack, the host's totals of those of its runs that other shards have."""
+    runs, pages = (packs[name].combine_chunks() for name in ("runs", "pages"))
+    which, own = runs.flatten().dictionary_encode().indices.to_numpy(), pages.flatten().to_numpy()
+    totals = np.bincount(which, own).astype(np.int64)[which]
+    shared = totals > own
+    sizes = sums(shared, offsets_of(runs.value_lengths()), np.int64)
+    answers = packs.select(_SHARD)
+    for name, values in (("runs", runs.flatten().to_numpy()), ("pages", totals)):
+        answers = answers.append_column(name, lists(offsets_of(sizes), values[shared]))
+    return answers.filter(sizes > 0)
+
+
+def _strip(shard: pa.Table, packs: pa.Table) -> pa.Table:
+    by_page = _blocks(shard)
+    repeats = Repeats(by_page)
+    run_pages = repeats.pages if shard["host"][0].as_py() else np.ones_like(repeats.pages)
+    runs, totals = (packs[name].combine_chunks().flatten() for name in ("runs", "pages"))
+    run_pages[pc.index_in(runs, pa.array(repeats.runs)).to_numpy()] = totals
+    words, pages = repeats.block_words.tolist(), repeats.block_pages(run_pages).tolist()
 
-
-def _zones(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The zones of all blocks, and the offsets of each page's blocks."""
-    by_page = strings(shard["zones"])
-    return np.frombuffer(b"".join(by_page), np.uint8), offsets_of([len(page) for page in by_page])
-
-
-def _nominate(shard: pa.Table, rule: Repetition) -> pa.Table:
-    """The runs that all shards of the host must count for this one. Null stands for every run."""
-    host, shards = shard["host"][0], shard["shards"][0]
-    zones, offsets = _zones(shard)
-    if shards.as_py() == 1 or not host.as_py():
-        runs = pa.array([], pa.int64())
-    elif (sums(zones == PLAIN, offsets) & ~sums(zones == ARTICLE, offsets)).any():
-        runs = pa.nulls(1, pa.int64())
-    else:
-        # Copies spare an article's block from half of the block's own share on.
-        fewest = math.floor(min(_NOMINEE_SHARE, rule.article_share / 2) * len(shard))
-        runs = _Stream(shard, rule.run_tokens).runs(fewest)["run"]
-    return pa.table(
-        {"host": pa.repeat(host, len(runs)), "shards": pa.repeat(shards, len(runs)), "run": runs}
-    )
-
-
-def _count(shard: pa.Table, runs: pa.Table, rule: Repetition) -> pa.Table:
-    """The nominees that this shard has, and on how many of its pages."""
-    stream = _Stream(shard if len(runs) else shard[:0], rule.run_tokens)
-    if runs["run"].null_count:
-        counted = stream.runs(1)
-    else:
-        pages = stream.distinct_pages(*stream.find(runs["run"]), len(runs))
-        counted = runs.select(["run"]).append_column("pages", [pages]).filter(pages > 0)
-    keys = runs.select(_SHARD).take(np.zeros(len(counted), np.int64))
-    return keys.append_column("run", counted["run"]).append_column("pages", counted["pages"])
-
-
-def _strip(shard: pa.Table, runs: pa.Table, rule: Repetition) -> pa.Table:
-    zones, offsets = _zones(shard)
-    page_of = np.repeat(np.arange(len(shard)), np.diff(offsets))
-    stream = _Stream(shard, rule.run_tokens)
-    if shard["shards"][0].as_py() == 1 and shard["host"][0].as_py():
-        runs = stream.runs(2)
     host_pages = shard["host_pages"][0].as_py() or len(shard)
-    repeated = _repeated_blocks(stream, runs, zones, page_of, host_pages, rule)
-    has_article = sums(zones == ARTICLE, offsets, np.int64) > 0
-    marked = (zones != np.where(has_article, ARTICLE, PLAIN)[page_of]) & ~repeated
-    stays = (~repeated & ~marked).tolist()
-    texts = [
-        "\n".join(map(str.strip, compress((tokens or "").split(_BLOCK_END), stays[first:last])))
-        for tokens, first, last in zip(strings(shard["tokens"]), offsets, offsets[1:])
-    ]
+    offsets = offsets_of([len(blocks) for blocks in by_page])
+    texts, goes = [], np.ones(len(words), bool)
+    for blocks, packed, first in zip(by_page, strings(shard["elements"]), offsets.tolist()):
+        own = slice(first, first + len(blocks))
+        elements = [Element(*each) for each in batched(np.frombuffer(packed, np.int32).tolist(), 3)]
+        article = Page(words[own], pages[own], elements, host_pages).article()
+        texts.append("\n".join(blocks[block] for block in article))
+        goes[own][article] = False
+    repeated = np.array(pages) > 1
     return (
         shard.select(["page_id", "url"])
         .append_column("text", pa.array(texts, pa.string()))
-        .append_column("repeated_blocks", [sums(repeated, offsets, np.int64)])
-        .append_column("marked_blocks", [sums(marked, offsets, np.int64)])
+        .append_column("repeated_blocks", [sums(goes & repeated, offsets, np.int64)])
+        .append_column("marked_blocks", [sums(goes & ~repeated, offsets, np.int64)])
     )
-
-
-def _repeated_blocks(
-    stream: _Stream,
-    runs: pa.Table,
-    zones: np.ndarray,
-    page_of: np.ndarray,
-    host_pages: int,
-    rule: Repetition,
-) -> np.ndarray:
-    if not len(runs):
-        return np.zeros(len(zones), bool)
-    runs = runs.filter(runs["pages"].to_numpy() / host_pages >= rule.share)
-    positions, which = stream.find(runs["run"])
-    run_pages = runs["pages"].to_numpy()[which]
-    cover = np.ones(len(stream.symbols), np.int64)
-    for ahead in range(rule.run_tokens):
-        cover[positions + ahead] = np.maximum(cover[positions + ahead], run_pages)
-
-    # A block is on as many pages as over half of its tokens are.
-    lengths = stream.block_lengths()
-    by_block = np.sort(np.repeat(np.arange(len(lengths)) << 36, lengths) | cover)
-    pages = by_block[offsets_of(lengths)[:-1] + (lengths - 1) // 2] & 2**36 - 1
-
-    telling = (lengths > rule.run_tokens) & (zones != FURNITURE)
-    copies = np.full(stream.pages, np.inf)
-    np.minimum.at(copies, page_of[telling], pages[telling])
-    copies[np.isinf(copies)] = 1
-    in_article = max(rule.article_pages, rule.article_share * host_pages)
-    return (pages >= 2 * copies[page_of]) & ((zones != ARTICLE) | (pages >= in_article))

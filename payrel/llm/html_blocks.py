@@ -1,23 +1,26 @@
-"""The visible text of a page as blocks, each with what its markup says about it."""
+"""The visible text of a page as blocks, and the elements that group them."""
 
 import html
 import re
 from collections import Counter
+from typing import NamedTuple
 
-# A block's zone: the markup says nothing, marks it as the article, or marks it as furniture.
+# What an element's tag or name claims: nothing, the article, or something beside the article.
 PLAIN, ARTICLE, FURNITURE = range(3)
-_HIDDEN = 3
 
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_GROUPING_TAGS = frozenset("div section td".split())
+_LIST_TAGS = frozenset("ol ul".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY_NEXT = frozenset("dd dt li option p td th tr".split())
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_CONTROL_TAGS = frozenset("audio button canvas object select svg template video".split())
+# The names of these describe the page or serve as anchors.
+_UNNAMED_TAGS = frozenset("body h1 h2 h3 h4 h5 h6 html".split())
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
     |(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -28,68 +31,103 @@ _MARKUP = re.compile(
 # Python refuses to read numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
-# Class names, ids and roles that sites commonly give to what is not the article.
-_FURNITURE_NAME = re.compile(
-    r"(?!(?:has|no|with)[-_])(?:\w+[-_])?"
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
-    r"|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share"
-    r"|sidebar|social|sponsor\w*|subscribe)(?:[-_].*)?"
+# Words that sites use in the class names, ids and roles of what is not the article.
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation "
+    "newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
+)
+# Words that can stand beside those without changing what a name means.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container item left links list main page panel "
+    "posts reader right section site slot top user widget".split()
 )
 
 
-def split_blocks(page: str) -> tuple[list[str], list[int]]:
-    """The non-empty blocks in page order, and their zones.
+class Element(NamedTuple):
+    """An element that holds the blocks from ``first`` up to ``end``."""
+
+    first: int
+    end: int
+    kind: int
+
+    @property
+    def blocks(self) -> range:
+        return range(self.first, self.end)
+
+
+def split_blocks(page: str) -> tuple[list[str], list[Element]]:
+    """The non-empty blocks in page order, and the elements that group or name them, inner first.
 
     Character references are decoded and white space becomes single spaces. Scripts, styles,
-    comments and inline controls are no text. Unclosed and stray tags are tolerated.
+    comments and controls are no text. Outside an article, a list of nothing but links is furniture.
+    Unclosed and stray tags are tolerated.
     """
     blocks: list[str] = []
-    zones: list[int] = []
-    open_tags, opened = [("", PLAIN)], Counter()
+    elements: list[Element] = []
+    # Each open tag with its first block, its kind, and whether it lies in a control.
+    open_tags, opened = [("", 0, PLAIN, False)], Counter()
+    # The number of the last block with text outside links.
+    last_prose = -1
+
+    def in_article() -> bool:
+        return opened["article"] + opened["main"] > 0
+
+    def close() -> str:
+        tag, first, kind, _ = open_tags.pop()
+        opened[tag] -= 1
+        if tag in _LIST_TAGS and last_prose < first < len(blocks) and not in_article():
+            kind = FURNITURE
+        if kind != PLAIN or tag in _GROUPING_TAGS and first < len(blocks):
+            elements.append(Element(first, len(blocks), kind))
+        return tag
+
     parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", page)) + [None, "", "hr", "", ""]
-    pending, pending_zone = [html.unescape(parts[0])], PLAIN
+    pending = [html.unescape(parts[0])]
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if tag:
             tag = tag.lower()
             if tag in _BLOCK_TAGS and pending:
                 if block := " ".join("".join(pending).split()):
                     blocks.append(block)
-                    zones.append(pending_zone)
                 pending = []
             if closing:
-                ended = None
-                while opened[tag] and ended != tag:
-                    ended = open_tags.pop()[0]
-                    opened[ended] -= 1
+                while opened[tag] and close() != tag:
+                    continue
             elif tag not in _VOID_TAGS:
-                innermost = open_tags[-1][0]
-                if innermost in _ENDED_BY_NEXT and _ends(innermost, tag):
-                    opened[open_tags.pop()[0]] -= 1
+                if _ends(open_tags[-1][0], tag):
+                    close()
                 if tag in _BLOCK_TAGS or not attributes.endswith("/"):
-                    open_tags.append((tag, _zone(tag, attributes, open_tags[-1][1])))
+                    kind = _kind(tag, attributes, in_article())
+                    hidden = tag in _CONTROL_TAGS or open_tags[-1][3] and tag != "main"
+                    open_tags.append((tag, len(blocks), kind, hidden))
                     opened[tag] += 1
-        if text and (zone := open_tags[-1][1]) != _HIDDEN:
+        if text and not open_tags[-1][3]:
             pending.append(html.unescape(text))
-            pending_zone = zone
-    return blocks, zones
+            if not opened["a"] and not text.isspace():
+                last_prose = len(blocks)
+    while open_tags:
+        close()
+    return blocks, elements
 
 
 def _ends(open_tag: str, next_tag: str) -> bool:
-    return open_tag == next_tag or open_tag == "p" and next_tag in _BLOCK_TAGS
+    if open_tag == "p":
+        return next_tag in _BLOCK_TAGS
+    return open_tag == next_tag and open_tag in _ENDED_BY_NEXT
 
 
-def _zone(tag: str, attributes: str, outer: int) -> int:
-    """The zone inside an element. ``main`` is the article even in a page-wide form."""
-    if tag == "main":
+def _kind(tag: str, attributes: str, in_article: bool) -> int:
+    if tag in ("article", "main"):
         return ARTICLE
-    if outer in (FURNITURE, _HIDDEN) or tag in ("html", "body"):
-        return outer
-    page_header = tag == "header" and outer != ARTICLE
-    if page_header or tag in _FURNITURE_TAGS or attributes and _named_furniture(attributes):
-        return FURNITURE if tag in _BLOCK_TAGS else _HIDDEN
-    return ARTICLE if tag == "article" else outer
+    if tag in _FURNITURE_TAGS or tag == "header" and not in_article:
+        return FURNITURE
+    may_be_named = attributes and tag in _BLOCK_TAGS and tag not in _UNNAMED_TAGS
+    return FURNITURE if may_be_named and _named_furniture(attributes) else PLAIN
 
 
 def _named_furniture(attributes: str) -> bool:
+    """All words of a name must agree: 'related-posts' is furniture, 'related-work' is not."""
     names = " ".join(map("".join, _NAMES.findall(attributes))).lower().split()
-    return any(map(_FURNITURE_NAME.fullmatch, names))
+    telling = (set(re.findall("[a-z]+", name)) - _LAYOUT_WORDS for name in names)
+    return any(words and words <= _FURNITURE_WORDS for words in telling)

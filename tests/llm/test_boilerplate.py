@@ -1,13 +1,22 @@
 """Main text extraction on made-up sites."""
 
+import os
+import re
 from collections import Counter
+from functools import reduce
+from random import Random
+from statistics import median_low
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from payrel.llm.boilerplate import Repetition, extract_main_text, suffix_array
+from payrel.llm import queries
+from payrel.llm.article import Page
+from payrel.llm.boilerplate import extract_main_text
 from payrel.llm.html_blocks import ARTICLE, FURNITURE, PLAIN, split_blocks
+from payrel.llm.repeats import suffix_array
 from payrel.workspace import literal_rows, staged
 from tests.llm.corpus import CLASHING
 from tests.support import rows
@@ -52,7 +61,111 @@ def test_the_suffix_array_sorts_like_python(depth, length):
     ],
 )
 def test_markup_becomes_blocks(html, blocks):
-    assert list(zip(*split_blocks(html))) == blocks
+    found, elements = split_blocks(html)
+    kinds = ([each.kind for each in elements if at in each.blocks] for at in range(len(found)))
+    assert [(text, next(filter(None, own), PLAIN)) for text, own in zip(found, kinds)] == blocks
+
+
+def plain_anchors(words: list[str]) -> dict[int, tuple]:
+    """The runs that stand for a block, by their first word's place."""
+
+    def rank(run: tuple) -> int:
+        hashes = map(xxhash.xxh3_64_intdigest, run)
+        digest = reduce(lambda so_far, word: so_far * 0x2545F4914F6CDD1D + word, hashes)
+        return (digest + 2**63) % 2**64 >> 32
+
+    runs = [tuple(words[at : at + 8]) for at in range(max(len(words) - 7, 1))]
+    windows = (range(at, at + 8) for at in range(len(runs) - 7))
+    lowest = (min(window, key=lambda at: rank(runs[at])) for window in windows)
+    return {at: runs[at] for at in (0, len(runs) - 1, *lowest)}
+
+
+def plain_extraction(site: list[str]) -> list[tuple]:
+    """The text and block counts of one host's pages, with the runs counted in a dictionary."""
+    parsed = list(map(split_blocks, site))
+    anchors = {block: plain_anchors(block.split()) for blocks, _ in parsed for block in blocks}
+    per_page = ({run for each in blocks for run in anchors[each].values()} for blocks, _ in parsed)
+    counts = Counter(run for runs in per_page for run in runs)
+
+    def pages_of(block: str) -> int:
+        return median_low(
+            max(counts[run] for at, run in anchors[block].items() if at <= place < at + 8)
+            for place in range(len(block.split()))
+        )
+
+    results = []
+    for blocks, elements in parsed:
+        on = list(map(pages_of, blocks))
+        kept = Page([len(block.split()) for block in blocks], on, elements, len(site)).article()
+        gone = Counter(count > 1 for at, count in enumerate(on) if at not in kept)
+        results.append(("\n".join(blocks[at] for at in kept), gone[True], gone[False]))
+    return results
+
+
+@pytest.mark.parametrize("shard_bytes", [6000, 10**7], ids=["many shards", "one shard"])
+def test_texts_and_counts_equal_a_plain_count_at_any_shard_size(spark, shard_bytes):
+    draw = Random(4)
+
+    def block() -> str:
+        shared = (story(draw.randrange(30)) + " " + story(draw.randrange(2))).split()
+        words = [*draw.choices("abcdefgh", k=draw.randrange(1, 12)), *shared[draw.randrange(60) :]]
+        frame = draw.choice(["<p>{}", "<div>{}</div>", "<div>{}", "<nav>{}</nav>"])
+        return frame.format(" ".join(words))
+
+    site = [MENU + "".join(block() for _ in range(draw.randrange(8))) for _ in range(120)]
+    table = pages(spark, [(at, "http://one.example/", html) for at, html in enumerate(site)])
+    found = [row[2:] for row in sorted(rows(extract_main_text(table, shard_bytes)))]
+    assert found == plain_extraction(site)
+
+
+def test_no_name_hides_an_article_and_no_tag_outweighs_the_own_text(spark):
+    layouts = {
+        '<article class="post category-social"><p>{0}</article>': "{0}",
+        '<div class="content-sidebar-wrap"><article>{0}</article><aside>{1}</aside></div>': "{0}",
+        '<div class="sidebar"><article><p>{0}<div class="comment-list">{1}</div></article>': "{0}",
+        '<article>{0} The <span class="share-price">41.20</span> close': "{0} The 41.20 close",
+        '<article><h2 id="related-work">On {2}</h2>{0}</article>': "On {2}\n{0}",
+        "<div><p>{0}<p>{1}</div><article>Read our latest story</article>": "{0}\n{1}",
+        "<main><div>{3}</div><article>{0}</article></main>": "{0}",
+        "<form><nav>Page {2}</nav><div>{0}</div></form>": "{0}",
+        '<article>{0}</article><section id="comments"><article>{1} {1}</article></section>': "{0}",
+        '<div class="ad">{0}</div><article></article>': "",
+    }
+    table, expected = [], {}
+    for host, (html, text) in enumerate(layouts.items()):
+        for at in range(6):
+            parts = story(at), story(50 + at), at, NOTICE * (at % 2)
+            expected[len(table)] = text.format(*parts)
+            table.append((len(table), f"http://host{host}.example/", html.format(*parts)))
+    assert texts(spark, table) == expected
+
+
+def test_two_versions_of_an_unmarked_story_keep_what_they_share(spark):
+    versions = [[story(1), story(2), story(last)] for last in (3, 4)]
+    table = [(at, "http://a.example/", "<p>".join(own)) for at, own in enumerate(versions)]
+    assert texts(spark, table) == dict(enumerate(map("\n".join, versions)))
+
+
+def test_the_sample_pages_give_their_articles_even_without_telling_markup(spark):
+    # The smaller samples have hardly any host with several pages.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    sample = queries.read(spark, folder, "pages")
+    articles = {
+        page_id: "\n".join(split_blocks(re.search("(?s)<article>.*</article>", html)[0])[0])
+        for page_id, html in rows(sample.select("page_id", "html"))
+    }
+    found = rows(queries.main_texts(spark, folder).select("page_id", "text", "n_chars"))
+    assert sorted(found) == sorted((at, text, len(text)) for at, text in articles.items())
+
+    bare = F.regexp_replace("html", '<(/?)(article|nav|footer|div class="ad")>', "<$1div>")
+    unmarked = extract_main_text(sample.withColumn("html", bare)).collect()
+    lost, extra = 0, Counter()
+    for page in unmarked:
+        lines, wanted = set(page.text.split("\n")), set(articles[page.page_id].split("\n"))
+        lost += bool(wanted - lines)
+        extra.update((page.url.split("/")[2], line) for line in lines - wanted)
+    # An advert or footer that no other page of its host shows cannot be told from text.
+    assert lost + sum(count for count in extra.values() if count > 1) < 0.01 * len(articles)
 
 
 def test_repetition_alone_finds_an_unmarked_template_and_spares_copies(spark):
@@ -79,13 +192,15 @@ def test_an_article_keeps_its_quotations_but_not_its_template(spark):
 
 def test_a_sharded_host_is_counted_exactly_from_one_shuffle(spark):
     def page(at: int) -> str:
-        often, seldom = f"<p>{story(500)}</p>" * (at < 20), f"<p>{story(501)}</p>" * (at > 180)
-        return f"<p>{story(at)}</p>{often}{seldom}"
+        often, seldom = f"<p>{story(500)}</p>" * (at < 60), f"<p>{story(501)}</p>" * (at > 140)
+        return f"<p>{story(at)}</p>{often}{seldom}<p>End {at}"
 
     table = [(at, f"http://big.example/{at}", page(at)) for at in range(200)]
-    result = extract_main_text(pages(spark, table), Repetition(share=0.1), shard_pages=15)
+    result = extract_main_text(pages(spark, table), shard_bytes=4000)
     found = {row.page_id: row.text for row in result.collect()}
-    assert found == {at: story(at) + f"\n{story(501)}" * (at > 180) for at in range(200)}
+    # Sixty pages are just enough for a template, and one fewer makes a quotation.
+    quoted = {at: story(at) + f"\n{story(501)}" * (at > 140) for at in range(200)}
+    assert found == {at: f"{text}\nEnd {at}" for at, text in quoted.items()}
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("MapInArrow") == 1
 
@@ -96,7 +211,7 @@ def test_a_rotating_advert_goes_whatever_the_size_of_the_host(spark, size, shard
     html = [f"<p>{story(at)}</p><div>{story(9000 + at // 2)}</div>" for at in range(size)]
     html += [f"<p>{story(size)}</p>"] * 2
     table = [(at, f"http://one.example/{at}", page) for at, page in enumerate(html)]
-    found = texts(spark, table, shard_pages=shard_pages)
+    found = texts(spark, table, shard_bytes=300 * shard_pages)
     assert found == {at: story(min(at, size)) for at in range(size + 2)}
 
 
@@ -108,7 +223,7 @@ def test_marked_pages_of_other_shards_count_and_keep_their_quotations(spark, unm
         return (body if at < unmarked else f"<article>{body}</article>") + advert
 
     table = [(at, f"http://big.example/{at}", page(at)) for at in range(400)]
-    found = texts(spark, table, shard_pages=150)
+    found = texts(spark, table, shard_bytes=60_000)
     assert found == {at: story(at) + f"\n{story(900)}" * (at > 390) for at in range(400)}
 
 
