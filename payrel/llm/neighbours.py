@@ -1,32 +1,40 @@
 """Nearest neighbours by inner product, over randomly rotated one-bit codes (Gao and Long's RaBitQ).
 
-A vector's offset from the centre is rotated at random, and only the signs are kept. With two
-scalars, these bits give an unbiased estimate of any inner product and a bound on its error. The
-exact product is computed only for the vectors whose bound reaches a query's best so far.
-
-Queries and vectors are both dealt into blocks of bounded size, and each pair of blocks meets in a
-task of its own. Neither side is collected or broadcast.
+Blocks of queries meet blocks of codes, which travel without their vectors. A first scan finds each
+query's best estimates, and their exact scores set one *floor* per query. A second scan keeps every
+vector whose error bound reaches that floor. Only these are scored exactly, where their block of
+vectors lies. Neither side is collected or broadcast.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from payrel.llm.batches import buffers
+from payrel.llm.batches import buffers, lists, offsets_of
+from payrel.llm.bit_codes import SignProducts, quantise
+from payrel.operators.joins import broadcast_if_small, shortlist
 from payrel.workspace import shuffle_width, staged
 
 CODE_BITS = 256
 # The error bound in standard deviations. An estimate is too low by more about once in 160 times.
 CONFIDENCE = 2.5
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 16_384
 
-_QUERIES_AT_ONCE = 256
-_PAIRS_AT_ONCE = 2**14
+# The floor is the k-th best exact score among this many times k best estimates.
+_FIRST_LOOK = 3
+_QUERIES_AT_ONCE = 128
+_SCORES = "query_id long, vec_id long, score double"
+_CANDIDATES = "query_id long, block long, vec_ids array<long>"
 
 
 @dataclass(frozen=True)
@@ -82,97 +90,130 @@ def search(
     The score is the exact inner product in double precision, and ties go to the smaller id. The
     vector with the query's own id is no candidate. No queries or no candidates give no rows.
     """
-    queries = staged(usable_vectors(queries))
-    blocks = {
-        name: max(math.ceil(rows.count() / block_rows), 1)
-        for name, rows in (("query_block", queries), ("index_block", index.rows))
-    }
-
-    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-        """Each row in its own block, once for every block of the other side."""
-        rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        return rows.repartition(shuffle_width(rows.sparkSession), *blocks).groupBy(*blocks)
-
-    centre, rotation = index.centre, index.rotation
-    found = (
-        dealt(queries, "query_block", "index_block")
-        .cogroup(dealt(index.rows, "index_block", "query_block"))
-        .applyInArrow(
-            lambda asked, block: _search_block(asked, block, centre, rotation, k, confidence),
-            "query_id long, vec_id long, score double",
-        )
-    )
+    queries = staged(usable_vectors(queries).toDF("query_id", "query"))
+    blocks, lots = (max(math.ceil(side.count() / block_rows), 1) for side in (index.rows, queries))
+    block = _share("vec_id", F.lit(blocks))
+    indexed = index.rows.withColumn("block", block)
+    codes = indexed.drop("embedding").withColumn("lot", _every(F.lit(lots)))
+    estimate = partial(_estimates, index.centre, index.rotation, confidence)
+
+    def scan(asked: DataFrame, pick: Callable, schema: str) -> DataFrame:
+        dealt = asked.withColumn("lot", _share("query_id", F.lit(lots)))
+        everywhere = dealt.withColumn("block", _every(F.lit(blocks)))
+        return _meet(everywhere, codes, blocks * lots, partial(pick, estimate), schema)
+
+    def best_exactly(candidates: DataFrame) -> DataFrame:
+        """The requests to a block are dealt into lots, since one vector may attract all queries."""
+        requests = staged(candidates.join(queries, "query_id"))
+        loads = requests.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("lots"))
+        loads = broadcast_if_small(shortlist(loads))
+        asked = requests.join(loads, "block").withColumn("lot", _share("query_id", F.col("lots")))
+        vectors = indexed.join(loads, "block").withColumn("lot", _every(F.col("lots")))
+        vectors = vectors.select("block", "lot", "vec_id", "embedding")
+        tasks = loads.agg(F.zeroifnull(F.sum("lots"))).first()[0]
+        return _meet(asked, vectors, tasks, partial(_exact_scores, len(index.centre), k), _SCORES)
+
+    likeliest = _best(scan(queries, partial(_likeliest, _FIRST_LOOK * k), _SCORES), _FIRST_LOOK * k)
+    by_block = likeliest.groupBy("query_id", block.alias("block"))
+    first = staged(_best(best_exactly(by_block.agg(F.collect_list("vec_id").alias("vec_ids"))), k))
+    floors = first.groupBy("query_id").agg(F.min("score").alias("floor"))
+    within_reach = scan(queries.join(floors, "query_id"), _within_reach, _CANDIDATES)
+    return _best(best_exactly(within_reach).union(first.drop("rank")).distinct(), k)
+
+
+def _share(id_column: str, shares: Column) -> Column:
+    return F.pmod(F.xxhash64(id_column), shares)
+
+
+def _every(shares: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), shares - 1))
+
+
+def _meet(asked: DataFrame, rows: DataFrame, pairs: int, work: Callable, schema: str) -> DataFrame:
+    """The batches of ``work`` on each lot of queries and block of rows, about one pair a task."""
+    tasks, keys = max(pairs, shuffle_width(asked.sparkSession)), ("block", "lot")
+    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (asked, rows))
+    result = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(lot: pa.Table, block: pa.Table) -> pa.Table:
+        columns = work(lot, block.combine_chunks().to_batches()[0]) if len(block) else ()
+        return pa.Table.from_batches((pa.record_batch(each, result) for each in columns), result)
+
+    return left.cogroup(right).applyInArrow(run, schema)
+
+
+def _best(scores: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+    ranked = scores.withColumn("rank", F.row_number().over(nearest_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def quantise(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The packed signs of each row and its two scalars.
+class _Estimates(NamedTuple):
+    """A product is about ``base + norm * centred``, give or take ``norm * margin``."""
 
-    For a unit query, ``scale`` times its product with the signs estimates its product with the
-    row, and ``spread`` bounds the standard deviation of that estimate.
-    """
-    bits = rotated.shape[1]
-    squared, along_signs = np.square(rotated).sum(axis=1), np.abs(rotated).sum(axis=1)
-    scale = np.divide(squared, along_signs, out=np.zeros(len(rotated)), where=along_signs > 0)
-    spread = np.sqrt(np.maximum(scale**2 * bits - squared, 0) / (bits - 1))
-    return np.packbits(rotated > 0, axis=1), scale, spread
+    queries: pa.RecordBatch
+    base: np.ndarray
+    norms: np.ndarray
+    centred: np.ndarray
+    margins: np.ndarray
 
 
-def _search_block(
-    asked: pa.Table,
-    block: pa.Table,
+def _estimates(
     centre: np.ndarray,
     rotation: np.ndarray,
-    k: int,
     confidence: float,
-) -> pa.Table:
-    """Each query's best ``k`` within one block of the index."""
-    found = [_matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if not len(block):
-        return found[0]
-    vectors = _matrix(block["embedding"].combine_chunks(), len(centre))
-    vec_ids, scale, spread = (block[name].to_numpy() for name in ("vec_id", "scale", "spread"))
-    bits = np.unpackbits(buffers(block["code"].combine_chunks())[0]).reshape(len(block), -1)
-    signs = bits.astype(np.float32) * 2 - 1
-    # The small addition covers the rounding of the single-precision products with the signs.
-    margin = confidence * spread + 1e-4 * scale
-    for batch in asked.to_batches(_QUERIES_AT_ONCE):
-        queries, query_ids = _matrix(batch["embedding"], len(centre)), batch["vec_id"].to_numpy()
-        norms = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), np.finfo(float).tiny)
-        estimates = (queries / norms @ rotation).astype(np.float32) @ signs.T * scale
-        estimates[query_ids[:, None] == vec_ids] = -np.inf
-        chosen = np.isfinite(estimates)
-        if len(block) > k + 1:
-            # The exact scores of the k best estimates show what any other vector has to reach.
-            likeliest = np.argpartition(estimates, -k)[:, -k:].ravel()
-            scores = _products(queries, np.arange(len(batch)).repeat(k), vectors, likeliest)
-            to_reach = scores.reshape(-1, k).min(axis=1) - queries @ centre
-            chosen = estimates + margin >= to_reach[:, None] / norms - 1e-9 * np.abs(centre).sum()
-            chosen[np.arange(len(batch)).repeat(k), likeliest] = True
-        rows, columns = chosen.nonzero()
-        scores = _products(queries, rows, vectors, columns)
-        order = np.lexsort((vec_ids[columns], -scores, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append(_matches(query_ids[rows[best]], vec_ids[columns[best]], scores[best]))
-    return pa.concat_tables(found)
-
-
-def _matches(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
-    return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
-
-
-def _products(
-    queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    """Inner products of pairs. All add up in the same order, so equal vectors tie exactly."""
-    scores = np.empty(len(rows))
-    for first in range(0, len(rows), _PAIRS_AT_ONCE):
-        pairs = slice(first, first + _PAIRS_AT_ONCE)
-        scores[pairs] = (queries[rows[pairs]] * vectors[columns[pairs]]).sum(axis=1)
-    return scores
+    lot: pa.Table,
+    block: pa.RecordBatch,
+) -> Iterator[_Estimates]:
+    """For some queries at a time, one row each. A query's own vector gets minus infinity."""
+    codes = buffers(block["code"])[0].reshape(len(block), -1)
+    scale, spread = block["scale"].to_numpy(), block["spread"].to_numpy()
+    for batch in lot.to_batches(_QUERIES_AT_ONCE):
+        queries = _matrix(batch["query"], len(centre))
+        norms = np.maximum(np.linalg.norm(queries, axis=1), np.finfo(float).tiny)
+        products = SignProducts(queries / norms[:, None] @ rotation)
+        centred = np.ascontiguousarray(products.of(codes).T) * (scale * products.step)
+        own = pc.index_in(block["vec_id"], batch["query_id"])
+        centred[own.drop_null(), pc.indices_nonzero(own.is_valid())] = -np.inf
+        margins = confidence * spread + products.rounding * scale + 1e-9 * np.abs(centre).sum()
+        yield _Estimates(batch, queries @ centre, norms, centred, margins)
+
+
+def _likeliest(count: int, estimate: Callable, lot: pa.Table, block: pa.RecordBatch) -> Iterator:
+    count = min(count, len(block))
+    for found in estimate(lot, block):
+        columns = np.argpartition(found.centred, -count)[:, -count:].ravel()
+        rows = np.arange(len(found.queries)).repeat(count)
+        others = np.isfinite(found.centred[rows, columns])
+        rows, columns = rows[others], columns[others]
+        ids = found.queries["query_id"].take(rows), block["vec_id"].take(columns)
+        yield [*ids, found.centred[rows, columns]]
+
+
+def _within_reach(estimate: Callable, lot: pa.Table, block: pa.RecordBatch) -> Iterator:
+    for found in estimate(lot, block):
+        floors = (found.queries["floor"].to_numpy() - found.base) / found.norms
+        rows, columns = (found.centred + found.margins >= floors[:, None]).nonzero()
+        counts = np.bincount(rows, minlength=len(floors))
+        vec_ids = lists(offsets_of(counts), block["vec_id"].take(columns))
+        answer = found.queries["query_id"], found.queries["block"], vec_ids
+        yield [column.filter(counts > 0) for column in answer]
+
+
+def _exact_scores(dimensions: int, k: int, requests: pa.Table, block: pa.RecordBatch) -> Iterator:
+    """Each request's best ``k``. All products add up in one order, so equal vectors tie exactly."""
+    block = block.sort_by("vec_id")
+    vec_ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"], dimensions)
+    for batch in requests.to_batches(_QUERIES_AT_ONCE):
+        queries, found, scores = _matrix(batch["query"], dimensions), [], []
+        for query, wanted in zip(queries, batch["vec_ids"], strict=True):
+            ids = wanted.values.to_numpy()
+            products = (vectors[np.searchsorted(vec_ids, ids)] * query).sum(axis=1)
+            best = np.lexsort((ids, -products))[:k]
+            found.append(ids[best])
+            scores.append(products[best])
+        query_ids = batch["query_id"].to_numpy().repeat(list(map(len, found)))
+        yield [query_ids, np.concatenate(found), np.concatenate(scores)]
 
 
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:

@@ -6,14 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payrel.llm.neighbours import build_index, quantise, search
+from payrel.llm import queries
+from payrel.llm.bit_codes import SignProducts, quantise
+from payrel.llm.neighbours import build_index, search
 from payrel.workspace import literal_rows
 from tests.support import rows
 
 
 def vectors(spark, table):
     frame = literal_rows(spark, table, "vec_id long, embedding array<float>").coalesce(2)
-    clashing = ["score", "rank", "code", "query_block"]
+    clashing = ["score", "rank", "code", "block", "lot", "query", "floor"]
     return frame.withColumns(dict.fromkeys(clashing, F.lit("extra")))
 
 
@@ -26,6 +28,27 @@ def test_estimates_are_unbiased_and_keep_within_their_bound():
     assert abs(errors.mean()) < 0.05 and errors.std() == pytest.approx(1, abs=0.05)
 
 
+def test_products_from_packed_bits_equal_those_with_the_signs():
+    draw = np.random.default_rng(2)
+    rotated = np.vstack([draw.normal(size=(9, 256)), np.ones((1, 256))])
+    rotated /= np.linalg.norm(rotated, axis=1, keepdims=True)
+    codes = np.vstack([draw.integers(256, size=(3000, 32)), np.full((1, 32), 255)]).astype(np.uint8)
+    products = SignProducts(rotated)
+    exact = (2.0 * np.unpackbits(codes, axis=1) - 1) @ rotated.T
+    assert np.abs(products.of(codes) * products.step - exact).max() <= products.rounding
+
+
+def test_the_query_finds_the_neighbours_of_every_twentieth_vector(spark, sample_folder):
+    table = queries.read(spark, sample_folder, "embeddings").select("vec_id", "embedding")
+    ids, matrix = map(np.array, zip(*sorted(rows(table)), strict=True))
+    exact = matrix @ matrix.T
+    np.fill_diagonal(exact, -np.inf)
+    best = dict(zip(ids, ids[np.argsort(-exact, kind="stable")[:, :20]], strict=True))
+    nearest = {(query, other) for query in ids[ids % 20 == 0] for other in best[query]}
+    found = rows(queries.nearest_embeddings(spark, sample_folder).select("query_id", "vec_id"))
+    assert len(found) == len(nearest) and len(nearest.intersection(found)) >= 0.98 * len(nearest)
+
+
 def test_recall_is_high_and_scores_are_exact_across_blocks(spark):
     draw = np.random.default_rng(1)
     matrix = ((draw.normal(size=(1500, 64)) + 0.3) * draw.uniform(0.5, 2, (1500, 1))).astype("f4")
