@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from payrel.llm.batches import lists, offsets_of, ranges, sums
+from payrel.llm.batches import lists, offsets_of, ranges, strings, sums
+from payrel.llm.string_kernel import stretches_of
 
-# A longer sentence is cut into several of this many words.
+# A longer sentence is cut into several of this many words, or stretches of words.
 SENTENCE_WORDS = 12
+SENTENCE_STRETCHES = 48
 
 
 class Sentences(NamedTuple):
@@ -38,9 +40,7 @@ def whole_sentences(texts: pa.Array) -> Sentences:
 
     is_start = np.append(True, pc.match_substring_regex(raw.dictionary, "[.!?]$").take(raw.indices))
     is_start[offsets] = True
-    bounds = np.unique(np.searchsorted(kept, np.flatnonzero(is_start)))
-    parts = -(-np.diff(bounds) // SENTENCE_WORDS)
-    starts = bounds[:-1].repeat(parts) + SENTENCE_WORDS * ranges(np.zeros_like(parts), parts)
+    starts = _cut(np.unique(np.searchsorted(kept, np.flatnonzero(is_start))), SENTENCE_WORDS)
     text_starts = np.searchsorted(starts, np.searchsorted(kept, offsets))
     return Sentences(words.take(kept), np.append(starts, len(kept)), text_starts)
 
@@ -56,6 +56,17 @@ def without_repeats(whole: Sentences) -> Sentences:
     return Sentences(words.filter(is_first), offsets_of(lengths), text_starts)
 
 
+def in_stretches(split: Sentences) -> Sentences:
+    """Each word as its stretches, which the kernel takes alike, in sentences of bounded bytes."""
+    by_word = pa.array(map(stretches_of, strings(split.words.dictionary)), pa.list_(pa.string()))
+    stretched = by_word.take(split.words.indices)
+    bounds = stretched.offsets.to_numpy()[split.starts].astype(np.int64)
+    starts = _cut(bounds, SENTENCE_STRETCHES)
+    text_starts = np.searchsorted(starts, bounds[split.text_starts])
+    stretches = stretched.values.dictionary_encode()
+    return Sentences(stretches, np.append(starts, bounds[-1]), text_starts)
+
+
 def joins(
     whole: Sentences, is_piece: np.ndarray, most_letters: int
 ) -> Iterator[tuple[np.ndarray, int, pa.DictionaryArray]]:
@@ -84,6 +95,12 @@ def joins(
         yield firsts, count + 1, pa.DictionaryArray.from_arrays(which, joined)
 
 
+def _cut(bounds: np.ndarray, most: int) -> np.ndarray:
+    """The starts of sentences that lie between the bounds and have at most so many words."""
+    parts = -(-np.diff(bounds) // most)
+    return bounds[:-1].repeat(parts) + most * ranges(np.zeros_like(parts), parts)
+
+
 def _joined_up(words: pa.DictionaryArray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Read three or more single letters in a row as one word that has been spaced out.
 

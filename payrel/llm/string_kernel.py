@@ -1,5 +1,6 @@
 """The gap-weighted subsequence kernel of Lodhi and others, and a Nyström SVM on top of it."""
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
@@ -10,21 +11,23 @@ import pyarrow.compute as pc
 from payrel.llm.batches import offsets_of, ranges, sums
 
 SUBSEQUENCE_LETTERS = 3
-GAP_DECAY = 0.6
-DEGREE = 2
+MOST_SKIPPED = 2
+GAP_DECAY = 0.9
+DEGREE = 3
 # A longer word counts as the sum of its overlapping stretches of this length.
 STRETCH_LETTERS = 20
 
 _STRETCH_STEP = 14
-_SUBSEQUENCES_AT_ONCE = 2**15
+_WORDS_AT_ONCE = 256
 
 
 class SubsequenceKernel:
     """How alike words are to fixed landmark words, each at most one stretch long.
 
-    Two words are alike if they share subsequences of a few letters. Each letter skipped within one
-    multiplies its weight by the decay, so gaps and insertions weaken a match without ending it.
-    The kernel is normalised and then raised to a power, which quiets chance matches.
+    Two words are alike if they share subsequences of a few letters; the blank at either end counts
+    as one, which gives short words enough of them. A subsequence may skip ``MOST_SKIPPED`` letters,
+    each of which multiplies its weight by the decay, so insertions weaken a match without ending
+    it. The kernel is normalised and then raised to a power, which quiets chance matches.
     """
 
     def __init__(self, landmarks: Sequence[str]):
@@ -49,12 +52,13 @@ class SubsequenceKernel:
         counts = np.ones(len(words), np.int64)
         stretches = list(words)
         for at in np.flatnonzero(np.fromiter(map(len, words), int) > STRETCH_LETTERS):
-            more = _stretches(words[at])
+            more = stretches_of(words[at])
             stretches[at], counts[at] = more[0], len(more)
             stretches += more[1:]
         result = np.zeros((len(stretches), self.size)[: 1 + (weights is None)], np.float32)
         for rows, codes, gaps, scales in _subsequences(stretches):
-            likeness = (self._products(codes, gaps) * scales[:, None]) ** DEGREE
+            # Multiplying is many times as fast as NumPy's general power.
+            likeness = math.prod([self._products(codes, gaps) * scales[:, None]] * DEGREE)
             result[rows] = likeness if weights is None else likeness @ weights
         return result[: len(words)] + sums(result[len(words) :], offsets_of(counts - 1))
 
@@ -98,8 +102,9 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.nd
     return weights[:-1], float(weights[-1])
 
 
-def _stretches(word: str) -> list[str]:
-    starts = range(0, len(word) - STRETCH_LETTERS + _STRETCH_STEP, _STRETCH_STEP)
+def stretches_of(word: str) -> list[str]:
+    """The overlapping stretches that cover a word; one, unless it is long."""
+    starts = range(0, max(len(word) - STRETCH_LETTERS, 0) + _STRETCH_STEP, _STRETCH_STEP)
     return [word[start : start + STRETCH_LETTERS] for start in starts]
 
 
@@ -108,25 +113,27 @@ def _subsequences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
     weight of each column, and the factor that normalises each word. Shorter words have none.
     """
     lengths = np.fromiter(map(len, words), np.int64)
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-    starts = offsets_of(lengths)
-    for length in np.unique(lengths[lengths >= SUBSEQUENCE_LETTERS]):
-        picks = np.array(list(combinations(range(length), SUBSEQUENCE_LETTERS))).T
-        gaps = GAP_DECAY ** (picks[-1] - picks[0] + 1 - SUBSEQUENCE_LETTERS)
+    letters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32)
+    starts = offsets_of(lengths + 1)
+    for length in np.unique(lengths[lengths >= SUBSEQUENCE_LETTERS]).tolist():
+        picks, gaps = _picks(length + 2)
         (all_rows,) = (lengths == length).nonzero()
-        at_once = min(_SUBSEQUENCES_AT_ONCE // len(gaps), 256)
-        for first in range(0, len(all_rows), at_once):
-            rows = all_rows[first : first + at_once]
-            spelled = letters[starts[rows, None] + np.arange(length)].astype(np.int64)
+        for first in range(0, len(all_rows), _WORDS_AT_ONCE):
+            rows = all_rows[first : first + _WORDS_AT_ONCE]
+            spelled = letters[starts[rows, None] + np.arange(length + 2)].astype(np.int64)
             codes = sum((spelled << 21 * at).take(pick, axis=1) for at, pick in enumerate(picks))
-            yield rows, codes, gaps, _own_products(spelled) ** -0.5
+            yield rows, codes, gaps, _own_products(codes, gaps) ** -0.5
 
 
-def _own_products(spelled: np.ndarray) -> np.ndarray:
-    """Each word's product with itself, by the kernel's dynamic programme."""
-    apart = np.subtract.outer(*[np.arange(spelled.shape[1])] * 2)
-    decay = np.where(apart > 0, GAP_DECAY ** (apart - 1.0), 0).astype(np.float32)
-    ending_here = matches = (spelled[:, :, None] == spelled[:, None]).astype(np.float32)
-    for _ in range(SUBSEQUENCE_LETTERS - 1):
-        ending_here = matches * (decay @ ending_here @ decay.T)
-    return ending_here.sum(axis=(1, 2))
+def _picks(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each subsequence among so many letters, as a column, and its weight."""
+    steps = combinations(range(1, SUBSEQUENCE_LETTERS + MOST_SKIPPED), SUBSEQUENCE_LETTERS - 1)
+    picks = np.vstack([np.arange(length - own[-1])[:, None] + (0, *own) for own in steps]).T
+    return picks, GAP_DECAY ** (picks[-1] - picks[0] + 1 - SUBSEQUENCE_LETTERS)
+
+
+def _own_products(codes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Each word's product with itself. The weights of a repeated subsequence add up first."""
+    order = np.argsort(codes, axis=1)
+    firsts = np.flatnonzero(np.diff(np.take_along_axis(codes, order, 1), prepend=-1))
+    return np.bincount(firsts // len(gaps), np.add.reduceat(gaps[order].ravel(), firsts) ** 2)

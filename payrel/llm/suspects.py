@@ -5,17 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrel.llm.string_kernel import STRETCH_LETTERS
+from payrel.operators.joins import broadcast_if_small, shortlist
 from payrel.workspace import staged
 
-MAX_SUSPECTS = 5_000
-
 _MIN_STEM_LETTERS = 4
 _MIN_RATE_RATIO = 10
 
 
-def suspect_words(sentences: DataFrame) -> list[str]:
-    """The likeliest culprits first, from rows of ``words``, ``toxic`` and their text's ``lot``.
+def suspect_words(sentences: DataFrame, most: int) -> list[str]:
+    """The ``most`` likely culprits, from rows of ``words``, ``toxic`` and their text's ``lot``.
 
     A suspect is ten times as frequent in toxic texts as in others. So is one of its *stems*, a
     start of the word or all of it, and more often than chance explains in such a vocabulary.
@@ -44,17 +42,15 @@ def suspect_words(sentences: DataFrame) -> list[str]:
         .where(lopsided)
         .select("stem", F.round(_surprise(hits, uses, base) * independent, 6).alias("surprise"))
         .where(F.col("surprise") >= math.log(vocabulary + 3))
-        .orderBy(F.desc("surprise"), "stem")
-        .limit(MAX_SUSPECTS)
     )
     ranked = (
         stems.where(lopsided)
-        .join(F.broadcast(telling), "stem")
+        .join(broadcast_if_small(shortlist(telling)), "stem")
         .groupBy("word")
         .agg(F.max(hits * F.log("surprise")).alias("suspicion"))
         .orderBy(F.desc("suspicion"), "word")
     )
-    return [row.word for row in ranked.limit(MAX_SUSPECTS).collect()]
+    return [row.word for row in ranked.limit(most).collect()]
 
 
 def _independent_uses(sentences: DataFrame) -> DataFrame:
@@ -65,7 +61,7 @@ def _independent_uses(sentences: DataFrame) -> DataFrame:
     context = F.expr("hash(get(words, pos - 2), get(words, pos - 1), get(words, pos + 1))")
     return (
         sentences.select("toxic", "lot", "words", F.posexplode("words").alias("pos", "word"))
-        .groupBy(F.left("word", F.lit(STRETCH_LETTERS)).alias("word"), "toxic", "lot")
+        .groupBy("word", "toxic", "lot")
         .agg(F.min(context).alias("context"))
         .groupBy("word", "toxic")
         .agg(F.expr("pow(count(DISTINCT context), 2) / count(*) uses"), F.min("lot").alias("lot"))

@@ -21,7 +21,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from itertools import combinations, compress
+from itertools import combinations, compress, cycle
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrel.llm.batches import lists, offsets_of, recall, slices, strings, sums, worker_memo
-from payrel.llm.sentences import Sentences, joins, sentences, whole_sentences, without_repeats
+from payrel.llm.sentences import (
+    Sentences,
+    in_stretches,
+    joins,
+    sentences,
+    whole_sentences,
+    without_repeats,
+)
 from payrel.llm.string_kernel import (
     STRETCH_LETTERS,
     SUBSEQUENCE_LETTERS,
@@ -47,10 +54,10 @@ TEXTS_PER_LABEL = 4_000
 SENTENCES_PER_KIND = 6_000
 LANDMARKS = 256
 
-_COST = 10.0
+_COST = 50.0
 _SLICE_BYTES = 3 * 2**20
-# Words of training sentences are cut to this length, which bounds the bytes of the sample.
-_EXAMPLE_LETTERS = 100
+# Stands in a landmark for any inserted letter; no word has it.
+_GAP = "*"
 
 
 @dataclass(frozen=True)
@@ -135,6 +142,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     """The rows, with all their columns, whose ``text`` scores below the threshold.
 
     Null and empty texts stay, repeated rows share one verdict, and an empty table gives no rows.
+    A task works on a few megabytes of texts at a time, or on one longer text whole.
     """
     return docs.where(model.score(F.col("text")) < threshold)
 
@@ -159,9 +167,9 @@ def train(
     """Learn from rows of ``text, toxic``; other columns are ignored.
 
     The SVM is fitted to at most ``per_kind`` sentences of each of four kinds: toxic ones, clean
-    ones that resemble them most, other clean ones, and innocent joins. The curve is fitted to at
-    most as many texts of each label. Null labels are passed over, and repeated texts count once.
-    Without toxic examples, nothing is called toxic.
+    ones that resemble them most, other clean ones, and innocent joins. As many suspects pick
+    the toxic ones, and the curve is fitted to at most as many texts of each label. Null labels are
+    passed over, and repeated texts count once. Without toxic examples, nothing is called toxic.
     """
     spark, toxic = examples.sparkSession, F.col("toxic")
     labelled = examples.select(text_or_empty().alias("text"), toxic.cast("boolean"))
@@ -169,8 +177,8 @@ def train(
     texts = texts.withColumn("lot", F.xxhash64("text"))
     split = texts.mapInArrow(_split, "words array<string>, toxic boolean, lot long, alone boolean")
     split = staged(split)
-    suspects = suspect_words(split)
-    offending = suspects[: landmarks - landmarks // 4]
+    suspects = suspect_words(split, per_kind)
+    offending = suspects[: landmarks // 2]
     rated = staged(_rated(split, suspects, offending))
     toxic_ones, others = (
         [row.words for row in _sample(rated, [kind], "words", per_kind).collect()]
@@ -204,11 +212,10 @@ def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per sentence, with its text's label and whether it is all of that text."""
     for batch in batches:
         for rows in slices(batch["text"], _SLICE_BYTES):
-            words, starts, text_starts = sentences(batch["text"][rows])
+            words, starts, text_starts = in_stretches(sentences(batch["text"][rows]))
             counts = np.diff(text_starts)
             labels = batch[rows].drop_columns("text").take(np.arange(len(counts)).repeat(counts))
-            words = pc.utf8_slice_codeunits(words.dictionary_decode(), 0, _EXAMPLE_LETTERS)
-            labelled = labels.add_column(0, "words", lists(starts, words))
+            labelled = labels.add_column(0, "words", lists(starts, words.dictionary_decode()))
             yield labelled.append_column("alone", pa.array(counts.repeat(counts) == 1))
 
 
@@ -221,8 +228,7 @@ def _rated(split: DataFrame, suspects: Sequence[str], offending: Sequence[str])
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, starts = batch["words"].flatten(), offsets_of(batch["words"].value_lengths())
-            stretches = pc.utf8_slice_codeunits(words, 0, STRETCH_LETTERS)
-            suspect = sums(np.array(pc.is_in(stretches, pa.array(suspects, pa.string()))), starts)
+            suspect = sums(np.array(pc.is_in(words, pa.array(suspects, pa.string()))), starts)
             resemblance = likeness.margins(words.dictionary_encode(), starts).round(3)
             known = suspect | np.array(batch["alone"]) | ~np.array(batch["toxic"])
             rated = batch.select(["words", "toxic"]).append_column("resemblance", resemblance)
@@ -256,12 +262,13 @@ def _fit(
     """The kernel, the weights of its landmarks and the bias."""
     confusable = _typical(closest, others)[: size // 4]
     unexplained = [words for words in toxic if set(offending).isdisjoint(words)]
-    candidates = [*offending, *confusable, *_typical(unexplained, others)]
+    gapped = [word[:at] + _GAP + word[at:] for word in offending for at in range(1, len(word))]
+    candidates = [*offending, *confusable, *gapped[: size // 4], *_typical(unexplained, others)]
     landmarks = list(dict.fromkeys(candidates))[:size]
     kernel = SubsequenceKernel(landmarks)
     if not toxic or not landmarks:
         return kernel, np.zeros(len(landmarks)), -1.0
-    toxic = toxic + _disguised(toxic[::2], set(offending))
+    toxic = toxic + _disguised(toxic, set(offending))
     examples = toxic + closest + others
     to_features = nystroem_map(kernel.matrix(landmarks)).astype(np.float32)
     features = np.empty((len(examples), to_features.shape[1]), np.float32)
@@ -278,18 +285,18 @@ def _fit(
 def _typical(examples: Iterable[list[str]], usual: Iterable[list[str]]) -> list[str]:
     """The words of the examples, first those that most set them apart from the usual ones."""
     own, common = (
-        Counter(word[:STRETCH_LETTERS] for words in kind for word in words if len(word) > 2)
+        Counter(word for words in kind for word in words if len(word) > 2)
         for kind in (examples, usual)
     )
     return sorted(own, key=lambda word: (-own[word] / (common[word] + 1), word))
 
 
 def _disguised(examples: Iterable[list[str]], offending: set[str]) -> list[list[str]]:
-    """The examples with a letter slipped into each offending word, to widen the margin that far."""
-    draw = random.Random(0)
+    """The examples with a letter slipped into each offending word, at each place in turn."""
+    draw, places = random.Random(0), {word: cycle(range(1, len(word))) for word in offending}
 
     def disguise(word: str) -> str:
-        at = draw.randrange(1, len(word))
+        at = next(places[word])
         return word[:at] + draw.choice(string.ascii_lowercase) + word[at:]
 
     return [[disguise(word) if word in offending else word for word in words] for words in examples]

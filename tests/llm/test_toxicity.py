@@ -1,5 +1,7 @@
 """The subsequence kernel against its definition, and the classifier on held-out texts."""
 
+import math
+import os
 from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
@@ -10,7 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrel.llm import queries, toxicity
-from payrel.llm.string_kernel import DEGREE, GAP_DECAY, SubsequenceKernel, nystroem_map
+from payrel.llm.sentences import in_stretches
+from payrel.llm.string_kernel import (
+    DEGREE,
+    GAP_DECAY,
+    MOST_SKIPPED,
+    SubsequenceKernel,
+    fit_svm,
+    nystroem_map,
+)
+from payrel.llm.texts import is_held_out
 from payrel.workspace import literal_rows
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows
@@ -21,9 +32,10 @@ INSULTS = ["nincompoop", "blockhead", "dimwit", "numbskull"]
 
 def kernel_by_definition(one: str, other: str) -> float:
     def features(word: str) -> Counter:
-        weights = Counter()
-        for picks in combinations(range(len(word)), 3):
-            weights["".join(word[at] for at in picks)] += GAP_DECAY ** (picks[2] - picks[0] + 1)
+        weights, padded = Counter(), f" {word} " if len(word) > 2 else ""
+        for picks in combinations(range(len(padded)), 3):
+            if (skipped := picks[2] - picks[0] - 2) <= MOST_SKIPPED:
+                weights["".join(padded[at] for at in picks)] += GAP_DECAY**skipped
         return weights
 
     def product(left: str, right: str) -> float:
@@ -58,6 +70,37 @@ def test_the_kernel_matches_its_definition():
     assert kernel.matrix(["xyz" * 500 + "dimwit"])[0, 2] > 0
 
 
+def test_the_svm_reaches_the_optimum_that_gradient_descent_finds():
+    draw = np.random.default_rng(0)
+    features = draw.normal(size=(200, 3))
+    signs = np.sign(features @ [1, -2, 0] + 0.5 + draw.normal(size=200))
+    design, descended = np.column_stack([features, np.ones(200)]), np.zeros(4)
+    for _ in range(5000):
+        slack = np.maximum(1 - signs * (design @ descended), 0)
+        descended -= 0.0005 * (descended - 2.0 * (slack * signs) @ design)
+    assert np.append(*fit_svm(features, signs, 2.0)) == pytest.approx(descended, abs=0.02)
+
+
+def test_a_score_follows_from_the_kernels_definition(spark, model):
+    said = [["kaze", "dimwit", "vuqi"], ["bafe", "gyjo"], ["numbxskull", "kaze"]]
+    weighted = list(zip(model.kernel.landmarks, model.weights, strict=True))
+    margins = [
+        sum(w * kernel_by_definition(word, mark) for word in words for mark, w in weighted)
+        for words in said
+    ]
+    excess = sum(min(max(margin + model.bias, 0), 3) for margin in margins)
+    odds = np.dot([math.log1p(excess), math.log1p(7), 1], model.curve)
+    text = examples(spark, [(". ".join(map(" ".join, said)), 1)])
+    ((score,),) = rows(text.select(model.score(F.col("text"))))
+    assert excess > 0 and math.log(score / (1 - score)) == pytest.approx(odds, abs=1e-3)
+
+
+def test_long_words_are_learned_from_whole_in_bounded_sentences():
+    words, starts, text_starts = in_stretches(toxicity.sentences(pa.array(["ab" * 700 + "dimwit"])))
+    assert words[-1].as_py().endswith("dimwit") and len(words) == 100
+    assert (starts.tolist(), text_starts.tolist()) == ([0, 48, 96, 100], [0, 3])
+
+
 def test_sentences_end_at_stops_lines_and_texts():
     fourteen_words = " ".join(map(str, range(10, 24)))
     texts = ["One, two two. Th-ree\nf o u r a", "b c", "", " ... ", fourteen_words]
@@ -91,6 +134,21 @@ def test_short_insults_of_the_sample_are_caught_in_pieces(spark, sample_folder):
     assert rows(table.where(score < 0.5)) == []
 
 
+def test_a_letter_at_any_place_hides_no_insult_of_the_sample(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    caught = queries.toxicity_model(spark, folder).score(F.col("text")) >= 0.5
+    # Made-up rude sentences.
+    insults = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
+    places = [(word[:at], word[at:]) for word in insults for at in range(1, len(word))]
+    table = [(f"you {start}{letter}{end}", 1) for start, end in places for letter in "xqe"]
+    assert examples(spark, table).where(caught).count() >= 0.9 * len(table)
+
+    labels = queries.read(spark, folder, "labels").where(is_held_out(queries.TOXICITY_FOLDS))
+    held_out = queries.read(spark, folder).join(labels, "doc_id")
+    shares = dict(rows(held_out.groupBy("toxic").agg(F.avg(caught.cast("int")))))
+    assert shares[1] >= 0.88 and shares[0] <= 0.01
+
+
 def test_pieces_weigh_as_their_word_but_do_not_join_across_texts(model):
     whole, gapped, *apart = model.evidence(pa.array(["dimwit", "di mw it", "di", "mw", "it"]))[:, 0]
     assert whole > 0 and gapped == pytest.approx(whole) and apart == [0, 0, 0]
@@ -102,6 +160,7 @@ def test_odd_rows_stay_whole_and_the_end_of_a_long_text_counts(spark, model):
     kept = toxicity.drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert Counter(row[:3] for row in rows(kept)) == Counter(odd_rows())
+    assert rows(toxicity.drop_toxic(documents(spark, []), model)) == []
 
 
 def test_the_sample_is_bounded_and_passes_over_null_labels(spark):
