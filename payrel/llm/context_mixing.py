@@ -11,6 +11,9 @@ Mixer and refiner learn online, predicting a few bytes and then stepping down th
 learners do so side by side and are averaged. A *gram*, a byte with its longest context, is all that
 a prediction depends on, so equal grams are counted first and then learned or scored once.
 
+Each text is scored from that trained state, with a last stage that adapts to the text byte by byte;
+see ``match_model``.
+
 Texts are modelled as their words, with A to Z in lower case, between single spaces, and an end.
 """
 
@@ -25,7 +28,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from payrel.llm.batches import buffers, lists, lower_words, slices, sums
+from payrel.llm.batches import buffers, lists, lower_words, slices, spans, sums
+from payrel.llm.match_model import CONTEXT_BYTES, adapted_costs
 from payrel.llm.texts import text_or_empty
 from payrel.workspace import staged
 
@@ -36,6 +40,7 @@ SCORES = "score double, bits_per_byte double"
 
 _END = "\n"
 _SLICE_BYTES = 4 * 2**20
+_ADAPTED_AT_ONCE = 2**15
 _GRAMS_AT_ONCE = 2048
 _GRAMS_PER_STEP = 256
 _LEARNING_RATE = 0.05
@@ -58,8 +63,9 @@ class LanguageModel:
     def score(self, text: Column) -> Column:
         """A struct of the whole text's log10 probability, ``score``, and its ``bits_per_byte``.
 
-        The end counts as a byte; null and empty texts are the end alone. Scoring teaches the model
-        nothing, so equal texts get equal scores wherever they are.
+        The end counts as a byte; null and empty texts are the end alone. What the model learns from
+        a text ends with it, so equal texts get equal scores wherever they are. A task works on a
+        few megabytes of texts at a time, or on one longer text whole.
         """
 
         def score_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -96,7 +102,8 @@ def train(
     learners = max(math.ceil(grams.count() / LEARNER_GRAMS), 1)
     shares = grams.withColumn("learner", F.pmod(F.xxhash64("gram"), F.lit(learners)))
     shares = shares.repartition(4 * learners, "learner").groupBy("learner")
-    slots = docs.sparkSession.sparkContext.broadcast(_fill_slots(shares, orders, table_bits))
+    slots = _fill_slots(shares, orders, table_bits, salts=math.isqrt(learners))
+    slots = docs.sparkSession.sparkContext.broadcast(slots)
     parameters = initial_parameters(len(orders))
 
     def learn(share: pa.Table) -> pa.Table:
@@ -154,10 +161,14 @@ class Network:
 
     def text_costs(self, texts: pa.Array) -> np.ndarray:
         """Two rows: the cost of each text in nats, and its number of bytes."""
-        grams, offsets = grams_of(texts, self._orders[-1])
-        grams = pa.array(grams).dictionary_encode()
-        costs = self.gram_costs(grams.dictionary.to_numpy())
-        by_text = sums(pc.take(costs, grams.indices).to_numpy(), offsets, np.float64)
+        grams, offsets = grams_of(texts, CONTEXT_BYTES)
+        distinct = pa.array(grams & 256 ** (self._orders[-1] + 1) - 1).dictionary_encode()
+        costs = np.array(pc.take(self.gram_costs(distinct.dictionary.to_numpy()), distinct.indices))
+        by_text = np.empty(len(texts))
+        for rows in spans(offsets, _ADAPTED_AT_ONCE):
+            own = slice(offsets[rows.start], offsets[rows.stop])
+            bounds = offsets[rows.start : rows.stop + 1] - own.start
+            by_text[rows] = sums(adapted_costs(grams[own], bounds, costs[own]), bounds)
         return np.array([by_text, np.diff(offsets)])
 
     def gram_costs(self, grams: np.ndarray) -> np.ndarray:
@@ -223,8 +234,10 @@ def _decisions(grams: np.ndarray, orders: Sequence[int], slots: int) -> tuple[np
     return (lines[:, :, None] + within).reshape(len(orders), 8, -1), partial, bits
 
 
-def _fill_slots(shares: GroupedData, orders: Sequence[int], table_bits: int) -> np.ndarray:
-    """Count the bits of all grams by slot. Each page of the table is summed by its own task."""
+def _fill_slots(
+    shares: GroupedData, orders: Sequence[int], table_bits: int, salts: int
+) -> np.ndarray:
+    """Count the bits of all grams by slot. Each page is summed by salt, and then over the salts."""
     pages = np.arange(2 ** (table_bits - _PAGE_BITS) + 1)
 
     def count_bits(share: pa.Table) -> pa.Table:
@@ -240,15 +253,24 @@ def _fill_slots(shares: GroupedData, orders: Sequence[int], table_bits: int) ->
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2 ** (_PAGE_BITS + 1))
-        for page, cells, counts in batches:
+        for page, cells, counts, *_ in batches:
             totals += np.bincount(cells.flatten(), counts.flatten(), len(totals))
-        levels = np.searchsorted((_LEVELS[1:] + _LEVELS[:-1]) / 2, totals).astype(np.uint8)
-        yield pa.record_batch({"page": page[:1], "levels": [levels.tobytes()]})
-
-    names = ["page", "cells", "counts"]
-    counted = shares.applyInArrow(count_bits, "page long, cells array<int>, counts array<long>")
+        filled = np.flatnonzero(totals).astype(np.int32)
+        parts = filled, totals[filled].astype(np.int64)
+        yield pa.record_batch([page[:1], *(lists([0, len(filled)], part) for part in parts)], names)
+
+    def to_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ((page, cells, counts),) = add_up(batches)
+        levels = np.zeros(2 ** (_PAGE_BITS + 1), np.uint8)
+        levels[cells.values] = np.searchsorted((_LEVELS[1:] + _LEVELS[:-1]) / 2, counts.values)
+        yield pa.record_batch({"page": page, "levels": [levels.tobytes()]})
+
+    names, schema = ["page", "cells", "counts"], "page long, cells array<int>, counts array<long>"
+    counted = shares.applyInArrow(count_bits, schema)
+    salted = counted.withColumn("salt", F.pmod(F.xxhash64("cells"), F.lit(salts)))
+    subtotals = salted.groupBy("page", "salt").applyInArrow(add_up, schema)
+    summed = subtotals.groupBy("page").applyInArrow(to_levels, "page long, levels binary")
     slots = np.zeros((len(pages) - 1, 2**_PAGE_BITS), "<u2")
-    summed = counted.groupBy("page").applyInArrow(add_up, "page long, levels binary")
     for page, levels in summed.collect():
         slots[page] = np.frombuffer(levels, "<u2")
     return slots.ravel()

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ SMOOTHING = 0.1
 COMMON_WORDS = 200_000
 
 _MAX_COMMON_WORD_BYTES = 64
+_LEVELS_PER_DOUBLING = 8
 _SLICE_BYTES = 16 * 2**20
 # No word holds white space, so this can stand for the end of a text.
 _END = "\n"
@@ -36,7 +38,7 @@ def with_unigram_score(
     which ``trains`` holds, repeated ones each time. The score is the sum of the tokens' log10
     probabilities. Null and empty texts are the end alone, and an empty table gives no rows.
 
-    The vocabulary stays distributed. Its ``common_words`` most frequent entries are broadcast,
+    The vocabulary stays distributed. Up to ``common_words`` frequent entries are broadcast,
     and only the other words of a text go through a join, which therefore has no hot key.
 
     A ``model`` adds its own scores in the same pass, which spares each task a second Python worker.
@@ -45,9 +47,7 @@ def with_unigram_score(
     partial = texts.mapInArrow(_count_tokens, "token string, count long")
     counts = staged(partial.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    short = counts.where(F.octet_length("token") <= _MAX_COMMON_WORD_BYTES)
-    end_first = short.orderBy(F.col("token") != _END, F.desc("count"), "token")
-    common = docs.sparkSession.sparkContext.broadcast(end_first.limit(common_words + 1).toArrow())
+    common = docs.sparkSession.sparkContext.broadcast(_most_common(counts, common_words))
 
     def score_common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = model and model.network()
@@ -57,7 +57,9 @@ def with_unigram_score(
                 scored |= {"model": network.scores(batch["text"][rows])} if network else {}
                 yield pa.record_batch({"row": batch["row"][rows], **scored})
 
-    rows = docs.select(F.struct("*").dropFields("text").alias("row"), text_or_empty().alias("text"))
+    # A struct must keep a field, also if the text is the only column.
+    others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text")
+    rows = docs.select(others.alias("row"), text_or_empty().alias("text"))
     added = StructType.fromDDL("n_tokens long, known long, logs double, rare array<string>")
     added = added.add("model", StructType.fromDDL(SCORES)) if model else added
     scored = rows.mapInArrow(score_common, StructType([rows.schema["row"], *added]))
@@ -85,6 +87,18 @@ def with_unigram_score(
     return scored.join(rare, "number", "left").select(row.alias("row")).select("row.*")
 
 
+def _most_common(counts: DataFrame, most: int) -> pa.Table:
+    """The end, and then the short words above the lowest count that leaves at most so many."""
+    short = counts.where(F.octet_length("token") <= _MAX_COMMON_WORD_BYTES)
+    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    running = zip(histogram, accumulate(words for _, words in histogram), strict=True)
+    too_low = next((own for (own, _), words in running if words > most), -1)
+    is_word = (F.col("token") != _END).alias("is_word")
+    common = short.select("*", is_word).where((level > too_low) | ~F.col("is_word"))
+    return common.toArrow().sort_by("is_word")
+
+
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"], _SLICE_BYTES):

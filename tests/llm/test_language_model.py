@@ -1,7 +1,8 @@
 """The context-mixing model is a distribution that learns, and the baseline matches its formula."""
 
 import math
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrel.llm.context_mixing import Network, grams_of, initial_parameters, train
+from payrel.llm.match_model import MATCH_LENGTHS, PRIOR, adapted_costs
 from payrel.llm.unigram import with_unigram_score
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, odd_rows, prose
 from tests.support import assert_same_rows, rows
@@ -31,6 +33,75 @@ def bits_per_byte(network, text):
     return nats / math.log(2) / size
 
 
+def plain_probability(model, context: bytes, byte: int) -> float:
+    """A byte's probability under the trained model, worked out bit by bit."""
+    mixer, refiner = np.split(model.parameters.astype(float), [len(model.orders) ** 2 * 8])
+    mixer, refiner = mixer.reshape(len(model.orders), -1), refiner.reshape(256, -1)
+    slots, probability = model.slots.value, 1.0
+    for done in range(8):
+        so_far = (256 + byte) >> 8 - done
+        half, within = (1, so_far) if done < 4 else (16 + byte // 16, (16 + byte % 16) >> 8 - done)
+        inputs, gate = [], 0
+        for number, order in enumerate(model.orders):
+            key = ((int.from_bytes(context[-order:]) * 8 + order) * 32 + half) * 0x2545F4914F6CDD1D
+            key = (key + 2**63) % 2**64 - 2**63
+            line = ((key ^ key >> 29) * 0x61C8864680B583EB >> 32) & len(slots) - 16
+            levels = divmod(int(slots[line + within]), 256)
+            ones, zeros = (level if level < 32 else 32 * 1.13 ** (level - 32) for level in levels)
+            inputs.append(math.log((ones + 0.25) / (zeros + 0.25)))
+            if ones + zeros:
+                gate = 8 * number + bisect([1, 2, 3, 6, 16, 64, 512], ones + zeros)
+        mixed = min(max(mixer[:, gate] @ inputs, -12), 12)
+        odds = mixed + np.interp(mixed + 12, range(26), refiner[so_far])
+        probability /= 1 + math.exp(-odds if byte >> 7 - done & 1 else odds)
+    return probability
+
+
+def plain_nats(model, text: str) -> float:
+    """A text's cost, with the adapting stage updated after each byte."""
+    data = ("\n" * 6 + " ".join(lower_words(text)) + "\n").encode()
+    followers, gates, match, nats = {}, defaultdict(lambda: np.full((2, 2), PRIOR)), 0, 0.0
+    for at in range(6, len(data)):
+        context, byte = data[at - 6 : at], data[at]
+        probability, hit = plain_probability(model, context, byte), followers.get(context) == byte
+        if context in followers:
+            again = plain_probability(model, context, followers[context])
+            seen, foreseen = gates[bisect(MATCH_LENGTHS, match)]
+            probability *= (seen / foreseen)[int(hit)] / (seen / foreseen @ [1 - again, again])
+            seen[int(hit)] += 1
+            foreseen += [1 - again, again]
+        followers[context], match = byte, (match + 1) * hit
+        nats -= math.log(probability)
+    return nats
+
+
+def test_scores_equal_those_of_reading_each_text_bit_by_bit(model, network):
+    texts = [prose(60, 7), "", ODD_TEXTS[5], "a" * 50, f"{prose(9, 1)} new one " * 4, prose(60, 7)]
+    nats, _ = network.text_costs(pa.array(texts))
+    assert nats == pytest.approx([plain_nats(model, text) for text in texts], rel=1e-4)
+    assert nats[0] == nats[-1]
+
+
+def test_a_new_phrase_gets_cheaper_the_more_often_a_text_says_it(network):
+    once, often, endlessly = (bits_per_byte(network, "odd crimson mist " * n) for n in (1, 10, 200))
+    assert often < once / 2 and endlessly < 0.2
+
+
+def test_adapted_probabilities_still_add_up_to_one(network):
+    grams, offsets = grams_of(pa.array(["so be it kaze so be it kaze so be it"]), 6)
+
+    def probability(last_byte: int) -> float:
+        grams[-1] = grams[-1] & -256 | last_byte
+        return math.exp(-adapted_costs(grams, offsets, network.gram_costs(grams))[-1])
+
+    assert sum(map(probability, range(256))) == pytest.approx(1, abs=1e-4)
+
+
+def test_a_table_may_have_no_column_but_the_text(spark):
+    texts = documents(spark, [(1, "a b", None)]).select("text")
+    assert with_unigram_score(texts, F.lit(True)).first()[:3] == (3, 3, 3)
+
+
 def test_grams_are_each_byte_with_its_context_within_one_text():
     texts = [text or "" for text in ODD_TEXTS]
     grams, offsets = grams_of(pa.array(texts), 3)
