@@ -68,3 +68,10 @@ def test_rows_that_were_never_stored_are_numbered_in_their_order(spark, tmp_path
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_very_long_text_passes_through_whole(spark, tmp_path):
+    doc_id, text, _ = long = odd_rows()[-1]
+    (row,) = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [long] * 2, [])).collect()
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    assert (row.doc_id, row.ids) == (doc_id, library.encode(text, add_special_tokens=False).ids)

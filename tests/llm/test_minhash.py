@@ -1,12 +1,18 @@
-"""MinHash estimates against exact Jaccard similarities."""
+"""MinHash against a version that fills one bin at a time, and against exact similarities."""
+
+import struct
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from payrel.llm.minhash import MinHash, as_hex, with_fingerprint
+from payrel.llm.revisions import compare_revisions, pair_with_next
 from payrel.workspace import literal_rows
-from tests.llm.corpus import assert_runs_no_python, documents, odd_rows
+from tests.llm.corpus import assert_runs_no_python, documents, lower_words, odd_rows, prose
 from tests.support import rows
 
 
@@ -48,3 +54,56 @@ def test_every_odd_row_gets_a_fingerprint_that_depends_on_its_text_alone(spark):
     by_text = {((text or "").strip(), digits) for text, digits in result}
     assert len(by_text) == len(dict(by_text)) == len({digits for _, digits in result})
     assert with_fingerprint(documents(spark, [])).collect() == []
+
+
+def chained_xxh64(layout: str, *values) -> int:
+    """Spark's ``xxhash64`` of numbers, unsigned: each one's hash seeds the next."""
+    packed = (struct.pack(f"<{code}", value) for code, value in zip(layout, values, strict=False))
+    return reduce(lambda seed, data: xxhash.xxh64_intdigest(data, seed), packed, 42)
+
+
+def chained_murmur3(*values: int) -> int:
+    """Spark's ``hash`` of 32-bit numbers, unsigned."""
+
+    def rotated(value: int, bits: int) -> int:
+        return (value << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    state = 42
+    for value in values:
+        mixed = rotated(value * 0xCC9E2D51, 15) * 0x1B873593
+        state = (rotated(state ^ mixed, 13) * 5 + 0xE6546B64) % 2**32 ^ 4
+        for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+            state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def plain_bins(text: str) -> list[int]:
+    """The four stored bits of each of the 256 bins."""
+    words = [xxhash.xxh64_intdigest(word, 42) for word in lower_words(text)]
+    starts = range(max(len(words) - 4, 1))
+    hashes = [chained_xxh64("QQQQQ", *words[at : at + 5]) >> 1 for at in starts]
+    least = {value >> 55: value for value in sorted(hashes, reverse=True)}
+
+    def borrowed(empty: int) -> int:
+        probes = [chained_murmur3(empty, attempt) % 256 for attempt in range(12)]
+        probes += sorted(least, key=lambda other: chained_xxh64("ii", empty, other) ^ 2**63)
+        return chained_xxh64("iQ", empty, next(least[at] for at in probes if at in least))
+
+    return [(least[at] if at in least else borrowed(at)) % 16 for at in range(256)]
+
+
+def test_every_bin_holds_its_own_least_hash_or_that_of_its_first_filled_probe(spark):
+    texts = ["", "one", *(prose(words, words) for words in (5, 6, 30, 300, 3000))]
+    docs = with_fingerprint(documents(spark, [(None, text, None) for text in texts]))
+    for text, digits in rows(docs.select("text", as_hex(F.col("fingerprint")))):
+        assert [int(digit, 16) for digit in digits] == plain_bins(text)
+
+
+def test_every_odd_row_is_followed_by_one_and_follows_one(spark):
+    paired = pair_with_next(documents(spark, odd_rows()))
+    found = rows(paired.select("doc_id", "text", F.col("next.text").alias("following")))
+    texts = Counter(text or "" for _, text, _ in odd_rows())
+    assert Counter(row[1] for row in found) == Counter(row[2] for row in found) == texts
+    assert (3, "one", "Two  words ") in found
+    compared = compare_revisions(paired.withColumn("edited", F.col("next.text")))
+    assert all(row.near_edited == row.near_next for row in compared.collect())
