@@ -2,6 +2,9 @@
 
 Toxic documents go, one of each group of near copies stays, the sources are mixed by a curriculum,
 and the mix is encoded. Each stage's result is stored as Parquet before the next one reads it.
+
+In every stage a text is one value however long, ids may be null or repeated, and an empty table
+gives no rows. Extra columns of any name pass through all stages but the last, which drops them.
 """
 
 from pyspark.errors import AnalysisException
@@ -11,30 +14,40 @@ from pyspark.sql import functions as F
 from payrel.llm import bpe, curriculum, simhash, toxicity
 from payrel.llm.queries import WORD_TOKENIZER, toxicity_model
 from payrel.llm.vocabulary import tokenizer_file
-from payrel.operators.joins import shortlist
+from payrel.operators.joins import BalancedJoin, shortlist
 from payrel.operators.ordering import ordered_groups
 from payrel.workspace import staged
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model, learned from the folder's labels, does not reject."""
+    """The documents that a model, learned from the folder's labels, does not reject.
+
+    Null and empty texts stay, and repeated rows share one verdict.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group whose SimHash fingerprints are linked."""
+    """The first document of each group whose SimHash fingerprints are linked.
+
+    Null and blank texts are one group. Of repeated rows, or linked rows that tie in id, one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the curriculum takes it."""
+    """The documents in training order, each as often as the curriculum takes it.
+
+    Null is a source of its own. Texts without words are never taken, and repeated rows each count.
+    """
     return curriculum.training_order(docs, curriculum.rotating_schedules(docs)).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, their number, the text that they decode to, and its ``position``.
 
-    Spark reads files in no set order, so sort by ``position`` for the order of training.
+    Spark reads files in no set order, so sort by ``position`` for the order of training. Every row
+    has its own, repeated or not. A null or empty text has no ids.
     """
     keyed = _in_stored_order(docs).select(F.struct("doc_id", "position").alias("doc_id"), "text")
     encoded = bpe.encode_documents(keyed, tokenizer_file(WORD_TOKENIZER), decode="text")
@@ -61,7 +74,7 @@ def _in_stored_order(docs: DataFrame) -> DataFrame:
     in_turn = ordered_groups(files, [], ["task", "serial", "file"])
     starts = in_turn.with_sums_before(start=F.col("count")).rows.select("file", "start")
     position = (F.col("start") + F.col("row")).alias("position")
-    return rows.join(F.broadcast(starts), "file").select("doc_id", "text", position)
+    return BalancedJoin(rows, ["file"]).attach(shortlist(starts)).select("doc_id", "text", position)
 
 
 def _with_file_and_row(rows: DataFrame) -> DataFrame:
