@@ -53,6 +53,8 @@ from payrel.workspace import staged
 TEXTS_PER_LABEL = 4_000
 SENTENCES_PER_KIND = 6_000
 LANDMARKS = 256
+# No sentence counts for more. The SVM puts disguised insults at 1, and plain ones far beyond.
+FULL_MARGIN = 1.5
 
 _COST = 50.0
 _SLICE_BYTES = 3 * 2**20
@@ -86,7 +88,7 @@ class ToxicityModel:
             whole = whole_sentences(texts[part])
             split = without_repeats(whole)
             margins = self.margins(split.words, split.starts) + self._join_gains(whole)
-            excess = sums(margins.clip(0, 3), split.text_starts)
+            excess = sums(margins.clip(0, FULL_MARGIN), split.text_starts)
             words = np.diff(split.starts[split.text_starts])
             rows.append(np.column_stack([np.log1p(excess), np.log1p(words), np.ones(len(words))]))
         return np.concatenate(rows)

@@ -88,7 +88,7 @@ def test_a_score_follows_from_the_kernels_definition(spark, model):
         sum(w * kernel_by_definition(word, mark) for word in words for mark, w in weighted)
         for words in said
     ]
-    excess = sum(min(max(margin + model.bias, 0), 3) for margin in margins)
+    excess = sum(min(max(margin + model.bias, 0), toxicity.FULL_MARGIN) for margin in margins)
     odds = np.dot([math.log1p(excess), math.log1p(7), 1], model.curve)
     text = examples(spark, [(". ".join(map(" ".join, said)), 1)])
     ((score,),) = rows(text.select(model.score(F.col("text"))))
