@@ -64,11 +64,9 @@ def format_chats(
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    # Collecting shrinks nothing, so the rows are dealt out first instead of being sorted twice.
-    keys = ("conversation", "part", "is_whole")
-    dealt = _with_tie(_with_parts(rows, size).repartition(*keys))
+    parts = _with_tie(_with_parts(rows, size)).groupBy("conversation", "part", "is_whole")
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, "text")))
-    merged = dealt.groupBy(*keys).agg(_merged(in_order).alias("messages"))
+    merged = parts.agg(_merged(in_order).alias("messages"))
     laid_out = merged.withColumn("pieces", _pieces(F.col("messages"), template, learned_roles))
     return laid_out.select(
         "conversation.conv_id",
