@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrel.functions.bitsets import bit_of, word_of
 from payrel.llm.term_counts import GROUP, count_terms
 from payrel.llm.texts import text_or_empty
 from payrel.operators.joins import BalancedJoin, shortlist
@@ -28,8 +29,6 @@ SCALE = 10**9
 # One task compares about so many sources with the others of their language.
 SOURCES_PER_TILE = 32
 
-_BLOCKS_PER_TASK = 4
-
 
 def audit_sources(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS
@@ -73,27 +72,26 @@ def audit_sources(
 def kept_terms(counts: DataFrame, min_documents: int) -> DataFrame:
     """The counts of the terms that their language keeps, with ``lang_count`` and a ``term_id``.
 
-    The vocabulary is dealt into blocks, each numbered by itself. Within a block the ids follow
-    frequency, so that the 64 terms of a word have few different counts.
+    The vocabulary is dealt into one block per task, each numbered by itself. Within a block the ids
+    follow frequency, so that the 64 terms of a word have few different counts.
     """
-    blocks = shuffle_width(counts.sparkSession) * _BLOCKS_PER_TASK
+    blocks = shuffle_width(counts.sparkSession)
     block, term = ("lang", "block"), Window.partitionBy("lang", "block", "term")
     place = F.dense_rank().over(Window.partitionBy(*block).orderBy("lang_count", "term")) - 1
     return (
-        counts.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks)))
-        .repartition(*block)
+        counts.withColumn("block", F.pmod(F.hash("term"), F.lit(blocks)))
+        .repartitionById(blocks, "block")
         .withColumns({f"lang_{name}": F.sum(name).over(term) for name in ("count", "documents")})
         .where(F.col("lang_documents") >= min_documents)
-        .withColumn("term_id", F.shiftleft("block", 32) + place)
+        .withColumn("term_id", F.col("block") * 2**32 + place)
         .select(*GROUP, "term", "term_id", "count", "lang_count")
     )
 
 
 def level_bitmaps(counts: DataFrame) -> DataFrame:
     """Per group and ``count``, the ``bits`` of each ``word`` of term ids that has any."""
-    word = F.shiftright("term_id", 6).alias("word")
-    bits = F.expr("bit_or(shiftleft(1L, CAST(term_id & 63 AS INT))) AS bits")
-    return counts.groupBy(*GROUP, "count", word).agg(bits)
+    by_word = counts.groupBy(*GROUP, "count", word_of("term_id").alias("word"))
+    return by_word.agg(F.bit_or(bit_of("term_id")).alias("bits"))
 
 
 def _groups(texts: DataFrame, bitmaps: DataFrame, levels: DataFrame) -> DataFrame:
