@@ -8,7 +8,7 @@ import numpy as np
 
 _SIGNS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * np.float32(2) - 1
 _LARGEST_SUM = 30_000
-_CODES_AT_ONCE = 1024
+_CODES_AT_ONCE = 512
 
 
 def quantise(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,6 +47,8 @@ class SignProducts:
         products = np.zeros((len(codes), self._tables.shape[2]), np.int16)
         for first in range(0, len(codes), _CODES_AT_ONCE):
             rows = slice(first, first + _CODES_AT_ONCE)
-            for table, values in zip(self._tables, codes[rows].T, strict=True):
-                products[rows] += table.take(values, axis=0)
+            sums, by_byte = products[rows], np.ascontiguousarray(codes[rows].T, np.intp)
+            looked_up = np.empty_like(sums)
+            for table, values in zip(self._tables, by_byte, strict=True):
+                sums += table.take(values, axis=0, out=looked_up, mode="clip")
         return products

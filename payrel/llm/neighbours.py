@@ -1,7 +1,7 @@
 """Nearest neighbours by inner product, over randomly rotated one-bit codes (Gao and Long's RaBitQ).
 
-Blocks of queries meet blocks of codes, which travel without their vectors. A first scan finds each
-query's best estimates, and their exact scores set one *floor* per query. A second scan keeps every
+Blocks of queries meet blocks of codes, which travel without their vectors. A first look finds some
+good estimates, whose exact scores set one *floor* per query. A scan of all codes then keeps every
 vector whose error bound reaches that floor. Only these are scored exactly, where their block of
 vectors lies. Neither side is collected or broadcast.
 """
@@ -30,9 +30,11 @@ CODE_BITS = 256
 CONFIDENCE = 2.5
 BLOCK_ROWS = 16_384
 
-# The floor is the k-th best exact score among this many times k best estimates.
+# The floor is the k-th best exact score among so many times k best estimates in every n-th block.
+# Any floor found this way is safe; a lower one only lets more vectors through the full scan.
 _FIRST_LOOK = 3
-_QUERIES_AT_ONCE = 128
+_FIRST_LOOK_EVERY = 4
+_QUERIES_AT_ONCE = 256
 _SCORES = "query_id long, vec_id long, score double"
 _CANDIDATES = "query_id long, block long, vec_ids array<long>"
 
@@ -97,10 +99,11 @@ def search(
     codes = indexed.drop("embedding").withColumn("lot", _every(F.lit(lots)))
     estimate = partial(_estimates, index.centre, index.rotation, confidence)
 
-    def scan(asked: DataFrame, pick: Callable, schema: str) -> DataFrame:
+    def scan(asked: DataFrame, pick: Callable, schema: str, every: int = 1) -> DataFrame:
         dealt = asked.withColumn("lot", _share("query_id", F.lit(lots)))
         everywhere = dealt.withColumn("block", _every(F.lit(blocks)))
-        return _meet(everywhere, codes, blocks * lots, partial(pick, estimate), schema)
+        sides = (side.where(F.col("block") % every == 0) for side in (everywhere, codes))
+        return _meet(*sides, blocks * lots // every, partial(pick, estimate), schema)
 
     def best_exactly(candidates: DataFrame) -> DataFrame:
         """The requests to a block are dealt into lots, since one vector may attract all queries."""
@@ -113,11 +116,12 @@ def search(
         tasks = loads.agg(F.zeroifnull(F.sum("lots"))).first()[0]
         return _meet(asked, vectors, tasks, partial(_exact_scores, len(index.centre), k), _SCORES)
 
-    likeliest = _best(scan(queries, partial(_likeliest, _FIRST_LOOK * k), _SCORES), _FIRST_LOOK * k)
-    by_block = likeliest.groupBy("query_id", block.alias("block"))
+    likeliest = scan(queries, partial(_likeliest, _FIRST_LOOK * k), _SCORES, _FIRST_LOOK_EVERY)
+    by_block = _best(likeliest, _FIRST_LOOK * k).groupBy("query_id", block.alias("block"))
     first = staged(_best(best_exactly(by_block.agg(F.collect_list("vec_id").alias("vec_ids"))), k))
-    floors = first.groupBy("query_id").agg(F.min("score").alias("floor"))
-    within_reach = scan(queries.join(floors, "query_id"), _within_reach, _CANDIDATES)
+    floors = first.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
+    floored = queries.join(floors, "query_id", "left").fillna({"floor": -math.inf})
+    within_reach = scan(floored, _within_reach, _CANDIDATES)
     return _best(best_exactly(within_reach).union(first.drop("rank")).distinct(), k)
 
 
@@ -165,37 +169,41 @@ def _estimates(
     lot: pa.Table,
     block: pa.RecordBatch,
 ) -> Iterator[_Estimates]:
-    """For some queries at a time, one row each. A query's own vector gets minus infinity."""
+    """For some queries at a time, a column each. A query's own vector gets minus infinity."""
     codes = buffers(block["code"])[0].reshape(len(block), -1)
-    scale, spread = block["scale"].to_numpy(), block["spread"].to_numpy()
+    scale, spread = (block[name].to_numpy()[:, None] for name in ("scale", "spread"))
     for batch in lot.to_batches(_QUERIES_AT_ONCE):
         queries = _matrix(batch["query"], len(centre))
         norms = np.maximum(np.linalg.norm(queries, axis=1), np.finfo(float).tiny)
         products = SignProducts(queries / norms[:, None] @ rotation)
-        centred = np.ascontiguousarray(products.of(codes).T) * (scale * products.step)
+        centred = products.of(codes) * (scale * products.step).astype(np.float32)
         own = pc.index_in(block["vec_id"], batch["query_id"])
-        centred[own.drop_null(), pc.indices_nonzero(own.is_valid())] = -np.inf
+        centred[pc.indices_nonzero(own.is_valid()), own.drop_null()] = -np.inf
         margins = confidence * spread + products.rounding * scale + 1e-9 * np.abs(centre).sum()
-        yield _Estimates(batch, queries @ centre, norms, centred, margins)
+        yield _Estimates(batch, queries @ centre, norms, centred, margins.astype(np.float32))
 
 
 def _likeliest(count: int, estimate: Callable, lot: pa.Table, block: pa.RecordBatch) -> Iterator:
     count = min(count, len(block))
     for found in estimate(lot, block):
-        columns = np.argpartition(found.centred, -count)[:, -count:].ravel()
-        rows = np.arange(len(found.queries)).repeat(count)
-        others = np.isfinite(found.centred[rows, columns])
-        rows, columns = rows[others], columns[others]
-        ids = found.queries["query_id"].take(rows), block["vec_id"].take(columns)
-        yield [*ids, found.centred[rows, columns]]
+        by_query = np.ascontiguousarray(found.centred.T)
+        rows = np.argpartition(by_query, -count)[:, -count:].ravel()
+        askers = np.arange(len(by_query)).repeat(count)
+        others = by_query[askers, rows] > -np.inf
+        askers, rows = askers[others], rows[others]
+        ids = found.queries["query_id"].take(askers), block["vec_id"].take(rows)
+        yield [*ids, by_query[askers, rows].astype(float)]
 
 
 def _within_reach(estimate: Callable, lot: pa.Table, block: pa.RecordBatch) -> Iterator:
     for found in estimate(lot, block):
         floors = (found.queries["floor"].to_numpy() - found.base) / found.norms
-        rows, columns = (found.centred + found.margins >= floors[:, None]).nonzero()
-        counts = np.bincount(rows, minlength=len(floors))
-        vec_ids = lists(offsets_of(counts), block["vec_id"].take(columns))
+        # Even without a floor, a query's own vector must stay below it.
+        floors = floors.clip(np.finfo(np.float32).min).astype(np.float32)
+        highest = np.add(found.centred, found.margins, out=found.centred)
+        rows, askers = divmod(np.flatnonzero(highest >= floors), len(floors))
+        counts = np.bincount(askers, minlength=len(floors))
+        vec_ids = lists(offsets_of(counts), block["vec_id"].take(rows[np.argsort(askers)]))
         answer = found.queries["query_id"], found.queries["block"], vec_ids
         yield [column.filter(counts > 0) for column in answer]
 

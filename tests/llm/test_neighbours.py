@@ -79,5 +79,11 @@ def test_unusable_vectors_take_no_part(spark):
     assert sorted(rows(found)) == [(10, 1, 12, 2.5), (10, 2, 11, -3.0)]
 
 
+def test_a_query_without_a_floor_gets_every_other_vector(spark):
+    table = vectors(spark, [(at, [1.0, at - 4.0]) for at in range(9)])
+    found = search(build_index(table), table.where("vec_id = 8"), 20, block_rows=1)
+    assert sorted(rows(found.select("rank", "vec_id"))) == list(enumerate(range(7, -1, -1), 1))
+
+
 def test_an_empty_index_finds_nothing(spark):
     assert search(build_index(vectors(spark, [])), vectors(spark, [(1, [1.0])]), 5).collect() == []
