@@ -105,28 +105,34 @@ def fingerprint_links(
     holders = fingerprints.select("fingerprint", F.posexplode(values).alias("segment", "value"))
     tallies = staged(holders.groupBy("segment", "value").agg(F.count("*").alias("held")))
 
-    equal = tallies.where("held > 1").selectExpr("segment", "value AS low", "value AS high", "held")
-    matches = equal.unionByName(_adjacent_values(tallies, segments))
-    matches = shortlist(matches.where(F.col("held") <= crowd).drop("held"))
-    halves = shortlist(
-        holders.toDF("a", "segment", "low").join(broadcast_if_small(matches), ["segment", "low"])
+    # The holders of the rarer of two values become candidates for those of the other. A value has
+    # one partner per bit and itself, so it gets no more than that many times ``crowd`` candidates.
+    by_value = BalancedJoin(holders, ["segment", "value"])
+    equal = tallies.where("held > 1").withColumn("partner", F.col("value"))
+    matches = equal.unionByName(_adjacent_values(tallies, segments)).where(F.col("held") <= crowd)
+    candidates = by_value.attach(_listed(matches, "partner")).selectExpr(
+        "segment", "explode(partner) AS value", "fingerprint AS candidate"
     )
     links = (
-        holders.toDF("b", "segment", "high")
-        .join(broadcast_if_small(halves), ["segment", "high"])
-        .where(f"(low <> high OR a < b) AND bit_count(a ^ b) <= {distance}")
-        .select("a", "b")
+        by_value.attach(_listed(candidates, "candidate"))
+        .selectExpr("explode(candidate) AS a", "fingerprint AS b")
+        .where(f"bit_count(a ^ b) BETWEEN 1 AND {distance}")
     )
     crowds = tallies.where(F.col("held") > crowd)
     if not crowds.isEmpty():
-        crowded = BalancedJoin(holders, ["segment", "value"]).attach(shortlist(crowds))
+        crowded = by_value.attach(shortlist(crowds))
         members = shortlist(crowded.where("held IS NOT NULL").select("fingerprint").distinct())
         links = links.unionByName(_links_in_crowds(members, distance))
     return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def _listed(rows: DataFrame, name: str) -> DataFrame:
+    """One row per segment value, with all its entries of a column as a list."""
+    return shortlist(rows.groupBy("segment", "value").agg(F.collect_list(name).alias(name)))
+
+
 def _adjacent_values(tallies: DataFrame, segments: list[range]) -> DataFrame:
-    """Segment values one bit apart, and how many fingerprints hold the rarer one.
+    """Segment values one bit apart: the rarer ``value``, how often it is held, and its ``partner``.
 
     Of two values that share a variant, one has the wildcard bit clear and the other has it set,
     so each variant goes to just one side of the join.
@@ -138,7 +144,10 @@ def _adjacent_values(tallies: DataFrame, segments: list[range]) -> DataFrame:
         "wildcard", "value ^ wildcard AS low", "segment", "held AS held_high"
     )
     return clear.join(raised, ["low", "wildcard"]).selectExpr(
-        "segment", "low", "low | wildcard AS high", "least(held, held_high) AS held"
+        "segment",
+        "IF(held <= held_high, low, low | wildcard) AS value",
+        "IF(held <= held_high, low | wildcard, low) AS partner",
+        "least(held, held_high) AS held",
     )
 
 

@@ -1,5 +1,6 @@
 """SimHash groups against brute force over all pairs."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -11,7 +12,7 @@ from payrel.llm.components import connected_components
 from payrel.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from payrel.workspace import literal_rows, staged
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
-from tests.support import rows
+from tests.support import rows, settings
 
 
 def signed(value: int) -> int:
@@ -89,6 +90,21 @@ def test_no_link_is_lost_in_or_beside_a_crowd(spark, distance, crowd):
     assert components(values, links) == near_groups(values, distance)
 
 
+def test_a_crowd_is_salted_when_nothing_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("payrel.operators.joins.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("payrel.operators.joins.MIN_SHARE_ROWS", 1)
+    draw = Random(7)
+    crowd = [draw.getrandbits(31) << 32 | 0xF0F0 for _ in range(600)]
+    beside = [value ^ 1 << at ^ 1 << 32 + at for at, value in enumerate(crowd[:30])]
+    values = {*crowd, *beside}
+    stored = staged(literal_rows(spark, zip(values), "fingerprint long").repartition(4))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = fingerprint_links(stored)
+        links, plan = rows(found), found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(segment#\d+, value#\d+L, _salt", plan)
+    assert components(values, links) == near_groups(values, 2)
+
+
 def test_a_long_chain_and_a_star_each_become_one_component(spark):
     links = [(at, at + 1) for at in range(60)] + [(1000, 1001 + at) for at in range(500)]
     labels = dict(rows(connected_components(staged(literal_rows(spark, links, "a long, b long")))))
