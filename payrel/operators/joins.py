@@ -16,8 +16,7 @@ from payrel.workspace import checkpointed, shuffle_width, staged
 
 MAX_BROADCAST_BYTES = 10 * 2**20
 MAX_SAMPLE_ROWS = 100_000
-# A row of a balancing sample stands for at least this many rows, and a shuffle partition gets
-# about this many such shares.
+# A share has at least this many rows, and a shuffle partition gets about this many shares.
 MIN_SHARE_ROWS = 256
 SHARES_PER_PARTITION = 8
 _MAX_BROADCAST_FILES = 100
@@ -44,18 +43,21 @@ def shortlist(rows: DataFrame) -> DataFrame:
     return staged(rows.hint("rebalance"))
 
 
+def share_size(rows: DataFrame) -> float:
+    """How many rows make a share, which is a fraction of a shuffle partition."""
+    shares = min(shuffle_width(rows.sparkSession) * SHARES_PER_PARTITION, MAX_SAMPLE_ROWS // 2)
+    return max(rows.count() / shares, MIN_SHARE_ROWS)
+
+
 def balancing_sample(
-    rows: DataFrame, columns: Sequence[str], share_rows: float | None = None
+    rows: DataFrame, columns: Sequence[str], share_rows: float, per_share: int = 1
 ) -> DataFrame:
-    """At most ``MAX_SAMPLE_ROWS`` rows, each standing for ``share_rows`` of the others.
+    """About ``per_share`` of every ``share_rows`` rows, for at most ``MAX_SAMPLE_ROWS`` shares.
 
-    By default a share is a fraction of a shuffle partition, so a key that turns up more than once
-    is worth splitting.
+    A key that turns up more often than that is worth splitting.
     """
-    if share_rows is None:
-        shares = min(shuffle_width(rows.sparkSession) * SHARES_PER_PARTITION, MAX_SAMPLE_ROWS // 2)
-        share_rows = max(rows.count() / shares, MIN_SHARE_ROWS)
-    return rows.select(*columns).sample(1 / share_rows, seed=0).limit(MAX_SAMPLE_ROWS)
+    sample = rows.select(*columns).sample(per_share / share_rows, seed=0)
+    return sample.limit(MAX_SAMPLE_ROWS * per_share)
 
 
 @dataclass
@@ -88,7 +90,7 @@ class BalancedJoin:
 
     @cached_property
     def _busy_keys(self) -> DataFrame:
-        sample = balancing_sample(self.rows, self.keys)
+        sample = balancing_sample(self.rows, self.keys, share_size(self.rows))
         shares = sample.groupBy(*self.keys).agg(F.count("*").alias("_salts"))
         return F.broadcast(checkpointed(shares.where("_salts > 1")))
 

@@ -1,7 +1,7 @@
 """Neighbours and running sums within ordered groups of any size.
 
 A plain window sends a whole group to one task. ``ordered_groups`` samples the rows, and cuts
-each group that the sample meets more than once into slices at the sampled positions. Windows
+each large group into slices of about equal size, at quantiles of its sampled rows. Windows
 then run per slice, and one summary row per slice carries their state across the cuts. The
 sample only balances the work: the results are exact wherever the cuts fall. Its fixed size
 bounds the cuts and the summaries, which are all that is broadcast.
@@ -13,9 +13,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payrel.operators.joins import balancing_sample
+from payrel.operators.joins import balancing_sample, share_size
 from payrel.workspace import checkpointed
 
+# With this many sampled rows between two cuts, the sizes of the slices vary by about a quarter.
+SAMPLES_PER_SLICE = 16
+
 _SLICE = "_slice"
 _CUTS = "_cuts"
 _CARRIED = "_carried"
@@ -95,9 +98,13 @@ def ordered_groups(
     away, so stage them first if they are costly to compute.
     """
     position = f"struct({', '.join(order)})"
-    sample = balancing_sample(rows, [*keys, *order], slice_rows)
-    cuts = sample.groupBy(*keys).agg(F.expr(f"sort_array(collect_list({position})) AS {_CUTS}"))
-    cuts = checkpointed(cuts.where(F.size(_CUTS) > 1) if keys else cuts)
+    slice_rows = slice_rows or share_size(rows)
+    spacing = min(SAMPLES_PER_SLICE, int(slice_rows))
+    sample = balancing_sample(rows, [*keys, *order], slice_rows, spacing)
+    sampled = F.expr(f"sort_array(collect_list({position}))")
+    quantiles = F.filter(sampled, lambda _, place: (place + 1) % spacing == 0)
+    cuts = sample.groupBy(*keys).agg(quantiles.alias(_CUTS))
+    cuts = checkpointed(cuts.where(F.size(_CUTS) > 0) if keys else cuts)
     most_cuts = cuts.agg(F.max(F.size(_CUTS))).first()[0]
     if most_cuts is None:
         return OrderedGroups(rows.withColumn(_SLICE, F.lit(0)), keys, order, has_cuts=False)

@@ -52,6 +52,13 @@ def test_a_group_of_one_instant_is_still_spread_over_tasks(spark):
     assert largest < 200_000 / 8
 
 
+def test_no_slice_is_much_larger_than_asked_for(spark):
+    frame = spark.range(100_000, numPartitions=4).selectExpr("id % 3 AS key", "xxhash64(id) AS lot")
+    slices = ordered_groups(frame, ["key"], ["lot"], slice_rows=500).sliced
+    sizes = [size for _, _, size in rows(slices.groupBy("key", "_slice").count())]
+    assert 180 < len(sizes) < 220 and max(sizes) < 2.2 * 500
+
+
 def test_rows_are_numbered_without_gaps(spark):
     shuffled = spark.range(5000).selectExpr("id * 7919 % 5000 AS value")
     assert sorted(rows(numbered(shuffled, ["value"], "place"))) == [(i, i) for i in range(5000)]
