@@ -37,6 +37,13 @@ class Period:
         ends_earlier = last and (last.year, last.month) < (year, month)
         return not starts_later and not ends_earlier
 
+    def covers(self, year: int, month: int) -> bool:
+        """Whether every instant of a calendar month lies in the period."""
+        start, end = self._bounds
+        cut_at_start = start and Period(end=start).touches(year, month)
+        cut_at_end = end and Period(start=end).touches(year, month)
+        return not cut_at_start and not cut_at_end
+
     @property
     def _bounds(self) -> list[datetime | None]:
         return [

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrel.functions.labels import month_label
+from payrel.functions.periods import ALL_TIME, Period
 from payrel.operators import dashboard
 from payrel.operators.dashboard import EVERYTHING, Selection
 from payrel.operators.tallies import failure_rate, tally_each
@@ -37,17 +38,19 @@ def refresh_dashboard(
     selection: Selection = EVERYTHING,
     pocket: Pocket = DEFAULT.pocket,
     aggregate: str | None = None,
+    period: Period = ALL_TIME,
 ) -> Version:
     """Publish the filter options, the ``read_audit`` and one table per panel; no rule is enforced.
 
     ``source`` is a CSV delivery, a warehouse or a folder of Parquet tables. Its payments are read
-    only if it has changed since the ``aggregate`` was stored. That folder lies under the target,
-    unless one is named so that several targets can share it.
+    only if it or the ``period`` has changed since the ``aggregate`` was stored, and those of a
+    warehouse only in part; see ``current_cells``. That folder lies under the target, unless one is
+    named so that several targets can share it.
 
     The table ``figures`` repeats all panels' counts in one long form. If the selection has no
     payments, there are no panels, and the version's ``notice`` note says why.
     """
-    cells = current_cells(spark, source, aggregate or f"{target}/aggregate", pocket)
+    cells = current_cells(spark, source, aggregate or f"{target}/aggregate", pocket, period)
     all_routes = shown_cells(cells, BY_ROUTE)
     tables = {OPTIONS: dashboard.filter_options(all_routes), AUDIT: cells.read(AUDIT)}
     routes, times, reasons = _selected(cells, selection)

@@ -1,13 +1,21 @@
 """The dashboard's view, filters and panels."""
 
+from datetime import date, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from payrel.functions.periods import ALL_TIME, Period
 from payrel.operators import dashboard
 from payrel.operators.dashboard import EVERYTHING, Selection
 from payrel.operators.tallies import failure_rate, tally
+from payrel.plans.dashboard import selection_figures
+from payrel.plans.dashboard_cells import current_cells
 from payrel.queries.sql_parts import FAILURES, IN_POCKET, LOST, PAYMENT_COLUMNS, RATE, ROUTED, pct
 from payrel.schema import TXNS
 from payrel.sources.parquet import read_star
+from payrel.sources.warehouse import write_warehouse
+from payrel.workspace import scratch_folder
 
 WATCH_LIST = Selection(["Zorvani Bank", "Velmora Bank", "Crédit Ulmérane"], ["Instant", "Portal"])
 SAVED_SELECTIONS = {
@@ -16,6 +24,11 @@ SAVED_SELECTIONS = {
     "single": Selection(banks=["Wrenlow Trust Bank"]),
     "none": Selection(banks=[]),
 }
+SAVED_PERIODS = {
+    "all": ALL_TIME,
+    "quarter": Period(date(2025, 4, 1), date(2025, 7, 1)),
+    "campaign": Period(datetime(2025, 2, 14, 18), datetime(2025, 5, 10, 6)),
+}
 
 _COUNTS = f"count(*) AS total, {FAILURES} AS failed, {RATE} AS failure_rate"
 
@@ -193,3 +206,33 @@ FROM (SELECT *, {IN_POCKET} AS inside, unnest(['all', 'suspect', 'chosen']) AS s
                      AND mode_name IN ('Instant', 'Portal')]) AS chosen
       FROM {ROUTED})
 GROUP BY selection HAVING pocket_txns > 0"""
+
+
+def dashboard_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star, and answer all panels for each saved period from its monthly tallies."""
+    warehouse = write_warehouse(read_star(spark, folder), scratch_folder(spark, "warehouse"))
+    aggregate = scratch_folder(spark, "aggregate")
+
+    def figures(name: str) -> DataFrame:
+        cells = current_cells(spark, warehouse.root, aggregate, period=SAVED_PERIODS[name])
+        return selection_figures(cells, EVERYTHING).selectExpr(f"'{name}' AS period", "*")
+
+    return reduce(DataFrame.union, map(figures, SAVED_PERIODS))
+
+
+DASHBOARD_PERIOD_SQL = f"""
+WITH periods(period, since, until) AS (VALUES
+    ('all', TIMESTAMP '-infinity', TIMESTAMP 'infinity'),
+    ('quarter', TIMESTAMP '2025-04-01', TIMESTAMP '2025-07-01'),
+    ('campaign', TIMESTAMP '2025-02-14 18:00:00', TIMESTAMP '2025-05-10 06:00:00')),
+labelled AS (
+    SELECT period, status, amount, 'all' AS kpi, bank_name AS bank, mode_name AS mode, device,
+           hour::TEXT AS hour, strftime(txn_time, '%Y-%m') AS month,
+           strftime(txn_time, '%a %-H') AS heatmap,
+           IF(status = 'FAILED', reason_text, NULL) AS reason,
+           IF({IN_POCKET}, 'all', NULL) AS pocket
+    FROM {ROUTED} LEFT JOIN failure_reasons USING (reason_id)
+    JOIN periods ON txn_time >= since AND txn_time < until)
+SELECT period, panel, label, {_COUNTS}, {LOST} AS revenue_lost
+FROM (UNPIVOT labelled ON COLUMNS(* EXCLUDE (period, status, amount)) INTO NAME panel VALUE label)
+GROUP BY ALL"""

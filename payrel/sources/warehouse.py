@@ -1,6 +1,7 @@
 """The warehouse: a store of the seven typed tables, with the payments split by month."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -49,11 +50,16 @@ def read_payments(version: Version, period: Period = ALL_TIME) -> DataFrame:
     """
     if period == ALL_TIME:
         return version.read(TXNS.name)
-    dated = filter(None, map(_MONTH_FOLDER.fullmatch, version.partitions(TXNS.name)))
-    months = [month[0] for month in dated if period.touches(int(month[1]), int(month[2]))]
+    months = stored_months(version, period.touches)
     return version.read_partitions(TXNS.name, months).where(period.holds())
 
 
+def stored_months(version: Version, is_wanted: Callable[[int, int], bool]) -> set[str]:
+    """The partitions of the payments whose year and month pass a test."""
+    dated = filter(None, map(_MONTH_FOLDER.fullmatch, version.partitions(TXNS.name)))
+    return {month[0] for month in dated if is_wanted(int(month[1]), int(month[2]))}
+
+
 def read_warehouse(version: Version, with_month: bool = False, period: Period = ALL_TIME) -> Star:
     """The star as of one published version. Filters on the payments' ``month`` skip folders."""
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from payrel.functions.periods import Period
 from payrel.operators.dashboard import EVERYTHING, Selection
 from payrel.plans.dashboard import FIGURES, refresh_dashboard, selection_figures
 from payrel.plans.dashboard_cells import AUDIT, current_cells
@@ -11,7 +12,7 @@ from payrel.profile import Pocket
 from payrel.sources.store import open_store
 from payrel.sources.warehouse import write_payments, write_warehouse
 from tests.odd_tables import csv_line, sound_delivery, write_delivery
-from tests.support import make_star, payment, rows_read, shown, stopping_at_publish
+from tests.support import at, make_star, payment, rows_read, shown, stopping_at_publish
 
 PAYMENTS = 5000
 
@@ -88,6 +89,14 @@ def test_the_aggregate_of_a_warehouse_follows_its_versions(spark, tmp_path):
     assert totals(current_cells(spark, warehouse, aggregate), "kpi") == {"all": 1}
 
 
+def test_a_period_of_a_delivery_still_counts_its_malformed_records(spark, source, tmp_path):
+    append(Path(source, "txns.csv"), "too,short", csv_line(payment(-1, time="2025-03-01 00:00")))
+    march = Period(start=at("2025-03-01"))
+    cells = current_cells(spark, source, str(tmp_path / "aggregate"), period=march)
+    assert totals(cells, "month") == {"2025-03": 1}
+    assert shown(cells.read(AUDIT))[0] == "txns | 2 | 1 | 0 | 1 | 0 | 0.00 | 1"
+
+
 def test_a_delivery_without_payment_files_has_an_audit_of_zeros(spark, tmp_path):
     (tmp_path / "banks.csv").write_text("bank_id,bank_name\n1,Only Bank\n")
     audit = current_cells(spark, str(tmp_path), str(tmp_path / "aggregate")).read(AUDIT)
