@@ -25,6 +25,7 @@ from payrel.llm.texts import text_or_empty
 from payrel.llm.vocabulary import read_tokenizer
 
 _DECODED_IDS_AT_ONCE = 2**16
+_SLICE_BYTES = 2**20
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, decode: str | None = None) -> DataFrame:
@@ -43,10 +44,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: str | None =
         encoder = PieceEncoder(vocabulary.value)
         decoder = decode and TextDecoder(vocabulary.value, decode)
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], _SLICE_BYTES):
                 ids = encode_by_piece(batch["text"][rows], memo.value, encoder.ids)
                 decoded = {"decoded": decoder.texts(ids)} if decoder else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, **decoded})
+                # The system's pool also holds what NumPy and the worker's earlier jobs have freed.
+                for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                    pool.release_unused()
 
     return texts.mapInArrow(encode, schema.add("decoded", StringType()) if decode else schema)
 
