@@ -5,6 +5,8 @@ and the mix is encoded. Each stage's result is stored as Parquet before the next
 
 In every stage a text is one value however long, ids may be null or repeated, and an empty table
 gives no rows. Extra columns of any name pass through all stages but the last, which drops them.
+
+A session that sets no limit on the bytes of an Arrow batch is given one, of ``BATCH_BYTES``.
 """
 
 from pyspark.errors import AnalysisException
@@ -18,12 +20,16 @@ from payrel.operators.joins import BalancedJoin, shortlist
 from payrel.operators.ordering import ordered_groups
 from payrel.workspace import staged
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 2**20
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model, learned from the folder's labels, does not reject.
 
     Null and empty texts stay, and repeated rows share one verdict.
     """
+    _keep_batches_small(spark)
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -32,6 +38,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null and blank texts are one group. Of repeated rows, or linked rows that tie in id, one stays.
     """
+    _keep_batches_small(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -49,12 +56,22 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Spark reads files in no set order, so sort by ``position`` for the order of training. Every row
     has its own, repeated or not. A null or empty text has no ids.
     """
+    _keep_batches_small(spark)
     keyed = _in_stored_order(docs).select(F.struct("doc_id", "position").alias("doc_id"), "text")
     encoded = bpe.encode_documents(keyed, tokenizer_file(WORD_TOKENIZER), decode="text")
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id.doc_id", "ids", "decoded", n_tokens, "doc_id.position")
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Each task holds its batch several times outside the heap, where Spark cannot spill it.
+
+    The setting has to outlast the call, since Spark reads it only when a stage's result is written.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def _in_stored_order(docs: DataFrame) -> DataFrame:
     """``doc_id, text, position``, which counts from 0 through the files as they were written.
 
