@@ -1,5 +1,6 @@
 """Stretches of payment time."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -53,3 +54,16 @@ class Period:
 
 
 ALL_TIME = Period()
+
+
+def period_function(payments: str, columns: Sequence[str]) -> str:
+    """What follows ``CREATE FUNCTION`` to give SQL the table ``txns_between(since, until)``.
+
+    It has the ``payments`` of a ``Period``, with NULL for an open bound. Spark inlines the call, so
+    the tests on ``month`` become constants that rule out the files of all other months.
+    """
+    return f"""txns_between(since TIMESTAMP_NTZ, until TIMESTAMP_NTZ) RETURNS TABLE RETURN
+        SELECT {", ".join(columns)} FROM {payments}
+        WHERE (since IS NULL OR txn_time >= since AND month >= trunc(CAST(since AS DATE), 'month'))
+          AND (until IS NULL OR txn_time < until AND CAST(month AS TIMESTAMP_NTZ) < until)
+          AND (since < until) IS NOT FALSE"""

@@ -102,8 +102,12 @@ def read_script(spark: SparkSession, path: str) -> Script:
 
 def analyses_script() -> Script:
     """The eleven analyses as SQL, with the parameters ``minimum``, ``top`` and ``suspect``."""
-    file = resources.files(__package__) / "analyses.sql"
-    return Script(file.name, file.read_text("utf-8"))
+    return _packaged("analyses.sql")
+
+
+def weekly_review_script() -> Script:
+    """Each bank's week before the parameter ``until`` against the week before, as ``banks``."""
+    return _packaged("weekly_review.sql")
 
 
 def run_script(
@@ -127,6 +131,10 @@ def run_script(
     return draft.publish(script=script.path)
 
 
+def _packaged(name: str) -> Script:
+    return Script(name, (resources.files(__package__) / name).read_text("utf-8"))
+
+
 def _storable(result: DataFrame) -> DataFrame:
     """All columns of a result in a form that Parquet takes; a repeated name gets its position."""
     names: list[str] = []

@@ -7,6 +7,9 @@ single view that stacks the seven tables of the current version::
 
 Altering that one view moves all names at once, and Spark plans a scan of only the table asked for.
 The tables behind it are external and are never altered, so no session's cache can go stale.
+
+The payments are stacked month by month. So the database's ``txns_between(since, until)`` lists and
+opens only the months of a period, and a merge defines new tables only for the months it changed.
 """
 
 import hashlib
@@ -15,7 +18,8 @@ import re
 
 from pyspark.sql import SparkSession
 
-from payrel.schema import TABLES, Table
+from payrel.functions.periods import period_function
+from payrel.schema import TABLES, TXNS, Table
 from payrel.sources.folders import Folders
 from payrel.sources.store import Version, open_store
 from payrel.star import Star
@@ -54,10 +58,11 @@ def read_catalog(spark: SparkSession, database: str) -> Star:
 
 def _show(version: Version, database: str) -> None:
     spark, backing = version.spark, f"`{database}_versions`"
-    filled = [table for table in TABLES if version.folders(table.name)]
+    parts = [(TXNS, month) for month in sorted(version.partitions(TXNS.name))]
+    parts += [(table, None) for table in TABLES if version.folders(table.name) and table != TXNS]
     for name in (f"`{database}`", backing):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-    stacked = " UNION ALL ".join(_branch(version, table, backing) for table in filled)
+    stacked = " UNION ALL ".join(_branch(version, table, month, backing) for table, month in parts)
     verb = "ALTER" if spark.catalog.tableExists(f"{backing}.current") else "CREATE"
     names = {table: f"`{database}`.{table.name}" for table in TABLES}
     missing = [table for table in TABLES if not spark.catalog.tableExists(names[table])]
@@ -69,22 +74,30 @@ def _show(version: Version, database: str) -> None:
             f"CREATE VIEW {names[table]} AS SELECT {', '.join(table.columns)}"
             f" FROM {backing}.current WHERE table_name = '{table.name}'"
         )
+    payments = f"(SELECT * FROM {backing}.current WHERE table_name = '{TXNS.name}')"
+    definition = period_function(payments, TXNS.columns)
+    spark.sql(f"CREATE FUNCTION IF NOT EXISTS `{database}`.{definition}")
 
 
-def _branch(version: Version, table: Table, backing: str) -> str:
-    """Define a table over a version's files, and select it with the columns of all seven."""
-    folders = version.tables[table.name].folders
+def _branch(version: Version, table: Table, month: str | None, backing: str) -> str:
+    """Define a table over a version's files, or a month's, and select the columns of all seven."""
+    stored = version.tables[table.name]
+    folders = stored.folders_of([month]) if month else stored.folders
     shared = posixpath.commonpath(folders)
     rests = ",".join(posixpath.relpath(folder, shared) for folder in folders)
     root = Folders(version.spark, version.root).qualified(version.root)
     location = f"{root}/{shared}" + (f"/{{{rests}}}" if len(folders) > 1 else "")
     name = f"{backing}.{table.name}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-    literal = re.sub(r"['\\]", r"\\\g<0>", location)
     version.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION '{literal}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION {_text(location)}"
     )
     columns = (
         column if column in table.columns else f"CAST(NULL AS {data_type}) AS {column}"
         for column, data_type in _COLUMN_TYPES.items()
     )
-    return f"SELECT '{table.name}' AS table_name, {', '.join(columns)} FROM {name}"
+    labels = f"'{table.name}' AS table_name, TRY_CAST({_text(month)} AS DATE) AS month"
+    return f"SELECT {labels}, {', '.join(columns)} FROM {name}"
+
+
+def _text(value: str | None) -> str:
+    return "NULL" if value is None else "'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'"

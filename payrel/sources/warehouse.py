@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from payrel.functions.clock import bucket
-from payrel.functions.periods import ALL_TIME, Period
+from payrel.functions.periods import ALL_TIME, Period, period_function
 from payrel.operators.tallies import with_buckets
 from payrel.schema import DIMENSIONS, FILTER_COLUMNS, TABLES, TXNS, Table
 from payrel.sources.catalog import update_catalogs
@@ -74,7 +74,8 @@ def read_warehouse(version: Version, with_month: bool = False, period: Period =
 def register_star(star: Star, with_month: bool = False) -> Star:
     """Make the seven tables addressable by name in SQL, replacing earlier definitions.
 
-    Returns the star as found under those names. ``with_month`` gives the payments that column.
+    Returns the star as found under those names. ``with_month`` gives the payments that column,
+    and adds ``txns_between(since, until)``, which opens only the months of a period.
     """
     spark = star.txns.sparkSession
     for table in TABLES:
@@ -83,4 +84,7 @@ def register_star(star: Star, with_month: bool = False) -> Star:
         rows = with_buckets(star[table], extra).selectExpr(*typed, *extra)
         for name in (table.name, *table.aliases):
             rows.createOrReplaceTempView(name)
+    if with_month:
+        definition = period_function(TXNS.name, [*TXNS.columns, MONTH])
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
     return Star.of({table.name: spark.table(table.name) for table in TABLES})

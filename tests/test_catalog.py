@@ -70,6 +70,20 @@ def test_a_merge_shows_and_publishing_again_changes_nothing(spark, warehouse):
     ]
 
 
+def test_a_period_follows_a_merge_that_redefines_only_its_months(spark, warehouse):
+    before = publish_catalog(spark, warehouse, "monthly")
+    reader = spark.newSession()
+    reader.sql("USE monthly")
+    march = "SELECT txn_id FROM txns_between('2025-03-01', '2025-04-01') ORDER BY txn_id"
+    assert rows(reader.sql(march)) == [(3,)]
+    defined = spark.sql("SHOW TABLES IN monthly_versions").count()
+
+    late = [message(1, "2025-10-01", 9, time="2025-03-20 10:00")]
+    merge_feed(before, literal_rows(spark, late, FEED.ddl), read_warehouse(before))
+    assert rows(reader.sql(march)) == [(3,), (9,)]
+    assert spark.sql("SHOW TABLES IN monthly_versions").count() == defined + 1
+
+
 def test_names_that_are_in_use_or_unsafe_are_refused(spark, warehouse):
     spark.sql("CREATE DATABASE taken")
     spark.sql("CREATE VIEW taken.users AS SELECT 1 AS own")

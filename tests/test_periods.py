@@ -6,8 +6,10 @@ from datetime import UTC, date, datetime
 import pytest
 
 from payrel.functions.periods import Period
-from payrel.sources.warehouse import read_payments, write_payments
-from tests.support import at, make_star, payment, rows
+from payrel.plans.script import run_script, weekly_review_script
+from payrel.sources.catalog import publish_catalog
+from payrel.sources.warehouse import read_payments, read_warehouse, register_star, write_warehouse
+from tests.support import at, make_star, payment, rows, rows_read, shown
 
 # The third lies in a daylight-saving gap of the session's time zone.
 TIMES = [
@@ -21,11 +23,19 @@ TIMES = [
 
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
-    txns = make_star(spark, [payment(i, time=time) for i, time in enumerate(TIMES)]).txns
-    return write_payments(txns, str(tmp_path_factory.mktemp("payments")))
+    star = make_star(spark, [payment(i, time=time) for i, time in enumerate(TIMES)])
+    return write_warehouse(star, str(tmp_path_factory.mktemp("payments")))
 
 
-@pytest.mark.parametrize(
+@pytest.fixture(scope="module")
+def other_session(spark, stored):
+    publish_catalog(spark, stored.root, "by_period")
+    session = spark.newSession()
+    session.sql("USE by_period")
+    return session
+
+
+for_each_period = pytest.mark.parametrize(
     ("period", "ids", "months"),
     [
         (Period(), [0, 1, 2, 3, 4], "2024-03 2025-02 2025-03 2025-04"),
@@ -38,12 +48,57 @@ def stored(spark, tmp_path_factory):
         (Period(date(2025, 3, 20), date(2025, 3, 2)), [], ""),
     ],
 )
+
+
+def between(session, period):
+    bounds = [bound and str(bound) for bound in (period.start, period.end)]
+    return session.sql("SELECT txn_id FROM txns_between(?, ?)", bounds)
+
+
+@for_each_period
 def test_a_read_opens_only_the_months_that_its_period_touches(stored, period, ids, months):
     payments = read_payments(stored, period)
     assert sorted(rows(payments.select("txn_id"))) == list(zip(ids))
     assert set(re.findall(r"month=(\d+-\d+)", str(payments.inputFiles()))) == set(months.split())
 
 
+@for_each_period
+def test_sql_reads_a_period_by_time_alone(spark, stored, period, ids, months):
+    register_star(read_warehouse(stored, with_month=True), with_month=True)
+    payments = between(spark, period)
+    assert rows_read(spark, payments.collect) <= sum(time[:7] in months for time in TIMES)
+    assert sorted(rows(payments)) == list(zip(ids))
+
+
+@for_each_period
+def test_lasting_names_open_only_the_months_of_a_period(other_session, period, ids, months):
+    payments = between(other_session, period)
+    assert sorted(rows(payments)) == list(zip(ids))
+    assert set(re.findall(r"month=(\d+-\d+)", str(payments.inputFiles()))) == set(months.split())
+
+
+def test_the_weekly_review_opens_no_older_month(spark, tmp_path):
+    payments = [
+        payment(1, "FAILED", "2025-01-31 12:00"),
+        payment(2, "FAILED", "2025-02-21 23:59:59"),
+        payment(3, time="2025-02-22 00:00"),
+        payment(4, "FAILED", "2025-03-01 00:00"),
+        payment(5, time="2025-03-07 23:59:59"),
+        payment(6, time="2025-03-02 08:00", bank=2),
+        payment(7, "FAILED", "2025-03-08 00:00"),
+    ]
+    version = write_warehouse(make_star(spark, payments), str(tmp_path / "warehouse"))
+    # Damage made up for the test: any read of January would fail.
+    (january,) = tmp_path.glob("warehouse/*/table=txns/month=2025-01-01/*.parquet")
+    january.write_bytes(b"damaged")
+    star, until = read_warehouse(version, with_month=True), {"until": "2025-03-08"}
+    review = run_script(star, weekly_review_script(), str(tmp_path / "review"), until)
+    assert sorted(shown(review.read("banks"))) == [
+        "Kelmira Bank | 1 | 0.00 | 0.00 | 0 | None | None",
+        "Velmora Bank | 2 | 50.00 | 10.00 | 1 | 0.00 | 50.00",
+    ]
+
+
 def test_a_bound_with_a_time_zone_is_refused():
     with pytest.raises(ValueError, match="wall-clock"):
         Period(start=datetime(2025, 1, 1, tzinfo=UTC))
