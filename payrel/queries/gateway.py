@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrel.operators import feed
 from payrel.plans import history, merge, rollup
+from payrel.plans.report import publish_analyses
+from payrel.plans.report_changes import moved_figures
+from payrel.queries.diagnostics import ANALYSIS_REPORT_SQL
 from payrel.queries.sql_parts import (
     FAILURES,
     IS_LIVE,
@@ -36,6 +39,26 @@ SELECT {PAYMENT_COLUMNS}, 'kept' AS origin FROM txns ANTI JOIN winners USING (tx
 UNION ALL SELECT *, IF(txn_id IN (SELECT txn_id FROM txns), 'updated', 'inserted') FROM winners"""
 
 
+def compare_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the report before and after merging the feed, and list the figures that moved."""
+    star = read_star(spark, folder)
+    merged = star.replacing(txns=merge_feed(spark, folder))
+    old, new = (publish_analyses(each, scratch_folder(spark, "report")) for each in (star, merged))
+    return moved_figures(old, new)
+
+
+_REPORT_KEYS = ("analysis", "key1", "key2", "key3")
+COMPARE_REPORTS_SQL = f"""
+SELECT {", ".join(f"coalesce(a.{key}, b.{key}) AS {key}" for key in _REPORT_KEYS)},
+       IF(a.analysis IS NULL, 'added', IF(b.analysis IS NULL, 'removed', 'changed')) AS change,
+       a.row_count AS old_row_count, b.row_count AS new_row_count, a.pct AS old_pct,
+       b.pct AS new_pct, a.amount AS old_amount, b.amount AS new_amount
+FROM ({ANALYSIS_REPORT_SQL}) a
+FULL JOIN (WITH txns AS ({MERGE_FEED_SQL}) FROM ({ANALYSIS_REPORT_SQL})) b
+  ON {" AND ".join(f"a.{key} IS NOT DISTINCT FROM b.{key}" for key in _REPORT_KEYS)}
+WHERE a IS DISTINCT FROM b"""
+
+
 def refresh_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored monthly totals per bank and mode, after applying the feed day by day."""
     star, target = read_star(spark, folder), scratch_folder(spark, "rollup")
