@@ -84,6 +84,22 @@ def learned_text(chat: Column, loss_spans: Column, template: Template = INSTRUCT
     return F.array_join(F.transform(texts, template.unescape), "")
 
 
+def spans_with_endings(chat: Column, loss_spans: Column, template: Template = INSTRUCT) -> Column:
+    """The loss spans, each also over the marker that ends its message, if that comes next.
+
+    A model trained on these learns where to stop. Of merged turns only the last is extended, and an
+    empty one then covers just the marker. Null spans stay null.
+    """
+    closers = template.closers
+
+    def extended(span: Column) -> Column:
+        after = span["start"] + span["length"] + 1
+        endings = (F.when(chat.substr(after, F.lit(len(end))) == end, len(end)) for end in closers)
+        return span.withField("length", span["length"] + F.coalesce(*endings, F.lit(0)))
+
+    return F.transform(loss_spans, extended)
+
+
 def _with_tie(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tie", F.md5("text"))
 

@@ -39,6 +39,11 @@ class Template:
         paired = (marker for pair in self.roles.values() for marker in pair)
         return [self.start, *paired, *self.named, self.joiner]
 
+    @property
+    def closers(self) -> list[str]:
+        """The markers that end a message."""
+        return [self.named[2], *(closer for _, closer in self.roles.values())]
+
     def escape(self, text: Column) -> Column:
         """Put a backslash after the bracket of each marker, and of each that is escaped already.
 

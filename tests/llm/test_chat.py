@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from payrel.llm.chat import PartSize, format_chats, learned_text
+from payrel.llm.chat import PartSize, format_chats, learned_text, spans_with_endings
 from payrel.llm.chat_digests import digest_chats
 from payrel.llm.chat_template import CHATML, INSTRUCT, Template
 from payrel.workspace import literal_rows
@@ -120,3 +120,16 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_markers_that_could_not_be_read_back_are_refused(user):
     with pytest.raises(ValueError, match="marker"):
         Template("<s>", {"user": user}, ("<a>", "<b>", "<c>"), "<d>")
+
+
+@pytest.mark.parametrize(("template", "end"), [(INSTRUCT, "</s>"), (CHATML, "<|im_end|>")])
+def test_the_mask_can_cover_the_end_of_each_learned_message(spark, template, end):
+    said = [("user", "é🙂"), ("assistant", "a"), ("assistant", "b🙂"), ("user", "c")]
+    turns = [(1, at, *turn) for at, turn in enumerate([*said, ("assistant", None)])]
+    chats = format_chats(conversations(spark, [*turns, (2, 0, "user", end)]), template)
+    spans = spans_with_endings(F.col("text"), F.col("loss_spans"), template)
+    covered = {
+        conv_id: [text[start : start + length] for start, length in own]
+        for conv_id, text, own in chats.select("conv_id", "text", spans).collect()
+    }
+    assert covered == {1: ["a", f"b🙂{end}", end], 2: []}
