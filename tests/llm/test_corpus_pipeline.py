@@ -75,3 +75,14 @@ def test_a_very_long_text_passes_through_whole(spark, tmp_path):
     (row,) = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [long] * 2, [])).collect()
     library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     assert (row.doc_id, row.ids) == (doc_id, library.encode(text, add_special_tokens=False).ids)
+
+
+def test_batches_are_limited_unless_the_session_has_its_own_limit(spark, tmp_path):
+    docs = documents(spark, [(at, prose(20, at), "a") for at in range(40)])
+    with settings(spark, {corpus_pipeline.BATCH_LIMIT: "1"}):
+        one_by_one = rows(corpus_pipeline.encode(spark, docs, str(tmp_path)))
+        assert spark.conf.get(corpus_pipeline.BATCH_LIMIT) == "1"
+        spark.conf.unset(corpus_pipeline.BATCH_LIMIT)
+        together = rows(corpus_pipeline.encode(spark, docs, str(tmp_path)))
+        assert spark.conf.get(corpus_pipeline.BATCH_LIMIT) == str(corpus_pipeline.BATCH_BYTES)
+    assert sorted(one_by_one) == sorted(together)
