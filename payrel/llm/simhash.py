@@ -7,6 +7,9 @@ the fingerprints that hold equal or adjacent values are verified in full.
 
 Copies are reduced to one fingerprint before that, and variants are made of distinct segment
 values, so no key of the variant join has more than two rows.
+
+Joins of rows that are made once per bit are sort-merge joins by hint. Spark takes exploded rows
+to be about as small as the files they come from, and would gather millions for a broadcast.
 """
 
 from collections.abc import Iterable, Iterator
@@ -58,8 +61,7 @@ def near_duplicate_groups(
     the fingerprint 0 and link like any other. Repeated rows are all kept, an empty table gives no
     rows, and other columns are ignored.
     """
-    prints = staged(simhashes(docs, shingle_words))
-    grouped = BalancedJoin(prints, ["fingerprint"]).attach(_leaders(prints, distance))
+    grouped = _with_leaders(staged(simhashes(docs, shingle_words)), distance)
     return grouped.selectExpr("document.doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
@@ -71,8 +73,7 @@ def drop_near_duplicates(
     It is the one with the smallest id, null last. Ties go by a hash of the text, and of rows
     with the same id and text any one stays.
     """
-    prints = staged(simhashes(docs, shingle_words))
-    grouped = BalancedJoin(prints, ["fingerprint"]).attach(_leaders(prints, distance))
+    grouped = _with_leaders(staged(simhashes(docs, shingle_words)), distance)
     # Most documents stay and occur once, so only the exceptions are joined to the texts.
     exceptions = shortlist(
         grouped.groupBy("document", F.expr("document = leader AS stays"))
@@ -143,7 +144,7 @@ def _adjacent_values(tallies: DataFrame, segments: list[range]) -> DataFrame:
     raised = variants.where("value & wildcard <> 0").selectExpr(
         "wildcard", "value ^ wildcard AS low", "segment", "held AS held_high"
     )
-    return clear.join(raised, ["low", "wildcard"]).selectExpr(
+    return clear.join(raised.hint("merge"), ["low", "wildcard"]).selectExpr(
         "segment",
         "IF(held <= held_high, low, low | wildcard) AS value",
         "IF(held <= held_high, low | wildcard, low) AS partner",
@@ -164,22 +165,29 @@ def _links_in_crowds(members: DataFrame, distance: int) -> DataFrame:
         return flipped.selectExpr("fingerprint ^ flip AS point", f"fingerprint AS {name}")
 
     hubs = around(distance // 2, "a").groupBy("point").agg(F.min("a").alias("a"))
-    return hubs.join(around(distance - distance // 2, "b"), "point").where("a <> b").drop("point")
+    spokes = around(distance - distance // 2, "b")
+    return hubs.join(spokes.hint("merge"), "point").where("a <> b").drop("point")
 
 
-def _leaders(prints: DataFrame, distance: int) -> DataFrame:
-    """For each fingerprint, the key of the first document of its component."""
+def _with_leaders(prints: DataFrame, distance: int) -> DataFrame:
+    """Add to each document its ``leader``, the key of the first document of its component."""
     rank = F.struct(F.isnull("document.doc_id").alias("nameless"), "document")
-    distinct = shortlist(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
+    distinct = shortlist(
+        prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
+    )
     links = shortlist(fingerprint_links(distinct.select("fingerprint"), distance))
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
     labelled = distinct.join(broadcast_if_small(labels), "fingerprint", "left")
     firsts = shortlist(
         labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("first").alias("foremost"))
     )
-    labelled = labelled.withColumn("label", F.coalesce("label", "fingerprint"))
-    led = BalancedJoin(labelled, ["label"]).attach(firsts)
-    return shortlist(led.selectExpr("fingerprint", "nvl(foremost, first).document AS leader"))
+    # Most documents are alone and lead themselves, so only the others are looked up.
+    shared = labelled.where("label IS NOT NULL OR copies > 1")
+    shared = shared.withColumn("label", F.coalesce("label", "fingerprint"))
+    led = BalancedJoin(shared, ["label"]).attach(firsts)
+    leaders = shortlist(led.selectExpr("fingerprint", "nvl(foremost, first).document AS leader"))
+    grouped = BalancedJoin(prints, ["fingerprint"]).attach(leaders)
+    return grouped.withColumn("leader", F.coalesce("leader", "document"))
 
 
 def _masks(bit_sets: Iterable[Iterable[int]]) -> Column:

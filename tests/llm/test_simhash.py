@@ -4,12 +4,14 @@ import re
 from collections import Counter
 from itertools import combinations
 from random import Random
+from unittest import mock
 
 import pytest
 import xxhash
 
 from payrel.llm.components import connected_components
 from payrel.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from payrel.operators.joins import shortlist
 from payrel.workspace import literal_rows, staged
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
 from tests.support import rows, settings
@@ -105,6 +107,19 @@ def test_a_crowd_is_salted_when_nothing_can_be_broadcast(spark, monkeypatch):
     assert components(values, links) == near_groups(values, 2)
 
 
+def test_rows_made_once_per_bit_are_not_broadcast_however_small_their_files(spark):
+    crowd = [at << 32 | 0xF0F0 for at in range(200)]
+    stored = staged(literal_rows(spark, zip(crowd), "fingerprint long").coalesce(1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        with mock.patch("payrel.llm.simhash.shortlist", wraps=shortlist) as storing:
+            found = fingerprint_links(stored)
+        steps = [found, *(call.args[0] for call in storing.call_args_list)]
+        plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
+    joins = set(re.findall(r"(\w+Join) \[(low|point)#", plans))
+    assert joins == {("SortMergeJoin", "low"), ("SortMergeJoin", "point")}
+    assert components(crowd, rows(found)) == near_groups(crowd, 2)
+
+
 def test_a_long_chain_and_a_star_each_become_one_component(spark):
     links = [(at, at + 1) for at in range(60)] + [(1000, 1001 + at) for at in range(500)]
     labels = dict(rows(connected_components(staged(literal_rows(spark, links, "a long, b long")))))
