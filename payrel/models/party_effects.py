@@ -4,19 +4,31 @@ This is ridge regression of success on one effect per user and one per merchant.
 merchants' effects, each user's follows directly, which leaves a linear system in the merchants'
 effects alone. Conjugate gradients solve it in about ten passes over the user-merchant pairs,
 where alternating between the two sides takes several times as many. All vectors are DataFrames.
+
+The pairs are dealt once into blocks of whole users. A pass then shuffles no pair and no user, only
+one number to and from each block in which a merchant occurs.
 """
 
+import math
+from collections.abc import Callable, Iterable
 from contextlib import closing
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrel.operators.joins import RepeatedJoin
+from payrel.operators.joins import BalancedJoin, RepeatedJoin, shortlist
 from payrel.operators.tallies import tally
 from payrel.workspace import scratch_step, staged
 
 SHRINKAGE = 20.0
 TOLERANCE = 1e-9
+BLOCK_PAIRS = 1_000_000
+MAX_BLOCKED_USER_PAIRS = 100_000
 _MAX_PASSES = 500
 
 
@@ -35,7 +47,7 @@ def user_merchant_effects(
 
     with closing(_MerchantSystem(pairs, shrinkage)) as system:
         merchants = _solve(system, tolerance)
-        users = staged(system.user_effects(merchants, F.expr("surplus - total * effect")))
+        users = staged(system.user_effects(merchants))
 
     def report(kind: str, parties: DataFrame, payments: str, effect: str) -> DataFrame:
         return parties.select(
@@ -54,25 +66,29 @@ class _MerchantSystem:
     """The equations in the merchants' effects. Their matrix is never formed, only applied."""
 
     def __init__(self, pairs: DataFrame, shrinkage: float):
-        self._pairs, self._shrinkage = pairs, shrinkage
-        self._by_user = RepeatedJoin(pairs, ["user_id"])
-        self._by_merchant = RepeatedJoin(pairs, ["merchant_id"])
+        self._shrinkage = shrinkage
+        self._parts: list[_BlockedUsers | _SpreadUsers] = []
+        unfit = f"count(*) > least({MAX_BLOCKED_USER_PAIRS}, count(user_id, merchant_id)) AS unfit"
+        misfits = shortlist(pairs.groupBy("user_id").agg(F.expr(unfit)).where("unfit"))
+        if not misfits.isEmpty():
+            marked = BalancedJoin(pairs, ["user_id"]).attach(misfits)
+            fits = F.expr("unfit IS NULL AND user_id IS NOT NULL")
+            self._parts.append(_SpreadUsers(staged(marked.where(~fits).drop("unfit")), shrinkage))
+            pairs = marked.where(fits).drop("unfit")
+        self._parts.append(_BlockedUsers(pairs, shrinkage))
 
     def close(self) -> None:
-        self._by_user.close()
-        self._by_merchant.close()
+        for part in self._parts:
+            part.close()
 
     def equations(self) -> DataFrame:
         """Per merchant, the ``diagonal``, ``row_sum`` and right-hand side, as ``residual``."""
-        users = self._pairs.groupBy("user_id").agg(
-            (F.sum("total") + self._shrinkage).alias("user_weight"),
-            F.sum("surplus").alias("user_surplus"),
-        )
         return (
-            self._by_user.attach(staged(users))
+            _together(part.weighted_pairs() for part in self._parts)
             .groupBy("merchant_id")
             .agg(
                 F.sum("total").alias("payments"),
+                F.array_sort(F.collect_set("block")).alias("blocks"),
                 (F.expr("sum(total - total * total / user_weight)") + self._shrinkage).alias(
                     "diagonal"
                 ),
@@ -81,7 +97,114 @@ class _MerchantSystem:
             )
         )
 
-    def user_effects(self, merchants: DataFrame, unexplained: Column) -> DataFrame:
+    def user_effects(self, merchants: DataFrame) -> DataFrame:
+        """``user_id, user_payments, user_effect``, given each merchant's ``effect``."""
+        return _together(part.user_effects(merchants) for part in self._parts)
+
+    def with_image(self, merchants: DataFrame) -> DataFrame:
+        """Add ``hint_image``, the matrix times the ``hint`` vector, by way of the users."""
+        echoes = (
+            _together(part.echoes(merchants) for part in self._parts)
+            .groupBy("merchant_id")
+            .agg(F.sum("echo").alias("echo"))
+        )
+        image = (F.col("payments") + self._shrinkage) * F.col("hint") - F.col("echo")
+        joined = merchants.join(echoes.hint("merge"), "merchant_id")
+        return joined.withColumn("hint_image", image).drop("echo")
+
+
+class _BlockedUsers:
+    """Pairs in blocks of whole users, kept on the executors' disks until ``close``."""
+
+    def __init__(self, pairs: DataFrame, shrinkage: float):
+        self._shrinkage = shrinkage
+        cores = pairs.sparkSession.sparkContext.defaultParallelism
+        blocks = max(math.ceil(pairs.count() / BLOCK_PAIRS), cores)
+        block = F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int")
+        # With spare partitions, few blocks hash to the same task.
+        dealt = pairs.withColumn("block", block).repartition(4 * blocks, "block")
+        self._pairs = dealt.sortWithinPartitions("block", "user_id").persist(StorageLevel.DISK_ONLY)
+        # Spark relies on the layout of a cached table only once it is filled.
+        self._pairs.count()
+
+    def close(self) -> None:
+        self._pairs.unpersist()
+
+    def weighted_pairs(self) -> DataFrame:
+        user = Window.partitionBy("block", "user_id")
+        return self._pairs.select(
+            "*",
+            (F.sum("total").over(user) + self._shrinkage).alias("user_weight"),
+            F.sum("surplus").over(user).alias("user_surplus"),
+        )
+
+    def user_effects(self, merchants: DataFrame) -> DataFrame:
+        shrinkage = self._shrinkage
+
+        def of_block(pairs: pa.Table, effects: pa.Table) -> pa.Table:
+            ids, user, merchant, total = _indexed(pairs, effects)
+            left = pairs["surplus"].to_numpy() - total * effects["effect"].to_numpy()[merchant]
+            payments = np.bincount(user, total).astype(np.int64)
+            effect = np.bincount(user, left) / (payments + shrinkage)
+            return pa.table({"user_id": ids, "user_payments": payments, "user_effect": effect})
+
+        ddl = f"{self._id('user_id')}, user_payments long, user_effect double"
+        return self._by_block(self._pairs, merchants, "effect", of_block, ddl)
+
+    def echoes(self, merchants: DataFrame) -> DataFrame:
+        shrinkage = self._shrinkage
+
+        def of_block(pairs: pa.Table, hints: pa.Table) -> pa.Table:
+            _, user, merchant, total = _indexed(pairs, hints)
+            heard = np.bincount(user, total * hints["hint"].to_numpy()[merchant])
+            effect = heard / (np.bincount(user, total) + shrinkage)
+            echo = np.bincount(merchant, total * effect[user])
+            return pa.table({"merchant_id": hints["merchant_id"], "echo": echo})
+
+        ddl = f"{self._id('merchant_id')}, echo double"
+        return self._by_block(self._pairs.drop("surplus"), merchants, "hint", of_block, ddl)
+
+    def _id(self, name: str) -> str:
+        return f"{name} {dict(self._pairs.dtypes)[name]}"
+
+    @staticmethod
+    def _by_block(
+        pairs: DataFrame, merchants: DataFrame, column: str, work: Callable, ddl: str
+    ) -> DataFrame:
+        sent = merchants.select(F.explode("blocks").alias("block"), "merchant_id", column)
+        return pairs.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(work, ddl)
+
+
+class _SpreadUsers:
+    """Pairs of the users that fit no block, for their many merchants or for a null id.
+
+    Salted joins spread each of them over many tasks, at the price of shuffling their sums.
+    """
+
+    def __init__(self, pairs: DataFrame, shrinkage: float):
+        self._pairs, self._shrinkage = pairs, shrinkage
+        self._by_user = RepeatedJoin(pairs, ["user_id"])
+        self._by_merchant = RepeatedJoin(pairs, ["merchant_id"])
+
+    def close(self) -> None:
+        self._by_user.close()
+        self._by_merchant.close()
+
+    def weighted_pairs(self) -> DataFrame:
+        users = self._pairs.groupBy("user_id").agg(
+            (F.sum("total") + self._shrinkage).alias("user_weight"),
+            F.sum("surplus").alias("user_surplus"),
+        )
+        return self._by_user.attach(staged(users)).withColumn("block", F.lit(None).cast("int"))
+
+    def user_effects(self, merchants: DataFrame) -> DataFrame:
+        return self._shrunken_means(merchants, F.expr("surplus - total * effect"))
+
+    def echoes(self, merchants: DataFrame) -> DataFrame:
+        users = staged(self._shrunken_means(merchants, F.expr("total * hint")))
+        return self._by_user.attach(users).selectExpr("merchant_id", "total * user_effect AS echo")
+
+    def _shrunken_means(self, merchants: DataFrame, unexplained: Column) -> DataFrame:
         """Each user's shrunken mean of a sum over pairs, which may use the merchants' columns."""
         return (
             self._by_merchant.attach(merchants)
@@ -92,16 +215,18 @@ class _MerchantSystem:
             )
         )
 
-    def with_image(self, merchants: DataFrame) -> DataFrame:
-        """Add ``hint_image``, the matrix times the ``hint`` vector, by way of the users."""
-        users = staged(self.user_effects(merchants, F.expr("total * hint")))
-        echoes = (
-            self._by_user.attach(users)
-            .groupBy("merchant_id")
-            .agg(F.expr("sum(total * user_effect) AS echo"))
-        )
-        image = (F.col("payments") + self._shrinkage) * F.col("hint") - F.col("echo")
-        return merchants.join(echoes, "merchant_id").withColumn("hint_image", image).drop("echo")
+
+def _together(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more), parts)
+
+
+def _indexed(
+    pairs: pa.Table, merchants: pa.Table
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's user ids, and per pair the places of its user and merchant, and its payments."""
+    users = pairs["user_id"].combine_chunks().dictionary_encode()
+    merchant = pc.index_in(pairs["merchant_id"], merchants["merchant_id"]).to_numpy()
+    return users.dictionary, users.indices.to_numpy(), merchant, pairs["total"].to_numpy()
 
 
 def _solve(system: _MerchantSystem, tolerance: float) -> DataFrame:

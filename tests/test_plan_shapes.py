@@ -7,6 +7,7 @@ from contextlib import closing
 import pytest
 from pyspark.sql import functions as F
 
+from payrel.models import party_effects
 from payrel.models.party_effects import user_merchant_effects
 from payrel.operators import joins
 from payrel.operators.integrity import flag_orphans
@@ -115,6 +116,29 @@ def test_party_effects_are_the_same_when_nothing_can_be_broadcast(spark, monkeyp
     assert_same_rows(rows(user_merchant_effects(txns)), expected)
 
 
+def test_party_effects_do_not_shuffle_the_pairs_in_every_pass(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    txns = spark.range(30_000).selectExpr(
+        "id % 5000 AS user_id",
+        "pmod(xxhash64(id), 50) AS merchant_id",
+        "IF(hash(id) % 7 = 0, 'FAILED', 'SUCCESS') AS status",
+        "1.00 AS amount",
+    )
+    assert rows_shuffled(spark, lambda: rows(user_merchant_effects(txns))) < 4 * 30_000
+
+
+def test_party_effects_are_the_same_when_a_user_fits_no_block(spark, monkeypatch):
+    txns = spark.range(90).selectExpr(
+        "IF(id % 3 = 0, -1, id % 20) AS user_id",
+        "IF(id = 0, 9, id % 7) AS merchant_id",
+        "IF(hash(id) % 4 = 0, 'FAILED', 'SUCCESS') AS status",
+        "1.00 AS amount",
+    )
+    expected = rows(user_merchant_effects(txns))
+    monkeypatch.setattr(party_effects, "MAX_BLOCKED_USER_PAIRS", 5)
+    assert_same_rows(rows(user_merchant_effects(txns)), expected)
+
+
 def test_null_keys_are_spread_over_the_join(spark):
     payments = spark.range(40_000, numPartitions=2).selectExpr("id", "IF(id % 8 = 0, id, NULL) key")
     joined = joins.BalancedJoin(payments, ["key"]).attach(spark.range(100).toDF("key"))
