@@ -14,7 +14,7 @@ from payrel.llm.simhash import drop_near_duplicates, fingerprint_links, near_dup
 from payrel.operators.joins import shortlist
 from payrel.workspace import literal_rows, staged
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
-from tests.support import rows, settings
+from tests.support import rows, rows_read, settings
 
 
 def signed(value: int) -> int:
@@ -70,6 +70,13 @@ def test_fingerprints_and_components_match_brute_force(spark, table, expected):
     assert Counter(found) == Counter(row[:3] for row in expected)
 
 
+def test_only_documents_with_a_copy_or_link_are_looked_up(spark):
+    table = [(at, prose(20, at % 300), "a") for at in range(310)]
+    groups, found = near_duplicate_groups(documents(spark, table)), []
+    assert rows_read(spark, lambda: found.extend(rows(groups))) == 310 + 10
+    assert {row[0]: row[2] for row in found} == {at: at % 300 for at in range(310)}
+
+
 def test_exactly_one_whole_row_of_each_group_stays(spark, table, expected):
     docs = documents(spark, table)
     kept = drop_near_duplicates(docs)
