@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrel.operators.joins import BalancedJoin
+from payrel.operators.joins import CountedJoin
 from payrel.workspace import staged
 
 _ROWS_PER_TASK = 250_000
@@ -24,14 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         tasks = math.ceil(edge_count / _ROWS_PER_TASK)
         labels = _winners(edges, len(merges), tasks)
         merges.append((labels, tasks))
-        merged = _relabelled(_relabelled(edges, "a", labels), "b", labels)
+        merged = _relabelled(edges, labels, "a", "b")
         between = merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = staged(between.distinct().coalesce(tasks))
     if not merges:
         return links.selectExpr("a AS node", "b AS label")
     final, _ = merges.pop()
     for labels, tasks in reversed(merges):
-        final = staged(_relabelled(labels, "label", final).coalesce(tasks))
+        final = staged(_relabelled(labels, final, "label").coalesce(tasks))
     return final
 
 
@@ -40,11 +40,14 @@ def _winners(edges: DataFrame, draw: int, tasks: int) -> DataFrame:
     steps = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, label)")
     winner = F.min_by("label", F.xxhash64(F.lit(draw), "label")).alias("label")
     nearby = staged(steps.groupBy("node").agg(winner).coalesce(tasks))
-    return staged(_relabelled(steps, "label", nearby).groupBy("node").agg(winner).coalesce(tasks))
+    return staged(_relabelled(steps, nearby, "label").groupBy("node").agg(winner).coalesce(tasks))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels, where they have one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("label").alias("replacement"))
-    joined = BalancedJoin(rows, [column]).attach(lookup)
-    return joined.withColumn(column, F.coalesce("replacement", column)).select(rows.columns)
+def _relabelled(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in these columns by their labels, where they have one."""
+    result = rows
+    for column in columns:
+        lookup = labels.select(F.col("node").alias(column), F.col("label").alias("replacement"))
+        joined = CountedJoin(rows, [column]).attach(lookup, onto=result)
+        result = joined.withColumn(column, F.coalesce("replacement", column)).select(rows.columns)
+    return result

@@ -10,6 +10,7 @@ values, so no key of the variant join has more than two rows.
 
 Joins of rows that are made once per bit are sort-merge joins by hint. Spark takes exploded rows
 to be about as small as the files they come from, and would gather millions for a broadcast.
+Candidates, labels and leaders grow with the corpus too, and are broadcast only if counted as few.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,7 +25,7 @@ from pyspark.sql.types import LongType
 from payrel.llm.batches import offsets_of, spans, sums
 from payrel.llm.components import connected_components
 from payrel.llm.texts import WORD, ascii_lower, document_key, shingles, text_or_empty, words
-from payrel.operators.joins import BalancedJoin, broadcast_if_small, shortlist
+from payrel.operators.joins import CountedJoin, broadcast_if_few, shortlist
 from payrel.workspace import staged
 
 SHINGLE_WORDS = 3
@@ -82,7 +83,7 @@ def drop_near_duplicates(
         .drop("count")
     )
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    judged = BalancedJoin(rows, ["document"]).attach(exceptions)
+    judged = CountedJoin(rows, ["document"]).attach(exceptions)
     kept = judged.where("stays IS NULL")
     if not exceptions.where("stays").isEmpty():
         kept = kept.unionByName(judged.where("stays").dropDuplicates(["document"]))
@@ -108,7 +109,7 @@ def fingerprint_links(
 
     # The holders of the rarer of two values become candidates for those of the other. A value has
     # one partner per bit and itself, so it gets no more than that many times ``crowd`` candidates.
-    by_value = BalancedJoin(holders, ["segment", "value"])
+    by_value = CountedJoin(holders, ["segment", "value"])
     equal = tallies.where("held > 1").withColumn("partner", F.col("value"))
     matches = equal.unionByName(_adjacent_values(tallies, segments)).where(F.col("held") <= crowd)
     candidates = by_value.attach(_listed(matches, "partner")).selectExpr(
@@ -177,16 +178,16 @@ def _with_leaders(prints: DataFrame, distance: int) -> DataFrame:
     )
     links = shortlist(fingerprint_links(distinct.select("fingerprint"), distance))
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
-    labelled = distinct.join(broadcast_if_small(labels), "fingerprint", "left")
+    labelled = distinct.join(broadcast_if_few(labels), "fingerprint", "left")
+    # Most documents are alone and lead themselves, so only the others are looked up.
+    shared = staged(labelled.where("label IS NOT NULL OR copies > 1"))
     firsts = shortlist(
-        labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("first").alias("foremost"))
+        shared.where("label IS NOT NULL").groupBy("label").agg(F.min("first").alias("foremost"))
     )
-    # Most documents are alone and lead themselves, so only the others are looked up.
-    shared = labelled.where("label IS NOT NULL OR copies > 1")
     shared = shared.withColumn("label", F.coalesce("label", "fingerprint"))
-    led = BalancedJoin(shared, ["label"]).attach(firsts)
+    led = CountedJoin(shared, ["label"]).attach(firsts)
     leaders = shortlist(led.selectExpr("fingerprint", "nvl(foremost, first).document AS leader"))
-    grouped = BalancedJoin(prints, ["fingerprint"]).attach(leaders)
+    grouped = CountedJoin(prints, ["fingerprint"]).attach(leaders)
     return grouped.withColumn("leader", F.coalesce("leader", "document"))
 
 

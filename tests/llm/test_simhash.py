@@ -8,13 +8,15 @@ from unittest import mock
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from payrel.llm.components import connected_components
 from payrel.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from payrel.llm.texts import document_key
 from payrel.operators.joins import shortlist
 from payrel.workspace import literal_rows, staged
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
-from tests.support import rows, rows_read, settings
+from tests.support import most_rows_broadcast, rows, rows_read, settings
 
 
 def signed(value: int) -> int:
@@ -127,6 +129,23 @@ def test_rows_made_once_per_bit_are_not_broadcast_however_small_their_files(spar
     assert components(crowd, rows(found)) == near_groups(crowd, 2)
 
 
+@pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
+def test_many_near_copies_are_not_broadcast_however_small_their_files(spark, operator):
+    # The fingerprints are made up for the test: those of ids 2n and 2n + 1 are one bit apart.
+    docs, found = spark.range(220_000).toDF("doc_id").selectExpr("doc_id", "'' AS text"), []
+    prints = docs.select(
+        document_key().alias("document"),
+        F.expr("xxhash64(doc_id DIV 2) ^ (doc_id % 2) AS fingerprint"),
+    )
+    with mock.patch("payrel.llm.simhash.simhashes", return_value=prints):
+        largest = most_rows_broadcast(spark, lambda: found.extend(rows(staged(operator(docs)))))
+    assert largest < 1_000
+    if operator is near_duplicate_groups:
+        assert sorted(row[::2] for row in found) == [(at, at - at % 2) for at in range(220_000)]
+    else:
+        assert sorted(found) == [(at, "") for at in range(0, 220_000, 2)]
+
+
 def test_a_long_chain_and_a_star_each_become_one_component(spark):
     links = [(at, at + 1) for at in range(60)] + [(1000, 1001 + at) for at in range(500)]
     labels = dict(rows(connected_components(staged(literal_rows(spark, links, "a long, b long")))))

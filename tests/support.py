@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from payrel.schema import AMOUNT, ARRIVALS, DATE, FEED, ID, ROW_ID, SAVED_ROUTES, TABLES, TEXT, TIME
 from payrel.sources.store import Draft, Version
@@ -187,6 +188,27 @@ def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
 
 
+def most_rows_broadcast(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows of the largest broadcast in the steps that a job stores, by Spark's own count."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    write, sizes = DataFrameWriter.parquet, [0]
+
+    def write_and_measure(*arguments: object, **options: object) -> None:
+        write(*arguments, **options)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        run = store.executionsList().last().executionId()
+        nodes, values = store.planGraph(run).allNodes(), store.executionMetrics(run).mkString(";")
+        for node in map(nodes.apply, range(nodes.size())):
+            if node.name() == "BroadcastExchange":
+                metric = re.search(r"number of output rows,(\d+)", node.metrics().toString())[1]
+                counts = re.findall(rf"\b{metric} -> ([\d,]+)", values)
+                sizes.extend(int(number.replace(",", "")) for number in counts)
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_measure):
+        job()
+    return max(sizes)
+
+
 def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()

@@ -85,6 +85,17 @@ def test_only_small_stored_tables_are_broadcast(spark, tmp_path, monkeypatch):
     assert not joins.is_small(spark.read.parquet(path))
 
 
+@pytest.mark.parametrize(("items", "shuffled"), [(10, False), (2000, True)])
+def test_the_items_of_lists_count_against_a_broadcast(spark, tmp_path, items, shuffled):
+    path = str(tmp_path / "lists")
+    spark.range(100).selectExpr("id", f"array_repeat(id, {items}) AS items").write.parquet(path)
+    lists = spark.read.parquet(path)
+    assert joins.is_small(lists)
+    joined = joins.CountedJoin(spark.range(101), ["id"]).attach(lists)
+    assert dict(rows(joined)) == {at: [at] * items for at in range(100)} | {100: None}
+    assert ("SortMergeJoin" in plan_of(joined).partition("Initial Plan")[0]) == shuffled
+
+
 def test_a_user_with_a_third_of_the_payments_is_spread_over_the_join(spark):
     payments = spark.range(90_000, numPartitions=32).selectExpr(
         "id AS txn_id", "IF(id % 3 = 0, 7, nullif(id % 5000, 1)) AS user_id"
